@@ -18,8 +18,9 @@ def join_names(names: Column) -> Column:
 
 
 def items_text(items: Column) -> Column:
-    """The complete items as ``mouse (10), laptop (2)``."""
-    return join_names(F.transform(items, lambda item: F.concat(item["name"], F.lit(" ("), item["quantity"], F.lit(")"))))
+    """The complete items as ``mouse (10), laptop (2)``: empty text for an empty list, and null for no list."""
+    shown = F.transform(items, lambda item: F.concat(item["name"], F.lit(" ("), item["quantity"], F.lit(")")))
+    return F.array_join(shown, ", ")
 
 
 def total_quantity(items: Column) -> Column:
