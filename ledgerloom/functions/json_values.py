@@ -1,10 +1,10 @@
-"""Typed reading of untrusted JSON, on Spark's variant type.
+"""Typed reading of untrusted JSON, with Spark's variant type for the values.
 
-``from_json`` would turn the number 7 into text, could not tell an absent key from a null one, and would give up on
-a whole array over one odd element. Here every accessor gives null for a value of another type and affects no other.
+A schema of plain types would turn the number 7 into text, could not tell an absent key from a null one, and would
+give up on a whole array over one odd element. Here a value of another type reads as null and affects no other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import finite
 
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -19,33 +20,44 @@ def allow_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing the value a single time however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
-def parse(text: Column) -> Column:
-    """The one JSON value that the text holds, else null.
+def _object_type(keys: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
+
+
+def _parse(text: Column, kind: str) -> Column:
+    """The one JSON value that the text holds, if it is of that kind.
 
     Spark's parser stops after the first value and overlooks whatever follows. The text is therefore parsed inside
-    an array, ahead of its own hash, and accepted only if the parser arrives at that hash next.
+    an object, ahead of its own hash, and accepted only if the parser arrives at that hash next.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return once(
-        sealed,
-        lambda pair: F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant")),
-    )
+    sealed = F.concat(F.lit('{"value":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+
+    def opened(record: Column) -> Column:
+        intact = record["error"].isNull() & (record["seal"] == seal) & (F.array_size(record["value"]) == 1)
+        return F.when(intact, F.get(record["value"], 0))
+
+    return _once(F.from_json(sealed, f"value array<{kind}>, seal bigint, error string", _STANDARD_JSON), opened)
+
+
+def parse_object(text: Column, keys: Iterable[str]) -> Column:
+    """The given members of the JSON object in the text, as a struct in which an absent one is null; else null."""
+    return _parse(text, _object_type(keys))
 
 
-def as_object(value: Column) -> Column:
-    """The members of a JSON object, as a map."""
-    return value.try_cast("map<string,variant>")
+def parse_array(text: Column) -> Column:
+    """The elements of the JSON array in the text, else null."""
+    return _parse(text, "array<variant>")
 
 
-def as_array(value: Column) -> Column:
-    """The elements of a JSON array."""
-    return value.try_cast("array<variant>")
+def as_objects(value: Column, keys: Iterable[str]) -> Column:
+    """The given members of each element of a JSON array. An element that is not an object is null."""
+    return value.try_cast(f"array<{_object_type(keys)}>")
 
 
 def member(value: Column, key: str) -> Column:
@@ -69,12 +81,12 @@ def as_integer(value: Column) -> Column:
 
 
 def _number_text(value: Column) -> Column:
-    return F.regexp_substr(value.try_cast("string"), F.lit(_JSON_NUMBER))
+    return F.regexp_extract(value.try_cast("string"), _JSON_NUMBER, 0)
 
 
 def as_number(value: Column) -> Column:
     """A finite JSON number, or a string that holds just one."""
-    return once(_number_text(value).try_cast("double"), finite)
+    return _once(_number_text(value).try_cast("double"), finite)
 
 
 def as_whole_number(value: Column) -> Column:
@@ -85,4 +97,4 @@ def as_whole_number(value: Column) -> Column:
         # The decimal keeps every digit of a large number; the double still shows a fraction too small for the decimal.
         return F.when((text.try_cast("double") % 1 == 0) & (exact % 1 == 0), exact.try_cast("bigint"))
 
-    return F.coalesce(as_integer(value), once(_number_text(value), whole))
+    return F.coalesce(as_integer(value), _once(_number_text(value), whole))

@@ -5,13 +5,6 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_CHARACTERS = "0123456789+-"
-_DECIMAL_CHARACTERS = "0123456789+-.eE"
-
-
-def _only(text: Column, characters: str) -> Column:
-    return F.when(F.ltrim(text, F.lit(characters)) == "", text)
-
 
 def finite(number: Column) -> Column:
     """The number, or null for an infinity or NaN."""
@@ -20,12 +13,12 @@ def finite(number: Column) -> Column:
 
 def to_int(text: Column) -> Column:
     """An optional sign and ASCII digits within 32 bits, else null. A plain cast would also take padded text."""
-    return _only(text, _INTEGER_CHARACTERS).try_cast("int")
+    return F.when(text.rlike(r"\A[-+]?[0-9]+\z"), text).try_cast("int")
 
 
 def to_double(text: Column) -> Column:
     """A finite decimal number, else null. A plain cast would also take ``NaN``, ``1d`` and hexadecimal."""
-    return finite(_only(text, _DECIMAL_CHARACTERS).try_cast("double"))
+    return finite(F.when(text.rlike(r"\A[-+.0-9eE]+\z"), text).try_cast("double"))
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -36,11 +36,6 @@ def is_valid_number(number: Column) -> Column:
     return (F.length(number) <= MAX_NUMBER_LENGTH) & number.rlike(r"\A[-_]*[\p{L}\p{N}][-_\p{L}\p{N}]*\z")
 
 
-def is_valid_address(address: Column) -> Column:
-    """An address only has to be long enough."""
-    return F.length(address) >= MIN_ADDRESS_LENGTH
-
-
 def item_rules(item: Fields) -> Rules:
     """The service's rules for one item."""
     return {
@@ -49,17 +44,27 @@ def item_rules(item: Fields) -> Rules:
     }
 
 
-def create_rules(order: Fields) -> Rules:
-    """The service's rules for a new order. The item list may be empty and the status missing."""
+def _new_order_rules(order: Fields, items_rule: Column) -> Rules:
     return {
         "order_number": is_valid_number(order["order_number"]),
-        "items": F.forall(order["items"], lambda item: passes(item_rules(item))),
+        "items": items_rule,
         "amount": (order["amount"] > 0) & ~F.isnan(order["amount"]),
-        "delivery_address": is_valid_address(order["delivery_address"]),
+        "delivery_address": F.length(order["delivery_address"]) >= MIN_ADDRESS_LENGTH,
         "status": order["status"].isNull() | (F.length(order["status"]) <= MAX_STATUS_LENGTH),
     }
 
 
+def create_rules(order: Fields) -> Rules:
+    """The service's rules for a new order. The item list may be empty and the status missing."""
+    return _new_order_rules(order, F.forall(order["items"], lambda item: passes(item_rules(item))))
+
+
+def legacy_create_rules(order: Fields) -> Rules:
+    """The earlier service's rules for a new order: its items are bare names, of any length, and at least one."""
+    names = order["items"]
+    return _new_order_rules(order, (F.array_size(names) > 0) & F.forall(names, F.isnotnull))
+
+
 def patch_rules(order: Fields) -> Rules:
     """The service's rules for a field that an update sends: never null, but any number and any address will do."""
     unchecked = {"order_number": F.lit(True), "delivery_address": F.lit(True)}
@@ -82,6 +87,11 @@ def passes(rules: Rules) -> Column:
     return reduce(and_, rules.values()).eqNullSafe(True)
 
 
+def refusal(form_rules: Rules, service_rules: Rules) -> Column:
+    """``incomplete`` if the form would not send the order, ``invalid`` if the service would refuse it, else null."""
+    return F.when(~passes(form_rules), "incomplete").when(~passes(service_rules), "invalid")
+
+
 def failing(rules: Rules) -> Column:
     """The fields whose rule does not hold, joined by commas; empty text if there are none."""
     return F.concat_ws(",", *(F.when(~rule.eqNullSafe(True), field) for field, rule in rules.items()))

@@ -1,10 +1,10 @@
 """Reports and models for a credit portfolio."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.credit import portfolio, scoring, segments
+from ledgerloom.operators.learning import LogisticModel
 from ledgerloom.plans.scratch import materialize
 from ledgerloom.sources import exports, filesystem, releases
 
@@ -25,9 +25,10 @@ def generate_and_report(spark: SparkSession, target: str, size: int = 100_000, s
 
 
 def overdue_model(clients: DataFrame, target: str) -> DataFrame:
-    """Train on four fifths of the clients and score all of them. Stores ``model``, ``scores`` and ``quality``."""
-    scoring.train_overdue_model(clients).write().overwrite().save(f"{target}/model")
-    scored = scoring.score_clients(PipelineModel.load(f"{target}/model"), clients)
+    """Train on four fifths of the clients and score all of them. Stores ``model.json``, ``scores`` and ``quality``."""
+    spark, model_path = clients.sparkSession, f"{target}/model.json"
+    scoring.train_overdue_model(clients).save(spark, model_path)
+    scored = scoring.score_clients(LogisticModel.load(spark, model_path), clients)
     scores = releases.publish(target, {"scores": scored}).table("scores")
     exports.write_json_lines(scoring.overdue_model_quality(scores), f"{target}/quality")
     return scores

@@ -21,24 +21,15 @@ from ledgerloom.sources import catalog, filesystem, order_store, releases
 from ledgerloom.sources.releases import Release
 
 
-class UnansweredRequestsError(RuntimeError):
-    """Accepted and rejected requests do not add up to those received."""
-
-
 def _require_apart(spark: SparkSession, target: str, *sources: str) -> None:
     for source in sources:
         filesystem.require_apart(spark, source, target)
 
 
-def publish_changes(batch: Changes, target: str, received: int | None = None, **facts: Any) -> Release:
-    """Store the new ``orders``, the ``rejected`` requests, the id counter and a tally of the outcomes.
-
-    If the number of distinct requests ``received`` is given, nothing is stored unless the tally adds up to it.
-    """
-    tally = dict(batch.outcomes.groupBy("outcome").count().collect())
-    if received is not None and received != sum(tally.values()):
-        raise UnansweredRequestsError(f"{received} requests were received, but their outcomes are {tally}")
-    return order_store.publish_book(batch.after(), target, {"rejected": batch.rejected()}, outcomes=tally, **facts)
+def publish_changes(batch: Changes, target: str, **facts: Any) -> Release:
+    """Store the new ``orders``, the ``rejected`` requests, the id counter and the tally of the outcomes."""
+    beside = {"rejected": batch.rejected()}
+    return order_store.publish_book(batch.after(), target, beside, outcomes=batch.tally, **facts)
 
 
 def apply_changes(
@@ -48,7 +39,7 @@ def apply_changes(
     _require_apart(spark, target, orders_path, requests_path)
     log = spark.read.schema(ORDER_REQUEST).parquet(requests_path)
     batch = changes.apply_requests(order_store.read_book(spark, orders_path), log, ops)
-    publish_changes(batch, target, received=requests.distinct_requests(log, *ops).count())
+    publish_changes(batch, target)
     return batch
 
 

@@ -3,10 +3,10 @@
 import logging
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.learning import LogisticModel
 from ledgerloom.operators.payments import outliers, quality, reports, scoring
 from ledgerloom.plans.scratch import materialize
 from ledgerloom.sources import exports, filesystem, landing, payment_tables, releases
@@ -115,10 +115,11 @@ def refresh_type_summary(loads: DataFrame, table: str, totals_path: str) -> None
 
 
 def fraud_model(payments: DataFrame, target: str, last_training_step: int = 240) -> DataFrame:
-    """Train on the hours up to a step and score all later ones. Stores ``model``, ``scores`` and ``quality``."""
-    trained = scoring.train_fraud_model(payments.where(F.col("step") <= last_training_step))
-    trained.write().overwrite().save(f"{target}/model")
-    scored = scoring.score_payments(PipelineModel.load(f"{target}/model"), payments.where(F.col("step") > last_training_step))
+    """Train on the hours up to a step and score all later ones. Stores ``model.json``, ``scores`` and ``quality``."""
+    spark, model_path = payments.sparkSession, f"{target}/model.json"
+    is_past = F.col("step") <= last_training_step
+    scoring.train_fraud_model(payments.where(is_past)).save(spark, model_path)
+    scored = scoring.score_payments(LogisticModel.load(spark, model_path), payments.where(~is_past))
     scores = releases.publish(target, {"scores": scored}).table("scores")
     exports.write_json_lines(scoring.fraud_model_quality(scores), f"{target}/quality")
     return scores

@@ -1,42 +1,45 @@
 """Shopping carts, rebuilt from the actions of each session.
 
-A cart is one value, like the order that it becomes, and actions are folded over it inside the JVM. The actions of a
-session are never gathered beyond a fixed number, though: a long session is cut into pieces that are folded apart.
+What an action does depends on the cart that it finds, so actions are replayed in order. Spark decides everything
+that does not depend on the cart, reduces it to one ``move`` per action, and sorts. The replay streams through the
+moves and holds only the current cart, which is one value like the order that it becomes.
+
+A session longer than ``piece_size`` is cut into pieces that are replayed in parallel. A piece goes on from an earlier
+cart by being handed its items as additions, and so does a session that goes on in a later batch.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import items, order_rules
+from ledgerloom.functions.text import is_filled
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.ordered import running_sum, with_running
-from ledgerloom.plans.scratch import Staged, materialize
+from ledgerloom.plans.ordered import with_rank
+from ledgerloom.plans.scratch import Staged, materialize, stage
 from ledgerloom.schemas import ORDER_FIELDS
 
 CART = "array<struct<name:string,quantity:int,added_seq:bigint>>"
-PIECE_SIZE = 4096
+PIECE_SIZE = 1 << 15
+
+# A move from 0 up removes the item at that place. A faulty item blocks the order, and so does a faulty form.
+_ADD, _ADD_FAULTY, _SUBMIT, _SUBMIT_FAULTY = -1, -2, -3, -4
+# The replay hands its carts back to Spark whenever they add up to this many items.
+_ITEMS_PER_BATCH = 100_000
 
 _FORM_FIELDS = tuple(field for field in ORDER_FIELDS if field != "items")
-# How often all doubtful pieces are folded again at once before they are taken in turn.
-_GUESSES = 2
+_PIECE = ["session_id", "piece"]
 
 
 def checkouts(events: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """One row per submit with its form fields, the cart as ``items``, and ``incomplete``, ``invalid`` or ``placed``."""
-    submits = F.filter("actions", lambda action: action["op"] == "submit").alias("action")
-    carts = _carts_at_submits(F.col("opening"), F.col("actions")).alias("cart")
-    action = F.col("action")
-    return (
-        _pieces(events, None, piece_size)
-        .select("session_id", F.inline(F.arrays_zip(submits, carts)))
-        .select(
-            action["seq"].alias("seq"),
-            "session_id",
-            _outcome(F.col("cart"), action).alias("outcome"),
-            F.transform("cart", lambda item: item.dropFields("added_seq")).alias("items"),
-            *(action[field].alias(field) for field in _FORM_FIELDS),
-        )
+    """One row per submit with its form, the cart as ``items``, and ``incomplete``, ``invalid`` or ``placed``."""
+    submits = _replay(_moves_in_pieces(events, None, piece_size), at_submits=True).select(
+        "seq", "session_id", "form.*", F.transform("cart", lambda item: item.dropFields("added_seq")).alias("items")
     )
+    return submits.select("seq", "session_id", _outcome(submits).alias("outcome"), *ORDER_FIELDS)
 
 
 def create_requests(submitted: DataFrame) -> DataFrame:
@@ -46,103 +49,155 @@ def create_requests(submitted: DataFrame) -> DataFrame:
 
 
 def carts_after(events: DataFrame, carts: DataFrame | None = None, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """The ``cart`` of each session that acts in ``events``, possibly empty, going on from earlier ``carts``."""
-    last = _pieces(events, carts, piece_size).where("is_last")
-    return last.select("session_id", F.aggregate("actions", F.col("opening"), _next_cart).alias("cart"))
+    """The ``cart``, possibly empty, of each session that ``events`` act on, going on from earlier ``carts``."""
+    closings = _replay(_moves_in_pieces(events, carts, piece_size), at_submits=False)
+    return closings.where("is_last").select("session_id", "cart")
 
 
 def cart_items(carts: DataFrame) -> DataFrame:
     """One row per item in a cart, with its 0-based ``item_no`` and the ``added_seq`` that put it there."""
-    return carts.select("session_id", F.posexplode("cart").alias("item_no", "item")).select("session_id", "item_no", "item.*")
+    numbered = carts.select("session_id", F.posexplode("cart").alias("item_no", "item"))
+    return numbered.select("session_id", "item_no", "item.*")
 
 
-def _empty_cart() -> Column:
-    return F.array().cast(CART)
+def _addition(item: Column) -> Column:
+    return F.when(order_rules.passes(order_rules.item_rules(item)), _ADD).otherwise(_ADD_FAULTY)
 
 
-def _outcome(cart: Column, action: Column) -> Column:
-    order = {field: action[field] for field in _FORM_FIELDS} | {"items": cart}
-    return (
-        F.when(~order_rules.passes(order_rules.intake_rules(order)), "incomplete")
-        .when(~order_rules.passes(order_rules.create_rules(order)), "invalid")
-        .otherwise("placed")
-    )
-
+def _outcome(order: order_rules.Fields) -> Column:
+    refusal = order_rules.refusal(order_rules.intake_rules(order), order_rules.create_rules(order))
+    return F.coalesce(refusal, F.lit("placed"))
 
-def _next_cart(cart: Column, action: Column) -> Column:
-    return (
-        F.when(action["op"] == "add", items.append_item(cart, action["item"]))
-        .when(action["op"] == "remove", items.remove_item_at(cart, action["item_index"]))
-        .when(_outcome(cart, action) == "placed", _empty_cart())
-        .otherwise(cart)
-    )
 
+def _submission() -> Column:
+    """A form is sound if it would be placed together with a sound cart."""
+    sound_cart = F.array(items.new_item(F.lit("any"), F.lit(1)))
+    order = {field: F.col(field) for field in _FORM_FIELDS} | {"items": sound_cart}
+    return F.when(_outcome(order) == "placed", _SUBMIT).otherwise(_SUBMIT_FAULTY)
 
-def _carts_at_submits(opening: Column, actions: Column) -> Column:
-    def step(state: Column, action: Column) -> Column:
-        seen = F.when(action["op"] == "submit", F.concat(state["seen"], F.array(state["cart"]))).otherwise(state["seen"])
-        return F.struct(_next_cart(state["cart"], action).alias("cart"), seen.alias("seen"))
 
-    start = F.struct(opening.alias("cart"), F.array().cast(f"array<{CART}>").alias("seen"))
-    return F.aggregate(actions, start, step, lambda state: state["seen"])
-
-
-def _pieces(events: DataFrame, carts: DataFrame | None, piece_size: int) -> DataFrame:
-    """Runs of at most ``piece_size`` ordered ``actions``, with the ``opening`` cart and whether the run ``is_last``."""
-    item = items.new_item(F.col("item_name"), F.col("quantity")).withField("added_seq", F.col("seq"))
-    actions = events.where(F.col("op").isin("add", "remove", "submit")).select(
-        "session_id", "seq", F.struct("seq", "op", item.alias("item"), "item_index", *_FORM_FIELDS).alias("action")
+def _moves(events: DataFrame) -> DataFrame:
+    """The actions that can have an effect, each with its ``move`` and its ``item`` or ``form``."""
+    op, item, index = F.col("op"), F.col("item"), F.col("item_index")
+    entered = items.new_item(F.col("item_name"), F.col("quantity")).withField("added_seq", F.col("seq"))
+    move = (
+        F.when(op == "add", F.when(is_filled(item["name"]), _addition(item)))
+        .when((op == "remove") & (index >= 0), index)
+        .when(op == "submit", _submission())
+    )
+    return (
+        events.withColumn("item", F.when(op == "add", entered))
+        .withColumn("form", F.when(op == "submit", F.struct(*_FORM_FIELDS)))
+        .select("session_id", "seq", move.alias("move"), "item", "form")
+        .where(F.col("move").isNotNull())
     )
-    in_order = F.sort_array(F.collect_set("action")).alias("actions")
 
-    def opened(pieces: DataFrame) -> DataFrame:
-        if carts is None:
-            return pieces.withColumn("opening", _empty_cart())
-        resumed = pieces.join(carts.withColumn("piece", F.lit(0)), ["session_id", "piece"], "left")
-        return resumed.withColumn("opening", F.coalesce("cart", _empty_cart())).drop("cart")
 
-    def whole_sessions(short: DataFrame) -> DataFrame:
-        return opened(short.groupBy("session_id").agg(F.lit(0).alias("piece"), in_order, F.lit(True).alias("is_last")))
+def _opened_with(moves: DataFrame, openings: DataFrame) -> DataFrame:
+    """Add the items of each opening ``cart`` as moves, which sort first because they were added earlier."""
+    held = openings.select("*", F.explode("cart").alias("item")).drop("cart")
+    again = held.withColumns({"seq": F.col("item.added_seq"), "move": _addition(F.col("item"))})
+    return moves.unionByName(again, allowMissingColumns=True)
 
-    long_sessions = Staged(actions.groupBy("session_id").count().where(F.col("count") > piece_size))
-    if long_sessions.frame.isEmpty():
-        return whole_sessions(actions)
 
-    long = lookup(actions, long_sessions, ["session_id"], "left_semi").dropDuplicates(["seq"])
-    numbered = with_running(long, ["session_id"], ["seq"], {"place": running_sum(F.lit(1))}, include_current=False)
-    cut = numbered.groupBy("session_id", F.floor(F.col("place") / piece_size).alias("piece")).agg(in_order)
-    short = lookup(actions, long_sessions, ["session_id"], "left_anti")
-    return whole_sessions(short).unionByName(_chained(materialize(opened(cut))))
+def _moves_in_pieces(events: DataFrame, carts: DataFrame | None, piece_size: int) -> DataFrame:
+    """All moves with their ``piece`` and whether that ``is_last`` in its session. Each piece can be replayed alone."""
+    moves = _moves(events)
+    sizes = events.groupBy("session_id").count()
+    if carts is not None:
+        moves = _opened_with(moves, carts.join(sizes, "session_id", "left_semi"))
+    uncut = {"piece": F.lit(0).cast("bigint"), "is_last": F.lit(True)}
 
+    long_sessions = stage(sizes.where(F.col("count") > piece_size).select("session_id"))
+    if not long_sessions.rows:
+        return moves.withColumns(uncut)
+    short = lookup(moves, long_sessions, ["session_id"], "left_anti").withColumns(uncut)
+    long = lookup(moves, long_sessions, ["session_id"], "left_semi").dropDuplicates(["seq"])
+    ranked = with_rank(long, ["session_id", "seq"]).frame
+    cut = ranked.withColumn("piece", F.floor(F.col("rank") / piece_size)).drop("rank")
+    ends = cut.groupBy("session_id").agg(F.max("piece").alias("piece"), F.lit(True).alias("is_last"))
+    pieces = lookup(cut, ends, _PIECE).fillna({"is_last": False})
+    return short.unionByName(_opened_with(pieces, _openings(pieces)))
 
-def _chained(pieces: DataFrame) -> DataFrame:
-    """Correct the ``opening`` of each piece until it is the cart with which the piece before it closes.
+
+def _openings(pieces: DataFrame) -> DataFrame:
+    """The ``cart`` with which each piece opens, apart from the first of a session.
 
     Placing an order empties the cart, so a piece usually closes the same way whatever it opened with. All pieces are
-    therefore folded at once from a guess. Only a stretch in which the cart is never emptied has to go piece by piece.
+    therefore replayed at once from an empty cart, and once more to check those guesses. Only where a cart stays
+    unplaced for a whole piece does the session go on piece by piece, until it meets a guess that was right.
     """
-    key = ["session_id", "piece"]
-
-    def folded(openings: DataFrame) -> DataFrame:
-        return openings.select(*key, "opening", F.aggregate("actions", F.col("opening"), _next_cart).alias("closing"))
-
-    def shifted(frame: DataFrame, by: int) -> DataFrame:
-        return frame.withColumn("piece", F.col("piece") + by)
-
-    runs = pieces.drop("opening")
-    state = Staged(folded(pieces))
-    passes = 0
-    while True:
-        handed_on = shifted(state.frame.select(*key, F.col("closing").alias("handed_on")), 1)
-        stale = state.frame.join(handed_on, key).where(F.col("opening") != F.col("handed_on"))
-        if stale.isEmpty():
-            break
-        if passes >= _GUESSES:
-            stale = stale.join(shifted(stale.select(key), 1), key, "left_anti")
-        redone = folded(stale.select(*key, F.col("handed_on").alias("opening")).join(runs, key))
-        superseded, state = state, Staged(state.frame.join(stale.select(key), key, "left_anti").unionByName(redone))
-        superseded.discard()
-        passes += 1
-
-    followed = shifted(pieces.select(*key, F.lit(False).alias("is_last")), -1)
-    return runs.join(state.frame.drop("closing"), key).join(followed, key, "left").fillna({"is_last": True})
+
+    def handed_on(moves: DataFrame) -> DataFrame:
+        closings = _replay(moves, at_submits=False).where(~F.col("is_last"))
+        return closings.select("session_id", (F.col("piece") + 1).alias("piece"), "cart")
+
+    guesses = materialize(handed_on(pieces))
+
+    def contradictions(moves: DataFrame, openings: DataFrame) -> DataFrame:
+        found = handed_on(_opened_with(moves, openings)).join(guesses.withColumnRenamed("cart", "guess"), _PIECE)
+        return found.where(F.col("cart") != F.col("guess")).drop("guess")
+
+    corrections: list[DataFrame] = []
+    doubts = _in_turn(contradictions(pieces, guesses))
+    while doubts.rows:
+        # Everything before a session's first contradiction is confirmed, so the cart found there is the true one.
+        certain = doubts.frame.where("turn = 0").drop("turn")
+        corrections.append(certain)
+        due = lookup(pieces, certain.select(_PIECE), _PIECE, "left_semi")
+        doubts = _in_turn(doubts.frame.where("turn > 1").drop("turn").unionByName(contradictions(due, certain)))
+    if not corrections:
+        return guesses
+    corrected = reduce(DataFrame.unionByName, corrections)
+    return guesses.join(corrected, _PIECE, "left_anti").unionByName(corrected)
+
+
+def _in_turn(openings: DataFrame) -> Staged:
+    """Add ``turn``: how many pieces each opening lies behind the first one listed for its session."""
+    return stage(openings.withColumn("turn", F.col("piece") - F.min("piece").over(Window.partitionBy("session_id"))))
+
+
+def _replay(moves: DataFrame, at_submits: bool) -> DataFrame:
+    """Each submit with the ``cart`` just before it, or else the last move of each piece with the ``cart`` after it."""
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for arrived in batches:
+            batch = pa.concat_batches([*unfinished, arrived])
+            codes = batch["move"].to_numpy().tolist()
+            cart, faulty, shown, shown_items = [], 0, {}, 0
+            for row, (move, closes) in enumerate(zip(codes, batch["closes"].to_numpy(zero_copy_only=False))):
+                if at_submits and move in (_SUBMIT, _SUBMIT_FAULTY):
+                    shown[row] = cart.copy()
+                    shown_items += len(cart)
+                if move in (_ADD, _ADD_FAULTY):
+                    cart.append(row)
+                    faulty += move == _ADD_FAULTY
+                elif 0 <= move < len(cart):
+                    faulty -= codes[cart.pop(move)] == _ADD_FAULTY
+                elif move == _SUBMIT and not faulty:
+                    cart = []
+                if closes:
+                    if not at_submits:
+                        shown[row] = cart
+                    cart, faulty = [], 0
+                if shown_items > _ITEMS_PER_BATCH:
+                    yield with_carts(batch, shown)
+                    shown, shown_items = {}, 0
+            yield with_carts(batch, shown)
+            unfinished = [batch.take(pa.array(cart, pa.int32()))]
+
+    def with_carts(batch: pa.RecordBatch, shown: dict[int, list[int]]) -> pa.RecordBatch:
+        rows = pa.array(shown.values(), pa.list_(pa.int32()))
+        carts = pa.ListArray.from_arrays(rows.offsets, batch["item"].take(rows.values))
+        return batch.take(pa.array(shown.keys(), pa.int32())).select(kept).append_column("cart", carts)
+
+    kept = ["seq", "session_id", "form"] if at_submits else [*_PIECE, "is_last"]
+    following = F.lead("seq").over(Window.partitionBy(_PIECE).orderBy("seq"))
+    return (
+        moves.withColumns({"closes": following.isNull(), "is_repeated": following.eqNullSafe(F.col("seq"))})
+        .where(~F.col("is_repeated"))
+        .sortWithinPartitions(*_PIECE, "seq")
+        .select(*kept, "move", "closes", "item")
+        .mapInArrow(replay, moves.select(*kept, F.array("item").cast(CART).alias("cart")).schema)
+    )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.ordered import exact_medians, with_rank
+from ledgerloom.plans.distributions import exact_medians
+from ledgerloom.plans.ordered import with_rank
 from ledgerloom.plans.sketches import approximate_quantiles
 
 # The lowest and highest value drawn for each measure of a client.
@@ -46,21 +47,20 @@ def _most_common_flag() -> Column:
     return F.min_by("overdue", ranking).alias("mode_overdue")
 
 
-def median_score(clients: DataFrame) -> DataFrame:
-    """One row with the exact median credit score."""
-    return exact_medians(clients, [], ["credit_score"]).agg(F.max("median").alias("median_credit_score"))
-
-
-def mode_overdue(clients: DataFrame) -> DataFrame:
-    """One row with the most common overdue flag."""
-    return clients.groupBy("overdue").count().agg(_most_common_flag())
-
-
 def report(clients: DataFrame) -> DataFrame:
-    """One row with the median score, the most common overdue flag and the number of clients."""
-    flags = clients.groupBy("overdue").count()
-    return flags.agg(_most_common_flag(), F.zeroifnull(F.sum("count")).alias("sample_size")).select(
-        F.lit("success").alias("status"), median_score(clients).scalar().alias("median_credit_score"), "*"
+    """One row with the exact median score, the most common overdue flag and the number of clients.
+
+    A single scan counts the clients per point of the score scale and per flag. All three are read off those counts.
+    """
+    score, flag = F.col("credit_score"), F.col("overdue")
+    counts = clients.groupingSets([[score], [flag]], score, flag).agg(
+        F.count("*").alias("count"), (F.grouping(flag) == 0).alias("is_by_flag")
+    )
+    return counts.agg(
+        F.lit("success").alias("status"),
+        F.percentile(score, 0.5, F.col("count")).alias("median_credit_score"),
+        _most_common_flag(),
+        F.zeroifnull(F.sum(F.when(F.col("is_by_flag"), F.col("count")))).alias("sample_size"),
     )
 
 
@@ -95,9 +95,9 @@ def debt_deciles(clients: DataFrame) -> DataFrame:
     ratios = clients.where(F.col("debt").isNotNull() & (F.col("income") > 0)).select(
         (F.col("debt") / F.col("income")).alias("ratio"), "client_id", "debt", is_overdue().alias("is_overdue")
     )
-    ranked, size = with_rank(ratios, ["ratio", "client_id"])
-    decile = 1 + F.call_function("div", 10 * F.col("rank"), F.lit(size))
-    return ranked.groupBy(decile.cast("int").alias("decile")).agg(
+    ranked = with_rank(ratios, ["ratio", "client_id"])
+    decile = 1 + F.call_function("div", 10 * F.col("rank"), F.lit(ranked.rows))
+    return ranked.frame.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("sample_size"),
         F.min("ratio").alias("min_ratio"),
         F.max("ratio").alias("max_ratio"),

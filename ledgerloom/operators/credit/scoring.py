@@ -1,11 +1,11 @@
 """A learned probability of being overdue for each client."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import learning
 from ledgerloom.operators.credit.portfolio import MEASURE_RANGES, MEASURES, has_label, is_overdue
+from ledgerloom.operators.learning import Features, LogisticModel
 
 
 def is_held_out() -> Column:
@@ -19,25 +19,25 @@ def _centred(measure: str) -> Column:
     return (F.col(measure) - (low + high) / 2) / (high - low)
 
 
-def _features() -> dict[str, Column]:
+def _features() -> Features:
     return {
         **{name: _centred(name) for name in MEASURES},
         **{f"no_{name}": F.col(name).isNull() for name in MEASURES},
-        "debt_burden": F.log1p(F.try_divide("debt", "income")),
+        "debt_burden": F.log1p(F.try_divide("debt", "income")) / 2,
     }
 
 
-def train_overdue_model(clients: DataFrame) -> PipelineModel:
+def train_overdue_model(clients: DataFrame) -> LogisticModel:
     """Learn from the labelled clients that are not held out, using only score, income and debt."""
     return learning.fit(clients.where(has_label() & ~is_held_out()), _features(), is_overdue(), regularisation=1e-3)
 
 
-def score_clients(model: PipelineModel, clients: DataFrame) -> DataFrame:
+def score_clients(model: LogisticModel, clients: DataFrame) -> DataFrame:
     """Add ``held_out`` and ``probability``, which is never null."""
-    return learning.predict(model, clients.withColumn("held_out", is_held_out()), _features(), "probability")
+    return clients.withColumns({"held_out": is_held_out(), "probability": model.probability(_features())})
 
 
 def overdue_model_quality(scored: DataFrame) -> DataFrame:
     """How well the model ranks the held-out clients, beside ranking by low credit score alone."""
-    signals = {"model": F.col("probability"), "low_score": -F.zeroifnull(_centred("credit_score"))}
+    signals = {"model": F.col("probability"), "low_score": -_centred("credit_score")}
     return learning.ranking_quality(scored.where(has_label() & F.col("held_out")), signals, is_overdue())

@@ -1,11 +1,9 @@
 """Segments of similar clients, by k-means on standardised score, income and debt.
 
 Seeds are drawn by hash and means are taken from integer sums, so the segments are the same however the portfolio is
-partitioned. Every step is one scan that returns a row per segment.
+partitioned, which Spark's own k-means does not promise. Every step is one scan that returns a few rows.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +11,18 @@ from ledgerloom.operators.credit.portfolio import MEASURES
 
 Point = tuple[float, ...]
 
-# The search ends when no mean moves by more than this many standard deviations.
-_SETTLED = 0.005
+# The search ends when moving the centres to their means would reassign at most this share of the clients.
+_SETTLED_SHARE = 0.02
 
 
 def segments(clients: DataFrame, count: int = 4, seed: int = 42, max_passes: int = 100) -> DataFrame:
-    """Add ``segment``, numbered from 0 by rising mean score. It is null for a client who lacks a measure."""
+    """Add ``segment``, numbered from 0. It is null for a client who lacks a measure."""
     points = clients.select("client_id", *MEASURES).dropna()
     scales = _scales(points)
     centres = _seed_centres(points, scales, count, seed)
     if not centres:
         return clients.withColumn("segment", F.lit(None).cast("int"))
-    return clients.withColumn("segment", _nearest(sorted(_settle(points, centres, scales, max_passes)), scales))
+    return clients.withColumn("segment", _settle(points, centres, scales, max_passes))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
@@ -61,27 +59,24 @@ def _seed_centres(points: DataFrame, scales: Point, count: int, seed: int) -> li
     for number in range(count):
         weight = F.array_min(_squared_distances(centres, scales)) if centres else F.lit(1.0)
         uniform = (F.pmod(F.xxhash64(F.lit(f"{seed}:{number}"), "client_id"), F.lit(1 << 50)) + 0.5) / (1 << 50)
-        drawn = points.where(weight > 0).orderBy(-F.log(uniform) / weight, "client_id").first()
+        lots = points.where(weight > 0).withColumn("lot", -F.log(uniform) / weight)
+        drawn = lots.orderBy("lot", "client_id").first()
         if drawn is None:
             break
         centres.append(tuple(float(drawn[name]) for name in MEASURES))
     return centres
 
 
-def _settle(points: DataFrame, centres: list[Point], scales: Point, max_passes: int) -> list[Point]:
+def _settle(points: DataFrame, centres: list[Point], scales: Point, max_passes: int) -> Column:
     """Move each centre to the mean of its clients until they rest, never to where a segment would be empty."""
-    proposed = centres
-    for _ in range(max_passes):
-        nearest = _nearest(proposed, scales).alias("segment")
-        totals = points.groupBy(nearest).agg(F.count("*"), *map(F.sum, MEASURES)).collect()
-        if len(totals) < len(centres):
-            break
-        centres = proposed
-        proposed = [tuple(total / size for total in sums) for _, size, *sums in sorted(totals)]
-        moves = (
-            math.hypot(*((after - before) * scale for before, after, scale in zip(old, new, scales)))
-            for old, new in zip(centres, proposed)
-        )
-        if max(moves) <= _SETTLED:
+    accepted = proposed = _nearest(centres, scales)
+    sums = [F.count("*").alias("size"), *(F.sum(name).alias(name) for name in MEASURES)]
+    for number in range(max_passes):
+        assigned = points.withColumn("segment", proposed).groupBy("segment")
+        totals = sorted(assigned.agg(F.count_if(F.col("segment") != accepted).alias("moved"), *sums).collect())
+        settled = sum(row.moved for row in totals) <= _SETTLED_SHARE * sum(row.size for row in totals)
+        if len(totals) < len(centres) or (number > 0 and settled):
             break
-    return centres
+        means = [tuple(row[name] / row.size for name in MEASURES) for row in totals]
+        accepted, proposed = proposed, _nearest(means, scales)
+    return accepted

@@ -1,58 +1,91 @@
 """Training, applying and judging the yes-or-no models."""
 
+import json
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.ordered import running_sum, with_running
+from ledgerloom.plans.distributions import with_cumulative
+from ledgerloom.plans.scratch import materialize
+from ledgerloom.sources import filesystem
 
+# Conditions or numbers by name. Null counts as 0, and numbers are held within -1 and 1.
+Features = Mapping[str, Column]
 
-def _numeric(features: Mapping[str, Column]) -> dict[str, Column]:
-    return {f"feature_{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
+# For training, a feature is rounded to this many steps per unit.
+_GRID = 16
 
 
-def fit(rows: DataFrame, features: Mapping[str, Column], label: Column, regularisation: float) -> PipelineModel:
-    """Fit a logistic regression. Features may be conditions or numbers, and null counts as 0.
+def _value(feature: Column) -> Column:
+    return F.least(F.greatest(F.coalesce(feature.cast("double"), F.lit(0.0)), F.lit(-1.0)), F.lit(1.0))
 
-    One neutral example of each class is added as a prior, so that a history with one class, or none, still gives a
-    model with finite weights.
-    """
-    columns = _numeric(features)
-    examples = rows.withColumns(columns).select(*columns, label.cast("double").alias("label"))
-    prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    stages = [
-        VectorAssembler(inputCols=list(columns), outputCol="features"),
-        LogisticRegression(regParam=regularisation, maxIter=60),
-    ]
-    return Pipeline(stages=stages).fit(examples.unionByName(prior.withColumns(dict.fromkeys(columns, F.lit(0.0)))))
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """The weight of each feature in the log odds. It is saved as JSON, which an auditor can read."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def probability(self, features: Features) -> Column:
+        """The probability of the positive class, as a plain expression that is never null."""
+        log_odds = sum((weight * _value(features[name]) for name, weight in self.weights.items()), self.intercept)
+        return 1 / (1 + F.exp(-log_odds))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a file, in place of any earlier one."""
+        filesystem.write_text(spark, path, json.dumps(asdict(self), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        return cls(**json.loads(filesystem.read_text(spark, path)))
 
-def predict(model: PipelineModel, rows: DataFrame, features: Mapping[str, Column], name: str) -> DataFrame:
-    """Add the probability of the positive class as the column ``name``."""
-    scored = model.transform(rows.withColumns(_numeric(features)))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+def fit(rows: DataFrame, features: Features, label: Column, regularisation: float) -> LogisticModel:
+    """Fit a logistic regression to all rows with a single scan.
+
+    The scan counts the rows in each cell of a grid, and the optimiser iterates over those weighted cells, whose number
+    is limited by the grid however many rows there are. It takes them in a fixed order, so the same rows give the same
+    model to the last bit. One neutral example of each class keeps the weights finite if a class is missing.
+    """
+    steps = [F.rint(_value(feature) * _GRID).cast("int").alias(name) for name, feature in features.items()]
+    counted = rows.select(label.cast("int").alias("label"), *steps).groupBy("label", *features).count()
+    neutral = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
+    cells = materialize(counted.unionByName(neutral, allowMissingColumns=True).fillna(0))
+    vector = array_to_vector(F.array(*(F.col(name) / _GRID for name in features)))
+    examples = cells.coalesce(1).sortWithinPartitions(cells.columns).select("label", "count", vector.alias("features"))
+    fitted = LogisticRegression(weightCol="count", regParam=regularisation, tol=1e-5).fit(examples)
+    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def ranking_quality(rows: DataFrame, signals: Mapping[str, Column], label: Column) -> DataFrame:
-    """Per ``signal``, the exact area under the ROC curve with ties counting half, and its mean beside the label's."""
-    values = {name: signal.cast("double") for name, signal in signals.items()}
-    counts = (
-        rows.select(label.alias("label"), *(value.alias(name) for name, value in values.items()))
-        .unpivot("label", list(values), "signal", "value")
+    """Per ``signal``, the area under the ROC curve with ties counting half, and its mean beside the label's.
+
+    Null counts as 0. Signals are compared at single precision, which limits the number of distinct values to sort.
+    """
+    values = [F.zeroifnull(signal.cast("float")).alias(name) for name, signal in signals.items()]
+    histogram = (
+        rows.select(label.alias("label"), *values)
+        .unpivot("label", list(signals), "signal", "value")
         .groupBy("signal", "value")
         .agg(F.count_if("label").alias("positives"), F.count_if(~F.col("label")).alias("negatives"))
     )
-    ordered = with_running(counts, ["signal"], ["value"], {"beaten": running_sum("negatives")}, include_current=False)
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    wins = F.sum(F.col("positives") * (F.col("beaten") + F.col("negatives") / 2))
-    return ordered.groupBy("signal").agg(
-        (positives + negatives).alias("sample_size"),
-        F.try_divide(wins, positives.cast("double") * negatives).alias("area_under_roc"),
-        (F.sum(F.col("value") * (F.col("positives") + F.col("negatives"))) / (positives + negatives)).alias("mean_value"),
-        (positives / (positives + negatives)).alias("positive_share"),
+    positives, negatives = F.col("positives"), F.col("negatives")
+    size = F.sum(positives + negatives)
+    wins = F.sum(positives * (F.col("negatives_below") + negatives / 2))
+    return (
+        with_cumulative(materialize(histogram), ["signal"], "value", ["negatives"])
+        .groupBy("signal")
+        .agg(
+            size.alias("sample_size"),
+            F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives)).alias("area_under_roc"),
+            (F.sum(F.col("value") * (positives + negatives)) / size).alias("mean_value"),
+            (F.sum(positives) / size).alias("positive_share"),
+        )
     )

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.ordered import with_rank
+from ledgerloom.plans.scratch import Staged
+
+# Stand-ins for the ``seq`` of what happened before every request, and of what has not happened.
+BEGINNING = -(2**63)
+NEVER = 2**63 - 1
 
 
 class OrderBook(NamedTuple):
@@ -20,19 +25,11 @@ class OrderBook(NamedTuple):
         return cls(orders, orders.agg(F.max("id")).first()[0] or 0)
 
 
-class Admission(NamedTuple):
-    """The claims that won, each with its new ``id``, and the counter after them."""
-
-    winners: DataFrame
-    last_id: int
-
-
-def admit(book: OrderBook, claims: DataFrame, arrival: str) -> Admission:
-    """Give each free ``order_number`` to its first claim, and number the winners without gaps in order of arrival.
+def admit(book: OrderBook, claims: DataFrame, arrival: str) -> Staged:
+    """The first claim on each free ``order_number``, with a new ``id``. Ids follow the arrivals and have no gaps.
 
     ``arrival`` names a unique column of ``claims``. A number claimed a million times is reduced inside the tasks.
     """
     first = claims.groupBy("order_number").agg(F.min(arrival).alias(arrival))
-    ranked, size = with_rank(first.join(book.orders, "order_number", "left_anti"), [arrival])
-    winners = ranked.select(arrival, "order_number", (F.col("rank") + (book.last_id + 1)).alias("id"))
-    return Admission(winners, book.last_id + size)
+    ranked = with_rank(first.join(book.orders, "order_number", "left_anti"), [arrival])
+    return ranked.select(arrival, "order_number", (F.col("rank") + (book.last_id + 1)).alias("id"))

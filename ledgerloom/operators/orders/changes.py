@@ -8,32 +8,40 @@ One order may get a third of all requests. Requests therefore meet orders only t
 aggregated per order.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.order_rules import NEW_STATUS
-from ledgerloom.operators.orders.book import OrderBook, admit
-from ledgerloom.operators.orders.requests import CHANGE_OPS, validate_requests
+from ledgerloom.operators.orders.book import BEGINNING, NEVER, OrderBook, admit
+from ledgerloom.operators.orders.requests import CHANGE_OPS, is_op, validate_requests
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import Staged, materialize, stage
 from ledgerloom.schemas import ORDER, ORDER_FIELDS
 
+ACCEPTANCES = ("created", "updated", "deleted", "found")
 REJECTIONS = ("invalid", "not_found", "duplicate_number")
 
 
+class UnansweredRequestsError(RuntimeError):
+    """Accepted and rejected requests do not add up to those received, as when a stored id is not unique."""
+
+
 def has_outcome(*outcomes: str) -> Column:
     """The request ended in one of these ways."""
     return F.col("outcome").isin(*outcomes)
 
 
-class Changes(NamedTuple):
+@dataclass(frozen=True)
+class Changes:
     """A judged batch: the table ``before`` it, every typed request with its ``outcome``, and the counter after it."""
 
     before: DataFrame
     outcomes: DataFrame
+    tally: Mapping[str, int]
     last_id: int
 
     def responses(self) -> DataFrame:
@@ -56,95 +64,119 @@ class Changes(NamedTuple):
 
     def annotated(self) -> DataFrame:
         """The table after the batch, with each order's ``created_seq``, if new, and its number of ``patches``."""
-        # An accepted patch holds no explicit null, so from here on null means that a field was not sent.
-        latest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name) for name in ORDER_FIELDS]
-        edits = materialize(
-            self.outcomes.where(has_outcome("updated", "deleted"))
-            .groupBy(F.col("order_id").alias("id"))
-            .agg(F.bool_or(has_outcome("deleted")).alias("deleted"), F.count("*").alias("patches"), F.struct(*latest).alias("sent"))
-        )
+        orders = self.before.select(ORDER.names).unionByName(self.created(), allowMissingColumns=True)
+        if not self.tally["updated"] and not self.tally["deleted"]:
+            return orders.select(*ORDER.names, "created_seq", F.lit(0).cast("bigint").alias("patches"))
+        fields = [F.coalesce(F.col("sent")[name], name).alias(name) for name in ORDER_FIELDS]
         return (
-            self.before.select(ORDER.names)
-            .unionByName(self.created(), allowMissingColumns=True)
-            .join(edits, "id", "left")
+            orders.join(self._edits, "id", "left")
             .where(~F.col("deleted").eqNullSafe(True))
-            .select(
-                "id",
-                *(F.coalesce(F.col("sent")[name], name).alias(name) for name in ORDER_FIELDS),
-                "created_seq",
-                F.zeroifnull("patches").alias("patches"),
-            )
+            .select("id", *fields, "created_seq", F.zeroifnull("patches").alias("patches"))
         )
 
     def after(self) -> OrderBook:
         """The book after the batch."""
         return OrderBook(self.annotated().select(ORDER.names), self.last_id)
 
+    @cached_property
+    def _edits(self) -> DataFrame:
+        """The net effect on each order. An accepted patch holds no explicit null, so null means "not sent" here."""
+        latest = [F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name) for name in ORDER_FIELDS]
+        return materialize(
+            self.outcomes.where(has_outcome("updated", "deleted"))
+            .groupBy(F.col("order_id").alias("id"))
+            .agg(
+                F.bool_or(has_outcome("deleted")).alias("deleted"),
+                F.count("*").alias("patches"),
+                F.struct(*latest).alias("sent"),
+            )
+        )
+
 
 def apply_requests(book: OrderBook, requests: DataFrame, ops: Sequence[str] = CHANGE_OPS) -> Changes:
     """Judge the raw requests of the given kinds as one batch, each ``seq`` once."""
-    return _judge(book, materialize(validate_requests(requests, *ops)), ops)
+    return _judge(book, validate_requests(requests, *ops), F.lit(True))
 
 
 def apply_status_updates(book: OrderBook, requests: DataFrame) -> Changes:
     """Judge only the patches that send a status and nothing else. Any status may follow any other."""
-    patches = materialize(validate_requests(requests, "patch"))
-    return _judge(book, patches.where(F.col("set_fields") == F.lit(["status"])), ["patch"])
-
-
-def _judge(book: OrderBook, validated: DataFrame, ops: Sequence[str]) -> Changes:
-    """Work out every outcome, leaving out the steps for kinds of request that are not in ``ops``."""
-    creates = validated.where(F.col("op") == "create")
-    known = book.orders.select("id", "order_number", F.lit(None).cast("bigint").alias("born"))
-    judged = []
-    last_id = book.last_id
-    if "create" in ops:
-        winners, last_id = admit(book, creates.where("valid"), "seq")
-        known = known.unionByName(winners.withColumnRenamed("seq", "born"))
-        judged.append(_judge_creates(creates, winners))
-    if set(ops) != {"create"}:
-        addressed = _with_existence(validated.where(F.col("op") != "create"), known, "delete" in ops)
-        judged.append(_judge_addressed(addressed, known, "patch" in ops))
-    outcomes = judged[0] if len(judged) == 1 else judged[0].unionByName(judged[1], allowMissingColumns=True)
-    columns = [F.when(F.col("valid"), F.col(name).cast(ORDER[name].dataType)).alias(name) for name in ORDER_FIELDS]
-    return Changes(
-        book.orders, materialize(outcomes.select("seq", "received_at", "op", "order_id", "outcome", "errors", *columns)), last_id
+    return _judge(book, validate_requests(requests, "patch"), F.col("set_fields") == F.lit(["status"]))
+
+
+def _is_rename() -> Column:
+    return is_op("patch") & F.col("valid") & F.col("order_number").isNotNull()
+
+
+def _judge(book: OrderBook, validated: DataFrame, wanted: Column) -> Changes:
+    """Work out the outcome of each ``wanted`` request, leaving out the steps for kinds that the batch lacks."""
+    typed = stage(
+        validated,
+        received=F.count_if(wanted),
+        creates=F.count_if(wanted & is_op("create")),
+        renames=F.count_if(wanted & _is_rename()),
     )
+    calls, counts = typed.frame.where(wanted), typed.metrics
+    creates, addressed = calls.where(is_op("create")), calls.where(~is_op("create"))
+
+    if not counts["creates"]:
+        judged = _judge_addressed(addressed, book.orders, None, counts["renames"] > 0)
+    else:
+        winners = admit(book, creates.where("valid"), "seq")
+        judged = _judge_creates(creates, winners.frame)
+        if counts["received"] > counts["creates"]:
+            others = _judge_addressed(addressed, book.orders, winners, counts["renames"] > 0)
+            judged = judged.unionByName(others, allowMissingColumns=True)
+
+    fields = [F.when(F.col("valid"), F.col(name).cast(ORDER[name].dataType)).alias(name) for name in ORDER_FIELDS]
+    outcomes = stage(
+        judged.select("seq", "received_at", "op", "order_id", "outcome", "errors", *fields),
+        **{outcome: F.count_if(has_outcome(outcome)) for outcome in (*ACCEPTANCES, *REJECTIONS)},
+    )
+    tally = outcomes.metrics
+    if sum(tally.values()) != counts["received"]:
+        raise UnansweredRequestsError(f"{counts['received']} requests were received, but their outcomes are {tally}")
+    return Changes(book.orders, outcomes.frame, tally, book.last_id + tally["created"])
 
 
 def _judge_creates(creates: DataFrame, winners: DataFrame) -> DataFrame:
     outcome = F.when(~F.col("valid"), "invalid").when(F.col("id").isNull(), "duplicate_number").otherwise("created")
-    return creates.join(winners.select("seq", "id"), "seq", "left").withColumns({"outcome": outcome, "order_id": F.col("id")})
-
-
-def _with_existence(addressed: DataFrame, known: DataFrame, with_deletes: bool) -> DataFrame:
-    """Add whether the order ``exists`` at the moment of each request."""
-    births = known.select(F.col("id").alias("order_id"), "born", F.lit(True).alias("known"))
-    wanted = births.join(addressed.select("order_id").distinct(), "order_id", "left_semi")
-    is_born = F.col("known").isNotNull() & (F.col("born").isNull() | (F.col("born") < F.col("seq")))
-    requests = lookup(addressed, wanted, ["order_id"]).withColumn("exists", is_born)
-    if not with_deletes:
-        return requests
-    deaths = requests.where((F.col("op") == "delete") & F.col("exists")).groupBy("order_id").agg(F.min("seq").alias("died"))
-    is_alive = F.col("died").isNull() | (F.col("seq") <= F.col("died"))
-    return lookup(requests, deaths, ["order_id"]).withColumn("exists", F.col("exists") & is_alive)
-
-
-def _judge_addressed(requests: DataFrame, known: DataFrame, with_patches: bool) -> DataFrame:
-    outcome = F.when(~F.col("valid"), "invalid").when(~F.col("exists"), "not_found")
-    if with_patches:
-        requests = lookup(requests, _number_owners(requests, known), ["order_number"])
+    numbered = creates.join(winners.select("seq", "id"), "seq", "left")
+    return numbered.withColumns({"outcome": outcome, "order_id": F.col("id")})
+
+
+def _judge_addressed(calls: DataFrame, stored: DataFrame, winners: Staged | None, has_renames: bool) -> DataFrame:
+    """Judge the requests that name an order, which is either ``stored`` or one of the creates that are ``winners``."""
+    known = stored.select(F.col("id").alias("order_id"), "order_number", F.lit(BEGINNING).alias("born"))
+    deletes = calls.where(is_op("delete")).select("order_id", F.col("seq").alias("died"))
+    if winners is not None:
+        births = winners.select(F.col("id").alias("order_id"), "order_number", F.col("seq").alias("born"))
+        known = known.unionByName(births.frame)
+        deletes = lookup(deletes, births, ["order_id"]).where("born IS NULL OR born < died").select(deletes.columns)
+    lifetimes = stage(
+        calls.select("order_id", F.lit(NEVER).alias("died"))
+        .unionByName(deletes)
+        .groupBy("order_id")
+        .agg(F.min("died").alias("died"))
+        .join(known.select("order_id", "born"), "order_id")
+    )
+    exists = F.col("seq").between(F.col("born"), F.col("died")).eqNullSafe(True)
+
+    judged = lookup(calls.where(~_is_rename()), lifetimes, ["order_id"])
+    outcome = F.when(~F.col("valid"), "invalid").when(~exists, "not_found")
+    if has_renames:
+        renames = lookup(calls.where(_is_rename()), lifetimes, ["order_id"])
+        owned = lookup(renames, _number_owners(renames.where(exists), known), ["order_number"])
+        judged = judged.unionByName(owned, allowMissingColumns=True)
         outcome = outcome.when(F.col("owner") != F.col("order_id"), "duplicate_number")
-    accepted = F.when(F.col("op") == "patch", "updated").when(F.col("op") == "delete", "deleted").otherwise("found")
-    return requests.withColumn("outcome", outcome.otherwise(accepted))
+    outcome = outcome.when(is_op("patch"), "updated").when(is_op("delete"), "deleted").otherwise("found")
+    return judged.withColumn("outcome", outcome)
 
 
-def _number_owners(requests: DataFrame, known: DataFrame) -> DataFrame:
+def _number_owners(renames: DataFrame, known: DataFrame) -> DataFrame:
     """The ``owner`` of each number that a patch asks for."""
     return (
-        requests.where(F.col("valid") & F.col("exists") & F.col("order_number").isNotNull())
-        .groupBy("order_number")
+        renames.groupBy("order_number")
         .agg(F.min_by("order_id", "seq").alias("first_to_ask"))
         .join(known, "order_number", "left")
-        .select("order_number", F.coalesce("id", "first_to_ask").alias("owner"))
+        .select("order_number", F.coalesce("order_id", "first_to_ask").alias("owner"))
     )

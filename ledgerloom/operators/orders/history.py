@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.orders.changes import Changes, has_outcome
-from ledgerloom.plans.ordered import running_max, running_sum, with_running
+from ledgerloom.plans.ordered import running_count, running_max, with_running
 from ledgerloom.schemas import ORDER, ORDER_FIELDS
 
 # The events of one order sort by these phases first, and by ``seq`` within the middle one.
@@ -66,12 +66,12 @@ def _periods(lifetimes: DataFrame, patches: DataFrame) -> DataFrame:
     order = ["phase", "seq"]
     previous = {"previous": running_max(F.struct(*order, "status", "at"))}
     turns = (
-        with_running(events, ["id"], order, previous, include_current=False)
+        with_running(events, ["id"], order, previous)
         .where(~F.col("status").eqNullSafe(F.col("previous.status")))
         .drop("previous")
     )
     return (
-        with_running(turns, ["id"], order, {**previous, "version": running_sum(F.lit(1))}, include_current=False)
+        with_running(turns, ["id"], order, {**previous, "version": running_count()})
         .where(F.col("phase") != _OPENING)
         .select(
             "id",
@@ -93,5 +93,9 @@ def status_transitions(history: DataFrame) -> DataFrame:
     return (
         left.join(entered, ["id", "version"])
         .groupBy("from_status", "to_status")
-        .agg(F.count("*").alias("moves"), F.count_distinct("id").alias("order_count"), F.avg("seconds").alias("avg_seconds"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_distinct("id").alias("order_count"),
+            F.avg("seconds").alias("avg_seconds"),
+        )
     )

@@ -39,9 +39,9 @@ def reencode(legacy: DataFrame) -> DataFrame:
 
 def stored_items(legacy: DataFrame) -> DataFrame:
     """One row per item of each earlier order, with its 0-based ``item_no``."""
-    json_values.allow_repeated_keys(legacy.sparkSession)
-    numbered = legacy.select("id", F.posexplode(items.decode_items(F.col("items"))).alias("item_no", "item"))
-    return numbered.select("id", "item_no", "item.*")
+    # For an inner explode, Spark would add a test for empty lists that decodes every list a second time.
+    numbered = upgrade(legacy).select("id", F.posexplode_outer("items").alias("item_no", "item"))
+    return numbered.where(F.col("item_no").isNotNull()).select("id", "item_no", "item.*")
 
 
 def display(legacy: DataFrame, labelled: bool = False) -> DataFrame:
@@ -53,9 +53,9 @@ def display(legacy: DataFrame, labelled: bool = False) -> DataFrame:
 def merge_into(book: OrderBook, legacy: DataFrame) -> OrderBook:
     """Add the earlier orders whose number is not in the book, unvalidated and under new ids. Safe to repeat."""
     earlier = legacy.withColumnRenamed("id", "legacy_id")
-    winners, last_id = admit(book, earlier, "legacy_id")
-    added = upgrade(earlier.join(winners.drop("order_number"), "legacy_id"))
-    return OrderBook(book.orders.unionByName(added.select(ORDER.names)), last_id)
+    winners = admit(book, earlier, "legacy_id")
+    added = upgrade(earlier.join(winners.frame.drop("order_number"), "legacy_id"))
+    return OrderBook(book.orders.unionByName(added.select(ORDER.names)), book.last_id + winners.rows)
 
 
 def with_legacy_ids(orders: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def form_items(forms: DataFrame) -> DataFrame:
 
 
 class Submissions(NamedTuple):
-    """Every form with its ``items``, ``outcome`` and new ``id``, and the earlier table with the created orders added."""
+    """Every form with its ``items``, ``outcome`` and new ``id``, and the earlier table with the created orders."""
 
     forms: DataFrame
     book: OrderBook
@@ -79,19 +79,15 @@ class Submissions(NamedTuple):
 def submit_forms(book: OrderBook, forms: DataFrame) -> Submissions:
     """Judge forms as ``incomplete``, ``invalid``, ``duplicate_number`` or ``created``, against the earlier table."""
     filled = forms.withColumn("items", items.names_from_text(F.col("items_text")))
-    # This form's status is never stored, and its items are bare names on which the service puts no limits.
+    # The earlier service never stores the status of a form.
     fields = {name: F.col(name) for name in LEGACY_ORDER.names} | {"status": F.lit(order_rules.NEW_STATUS)}
-    service = {
-        "order_number": order_rules.is_valid_number(F.col("order_number")),
-        "delivery_address": order_rules.is_valid_address(F.col("delivery_address")),
-    }
-    refusal = F.when(~order_rules.passes(order_rules.intake_rules(fields)), "incomplete").when(
-        ~order_rules.passes(service), "invalid"
-    )
+    refusal = order_rules.refusal(order_rules.intake_rules(fields), order_rules.legacy_create_rules(fields))
     checked = materialize(filled.withColumn("refusal", refusal).drop("items_text"))
 
-    winners, last_id = admit(book, checked.where(F.col("refusal").isNull()), "form_id")
+    winners = admit(book, checked.where(F.col("refusal").isNull()), "form_id")
     outcome = F.coalesce("refusal", F.when(F.col("id").isNull(), "duplicate_number").otherwise("created"))
-    judged = checked.join(winners.drop("order_number"), "form_id", "left").withColumn("outcome", outcome).drop("refusal")
+    numbered = checked.join(winners.frame.drop("order_number"), "form_id", "left")
+    judged = numbered.withColumn("outcome", outcome).drop("refusal")
     created = judged.where(F.col("id").isNotNull()).withColumn("items", items.encode_items(F.col("items")))
-    return Submissions(judged, OrderBook(book.orders.unionByName(created.select(LEGACY_ORDER.names)), last_id))
+    orders = book.orders.unionByName(created.select(LEGACY_ORDER.names))
+    return Submissions(judged, OrderBook(orders, book.last_id + winners.rows))

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import items, order_rules
 from ledgerloom.functions.numbers import money_text
+from ledgerloom.plans.distributions import with_cumulative
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.ordered import running_sum, with_rank, with_running
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.ordered import with_rank
+from ledgerloom.plans.scratch import materialize, stage
 
 # The headings under which the listing is shown to people.
 DISPLAY_LABELS = {
@@ -69,35 +70,24 @@ def status_totals(orders: DataFrame) -> DataFrame:
     )
 
 
-def status_counts(orders: DataFrame) -> DataFrame:
-    """The number of orders in each known status, most frequent first."""
-    return _most_frequent_first(status_totals(orders))
-
-
-def totals(orders: DataFrame) -> DataFrame:
-    """One row with all orders, revenue and items sold, cancelled orders included; zeros for an empty table."""
-    return _grand_totals(status_totals(orders))
-
-
 def dashboard(orders: DataFrame) -> DataFrame:
-    """``status_counts`` with the ``totals`` beside every row, from a single scan."""
-    per_status = materialize(status_totals(orders))
-    overall = materialize(_grand_totals(per_status)).select(F.struct("*")).scalar()
-    return _most_frequent_first(per_status).withColumn("overall", overall).select("status", "order_count", "overall.*")
-
+    """The orders per status, most frequent first, each beside the totals of the whole table, from a single scan.
 
-def _most_frequent_first(per_status: DataFrame) -> DataFrame:
-    return per_status.select("status", "order_count").dropna().orderBy(F.desc("order_count"), "status")
-
-
-def _grand_totals(per_status: DataFrame) -> DataFrame:
-    revenue = F.zeroifnull(F.sum("revenue"))
-    return per_status.agg(
-        F.zeroifnull(F.sum("order_count")).alias("total_orders"),
+    Cancelled orders count towards the totals too.
+    """
+    per_status = stage(
+        status_totals(orders), orders=F.sum("order_count"), revenue=F.sum("revenue"), items=F.sum("items_sold")
+    )
+    overall = per_status.metrics
+    revenue = F.lit(overall["revenue"]).cast("double")
+    return per_status.frame.select(
+        "status",
+        "order_count",
+        F.lit(overall["orders"]).cast("bigint").alias("total_orders"),
         revenue.alias("total_revenue"),
         money_text(revenue).alias("revenue_text"),
-        F.zeroifnull(F.sum("items_sold")).alias("total_items_sold"),
-    )
+        F.lit(overall["items"]).cast("bigint").alias("total_items_sold"),
+    ).orderBy(F.desc("order_count"), "status")
 
 
 def audit(orders: DataFrame) -> DataFrame:
@@ -110,7 +100,8 @@ def item_sales(orders: DataFrame) -> DataFrame:
     """Per product, its orders, units, the units lost to cancellations, and its rank by units, shared on a tie."""
     sold = orders.select("status", items.complete_items(F.col("items")).alias("items"))
     # Listing each order's names once, beside its lines, counts distinct orders without shuffling their ids.
-    mentions = F.transform(F.array_distinct("items.name"), lambda name: F.struct(name.alias("name"), F.lit(None).alias("quantity")))
+    names = F.array_distinct("items.name")
+    mentions = F.transform(names, lambda name: F.struct(name.alias("name"), F.lit(None).alias("quantity")))
     cancelled = F.when(F.col("status") == order_rules.CANCELLED_STATUS, F.col("quantity"))
     products = materialize(
         sold.select("status", F.inline(F.concat("items", mentions)))
@@ -121,7 +112,7 @@ def item_sales(orders: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum(cancelled)).alias("cancelled_units"),
         )
     )
-    levels = products.groupBy("units").count()
-    ranks = with_running(levels, [], [F.desc("units")], {"ahead": running_sum("count")}, include_current=False)
-    ranked = lookup(products, ranks.select("units", (F.col("ahead") + 1).alias("sales_rank")), ["units"])
+    levels = with_cumulative(products.groupBy("units").count(), [], "units", ["count"])
+    ahead = F.col("count_total") - F.col("count_below") - F.col("count")
+    ranked = lookup(products, levels.select("units", (ahead + 1).alias("sales_rank")), ["units"])
     return ranked.select(*products.columns, "sales_rank")

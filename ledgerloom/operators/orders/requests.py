@@ -1,5 +1,8 @@
 """Reading and validating calls to the order service. A bad body is a verdict on its row and never fails the job."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +15,14 @@ CHANGE_OPS = (*BODY_OPS, "delete")
 ALL_OPS = (*CHANGE_OPS, "get")
 
 
-def distinct_requests(requests: DataFrame, *ops: str) -> DataFrame:
-    """The requests of the given kinds, each ``seq`` once however often it was delivered."""
-    return requests.where(F.col("op").isin(*ops)).dropDuplicates(["seq"])
-
-
-def _read_items(value: Column) -> Column:
-    return F.transform(
-        json_values.as_array(value),
-        lambda element: F.struct(
-            json_values.once(json_values.member(element, "name"), json_values.as_text).alias("name"),
-            json_values.once(json_values.member(element, "quantity"), json_values.as_whole_number).alias("quantity"),
-        ),
-    )
+def is_op(*ops: str) -> Column:
+    """The request is of one of these kinds."""
+    return F.col("op").isin(*ops)
 
 
-_READERS = dict.fromkeys(ORDER_FIELDS, json_values.as_text) | {"items": _read_items, "amount": json_values.as_number}
+def distinct_requests(requests: DataFrame, *ops: str) -> DataFrame:
+    """The requests of the given kinds, each ``seq`` once however often it was delivered."""
+    return requests.where(is_op(*ops)).dropDuplicates(["seq"])
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
@@ -37,51 +32,18 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     ``filled_fields`` those that it sends with something other than null.
     """
     json_values.allow_repeated_keys(requests.sparkSession)
-    body = F.when(F.col("op").isin(*BODY_OPS), F.col("body"))
-    members = F.col("members")
-    set_fields = F.filter(F.lit(list(ORDER_FIELDS)), lambda field: F.map_contains_key(members, field))
-    return requests.withColumn("members", json_values.as_object(json_values.parse(body))).select(
-        *requests.columns,
-        members.isNotNull().alias("parsed"),
-        F.when(members.isNotNull(), set_fields).alias("set_fields"),
-        F.filter(set_fields, lambda field: json_values.has_value(members[field])).alias("filled_fields"),
-        *(read(members[field]).alias(field) for field, read in _READERS.items()),
-    )
-
-
-def _fields() -> dict[str, Column]:
-    return {field: F.col(field) for field in ORDER_FIELDS}
-
-
-def _errors(rules: Rules) -> Column:
-    return F.when(F.col("parsed"), order_rules.failing(rules)).otherwise("body")
-
-
-def create_errors() -> Column:
-    """The failing fields of a parsed create, or ``body``. A status may be absent or null, but not of another type."""
-    rules = order_rules.create_rules(_fields())
-    readable = F.col("status").isNotNull() | ~F.array_contains("filled_fields", "status")
-    return _errors({**rules, "status": rules["status"] & readable})
-
-
-def patch_errors() -> Column:
-    """The failing fields of a parsed patch, or ``body``. A field that is not sent never fails."""
-    rules = order_rules.patch_rules(_fields())
-    return _errors({field: ~F.array_contains("set_fields", field) | rule for field, rule in rules.items()})
-
-
-def _with_verdict(parsed: DataFrame, errors: Column) -> DataFrame:
-    return parsed.withColumn("errors", errors).withColumn("valid", F.col("errors") == "")
+    members = json_values.parse_object(F.when(is_op(*BODY_OPS), F.col("body")), ORDER_FIELDS)
+    return requests.withColumn("members", members).select(*requests.columns, *_typed_members())
 
 
 def validate_creates(requests: DataFrame) -> DataFrame:
     """The distinct creates, parsed, with ``errors`` and ``valid`` by the service's rules."""
-    return _with_verdict(parse_bodies(distinct_requests(requests, "create")), create_errors())
+    return _with_verdict(parse_bodies(distinct_requests(requests, "create")), _create_errors())
 
 
 def validate_patches(requests: DataFrame) -> DataFrame:
     """The distinct patches, parsed, with ``errors`` and ``valid``. Whether the order exists is not checked."""
-    return _with_verdict(parse_bodies(distinct_requests(requests, "patch")), patch_errors())
+    return _with_verdict(parse_bodies(distinct_requests(requests, "patch")), _patch_errors())
 
 
 def validate_intake(requests: DataFrame) -> DataFrame:
@@ -92,15 +54,69 @@ def validate_intake(requests: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame, *ops: str) -> DataFrame:
     """The distinct requests of the given kinds, parsed and judged each by its own rules, without the raw body."""
-    errors = F.when(F.col("op") == "create", create_errors()).when(F.col("op") == "patch", patch_errors()).otherwise("")
-    return _with_verdict(parse_bodies(distinct_requests(requests, *ops)), errors).drop("body", "parsed", "filled_fields")
+    errors = F.when(is_op("create"), _create_errors()).when(is_op("patch"), _patch_errors()).otherwise("")
+    return _with_verdict(parse_bodies(distinct_requests(requests, *ops)), errors).drop("body", "filled_fields")
 
 
 def validate_items(requests: DataFrame) -> DataFrame:
     """One row per element of each item list sent, with its 0-based ``item_no`` and its ``errors``."""
+    parsed = parse_bodies(distinct_requests(requests, *BODY_OPS))
     # For an inner explode, Spark would add a test for empty lists that parses every body a second time.
-    elements = parse_bodies(distinct_requests(requests, *BODY_OPS)).select(
-        "seq", F.posexplode_outer("items").alias("item_no", "item")
-    )
+    elements = parsed.select("seq", F.posexplode_outer("items").alias("item_no", "item"))
     errors = order_rules.failing(order_rules.item_rules(F.col("item")))
     return elements.where(F.col("item_no").isNotNull()).select("seq", "item_no", "item.*", errors.alias("errors"))
+
+
+def _read_items(value: Column) -> Column:
+    return F.transform(
+        json_values.as_objects(value, ["name", "quantity"]),
+        lambda item: F.struct(
+            json_values.as_text(item["name"]).alias("name"),
+            json_values.as_whole_number(item["quantity"]).alias("quantity"),
+        ),
+    )
+
+
+# The large expressions are cached: building one takes hundreds of calls into the JVM, and a stream needs it often.
+@cache
+def _typed_members() -> tuple[Column, ...]:
+    members = F.col("members")
+    readers = dict.fromkeys(ORDER_FIELDS, json_values.as_text) | {"items": _read_items, "amount": json_values.as_number}
+
+    def fields_that(test: Callable[[Column], Column]) -> Column:
+        matching = F.array(*(F.when(test(members[field]), field) for field in ORDER_FIELDS))
+        return F.when(members.isNotNull(), F.array_compact(matching))
+
+    return (
+        members.isNotNull().alias("parsed"),
+        fields_that(F.isnotnull).alias("set_fields"),
+        fields_that(json_values.has_value).alias("filled_fields"),
+        *(read(members[field]).alias(field) for field, read in readers.items()),
+    )
+
+
+@cache
+def _create_errors() -> Column:
+    """The failing fields of a parsed create. A status may be absent or null, but not of another type."""
+    rules = order_rules.create_rules(_fields())
+    readable = F.col("status").isNotNull() | ~F.array_contains("filled_fields", "status")
+    return _errors({**rules, "status": rules["status"] & readable})
+
+
+@cache
+def _patch_errors() -> Column:
+    """The failing fields of a parsed patch. A field that is not sent never fails."""
+    rules = order_rules.patch_rules(_fields())
+    return _errors({field: ~F.array_contains("set_fields", field) | rule for field, rule in rules.items()})
+
+
+def _fields() -> dict[str, Column]:
+    return {field: F.col(field) for field in ORDER_FIELDS}
+
+
+def _errors(rules: Rules) -> Column:
+    return F.when(F.col("parsed"), order_rules.failing(rules)).otherwise("body")
+
+
+def _with_verdict(parsed: DataFrame, errors: Column) -> DataFrame:
+    return parsed.withColumn("errors", errors).withColumn("valid", F.col("errors") == "")

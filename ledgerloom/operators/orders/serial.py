@@ -14,14 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.orders.requests import CHANGE_OPS, validate_requests
+from ledgerloom.operators.orders.book import BEGINNING, NEVER
+from ledgerloom.operators.orders.requests import CHANGE_OPS, is_op, validate_requests
 from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.ordered import running_max, running_min, running_sum, with_running
-from ledgerloom.plans.scratch import materialize
-
-_BEGINNING = -(2**63)
-_NEVER = 2**63 - 1
+from ledgerloom.plans.ordered import running_count, running_max, running_min, with_running
+from ledgerloom.plans.scratch import materialize, stage
 
 
 def serial_outcomes(orders: DataFrame, requests: DataFrame, claims_at_once: int = 50_000) -> DataFrame:
@@ -30,73 +28,70 @@ def serial_outcomes(orders: DataFrame, requests: DataFrame, claims_at_once: int
     A number is free as soon as it is given up. Patches and deletes reach only the stored orders.
     """
     calls = materialize(_with_early_rejections(orders, requests))
-    live = calls.where(F.col("rejection").isNull())
-    granted = _settle(_moves(orders, live), claims_at_once).select("seq", F.lit(True).alias("granted"))
-
-    claims_number = F.col("order_number").isNotNull()
-    rejection = F.coalesce("rejection", F.when(claims_number & F.col("granted").isNull(), "duplicate_number"))
-    judged = materialize(calls.join(granted, "seq", "left").withColumn("rejection", rejection))
-
-    on_stored = F.col("rejection").isNull() & (F.col("op") != "create")
-    last_rename = running_max(F.when(claims_number, F.struct("seq", "order_number")))
-    changed = with_running(judged.where(on_stored), ["order_id"], ["seq"], {"renamed": last_rename}).select(
-        "seq",
-        "op",
-        F.when(F.col("op") == "patch", "updated").otherwise("deleted").alias("outcome"),
-        F.coalesce("renamed.order_number", "stored_number").alias("order_number"),
-    )
-    others = judged.where(~on_stored).select(
-        "seq",
-        "op",
-        F.coalesce("rejection", F.lit("created")).alias("outcome"),
-        F.when(F.col("rejection").isNull(), F.col("order_number")).alias("order_number"),
+    is_accepted, claims_number = F.col("rejection").isNull(), F.col("order_number").isNotNull()
+    granted = _settle(_moves(orders, calls.where(is_accepted)), claims_at_once).select("seq", "sure")
+    rejection = F.coalesce("rejection", F.when(claims_number & F.col("sure").isNull(), "duplicate_number"))
+    judged = materialize(calls.join(granted, "seq", "left").withColumn("rejection", rejection).drop("sure"))
+
+    on_stored = is_accepted & ~is_op("create")
+    last_rename = {"renamed": running_max(F.when(claims_number, F.struct("seq", "order_number")))}
+    followed = with_running(judged.where(on_stored), ["order_id"], ["seq"], last_rename)
+    acceptance = F.when(is_op("create"), "created").when(is_op("patch"), "updated").otherwise("deleted")
+    held = F.when(is_accepted, F.coalesce("order_number", "renamed.order_number", "stored_number"))
+    return followed.unionByName(judged.where(~on_stored), allowMissingColumns=True).select(
+        "seq", "op", F.coalesce("rejection", acceptance).alias("outcome"), held.alias("order_number")
     )
-    return changed.unionByName(others)
 
 
 def _with_early_rejections(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests with the rejections that no claim can influence: ``invalid`` and ``not_found``."""
-    calls = materialize(validate_requests(requests, *CHANGE_OPS).select("seq", "op", "order_id", "order_number", "valid"))
+    validated = validate_requests(requests, *CHANGE_OPS)
+    calls = materialize(validated.select("seq", "op", "order_id", "order_number", "valid"))
     lifetimes = (
         calls.groupBy("order_id")
-        .agg(F.min(F.when(F.col("op") == "delete", F.col("seq")).otherwise(_NEVER)).alias("died"))
+        .agg(F.min(F.when(is_op("delete"), F.col("seq")).otherwise(NEVER)).alias("died"))
         .join(orders.select(F.col("id").alias("order_id"), F.col("order_number").alias("stored_number")), "order_id")
     )
-    missing = (F.col("op") != "create") & (F.col("died").isNull() | (F.col("died") < F.col("seq")))
+    missing = ~is_op("create") & (F.col("died").isNull() | (F.col("died") < F.col("seq")))
     rejection = F.when(~F.col("valid"), "invalid").when(missing, "not_found")
     return lookup(calls, lifetimes, ["order_id"]).withColumn("rejection", rejection).drop("valid", "died")
 
 
 def _moves(orders: DataFrame, live: DataFrame) -> DataFrame:
-    party = F.when(F.col("op") == "create", F.concat(F.lit("create "), "seq")).otherwise(F.col("order_id").cast("string"))
-    deletes = F.col("op") == "delete"
+    party = F.when(is_op("create"), F.concat(F.lit("create "), "seq")).otherwise(F.col("order_id").cast("string"))
+    deletes = is_op("delete")
     requested = live.where(deletes | F.col("order_number").isNotNull()).select(party, "seq", "order_number", deletes)
     contested = orders.join(live.select("order_number").distinct(), "order_number", "left_semi")
-    stored = contested.select(F.col("id").cast("string"), F.lit(_BEGINNING), "order_number", F.lit(True))
+    stored = contested.select(F.col("id").cast("string"), F.lit(BEGINNING), "order_number", F.lit(True))
     return requested.union(stored).toDF("party", "seq", "number", "sure")
 
 
-def _settle(moves: DataFrame, claims_at_once: int) -> DataFrame:
+def _settle(requested: DataFrame, claims_at_once: int) -> DataFrame:
     """The requested moves that take place. Refused claims drop out, and granted ones become sure."""
-    moves = materialize(moves)
-    while not moves.where(~F.col("sure")).isEmpty():
-        bounded = materialize(_refuse_blocked(_grant_unopposed(moves)))
-        verdicts = _play_out(bounded.where(~F.col("sure")), claims_at_once)
-        moves = materialize(
-            bounded.join(verdicts, ["party", "seq"], "left")
+    is_unsure = ~F.col("sure")
+    moves = stage(requested, unsure=F.count_if(is_unsure))
+    departures = moves.frame.where(F.col("number").isNull())
+    while moves.metrics["unsure"]:
+        stays = stage(_refuse_blocked(_grant_unopposed(moves.frame)), unsure=F.count_if(is_unsure))
+        claims = _with_tangles(stays.frame.where(is_unsure))
+        if stays.metrics["unsure"] > claims_at_once:
+            numbered = with_running(claims, ["component"], ["seq"], {"ahead": running_count()})
+            claims = numbered.where(F.col("ahead") < claims_at_once)
+        remaining = (
+            stays.frame.join(_play_out(claims), ["party", "seq"], "left")
             .where(~F.col("won").eqNullSafe(False))
             .select("party", "seq", "number", F.coalesce("won", "sure").alias("sure"))
-            .unionByName(moves.where(F.col("number").isNull()))
         )
-    return moves.where(F.col("seq") != _BEGINNING)
+        moves = stage(remaining.unionByName(departures), unsure=F.count_if(is_unsure))
+    return moves.frame.where(F.col("seq") != BEGINNING)
 
 
 def _grant_unopposed(moves: DataFrame) -> DataFrame:
     """Make sure the first claim on a number that nobody has, and all claims on a number that only one party wants."""
     alone = F.min("party") == F.max("party")
-    numbers = moves.groupBy("number").agg(F.when(alone, _NEVER).otherwise(F.min("seq")).alias("unopposed_until"))
-    unopposed = F.col("seq") <= F.col("unopposed_until")
-    return lookup(moves, numbers, ["number"]).withColumn("sure", F.col("sure") | unopposed).select(moves.columns)
+    contested = moves.groupBy("number").agg(F.when(~alone, F.min("seq")).alias("first_seq")).dropna()
+    unopposed = F.col("first_seq").isNull() | (F.col("seq") == F.col("first_seq"))
+    return lookup(moves, contested, ["number"]).withColumn("sure", F.col("sure") | unopposed).select(moves.columns)
 
 
 def _refuse_blocked(moves: DataFrame) -> DataFrame:
@@ -106,17 +101,17 @@ def _refuse_blocked(moves: DataFrame) -> DataFrame:
     """
     later = {"at_least": running_min("seq"), "at_most": running_min(F.when(F.col("sure"), F.col("seq")))}
     stays = (
-        with_running(moves, ["party"], [F.desc("seq")], later, include_current=False)
-        .withColumns({bound: F.coalesce(bound, F.lit(_NEVER)) for bound in later})
+        with_running(moves, ["party"], [F.desc("seq")], later)
+        .withColumns({bound: F.coalesce(bound, F.lit(NEVER)) for bound in later})
         .where(F.col("number").isNotNull())
     )
     holder = running_max(F.when(F.col("sure"), F.struct("seq", "party", "at_least", "at_most")))
     blocked = (F.col("holder.at_least") > F.col("seq")).eqNullSafe(True)
-    return with_running(stays, ["number"], ["seq"], {"holder": holder}, include_current=False).where(F.col("sure") | ~blocked)
+    return with_running(stays, ["number"], ["seq"], {"holder": holder}).where(F.col("sure") | ~blocked)
 
 
-def _play_out(claims: DataFrame, claims_at_once: int) -> DataFrame:
-    """Whether each of the first claims of every tangle is ``won``.
+def _with_tangles(claims: DataFrame) -> DataFrame:
+    """Add the ``component`` of claims on which the outcome of each one can depend.
 
     A claim is tied to the others on its number, to those of its party up to that party's next sure move, and to those
     by which the number's last sure holder might have left. A hash collision merely joins two tangles.
@@ -126,16 +121,20 @@ def _play_out(claims: DataFrame, claims_at_once: int) -> DataFrame:
         F.xxhash64("party", "at_most"),
         F.when(F.col("holder.at_most") > F.col("seq"), F.xxhash64("holder.party", "holder.at_most")),
     )
-    tangles = connected_components(claims.select(F.col("node").alias("a"), F.explode(ties).alias("b")).dropna())
-    placed = with_running(lookup(claims, tangles, ["node"]), ["component"], ["seq"], {"place": running_sum(F.lit(1))})
+    edges = stage(claims.select(F.col("node").alias("a"), F.explode(ties).alias("b")).dropna())
+    return lookup(claims, connected_components(edges), ["node"])
+
+
+def _play_out(claims: DataFrame) -> DataFrame:
+    """Whether each claim is ``won``, given the first claims of every tangle."""
 
     def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, last_move = {}, {}
+        tangle, taken, last_move = None, {}, {}
         for batch in batches:
             verdicts = []
             for claim in batch.to_pylist():
-                if claim["place"] == 1:
-                    taken, last_move = {}, {}
+                if claim["component"] != tangle:
+                    tangle, taken, last_move = claim["component"], {}, {}
                 won = not any(
                     stay is not None
                     and stay["party"] != claim["party"]
@@ -149,9 +148,5 @@ def _play_out(claims: DataFrame, claims_at_once: int) -> DataFrame:
                 verdicts.append(won)
             yield batch.select(["party", "seq"]).append_column("won", pa.array(verdicts, pa.bool_()))
 
-    return (
-        placed.where(F.col("place") <= claims_at_once)
-        .repartition("component")
-        .sortWithinPartitions("component", "seq")
-        .mapInArrow(play, "party string, seq bigint, won boolean")
-    )
+    in_turn = claims.repartition("component").sortWithinPartitions("component", "seq")
+    return in_turn.mapInArrow(play, "party string, seq bigint, won boolean")

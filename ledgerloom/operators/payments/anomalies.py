@@ -12,61 +12,72 @@ from ledgerloom.functions.payments import HOURS_PER_DAY, PAYMENT_TYPES, balance_
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize
 
+TRAITS = ("amount_size", "hour_of_day", "sender_balance", "recipient_balance", "sender_habit", "recipient_habit")
+
 _SHOWN = ("step", "type", "amount", "nameorig", "namedest", "isfraud")
+# Log amounts are summed as whole thousandths, so a payment falls into the same bin however the data is partitioned.
+_SIZE_UNITS = 1000
 
 
 def anomaly_scores(payments: DataFrame) -> DataFrame:
     """Every payment with its ``score`` in bits, never null, and the trait that is the ``main_reason`` for it."""
-    traits = _traits()
-    # Rare types share one set of bins: alone, a type with a single payment could never look surprising.
-    kind = F.when(F.col("type").isin(*PAYMENT_TYPES), F.col("type")).otherwise("other")
-    binned = materialize(
-        _with_habits(payments).select(
+    sized = payments.withColumn("size", F.rint(log_amount() * _SIZE_UNITS).try_cast("int"))
+    # Rare types share the bins of kind 0: alone, a type with a single payment could never look surprising.
+    kind = F.zeroifnull(F.array_position(F.lit(list(PAYMENT_TYPES)), F.col("type")))
+    binned = sized.select(*_SHOWN, "size", kind.alias("kind"), *_own_traits())
+    for trait, account in (("sender_habit", "nameorig"), ("recipient_habit", "namedest")):
+        habits = sized.groupBy(account).agg(F.count("size").alias("seen"), F.sum("size").alias("sizes"))
+        known = lookup(binned, habits.where("seen > 1"), [account], keys=payments)
+        binned = known.withColumn(trait, _above_habit()).drop("seen", "sizes")
+    binned = materialize(binned.drop("size"))
+
+    # A missing value is a matter of data quality and adds nothing.
+    terms = F.array(*(F.zeroifnull(F.try_element_at(f"{trait}_bits", trait)) for trait in TRAITS))
+    largest = F.array_position("terms", F.array_max("terms")).cast("int")
+    return (
+        binned.join(F.broadcast(_surprise(binned)), "kind", "left")
+        .withColumn("terms", terms)
+        .select(
             *_SHOWN,
-            kind.alias("kind"),
-            *(F.coalesce(value.cast("string"), F.lit("unknown")).alias(name) for name, value in traits.items()),
+            sum(F.col("terms")[place] for place in range(len(TRAITS))).alias("score"),
+            F.element_at(F.lit(list(TRAITS)), largest).alias("main_reason"),
         )
     )
-    # Six kinds, and for each trait at most the 1,420 signed logarithms of a double or their differences.
-    surprise = materialize(
-        binned.unpivot("kind", list(traits), "trait", "bin")
-        .groupBy("kind", "trait", "bin")
+
+
+def _own_traits() -> list[Column]:
+    """The bins of what a payment shows by itself; null where a value is missing."""
+
+    def balance(side: str, special: Column) -> Column:
+        verdict = F.array_position(F.lit(["ok", "mismatch", "untracked"]), balance_verdict(side))
+        return F.when(special, 0).otherwise(F.nullifzero(verdict)).alias(f"{side}_balance")
+
+    return [
+        F.floor(F.col("size") / _SIZE_UNITS).alias("amount_size"),
+        F.pmod("step", F.lit(HOURS_PER_DAY)).cast("bigint").alias("hour_of_day"),
+        balance("sender", special=sends_whole_balance()),
+        balance("recipient", special=(F.col("oldbalancedest") == 0) & (F.col("newbalancedest") > 0)),
+    ]
+
+
+def _above_habit() -> Column:
+    """By how many powers of e the amount exceeds the geometric mean of the account's other payments."""
+    others = (F.col("sizes") - F.col("size")) / (F.col("seen") - 1)
+    return F.greatest(F.floor((F.col("size") - others) / _SIZE_UNITS), F.lit(0))
+
+
+def _surprise(binned: DataFrame) -> DataFrame:
+    """One row for each of the six kinds, with a map from bin to bits per trait. Logarithms keep the bins few."""
+    bits = F.log2(F.sum("count").over(Window.partitionBy("kind", "trait")) / F.col("count"))
+    entries = {trait: F.when(F.col("trait") == trait, F.struct("bin", "bits")) for trait in TRAITS}
+    return (
+        binned.groupBy("kind", *TRAITS)
         .count()
-        .withColumn("bits", F.log2(F.sum("count").over(Window.partitionBy("kind", "trait")) / F.col("count")))
-        .where(F.col("bin") != "unknown")
+        .unpivot(["kind", "count"], list(TRAITS), "trait", "bin")
+        .dropna()
+        .groupBy("kind", "trait", "bin")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("bits", bits)
+        .groupBy("kind")
+        .agg(*(F.map_from_entries(F.collect_list(entry)).alias(f"{trait}_bits") for trait, entry in entries.items()))
     )
-    for name in traits:
-        bits = surprise.where(F.col("trait") == name).select("kind", "bin", "bits").toDF("kind", name, f"{name}_bits")
-        binned = binned.join(F.broadcast(bits), ["kind", name], "left")
-    # A missing value is a matter of data quality and adds nothing.
-    terms = {name: F.zeroifnull(f"{name}_bits") for name in traits}
-    largest = F.greatest(*(F.struct(bits.alias("bits"), F.lit(name).alias("trait")) for name, bits in terms.items()))
-    return binned.select(*_SHOWN, sum(terms.values()).alias("score"), largest["trait"].alias("main_reason"))
-
-
-def _with_habits(payments: DataFrame) -> DataFrame:
-    """Add how far the log amount lies above the mean of the sender's, and of the recipient's, other payments."""
-    result = payments
-    for role, account in (("sender", "nameorig"), ("recipient", "namedest")):
-        # Sizes are summed as integers, so a payment falls into the same bin however the data is partitioned.
-        size = F.round(log_amount() * 1000).try_cast("bigint")
-        habits = payments.groupBy(account).agg(F.count(size).alias("seen"), F.sum(size).alias("sizes")).where("seen > 1")
-        others = (F.col("sizes") - size) / (F.col("seen") - 1)
-        result = lookup(result, habits, [account]).withColumn(f"{role}_excess", (size - others) / 1000)
-        result = result.drop("seen", "sizes")
-    return result
-
-
-def _traits() -> dict[str, Column]:
-    def above_habit(role: str) -> Column:
-        return F.greatest(F.floor(f"{role}_excess"), F.lit(0))
-
-    recipient = balance_verdict("recipient")
-    return {
-        "amount_size": F.floor(log_amount()),
-        "hour_of_day": F.pmod("step", F.lit(HOURS_PER_DAY)),
-        "sender_balance": F.when(sends_whole_balance(), "emptied").otherwise(balance_verdict("sender")),
-        "recipient_balance": F.when((recipient == "ok") & (F.col("oldbalancedest") == 0), "new").otherwise(recipient),
-        "sender_habit": above_habit("sender"),
-        "recipient_habit": above_habit("recipient"),
-    }

@@ -1,8 +1,9 @@
-"""Groups of accounts that move most of their money among themselves.
+"""Groups of accounts that move most of their money among themselves. Fraud labels play no part in finding them.
 
 Two accounts are close if the money between them is a large share of the turnover of both. A hub is therefore close
 to nobody and cannot glue unrelated groups together. Accounts first join their closest partner, which gathers chains
-of any length; a few passes of label propagation then merge the fragments of denser groups. Fraud labels play no part.
+of any length, as in Bateni et al., "Affinity clustering" (NeurIPS 2017). The resulting fragments are then merged
+where they pay each other repeatedly, which completes the denser groups.
 """
 
 from pyspark.sql import DataFrame
@@ -10,94 +11,88 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import is_fraud
 from ledgerloom.operators.payments.network import money_flows
-from ledgerloom.plans.components import connected_components
-from ledgerloom.plans.joins import RepeatedLookup, lookup
-from ledgerloom.plans.scratch import Staged, materialize
+from ledgerloom.plans.components import connected_components, with_both_ends
+from ledgerloom.plans.joins import lookup
+from ledgerloom.plans.scratch import Staged, materialize, stage
 
-# Closeness is kept as an integer out of this many parts, so that votes add up the same way in any order.
-_CLOSENESS_PARTS = 10**9
+_MIN_CLOSENESS = 0.02
+_MIN_PAYMENTS_BETWEEN_FRAGMENTS = 3
+_TIE_TOTALS = ("amount", "cnt", "fraud_tx")
 
 
-def account_communities(
-    payments: DataFrame, min_size: int = 3, min_internal_share: float = 0.5, max_passes: int = 5
-) -> DataFrame:
-    """One row per account in a tight group, with the figures of its group.
+def account_communities(payments: DataFrame, min_size: int = 3, min_internal_share: float = 0.5) -> DataFrame:
+    """One row per account in a tight group, with the figures of its group, which is named after its lowest account.
 
-    ``internal_share`` is the part of the members' turnover that stays among them and ``internal_amount`` the money
-    that they moved to each other. ``fraud_tx`` counts those payments that are already labelled, so 0 marks a new lead.
+    ``internal_share`` is the part of the members' turnover that stays among them. ``internal_tx`` counts the payments
+    between them, ``internal_amount`` sums these and ``fraud_tx`` counts the labelled ones, so 0 marks a new lead. A
+    group needs more payments than it takes just to connect its members, since any sparse graph is full of such trees.
     """
-    ties = materialize(_ties(payments))
-    closest = ties.groupBy(F.col("account").alias("a")).agg(F.max_by("partner", F.struct("closeness", "partner")).alias("b"))
-    labels = Staged(connected_components(closest).toDF("partner", "label"))
-    with RepeatedLookup(ties.select("account", "partner", "closeness"), ["partner"]) as neighbours:
-        for number in range(max_passes):
-            superseded, labels = labels, Staged(_vote(neighbours.join(labels, "inner"), labels.frame, number))
-            superseded.discard()
-            if labels.frame.where("unsettled").isEmpty():
-                break
-    members = materialize(_members(ties, labels))
-    groups = (
-        members.groupBy("label")
-        .agg(
-            F.min("account").alias("community_id"),
-            F.count("*").alias("community_size"),
-            (F.sum("internal") / F.sum("turnover")).alias("internal_share"),
-            (F.sum("internal") / 2).alias("internal_amount"),
-            (F.sum("fraud_tx") / 2).cast("bigint").alias("fraud_tx"),
+    flows = money_flows(payments).where(F.col("nameorig") != F.col("namedest"))
+    # Nodes are hashes of the names, which are cheaper to shuffle and to compare.
+    accounts = stage(
+        flows.select(F.explode(F.array("nameorig", "namedest")).alias("account"), "amount")
+        .groupBy("account")
+        .agg(F.xxhash64("account").alias("node"), F.sum("amount").alias("turnover"))
+    )
+    ends = {"a": F.xxhash64("nameorig"), "b": F.xxhash64("namedest")}
+    ties = _summed(flows.withColumns(ends | {"cnt": F.lit(1), "fraud_tx": F.when(is_fraud(), 1).otherwise(0)}), *ends)
+
+    fragment_of = connected_components(stage(_closest_partners(_close(ties, accounts))))
+    members = materialize(accounts.frame.join(fragment_of.frame, "node").select("account", "turnover", "component"))
+    fragments = stage(
+        members.groupBy(F.col("component").alias("node")).agg(
+            F.min("account").alias("lowest"), F.count("*").alias("size"), F.sum("turnover").alias("turnover")
         )
-        .where((F.col("community_size") >= min_size) & (F.col("internal_share") > min_internal_share))
     )
-    return lookup(members.select("account", "label"), groups, ["label"], "inner").drop("label")
+    fragment_ties = _summed(with_both_ends(ties, fragment_of, "component"), "component_a", "component_b")
+    group_of = connected_components(stage(_mergers(fragment_ties, fragments)))
 
+    size = F.col("community_size")
+    is_tight = (size >= min_size) & (F.col("internal_tx") >= size) & (F.col("internal_share") > min_internal_share)
+    tight = _figures(fragments.frame, fragment_ties, group_of).where(is_tight)
+    by_fragment = lookup(group_of.frame, tight, ["component"], "inner").drop("component")
+    return lookup(members.select("account", F.col("component").alias("node")), by_fragment, ["node"], "inner").drop("node")
 
-def _ties(payments: DataFrame) -> DataFrame:
-    """Each pair of accounts that moved money, once from either end, with its ``closeness``."""
-    pairs = materialize(
-        money_flows(payments)
-        .where(F.col("nameorig") != F.col("namedest"))
-        .groupBy(F.least("nameorig", "namedest").alias("a"), F.greatest("nameorig", "namedest").alias("b"))
-        .agg(F.sum("amount").alias("amount"), F.count_if(is_fraud()).alias("fraud_tx"))
-    )
-    account = F.explode(F.array("a", "b")).alias("account")
-    turnover = Staged(pairs.select(account, "amount").groupBy("account").agg(F.sum("amount").alias("turnover")))
-    for end in ("a", "b"):
-        pairs = lookup(pairs.withColumnRenamed(end, "account"), turnover, ["account"], "inner")
-        pairs = pairs.withColumnsRenamed({"account": end, "turnover": f"turnover_{end}"})
-    closeness = F.round(F.col("amount") / F.greatest("turnover_a", "turnover_b") * _CLOSENESS_PARTS).cast("bigint")
-    partner = F.when(F.col("account") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    return pairs.select("*", account).select(
-        "account", partner.alias("partner"), "amount", "fraud_tx", closeness.alias("closeness")
-    )
 
+def _summed(ties: DataFrame, first: str, second: str) -> DataFrame:
+    """One row ``(a, b)`` per unordered pair of nodes, with its totals."""
+    pairs = ties.groupBy(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
+    return materialize(pairs.agg(*(F.sum(name).alias(name) for name in _TIE_TOTALS)))
 
-def _vote(labelled_ties: DataFrame, labels: DataFrame, number: int) -> DataFrame:
-    """Move accounts to the label that they are closest to. A third sit each pass out, so pairs cannot swap forever."""
-    favourites = (
-        labelled_ties.groupBy("account", "label")
-        .agg(F.sum("closeness").alias("votes"))
-        .groupBy(F.col("account").alias("partner"))
-        .agg(F.max_by("label", F.struct("votes", "label")).alias("favourite"))
-    )
-    sits_out = F.xxhash64("partner", F.lit(number)) % 3 == 0
-    return labels.join(favourites, "partner").select(
-        "partner",
-        F.when(sits_out, F.col("label")).otherwise(F.col("favourite")).alias("label"),
-        (F.col("label") != F.col("favourite")).alias("unsettled"),
-    )
 
+def _close(ties: DataFrame, nodes: Staged) -> DataFrame:
+    closeness = (F.col("amount") / F.greatest("turnover_a", "turnover_b")).alias("closeness")
+    weighed = with_both_ends(ties.select("a", "b", "amount"), nodes, "turnover").select("a", "b", closeness)
+    return weighed.where(F.col("closeness") >= _MIN_CLOSENESS)
 
-def _members(ties: DataFrame, labels: Staged) -> DataFrame:
-    """Per account, its label, its turnover and the part of it that stays within the label."""
-    seen = lookup(ties, labels, ["partner"], "inner").select(
-        F.col("account").alias("partner"), F.col("label").alias("other_label"), "amount", "fraud_tx"
-    )
-    inside = F.col("label") == F.col("other_label")
+
+def _closest_partners(ties: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both_ways = ties.select(F.inline(F.array(F.struct("a", "b"), turned)), "closeness")
+    # Closeness and a tie-breaker share one integer, so the choice does not depend on the order of the rows.
+    preference = F.shiftleft(F.round(F.col("closeness") * 1e9).cast("bigint"), 32) + F.shiftrightunsigned("b", 32)
+    return both_ways.groupBy("a").agg(F.max_by("b", preference).alias("b"))
+
+
+def _mergers(fragment_ties: DataFrame, fragments: Staged) -> DataFrame:
+    """The pairs of fragments that belong together, which includes each fragment with itself."""
+    is_inner = F.col("a") == F.col("b")
+    repeated = fragment_ties.where(~is_inner & (F.col("cnt") >= _MIN_PAYMENTS_BETWEEN_FRAGMENTS))
+    return _close(repeated, fragments).select("a", "b").union(fragment_ties.where(is_inner).select("a", "b"))
+
+
+def _figures(fragments: DataFrame, fragment_ties: DataFrame, group_of: Staged) -> DataFrame:
+    inner_ties = with_both_ends(fragment_ties, group_of, "component").where("component_a = component_b")
     return (
-        lookup(seen, labels, ["partner"], "inner")
-        .groupBy(F.col("partner").alias("account"), "label")
+        fragments.join(group_of.frame, "node")
+        .unionByName(inner_ties.select(F.col("component_a").alias("component"), *_TIE_TOTALS), allowMissingColumns=True)
+        .groupBy("component")
         .agg(
-            F.sum("amount").alias("turnover"),
-            F.sum(F.when(inside, F.col("amount"))).alias("internal"),
-            F.sum(F.when(inside, F.col("fraud_tx"))).alias("fraud_tx"),
+            F.min("lowest").alias("community_id"),
+            F.sum("size").alias("community_size"),
+            F.least(2 * F.sum("amount") / F.sum("turnover"), F.lit(1.0)).alias("internal_share"),
+            F.sum("cnt").alias("internal_tx"),
+            F.sum("amount").alias("internal_amount"),
+            F.sum("fraud_tx").alias("fraud_tx"),
         )
     )

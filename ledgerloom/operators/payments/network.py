@@ -1,4 +1,4 @@
-"""Payments as a graph of accounts. Every iteration writes its state to the shared folder and so survives lost executors."""
+"""Payments as a graph of accounts. Each iteration writes its state to the shared folder, to survive lost executors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.payments import is_fraud, moves_money, names_both_accounts
 from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.joins import RepeatedLookup, lookup
-from ledgerloom.plans.scratch import Staged, materialize
+from ledgerloom.plans.scratch import materialize, stage
 
 
 def money_flows(payments: DataFrame) -> DataFrame:
@@ -16,20 +16,21 @@ def money_flows(payments: DataFrame) -> DataFrame:
 
 def fraud_rings(payments: DataFrame) -> DataFrame:
     """The accounts that chains of fraudulent payments link, each with its ring's lowest name, size and totals."""
-    links = materialize(
+    links = stage(
         payments.where(is_fraud() & names_both_accounts())
         .groupBy(F.col("nameorig").alias("a"), F.col("namedest").alias("b"))
         .agg(F.count("*").alias("cnt"), F.sum("amount").alias("amount"))
     )
-    sent = links.groupBy(F.col("a").alias("node")).agg(F.sum("cnt").alias("cnt"), F.sum("amount").alias("amount"))
-    members = materialize(connected_components(links).join(sent, "node", "left"))
+    sent = links.frame.groupBy(F.col("a").alias("node")).agg(F.sum("cnt").alias("cnt"), F.sum("amount").alias("amount"))
+    members = connected_components(links).frame
     totals = {
         "ring_id": F.min("node"),
         "ring_size": F.count("*"),
         "ring_tx": F.sum("cnt"),
         "ring_amount": F.zeroifnull(F.sum("amount")),
     }
-    rings = members.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
+    by_ring = members.join(sent, "node", "left").groupBy("component")
+    rings = by_ring.agg(*(total.alias(name) for name, total in totals.items()))
     return lookup(members, rings, ["component"]).select(F.col("node").alias("account"), *totals)
 
 
@@ -40,66 +41,56 @@ def money_trace(payments: DataFrame) -> DataFrame:
     those accounts whose first hour has just improved.
     """
     used = money_flows(payments).where((F.col("type") == "TRANSFER") & F.col("step").isNotNull())
-    reached = Staged(
-        used.where(is_fraud())
-        .groupBy(F.col("namedest").alias("account"))
-        .agg(F.min("step").alias("first_step"), F.lit(True).alias("direct"), F.lit(True).alias("improved"))
-    )
-    transfers = materialize(used.select(F.col("nameorig").alias("account"), "namedest", "step"))
-    with RepeatedLookup(transfers, ["account"]) as onward:
-        while not (frontier := reached.frame.where("improved")).isEmpty():
-            departures = Staged(frontier.select("account", "first_step"))
-            arrivals = (
-                onward.join(departures, "inner")
-                .where(F.col("step") >= F.col("first_step"))
-                .select(F.col("namedest").alias("account"), "step")
-            )
-            superseded, reached = reached, Staged(_earliest_arrivals(reached.frame, arrivals))
-            superseded.discard()
-            departures.discard()
-    return reached.frame.drop("improved")
+    transfers = materialize(used.select(F.col("nameorig").alias("account"), "namedest", "step", "isfraud"))
+    thefts = stage(_first_arrivals(transfers.where(is_fraud())))
+    reached = frontier = thefts
+    with RepeatedLookup(transfers.drop("isfraud"), ["account"]) as onward:
+        while frontier.rows:
+            arrivals = _first_arrivals(onward.join(frontier, "inner").where(F.col("step") >= F.col("first_step")))
+            known = reached.frame.toDF("known", "known_step")
+            no_earlier = (F.col("account") == F.col("known")) & (F.col("first_step") >= F.col("known_step"))
+            frontier = stage(arrivals.join(known, no_earlier, "left_anti"))
+            unchanged = reached.frame.join(frontier.frame, "account", "left_anti")
+            superseded, reached = reached, stage(unchanged.unionByName(frontier.frame).hint("rebalance"))
+            if superseded is not thefts:
+                superseded.discard()
+    direct = thefts.frame.select("account", F.lit(True).alias("direct"))
+    return reached.frame.join(direct, "account", "left").fillna({"direct": False})
 
 
-def _earliest_arrivals(reached: DataFrame, arrivals: DataFrame) -> DataFrame:
-    earliest = F.least(F.min("first_step"), F.min("step"))
-    return (
-        reached.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy("account")
-        .agg(
-            earliest.alias("first_step"),
-            (F.count_if("direct") > 0).alias("direct"),
-            (~earliest.eqNullSafe(F.min("first_step"))).alias("improved"),
-        )
-    )
+def _first_arrivals(transfers: DataFrame) -> DataFrame:
+    return transfers.groupBy(F.col("namedest").alias("account")).agg(F.min("step").alias("first_step"))
 
 
 def account_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 10) -> DataFrame:
     """PageRank over the money moved: a high ``score`` marks an account on which money converges through others.
 
-    Every score is a common ``base`` plus what the account was passed. Only the second part is kept per account; the
-    first, which includes the score of accounts that send nothing, is whatever makes all scores add up to 1.
+    Every score is a common ``base`` plus what the account was ``passed``. Only the second part is kept, and only for
+    recipients. The first, which includes the score of accounts that send nothing, makes all scores add up to 1.
     """
-    flows = materialize(
-        money_flows(payments).groupBy(F.col("nameorig").alias("account"), "namedest").agg(F.sum("amount").alias("amount"))
-    )
-    accounts = Staged(
+    pairs = money_flows(payments).groupBy(F.col("nameorig").alias("account"), "namedest")
+    flows = materialize(pairs.agg(F.sum("amount").alias("amount")))
+    accounts = stage(
         flows.select("account", "amount")
         .unionByName(flows.select(F.col("namedest").alias("account")), allowMissingColumns=True)
         .groupBy("account")
-        .agg(F.sum("amount").alias("sent"), F.lit(0.0).alias("passed"))
+        .agg(F.sum("amount").alias("sent"))
     )
-    size = max(accounts.frame.count(), 1)
+    share = (damping * F.col("amount") / F.col("sent")).alias("share")
+    shares = materialize(lookup(flows, accounts, ["account"], "inner").select("account", "namedest", share))
+
+    size = max(accounts.rows, 1)
     base = 1 / size
-    with RepeatedLookup(flows, ["account"]) as outgoing:
+    passed = stage(flows.select("account", F.lit(0.0).alias("passed")).limit(0))
+    with RepeatedLookup(shares, ["account"]) as outgoing:
         for _ in range(iterations):
-            share = damping * (base + F.col("passed")) * (F.col("amount") / F.col("sent"))
-            shares = outgoing.join(accounts, "inner").select(F.col("namedest").alias("account"), share.alias("share"))
-            updated = (
-                accounts.frame.unionByName(shares, allowMissingColumns=True)
-                .groupBy("account")
-                .agg(F.max("sent").alias("sent"), F.zeroifnull(F.sum("share")).alias("passed"))
+            received = (
+                outgoing.join(passed)
+                .groupBy(F.col("namedest").alias("account"))
+                .agg(F.sum(F.col("share") * (base + F.zeroifnull("passed"))).alias("passed"))
             )
-            superseded, accounts = accounts, Staged(updated)
+            superseded, passed = passed, stage(received, total=F.sum("passed"))
             superseded.discard()
-            base = (1 - (accounts.frame.agg(F.sum("passed")).first()[0] or 0)) / size
-    return accounts.frame.select("account", (base + F.col("passed")).alias("score"))
+            base = (1 - (passed.metrics["total"] or 0)) / size
+    score = base + F.zeroifnull("passed")
+    return accounts.frame.join(passed.frame, "account", "left").select("account", score.alias("score"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import Staged
+from ledgerloom.plans.scratch import Staged, stage
 
 DEVIATIONS = 3.0
 # An amount that lies exactly on its threshold must not pass it because of the order in which doubles were summed.
@@ -62,6 +62,7 @@ def clipped_stats(payments: DataFrame, deviations: float = DEVIATIONS, max_passe
     amounts are ever rewritten. A type drops out once its largest remaining amount is within its threshold.
     """
     amounts = payments.select("type", "amount").dropna()
+    unsettled = above_threshold("max_kept")
 
     def summary(rows: DataFrame, passes: int) -> Staged:
         stats = rows.groupBy("type").agg(
@@ -71,11 +72,10 @@ def clipped_stats(payments: DataFrame, deviations: float = DEVIATIONS, max_passe
             *_amount_moments(),
             F.max("amount").alias("max_kept"),
         )
-        return Staged(stats.select("*", _threshold(deviations)))
+        return stage(stats.select("*", _threshold(deviations)), unsettled=F.count_if(unsettled))
 
-    unsettled = above_threshold("max_kept")
     summaries = [summary(amounts, 0)]
-    while len(summaries) <= max_passes and not summaries[-1].frame.where(unsettled).isEmpty():
+    while len(summaries) <= max_passes and summaries[-1].metrics["unsettled"]:
         judged = lookup(amounts, summaries[-1], ["type"], "inner").where(unsettled)
         clipped = judged.select("type", F.when(~above_threshold(), F.col("amount")).alias("amount"))
         summaries.append(summary(clipped, len(summaries)))

@@ -13,8 +13,8 @@ def row_count(payments: DataFrame) -> DataFrame:
 
 
 def preview(payments: DataFrame, rows: int = 10) -> DataFrame:
-    """The earliest few payments. Ordering by every column makes the preview the same on every run."""
-    return payments.select(PAYMENT.names).orderBy(PAYMENT.names).limit(rows)
+    """Any few payments. The scan stops as soon as it has them."""
+    return payments.select(PAYMENT.names).limit(rows)
 
 
 def load_check(payments: DataFrame, rows: int = 10) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.payments import drains_sender, is_flagged, is_fraud, is_labelled, moves_money
 from ledgerloom.operators.payments.outliers import above_threshold, type_thresholds
 from ledgerloom.operators.payments.reports import top_recipients
+from ledgerloom.plans.distributions import with_cumulative
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.ordered import running_sum, with_running
 
 
 def rule_scorecard(payments: DataFrame) -> DataFrame:
@@ -48,25 +48,23 @@ def rule_scorecard(payments: DataFrame) -> DataFrame:
 
 def threshold_curve(payments: DataFrame) -> DataFrame:
     """Per type and fraudulent amount, the alerts raised and the fraud caught by alerting from that amount up."""
-    labelled = payments.where(is_labelled()).select("type", "amount", "isfraud").dropna()
-    fraud = labelled.where(is_fraud()).groupBy("type").agg(F.count("*").alias("all_fraud"), F.min("amount").alias("low"))
-    # Amounts below a type's lowest threshold raise no alert at all and need not be sorted.
     amounts = (
-        lookup(labelled, fraud, ["type"], "inner")
-        .where(F.col("amount") >= F.col("low"))
-        .groupBy("type", F.col("amount").alias("threshold"), "all_fraud")
-        .agg(F.count("*").alias("cnt"), F.count_if(is_fraud()).alias("fraud_tx"))
+        payments.where(is_labelled())
+        .dropna(subset=["type", "amount"])
+        .groupBy("type", "amount")
+        .agg(F.count("*").alias("cnt"), F.count_if(is_fraud()).alias("fraud"))
     )
-    totals = {"alerts": running_sum("cnt"), "caught": running_sum("fraud_tx")}
+    alerts = F.col("cnt_total") - F.col("cnt_below")
+    caught = F.col("fraud_total") - F.col("fraud_below")
     return (
-        with_running(amounts, ["type"], [F.desc("threshold")], totals)
-        .where(F.col("fraud_tx") > 0)
+        with_cumulative(amounts, ["type"], "amount", ["cnt", "fraud"])
+        .where(F.col("fraud") > 0)
         .select(
             "type",
-            "threshold",
-            "alerts",
-            "caught",
-            (F.col("caught") / F.col("alerts")).alias("precision_rate"),
-            (F.col("caught") / F.col("all_fraud")).alias("recall_rate"),
+            F.col("amount").alias("threshold"),
+            alerts.alias("alerts"),
+            caught.alias("caught"),
+            (caught / alerts).alias("precision_rate"),
+            (caught / F.col("fraud_total")).alias("recall_rate"),
         )
     )

@@ -2,8 +2,7 @@
 
 import math
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import (
@@ -19,37 +18,41 @@ from ledgerloom.functions.payments import (
     sends_whole_balance,
 )
 from ledgerloom.operators import learning
+from ledgerloom.operators.learning import Features, LogisticModel
 
+# The log amount that counts as middling, about 22,000, and the distance from it that counts as extreme.
+_USUAL_SIZE, _SIZE_SPREAD = 10, 10
 
-def _features() -> dict[str, Column]:
+
+def _features() -> Features:
     """What a payment shows by itself. Neither the label nor the source system's flag is among it."""
     clock = F.pmod("step", F.lit(HOURS_PER_DAY)) * (2 * math.pi / HOURS_PER_DAY)
+    verdicts = {side: balance_verdict(side) for side in SIDES}
     return {
         **{name.lower(): F.col("type") == name for name in PAYMENT_TYPES},
-        "size": log_amount(),
+        "size": (log_amount() - _USUAL_SIZE) / _SIZE_SPREAD,
         "no_amount": F.col("amount").isNull(),
         "whole_thousands": F.col("amount") % 1000 == 0,
         "drains_sender": drains_sender(),
         "sends_whole_balance": sends_whole_balance(),
         "recipient_was_empty": F.col("oldbalancedest") == 0,
-        **{f"{side}_{verdict}": balance_verdict(side) == verdict for side in SIDES for verdict in ("untracked", "mismatch")},
+        **{f"{side}_{verdict}": verdicts[side] == verdict for side in SIDES for verdict in ("untracked", "mismatch")},
         # Two harmonics let the risk peak at any time of day.
         **{f"{wave.__name__}_{cycles}": wave(cycles * clock) for wave in (F.sin, F.cos) for cycles in (1, 2)},
     }
 
 
-def train_fraud_model(payments: DataFrame) -> PipelineModel:
+def train_fraud_model(payments: DataFrame) -> LogisticModel:
     """Learn from all labelled payments."""
     return learning.fit(payments.where(is_labelled()), _features(), is_fraud(), regularisation=1e-4)
 
 
-def score_payments(model: PipelineModel, payments: DataFrame) -> DataFrame:
+def score_payments(model: LogisticModel, payments: DataFrame) -> DataFrame:
     """Add ``score``, the estimated probability of fraud. It is never null, and needs no shuffle."""
-    return learning.predict(model, payments, _features(), "score")
+    return payments.withColumn("score", model.probability(_features()))
 
 
 def fraud_model_quality(scored: DataFrame) -> DataFrame:
     """How well the score ranks the labelled payments, beside the hand-made signals."""
     signals = {"model": F.col("score"), "flag": is_flagged(), "drained": drains_sender(), "amount": F.col("amount")}
-    filled = {name: F.zeroifnull(signal.cast("double")) for name, signal in signals.items()}
-    return learning.ranking_quality(scored.where(is_labelled()), filled, is_fraud())
+    return learning.ranking_quality(scored.where(is_labelled()), signals, is_fraud())

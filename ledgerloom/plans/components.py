@@ -10,55 +10,59 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import Staged
+from ledgerloom.plans.scratch import Staged, stage
 
 # How many Arrow batches of edges a task holds in memory at once: a million edges at Spark's default batch size.
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: Staged) -> Staged:
     """Label every ``node`` of the undirected, non-null edges ``(a, b)`` with a ``component``: one of its members."""
-    levels: list[Staged] = []
-    remaining = Staged(_each_once(edges))
-    while not levels or not remaining.frame.isEmpty():
-        leaders = Staged(_leaders(remaining.frame, seed=len(levels)))
-        levels.append(leaders)
-        superseded, remaining = remaining, Staged(_contracted(remaining.frame, leaders))
+    levels = [stage(_leaders(edges.frame, seed=0))]
+    remaining = stage(_contracted(edges.frame, levels[-1]))
+    while remaining.rows:
+        levels.append(stage(_leaders(remaining.frame, seed=len(levels))))
+        superseded, remaining = remaining, stage(_contracted(remaining.frame, levels[-1]))
         superseded.discard()
 
     # Going from the smallest level to the largest joins each level once.
-    labels = levels.pop().frame
+    labels = levels.pop()
     for leaders in reversed(levels):
-        merged = lookup(leaders.frame, labels.toDF("component", "merged_into"), ["component"])
-        labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
+        onward = labels.select(F.col("node").alias("component"), F.col("component").alias("merged_into"))
+        merged = lookup(leaders.frame, onward, ["component"])
+        labels = stage(merged.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
 
 
-def _each_once(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def with_both_ends(edges: DataFrame, nodes: Staged, column: str) -> DataFrame:
+    """Look a column of the ``node`` table up for both ends of each edge, as ``<column>_a`` and ``<column>_b``."""
+    result = edges
+    for end in ("a", "b"):
+        values = nodes.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}"))
+        result = lookup(result, values, [end], "inner", keys=edges)
+    return result
 
 
 def _contracted(edges: DataFrame, leaders: Staged) -> DataFrame:
-    for end in ("a", "b"):
-        edges = lookup(edges.withColumnRenamed(end, "node"), leaders, ["node"], "inner")
-        edges = edges.drop("node").withColumnRenamed("component", end)
-    return _each_once(edges.where(F.col("a") != F.col("b")))
+    ends = F.col("component_a"), F.col("component_b")
+    between = with_both_ends(edges.select("a", "b"), leaders, "component").where(ends[0] != ends[1])
+    return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node with the lowest lot among those that some task can connect it to."""
 
-    def nominate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
-            part = pd.concat(held)
-            codes, nodes = pd.factorize(pd.concat([part["a"], part["b"]]))
+            ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held]).dictionary_encode()
+            codes, nodes = ends.indices.to_numpy(), ends.dictionary
             lots = np.empty(len(nodes), dtype=np.int64)
-            lots[codes] = np.concatenate([part["lot_a"], part["lot_b"]])
+            lots[codes] = np.concatenate([batch[end].to_numpy() for end in ("lot_a", "lot_b") for batch in held])
             by_lot = np.argsort(lots)
             first, second = np.argsort(by_lot)[codes].reshape(2, -1)
             root = np.arange(len(nodes))
@@ -67,12 +71,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
                 while (root != root[root]).any():
                     root = root[root]
                 first, second = root[first], root[second]
-            yield pd.DataFrame({"node": nodes[by_lot], "lot": lots[by_lot[root]], "leader": nodes[by_lot[root]]})
+            leaders = by_lot[root]
+            yield pa.record_batch({"node": nodes.take(by_lot), "lot": lots[leaders], "leader": nodes.take(leaders)})
 
     kind = edges.schema["a"].dataType.simpleString()
     return (
-        edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-        .mapInPandas(nominate, f"node {kind}, lot bigint, leader {kind}")
+        edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in ("a", "b")))
+        .mapInArrow(nominate, f"node {kind}, lot bigint, leader {kind}")
         .groupBy("node")
         .agg(F.min_by("leader", "lot").alias("component"))
     )

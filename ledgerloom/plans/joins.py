@@ -9,32 +9,36 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.scratch import Staged, materialize
+from ledgerloom.plans.scratch import Staged, stage
 from ledgerloom.session import broadcast_limit, shuffle_partitions
 
+# Parquet can compress regular rows to almost nothing, so a hash table is limited by rows as well as by bytes.
+_MAX_HASHED_ROWS = 1_000_000
 # Keys are counted in hash cells. With this many, the cold keys that share a cell with a hot one are a small fraction.
-_CELLS_PER_PARTITION = 256
+_CELLS_PER_PARTITION = 64
 # A cell is split until each piece holds at most this fraction of an average partition.
 _PIECE_SHARE = 0.25
 
 
-def fits_broadcast(table: Staged) -> bool:
-    """Whether the measured size of a staged table is within the session's broadcast threshold."""
-    return table.size_bytes() <= broadcast_limit(table.frame.sparkSession)
+def fits_in_memory(table: Staged, shares: int = 1) -> bool:
+    """Whether a table, or each of its equal ``shares``, is measured to be within the session's broadcast threshold."""
+    limit = broadcast_limit(table.frame.sparkSession)
+    return table.rows <= shares * _MAX_HASHED_ROWS and table.size_bytes() <= shares * limit
 
 
-def lookup(rows: DataFrame, table: DataFrame | Staged, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` by broadcast if the table is measured to be small, else by a salted shuffle."""
-    staged = table if isinstance(table, Staged) else Staged(table)
-    if fits_broadcast(staged):
-        return rows.join(F.broadcast(staged.frame), list(on), how)
-    return salted_join(rows, staged.frame, on, how)
-
+def lookup(
+    rows: DataFrame, table: DataFrame | Staged, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to ``table`` by broadcast if the table is measured to be small, else by a salted shuffle.
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join so that the rows of a hot key, null included, are spread over many tasks."""
-    salting = _Salting(rows, on)
-    return salting.spread(rows).join(salting.copy(table), [*on, "_salt"], how).drop("_salt")
+    Finding the hot keys takes a pass over ``rows``. If those are costly to compute, pass a cheaper frame with the same
+    distribution of keys as ``keys``.
+    """
+    staged = table if isinstance(table, Staged) else stage(table)
+    if fits_in_memory(staged):
+        return rows.join(F.broadcast(staged.frame), list(on), how)
+    salting = _Salting(rows if keys is None else keys, on)
+    return salting.join(salting.spread(rows), staged, how)
 
 
 class RepeatedLookup:
@@ -55,37 +59,42 @@ class RepeatedLookup:
 
     def join(self, table: Staged, how: str = "left") -> DataFrame:
         """Join the rows to this iteration's table."""
-        if fits_broadcast(table):
+        if fits_in_memory(table):
             return self._rows.join(F.broadcast(table.frame), self._on, how)
-        keys = [*self._on, "_salt"]
         if self._placed is None:
             self._salting = _Salting(self._rows, self._on)
-            spread = self._salting.spread(self._rows).repartition(shuffle_partitions(self._rows.sparkSession), *keys)
+            keys, partitions = self._salting.keys, shuffle_partitions(self._rows.sparkSession)
+            spread = self._salting.spread(self._rows).repartition(partitions, *keys)
             self._placed = spread.sortWithinPartitions(*keys).persist()
-        return self._placed.join(self._salting.copy(table.frame), keys, how).drop("_salt")
+        return self._salting.join(self._placed, table, how)
 
 
 class _Salting:
-    """The hot keys of a DataFrame, found by one pass over its key columns, and the number of pieces for each."""
+    """The hot keys of a DataFrame, null included, and the number of pieces into which each is split."""
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
-        partitions = shuffle_partitions(rows.sparkSession)
-        keys = [F.col(name).cast(rows.schema[name].dataType) for name in on]
-        self._cell = F.pmod(F.xxhash64(*keys), F.lit(partitions * _CELLS_PER_PARTITION))
-        load = materialize(rows.groupBy(self._cell.alias("_cell")).count())
-        piece_rows = load.agg(F.sum("count") * _PIECE_SHARE / partitions).scalar()
-        # Each of these cells exceeds a fixed share of the rows, so there are partitions / _PIECE_SHARE of them at most.
-        self._hot = load.select("_cell", F.ceil(F.col("count") / piece_rows).alias("_pieces")).where("_pieces > 1")
-
-    def _with_pieces(self, side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_cell", self._cell).join(F.broadcast(self._hot), "_cell", "left")
-        return marked.drop("_cell").fillna({"_pieces": 1})
+        self.keys = [*on, "_salt"]
+        self._partitions = shuffle_partitions(rows.sparkSession)
+        # Both sides must hash a key as the same type.
+        typed = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+        self._cell = F.pmod(F.xxhash64(*typed), F.lit(self._partitions * _CELLS_PER_PARTITION))
+        cells = stage(rows.groupBy(self._cell.alias("_cell")).count(), total=F.sum("count"))
+        piece_rows = max((cells.metrics["total"] or 0) * _PIECE_SHARE / self._partitions, 1)
+        # Each of these exceeds a fixed share of the rows, so there are partitions / _PIECE_SHARE of them at most.
+        hot = cells.frame.where(F.col("count") > piece_rows)
+        self._hot = F.broadcast(hot.select("_cell", F.ceil(F.col("count") / piece_rows).alias("_pieces")))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Salt by input partition, which separates even identical rows and comes out the same in a retried task."""
         return self._with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces")).drop("_pieces")
 
-    def copy(self, table: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys, and only those, once per salt."""
+    def join(self, spread: DataFrame, table: Staged, how: str) -> DataFrame:
+        """Join spread rows to a table, in which the hot keys, and only those, are repeated once per salt."""
         salts = F.sequence(F.lit(0), F.col("_pieces") - 1)
-        return self._with_pieces(table).withColumn("_salt", F.explode(salts)).drop("_pieces")
+        copies = self._with_pieces(table.frame).withColumn("_salt", F.explode(salts)).drop("_pieces")
+        strategy = "shuffle_hash" if fits_in_memory(table, self._partitions) else "merge"
+        return spread.join(copies.hint(strategy), self.keys, how).drop("_salt")
+
+    def _with_pieces(self, side: DataFrame) -> DataFrame:
+        marked = side.withColumn("_cell", self._cell).join(self._hot, "_cell", "left")
+        return marked.drop("_cell").fillna({"_pieces": 1})

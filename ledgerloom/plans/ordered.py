@@ -1,4 +1,4 @@
-"""Ranks, running aggregates and medians that never bring a whole group into one task.
+"""Ranks and running aggregates that never bring a whole group into one task.
 
 Rows are cut into balanced, ordered slices by range partitioning. Each slice is worked on alone, and then corrected
 by a summary of the slices before it. The slices are written down because range borders are sampled anew whenever a
@@ -11,32 +11,24 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import Staged, materialize, stage
 
 
-class Ranked(NamedTuple):
-    """Rows with a ``rank`` column from 0, and their number."""
-
-    frame: DataFrame
-    size: int
-
-
-def with_rank(frame: DataFrame, order: Sequence[str | Column]) -> Ranked:
-    """Number all rows from 0, without gaps, in the given order."""
-    sliced = materialize(
+def with_rank(frame: DataFrame, order: Sequence[str | Column]) -> Staged:
+    """Add ``rank``, which numbers all rows from 0, without gaps, in the given order."""
+    sliced = stage(
         frame.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     # One row per shuffle partition.
-    slices = sorted(sliced.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
+    slices = sorted(sliced.frame.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
-    size = 0
+    ahead = 0
     for number, first_place, rows in slices:
-        shifts[number] = size - first_place
-        size += rows
-    rank = F.col("_place") + F.get(F.lit(shifts), "_slice")
-    return Ranked(sliced.withColumn("rank", rank).drop("_slice", "_place"), size)
+        shifts[number] = ahead - first_place
+        ahead += rows
+    return sliced.select(*frame.columns, (F.col("_place") + F.get(F.lit(shifts), "_slice")).alias("rank"))
 
 
 class Running(NamedTuple):
@@ -47,9 +39,9 @@ class Running(NamedTuple):
     merge: Callable[[Column, Column], Column]
 
 
-def running_sum(value: str | Column) -> Running:
-    """The sum so far; 0 before the first value."""
-    return Running(value, F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second))
+def running_count() -> Running:
+    """The number of rows so far."""
+    return Running(F.lit(1), F.sum, lambda first, second: F.zeroifnull(first) + F.zeroifnull(second))
 
 
 def running_max(value: str | Column) -> Running:
@@ -63,57 +55,36 @@ def running_min(value: str | Column) -> Running:
 
 
 def with_running(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    columns: Mapping[str, Running],
-    include_current: bool = True,
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """Add aggregates over the earlier rows of each group, as a window would, but with large groups split."""
-    sliced = materialize(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys))
-
-    # Only the first and last group of a slice can go on in another, so both broadcasts hold two rows per slice at most.
-    borders = sliced.groupBy("_slice").agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.join(F.broadcast(borders.select("_group")), "_group", "left_semi")
-        .groupBy("_group", "_slice")
-        .agg(*(running.aggregate(running.value).alias(f"_{name}") for name, running in columns.items()))
-        .withColumns(
-            {f"_{name}": running.aggregate(f"_{name}").over(earlier_slices) for name, running in columns.items()}
-        )
-    )
+    """Add aggregates over the strictly earlier rows of each group, as a window would, but with large groups split."""
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
 
-    last_row = Window.currentRow if include_current else -1
-    earlier_rows = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
-    return (
-        sliced.drop("_group")
-        .withColumns({name: running.aggregate(running.value).over(earlier_rows) for name, running in columns.items()})
-        .withColumn("_group", F.struct(*keys))
-        .join(F.broadcast(carried), ["_group", "_slice"], "left")
-        .select(
-            *frame.columns,
-            *(running.merge(F.col(name), F.col(f"_{name}")).alias(name) for name, running in columns.items()),
-        )
-    )
+    def up_to(row: int) -> list[Column]:
+        rows = in_slice.rowsBetween(Window.unboundedPreceding, row)
+        return [running.aggregate(running.value).over(rows).alias(name) for name, running in columns.items()]
+
+    is_last = F.lead("_slice").over(in_slice).isNull()
+    sliced = materialize(
+        frame.repartitionByRange(*keys, *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .select("*", *up_to(-1), F.when(is_last, F.struct(*up_to(Window.currentRow))).alias("_totals"))
+    ).withColumn("_group", F.struct(*keys))
 
+    merged = [running.merge(F.col(name), F.col("_carried")[name]).alias(name) for name, running in columns.items()]
+    carried = F.broadcast(_carried_over(sliced, columns))
+    return sliced.join(carried, ["_slice", "_group"], "left").select(*frame.columns, *merged)
 
-def exact_medians(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The exact ``median`` per group and ``measure``: the mean of the two middle values for an even count.
-
-    It is read off the running counts of each distinct value. Groups without values have no row.
-    """
-    groups = [*keys, "measure"]
-    values = frame.unpivot(list(keys), list(measures), "measure", "value").where(F.col("value").isNotNull())
-    histogram = values.groupBy(*groups, "value").count()
-    # A group's size sorts ahead of its values, as a null value, and so reaches them without a join.
-    sizes = histogram.groupBy(*groups).agg(F.sum("count").alias("size"))
-    counted = with_running(
-        histogram.unionByName(sizes, allowMissingColumns=True),
-        groups,
-        ["value"],
-        {"through": running_sum("count"), "total": running_max("size")},
+
+def _carried_over(sliced: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+    """What earlier slices hand on to a group. Only a slice's first and last group can go on: two rows per slice."""
+    earlier = Window.partitionBy("_group").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    carried = [running.aggregate(f"_totals.{name}").over(earlier).alias(name) for name, running in columns.items()]
+    summary = F.struct("_group", "_totals")
+    return (
+        sliced.where(F.col("_totals").isNotNull())
+        .groupBy("_slice")
+        .agg(F.array_distinct(F.array(F.min(summary), F.max(summary))).alias("ends"))
+        .select("_slice", F.inline("ends"))
+        .select("_slice", "_group", F.struct(*carried).alias("_carried"))
     )
-    touches_middle = (F.col("total") / 2).between(F.col("through") - F.col("count"), F.col("through"))
-    return counted.where(touches_middle).groupBy(*groups).agg(F.avg("value").alias("median"))

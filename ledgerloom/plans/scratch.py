@@ -6,15 +6,19 @@ column by column, and its size is a measured fact rather than an estimate that c
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, replace
+from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.sources import filesystem
+from ledgerloom.sources.filesystem import TemporaryFolder
 
-_scope: ContextVar[list["Staged"] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,39 +38,62 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
 class Staged:
-    """A DataFrame written to the shared folder; ``frame`` reads it back. It is removed when the process ends."""
+    """A DataFrame over rows in the shared folder, with what was measured while they were written."""
 
-    def __init__(self, frame: DataFrame):
-        spark = frame.sparkSession
-        self._folder = filesystem.TemporaryFolder(spark, new_folder(spark, "staged"))
-        if (scope := _scope.get()) is not None:
-            scope.append(self)
-        frame.write.mode("append").parquet(self._folder.path)
-        self.frame = spark.read.schema(frame.schema).parquet(self._folder.path)
+    frame: DataFrame
+    rows: int
+    metrics: Mapping[str, Any]
+    folder: TemporaryFolder
 
     def size_bytes(self) -> int:
         """The size of the written files."""
-        return filesystem.size_bytes(self.frame.sparkSession, self._folder.path)
+        return filesystem.size_bytes(self.frame.sparkSession, self.folder.path)
+
+    def select(self, *columns: str | Column) -> Self:
+        """The same rows under other columns, for which the measurements still hold."""
+        return replace(self, frame=self.frame.select(*columns))
 
     def discard(self) -> None:
         """Free the space early. Nothing may read ``frame`` afterwards."""
-        self._folder.remove()
+        self.folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, now, and return a DataFrame over the stored rows."""
-    return Staged(frame).frame
+    """Compute ``frame`` once, now, and store it until the process or the enclosing ``scratch_scope`` ends."""
+    return _write(frame, _temporary_folder(frame.sparkSession))
+
+
+def stage(frame: DataFrame, **metrics: Column) -> Staged:
+    """``materialize`` and measure. The row count and the aggregates in ``metrics`` cost no job of their own."""
+    folder, observation = _temporary_folder(frame.sparkSession), Observation()
+    aggregates = [F.count("*").alias("rows"), *(metric.alias(name) for name, metric in metrics.items())]
+    stored = _write(frame.observe(observation, *aggregates), folder)
+    measured = observation.get
+    return Staged(stored, measured["rows"], {name: measured[name] for name in metrics}, folder)
+
+
+def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, new_folder(spark, "staged"))
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    frame.write.mode("append").parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard every table staged inside the block when it ends, so that a long-lived job does not pile them up."""
-    tables: list[Staged] = []
-    token = _scope.set(tables)
+    folders: list[TemporaryFolder] = []
+    token = _scope.set(folders)
     try:
         yield
     finally:
         _scope.reset(token)
-        for table in tables:
-            table.discard()
+        for folder in folders:
+            folder.remove()

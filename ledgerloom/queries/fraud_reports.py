@@ -126,11 +126,6 @@ def load_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_check(read_table(spark, data_dir, "transactions"))
 
 
-LOAD_CHECK_SQL = """
-SELECT * EXCLUDE (load_day), count(*) OVER () AS cnt FROM transactions ORDER BY ALL NULLS FIRST LIMIT 10
-"""
-
-
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily load, the payments that came late, came again or have no hour."""
     return quality.load_audit(read_table(spark, data_dir, "transactions"))

@@ -4,9 +4,10 @@ They come either as a folder of text files or as a table of ``(file_id, line_no,
 not used because the separator differs from file to file, and because it drops lines that hold only white space.
 """
 
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.readwriter import DataFrameReader
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.functions.numbers import to_double, to_int
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import Staged
+from ledgerloom.plans.scratch import Staged, stage
 from ledgerloom.schemas import PAYMENT
 
 # The two ways in which a file writes a missing value.
@@ -23,28 +24,6 @@ NULL_MARKERS = ("", "\\N")
 _CONVERSIONS = {T.IntegerType(): to_int, T.DoubleType(): to_double}
 
 
-def _uses_commas(header: Column) -> Column:
-    return header.contains(",") & ~header.contains("\t")
-
-
-def _split(line: Column, header: Column) -> Column:
-    return F.when(_uses_commas(header), F.split(line, ",")).otherwise(F.split(line, "\t"))
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``field_count`` and each payment column as text, given ``line_text`` and the file's ``header``."""
-    fields = {name: F.get("fields", place) for place, name in enumerate(PAYMENT.names)}
-    return lines.withColumn("fields", _split(F.col("line_text"), F.col("header"))).withColumns(
-        {"field_count": F.size("fields")}
-        | {name: F.when(~field.isin(*NULL_MARKERS), field) for name, field in fields.items()}
-    )
-
-
-def _typed(field: T.StructField) -> Column:
-    convert = _CONVERSIONS.get(field.dataType)
-    return convert(F.col(field.name)) if convert else F.col(field.name)
-
-
 class Landed(NamedTuple):
     """Typed payments, and the number of data lines, counted before any of them was parsed."""
 
@@ -53,11 +32,11 @@ class Landed(NamedTuple):
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of all files below a folder, as a batch or a stream, with the file and the split that each is from."""
+    """The lines of all files below a folder, as a batch or a stream. Large files are read in several splits."""
     line = F.col("value")
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
     )
 
@@ -65,56 +44,42 @@ def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 def parse_files(lines: DataFrame) -> Landed:
     """Turn a batch of ``scan_files`` into payments: one per non-empty line, less the first line of each file.
 
-    Large files stay split and their lines are not shuffled. Only lines equal to their file's header are numbered, to
-    drop the first of them and keep the repeats.
+    One scan finds the headers and a second one parses, without a shuffle. The second cannot tell a header from its
+    repeats in the same split, so it drops them all, and the repeats are put back from their count.
     """
-    text = F.col("line_text")
-    opening = F.when(F.col("split_start") == 0, F.col("place"))
-    files = Staged(
-        lines.withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by(text, opening).alias("header"), F.count_if(text != "").alias("filled"))
-    )
-    data_lines = files.frame.agg(F.sum("filled") - F.count_if(F.col("header") != "")).first()[0] or 0
-
+    files = _headers_of_files(lines)
+    text, header = F.col("line_text"), F.col("header")
     filled = lookup(lines.where(text != ""), files, ["file"], "inner")
-    copy_no = F.row_number().over(Window.partitionBy("file", "split_start").orderBy(text))
-    repeats = filled.where(text == F.col("header")).withColumn("copy_no", copy_no).where("split_start > 0 OR copy_no > 1")
-    data = filled.where(text != F.col("header")).unionByName(repeats.drop("copy_no"))
-    return Landed(_with_fields(data).select(*(_typed(field).alias(field.name) for field in PAYMENT)), data_lines)
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
+    data = filled.where(~F.col("in_first_split") | (text != header)).select(header, text)
+    repeats = files.frame.where(header != "").select(header, F.explode(F.array_repeat(header, "repeats")))
+    return Landed(_with_fields(data.union(repeats)).select(*_typed_fields()), files.metrics["data_lines"] or 0)
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
-
-
-def write_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000) -> None:
+def write_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
     """Lay a table of lines out as text files in a landing folder, beside any that are there.
 
     A long file is written as several parts, each under a copy of the header, so that it does not fall to one task.
     """
-    parts = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    part = F.concat_ws("-", "file_id", F.floor(F.col("line_no") / lines_per_part))
+    parts = lines.withColumn("part", part)
     header_copies = (
         parts.groupBy("file_id", "part")
         .agg(F.min("line_no").alias("first_no"))
-        .join(_headers(lines), "file_id")
+        .join(_headers_of_table(lines), "file_id")
         .where(F.col("first_no") > F.col("header_no"))
-        .select("file_id", "part", F.col("header_no").alias("line_no"), F.col("header").alias("line_text"))
+        .select("part", "header_no", "header")
     )
     text = F.col("line_text")
     (
-        parts.unionByName(header_copies)
+        parts.select("part", "line_no", "line_text")
+        .union(header_copies)
         # Reading takes one carriage return to be part of the line ending.
         .withColumn("line_text", F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text))
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", "line_no")
+        .repartition("part")
+        .sortWithinPartitions("part", "line_no")
         .drop("line_no")
         .write.mode("append")
-        .partitionBy("file_id", "part")
+        .partitionBy("part")
         .text(folder)
     )
 
@@ -122,11 +87,13 @@ def write_files(lines: DataFrame, folder: str, lines_per_part: int = 1_000_000)
 def detect_delimiters(lines: DataFrame) -> DataFrame:
     """Per file of a table of lines, its separator and how many of its lines do not split into eleven fields."""
     header = F.col("header")
-    misfit = F.size(_split(F.col("line_text"), header)) != len(PAYMENT)
+    headers = stage(_headers_of_table(lines))
+    is_misfit = _is_data_line() & (F.size(_split(F.col("line_text"), header)) != len(PAYMENT))
     return (
-        lookup(lines, _headers(lines), ["file_id"], "inner")
-        .groupBy("file_id", "header")
-        .agg(F.count_if(_is_data_line()).alias("data_lines"), F.count_if(_is_data_line() & misfit).alias("misfit_lines"))
+        lookup(lines, headers, ["file_id"], "inner")
+        .groupBy("file_id")
+        .agg(F.count_if(_is_data_line()).alias("data_lines"), F.count_if(is_misfit).alias("misfit_lines"))
+        .join(headers.frame, "file_id")
         .select(
             "file_id",
             F.when(_uses_commas(header), "comma").otherwise("tab").alias("separator"),
@@ -138,15 +105,80 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
-    """The data lines that lose something silently when read: a wrong number of fields, or unreadable numbers."""
+    """The data lines of a table that lose something when read: a wrong number of fields, or unreadable numbers."""
     unreadable = [
-        F.when(F.col(field.name).isNotNull() & _typed(field).isNull(), field.name)
-        for field in PAYMENT
+        F.when(F.col(field.name).isNotNull() & typed.isNull(), field.name)
+        for field, typed in zip(PAYMENT, _typed_fields())
         if field.dataType in _CONVERSIONS
     ]
-    judged = _with_fields(lookup(lines, _headers(lines), ["file_id"], "inner").where(_is_data_line())).select(
-        "file_id", "line_no", "line_text", "field_count", F.concat_ws(",", *unreadable).alias("bad_columns")
-    )
+    data = lookup(lines, _headers_of_table(lines), ["file_id"], "inner").where(_is_data_line())
+    judged = _with_fields(data).withColumn("bad_columns", F.concat_ws(",", *unreadable))
     # As a filter, the test would be pushed below the split, and the line split again for every mention of a field.
     fault = F.when((F.col("field_count") != len(PAYMENT)) | (F.col("bad_columns") != ""), F.array("bad_columns"))
     return judged.select("file_id", "line_no", "field_count", F.explode(fault).alias("bad_columns"), "line_text")
+
+
+def _headers_of_files(lines: DataFrame) -> Staged:
+    """Per file, its ``header`` and how often the first split ``repeats`` it.
+
+    Lines that start with a digit are not told apart, which leaves almost nothing to shuffle. Only a file that turns
+    out to begin with such a line is counted again in full.
+    """
+    header = F.col("header")
+    metrics = {"data_lines": F.sum("filled") - F.count_if(header != ""), "unresolved": F.count_if(header.isNull())}
+    starts_with_digit = F.ascii("line_text").between(ord("0"), ord("9"))
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    files = stage(_first_lines(placed, told_apart=~starts_with_digit), **metrics)
+    if not files.metrics["unresolved"]:
+        return files
+    again = lookup(placed, files.frame.where(header.isNull()), ["file"], "left_semi")
+    return stage(files.frame.where(header.isNotNull()).union(_first_lines(again, told_apart=F.lit(True))), **metrics)
+
+
+def _first_lines(lines: DataFrame, told_apart: Column) -> DataFrame:
+    text, in_first_split = F.col("line_text"), F.col("in_first_split")
+    return (
+        lines.groupBy("file", F.when(in_first_split & told_apart, text).alias("header"))
+        .agg(
+            F.min(F.when(in_first_split, F.col("place"))).alias("place"),
+            (F.count("*") - 1).try_cast("int").alias("repeats"),
+            F.count_if(text != "").alias("filled"),
+        )
+        .groupBy("file")
+        .agg(*(F.min_by(name, "place").alias(name) for name in ("header", "repeats")), F.sum("filled").alias("filled"))
+    )
+
+
+def _headers_of_table(lines: DataFrame) -> DataFrame:
+    header = F.min_by("line_text", "line_no").alias("header")
+    return lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"), header)
+
+
+def _is_data_line() -> Column:
+    return (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
+
+
+def _uses_commas(header: Column) -> Column:
+    return header.contains(",") & ~header.contains("\t")
+
+
+def _split(line: Column, header: Column) -> Column:
+    return F.when(_uses_commas(header), F.split(line, ",")).otherwise(F.split(line, "\t"))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``field_count`` and each payment column as text, given ``line_text`` and the file's ``header``."""
+    fields = {name: F.get("fields", place) for place, name in enumerate(PAYMENT.names)}
+    return lines.withColumn("fields", _split(F.col("line_text"), F.col("header"))).withColumns(
+        {"field_count": F.size("fields")}
+        | {name: F.when(~field.isin(*NULL_MARKERS), field) for name, field in fields.items()}
+    )
+
+
+@cache
+def _typed_fields() -> tuple[Column, ...]:
+    def typed(field: T.StructField) -> Column:
+        convert = _CONVERSIONS.get(field.dataType)
+        return convert(F.col(field.name)).alias(field.name) if convert else F.col(field.name)
+
+    return tuple(map(typed, PAYMENT))

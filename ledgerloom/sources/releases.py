@@ -6,9 +6,11 @@ readers ignore it until then. A job that stopped halfway simply publishes the sa
 
 import json
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,12 +34,18 @@ class Release:
 
 
 def publish(folder: str, tables: Mapping[str, DataFrame], **facts: Any) -> Release:
-    """Write ``tables`` as subfolders, in order, and then the manifest."""
+    """Write ``tables`` as subfolders, side by side so that one's slowest task idles no cluster, then the manifest."""
     spark = next(iter(tables.values())).sparkSession
     manifest = f"{folder}/{_MANIFEST}"
     filesystem.write_text(spark, manifest, "")
-    for name, frame in tables.items():
-        frame.write.parquet(f"{folder}/{name}", mode="overwrite")
+
+    def write(name: str) -> None:
+        tables[name].write.parquet(f"{folder}/{name}", mode="overwrite")
+
+    with ThreadPoolExecutor(len(tables)) as pool:
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        for writing in [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]:
+            writing.result()
     schemas = {name: frame.schema.jsonValue() for name, frame in tables.items()}
     filesystem.write_text(spark, manifest, json.dumps({"schemas": schemas, "facts": facts}))
     return Release(spark, folder, schemas, facts)

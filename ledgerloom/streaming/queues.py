@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.operators.queues import payload_bytes
-from ledgerloom.plans.joins import fits_broadcast
-from ledgerloom.plans.scratch import Staged
+from ledgerloom.plans.joins import fits_in_memory
+from ledgerloom.plans.scratch import stage
 from ledgerloom.session import shuffle_partitions
 from ledgerloom.streaming.sinks import KeyedTable, each_batch
 
@@ -20,8 +20,8 @@ _TRAFFIC = "queue_name string, hour_start timestamp_ntz, messages bigint, payloa
 def _routed(messages: DataFrame, queues: DataFrame) -> DataFrame:
     """The messages whose routing key is exactly a declared queue, under the column ``queue_name``."""
     addressed = messages.withColumnRenamed("routing_key", "queue_name")
-    names = Staged(queues.select("queue_name"))
-    if fits_broadcast(names):
+    names = stage(queues.select("queue_name"))
+    if fits_in_memory(names):
         return addressed.join(F.broadcast(names.frame), "queue_name", "left_semi")
     # A stream cannot be scanned for hot keys beforehand, so every queue is salted.
     salts = shuffle_partitions(queues.sparkSession)
