@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops and streams run the same plans again and again, and need more compiled classes kept than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
