@@ -32,17 +32,17 @@ def _object_type(keys: Iterable[str]) -> str:
 def _parse(text: Column, kind: str) -> Column:
     """The one JSON value that the text holds, if it is of that kind.
 
-    Spark's parser stops after the first value and overlooks whatever follows. The text is therefore parsed inside
-    an object, ahead of its own hash, and accepted only if the parser arrives at that hash next.
+    Spark's parser stops after the first value and overlooks whatever follows. The text is therefore parsed inside an
+    object, between two keys that it cannot forge because they hold its hash, and accepted only if just those come out.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"value":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    before, after = (F.concat(F.lit(side), F.xxhash64(text)) for side in "<>")
+    sealed = F.concat(F.lit('{"sealed":{"'), before, F.lit('":'), text, F.lit(',"'), after, F.lit('":null}}'))
 
     def opened(record: Column) -> Column:
-        intact = record["error"].isNull() & (record["seal"] == seal) & (F.array_size(record["value"]) == 1)
-        return F.when(intact, F.get(record["value"], 0))
+        intact = record["error"].isNull() & (F.map_keys(record["sealed"]) == F.array(before, after))
+        return F.when(intact, F.get(F.map_values(record["sealed"]), 0))
 
-    return _once(F.from_json(sealed, f"value array<{kind}>, seal bigint, error string", _STANDARD_JSON), opened)
+    return _once(F.from_json(sealed, f"sealed map<string, {kind}>, error string", _STANDARD_JSON), opened)
 
 
 def parse_object(text: Column, keys: Iterable[str]) -> Column:
@@ -55,6 +55,11 @@ def parse_array(text: Column) -> Column:
     return _parse(text, "array<variant>")
 
 
+def as_array(value: Column) -> Column:
+    """The elements of a JSON array."""
+    return value.try_cast("array<variant>")
+
+
 def as_objects(value: Column, keys: Iterable[str]) -> Column:
     """The given members of each element of a JSON array. An element that is not an object is null."""
     return value.try_cast(f"array<{_object_type(keys)}>")

@@ -1,7 +1,8 @@
 """What the order service and its entry form demand of an order.
 
 A rule set maps each field to the condition under which it passes; a condition that comes out null fails. Lengths
-count code points, and nothing is trimmed first.
+count code points, and nothing is trimmed first. With ``legacy``, the rules are those of the earlier service, whose
+items are bare names of any length.
 """
 
 from collections.abc import Mapping
@@ -44,31 +45,27 @@ def item_rules(item: Fields) -> Rules:
     }
 
 
-def _new_order_rules(order: Fields, items_rule: Column) -> Rules:
+def _all_items_pass(items: Column, legacy: bool) -> Column:
+    return F.forall(items, lambda item: item.isNotNull() if legacy else passes(item_rules(item)))
+
+
+def create_rules(order: Fields, legacy: bool = False) -> Rules:
+    """The service's rules for a new order. The status may be missing, and only the earlier service needs an item."""
+    items_pass = _all_items_pass(order["items"], legacy)
     return {
         "order_number": is_valid_number(order["order_number"]),
-        "items": items_rule,
+        "items": items_pass & (F.array_size(order["items"]) > 0) if legacy else items_pass,
         "amount": (order["amount"] > 0) & ~F.isnan(order["amount"]),
         "delivery_address": F.length(order["delivery_address"]) >= MIN_ADDRESS_LENGTH,
         "status": order["status"].isNull() | (F.length(order["status"]) <= MAX_STATUS_LENGTH),
     }
 
 
-def create_rules(order: Fields) -> Rules:
-    """The service's rules for a new order. The item list may be empty and the status missing."""
-    return _new_order_rules(order, F.forall(order["items"], lambda item: passes(item_rules(item))))
-
-
-def legacy_create_rules(order: Fields) -> Rules:
-    """The earlier service's rules for a new order: its items are bare names, of any length, and at least one."""
-    names = order["items"]
-    return _new_order_rules(order, (F.array_size(names) > 0) & F.forall(names, F.isnotnull))
-
-
-def patch_rules(order: Fields) -> Rules:
+def patch_rules(order: Fields, legacy: bool = False) -> Rules:
     """The service's rules for a field that an update sends: never null, but any number and any address will do."""
-    unchecked = {"order_number": F.lit(True), "delivery_address": F.lit(True)}
-    return {field: order[field].isNotNull() & rule for field, rule in {**create_rules(order), **unchecked}.items()}
+    unchecked = dict.fromkeys(("order_number", "delivery_address"), F.lit(True))
+    rules = {**create_rules(order, legacy), **unchecked, "items": _all_items_pass(order["items"], legacy)}
+    return {field: order[field].isNotNull() & rule for field, rule in rules.items()}
 
 
 def intake_rules(order: Fields) -> Rules:

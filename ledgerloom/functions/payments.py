@@ -81,6 +81,11 @@ def volume_totals() -> list[Column]:
     return [F.count("*").alias("cnt"), F.count_if(is_fraud()).alias("fraud_tx"), F.sum("amount").alias("total_amount")]
 
 
+def received_totals() -> list[Column]:
+    """The aggregates ``total_received`` and ``tx_count``."""
+    return [F.sum("amount").alias("total_received"), F.count("*").alias("tx_count")]
+
+
 def flag_outcomes() -> dict[str, Column]:
     """How the source system's alert can relate to the label. Other values match none of these."""
     return {

@@ -19,11 +19,7 @@ from ledgerloom.plans.scratch import materialize
 from ledgerloom.schemas import LEGACY_ORDER, ORDER_FORM, ORDER_REQUEST
 from ledgerloom.sources import catalog, filesystem, order_store, releases
 from ledgerloom.sources.releases import Release
-
-
-def _require_apart(spark: SparkSession, target: str, *sources: str) -> None:
-    for source in sources:
-        filesystem.require_apart(spark, source, target)
+from ledgerloom.sources.tables import read_parquet
 
 
 def publish_changes(batch: Changes, target: str, **facts: Any) -> Release:
@@ -36,8 +32,8 @@ def apply_changes(
     spark: SparkSession, orders_path: str, requests_path: str, target: str, ops: Sequence[str] = requests.CHANGE_OPS
 ) -> Changes:
     """Merge the creates, patches and deletes of a request log, or only the kinds in ``ops``, as one batch."""
-    _require_apart(spark, target, orders_path, requests_path)
-    log = spark.read.schema(ORDER_REQUEST).parquet(requests_path)
+    filesystem.require_apart(spark, target, orders_path, requests_path)
+    log = read_parquet(spark, requests_path, ORDER_REQUEST)
     batch = changes.apply_requests(order_store.read_book(spark, orders_path), log, ops)
     publish_changes(batch, target)
     return batch
@@ -45,8 +41,8 @@ def apply_changes(
 
 def set_statuses(spark: SparkSession, orders_path: str, requests_path: str, target: str) -> Changes:
     """Merge only the status updates of a request log."""
-    _require_apart(spark, target, orders_path, requests_path)
-    log = spark.read.schema(ORDER_REQUEST).parquet(requests_path)
+    filesystem.require_apart(spark, target, orders_path, requests_path)
+    log = read_parquet(spark, requests_path, ORDER_REQUEST)
     batch = changes.apply_status_updates(order_store.read_book(spark, orders_path), log)
     publish_changes(batch, target)
     return batch
@@ -62,16 +58,16 @@ def type_requests(log: DataFrame, target: str) -> DataFrame:
 
 def merge_legacy(spark: SparkSession, orders_path: str, legacy_path: str, target: str) -> OrderBook:
     """Merge the orders of the earlier database into the book by number."""
-    _require_apart(spark, target, orders_path, legacy_path)
-    earlier = order_store.read_book(spark, legacy_path, LEGACY_ORDER).orders
+    filesystem.require_apart(spark, target, orders_path, legacy_path)
+    earlier = order_store.read_orders(spark, legacy_path, LEGACY_ORDER)
     merged = legacy.merge_into(order_store.read_book(spark, orders_path), earlier)
     return order_store.book_of(order_store.publish_book(merged, target))
 
 
 def submit_forms(spark: SparkSession, legacy_path: str, forms_path: str, target: str) -> DataFrame:
-    """Add the accepted forms to the earlier orders table, store the ``refused`` ones, and return all with their outcome."""
-    _require_apart(spark, target, legacy_path, forms_path)
-    forms = spark.read.schema(ORDER_FORM).parquet(forms_path)
+    """Add the accepted forms to the earlier orders, store the ``refused`` ones, and return all with their outcome."""
+    filesystem.require_apart(spark, target, legacy_path, forms_path)
+    forms = read_parquet(spark, forms_path, ORDER_FORM)
     judged, book = legacy.submit_forms(order_store.read_book(spark, legacy_path, LEGACY_ORDER), forms)
     refused = judged.where(F.col("outcome") != "created").drop("id").withColumnRenamed("outcome", "reason")
     order_store.publish_book(book, target, {"refused": refused})

@@ -30,7 +30,7 @@ class LoadCheckError(RuntimeError):
 
 
 def _read_landing(spark: SparkSession, landing_folder: str, target: str) -> landing.Landed:
-    filesystem.require_apart(spark, landing_folder, target)
+    filesystem.require_apart(spark, target, landing_folder)
     return landing.parse_files(landing.scan_files(spark.read, landing_folder))
 
 

@@ -24,8 +24,9 @@ def frequent_itemsets(orders: DataFrame, min_orders: int = 5, one_in: int = 500)
     miner = FPGrowth(minSupport=min((needed - 0.5) / size, 1.0), numPartitions=shuffle_partitions(orders.sparkSession))
     found = materialize(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
 
-    shares = found.where(F.size("items") == 1).select(F.col("items")[0].alias("name"), (F.col("freq") / size).alias("share"))
-    members = found.where(F.size("items") > 1).select(F.array_sort("items").alias("names"), "freq", F.explode("items").alias("name"))
+    singles, sets = found.where(F.size("items") == 1), found.where(F.size("items") > 1)
+    shares = singles.select(F.col("items")[0].alias("name"), (F.col("freq") / size).alias("share"))
+    members = sets.select(F.array_sort("items").alias("names"), "freq", F.explode("items").alias("name"))
     return (
         lookup(members, shares, ["name"], "inner")
         .groupBy("names", "freq")

@@ -81,7 +81,7 @@ def submit_forms(book: OrderBook, forms: DataFrame) -> Submissions:
     filled = forms.withColumn("items", items.names_from_text(F.col("items_text")))
     # The earlier service never stores the status of a form.
     fields = {name: F.col(name) for name in LEGACY_ORDER.names} | {"status": F.lit(order_rules.NEW_STATUS)}
-    refusal = order_rules.refusal(order_rules.intake_rules(fields), order_rules.legacy_create_rules(fields))
+    refusal = order_rules.refusal(order_rules.intake_rules(fields), order_rules.create_rules(fields, legacy=True))
     checked = materialize(filled.withColumn("refusal", refusal).drop("items_text"))
 
     winners = admit(book, checked.where(F.col("refusal").isNull()), "form_id")

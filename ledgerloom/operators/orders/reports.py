@@ -38,7 +38,7 @@ def display(orders: DataFrame, labelled: bool = False) -> DataFrame:
 
 
 def find_orders(orders: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Answer each row of ``wanted`` with the order that has its ``key`` (id or number), and whether it was ``found``."""
+    """Answer each row of ``wanted`` with the order that has its ``key`` (id or number), if one is ``found``."""
     hits = orders.join(wanted.select(key).distinct(), key, "left_semi").withColumn("found", F.lit(True))
     return lookup(wanted, hits, [key]).fillna({"found": False})
 

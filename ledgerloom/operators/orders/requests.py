@@ -31,9 +31,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     ``parsed`` tells whether the body is one JSON object. ``set_fields`` lists the fields that it sends, and
     ``filled_fields`` those that it sends with something other than null.
     """
-    json_values.allow_repeated_keys(requests.sparkSession)
-    members = json_values.parse_object(F.when(is_op(*BODY_OPS), F.col("body")), ORDER_FIELDS)
-    return requests.withColumn("members", members).select(*requests.columns, *_typed_members())
+    return _with_members(requests).select(*requests.columns, *_typed_members())
 
 
 def validate_creates(requests: DataFrame) -> DataFrame:
@@ -52,10 +50,25 @@ def validate_intake(requests: DataFrame) -> DataFrame:
     return _with_verdict(parsed, _errors(order_rules.intake_rules(_fields())))
 
 
+def compare_versions(requests: DataFrame) -> DataFrame:
+    """The distinct creates and patches with their ``errors`` now and their ``legacy_errors`` at the earlier service.
+
+    That service took items as bare names. A request that only it accepts comes from a client that was never updated.
+    """
+    typed = _with_members(distinct_requests(requests, *BODY_OPS)).select("seq", "op", "members", *_typed_members())
+    names = F.transform(json_values.as_array(F.col("members.items")), json_values.as_text)
+    legacy_errors = F.when(is_op("create"), _create_errors(legacy=True)).otherwise(_patch_errors(legacy=True))
+    return (
+        typed.withColumn("errors", _request_errors())
+        .withColumn("items", names)
+        .select("seq", "op", "errors", legacy_errors.alias("legacy_errors"))
+    )
+
+
 def validate_requests(requests: DataFrame, *ops: str) -> DataFrame:
     """The distinct requests of the given kinds, parsed and judged each by its own rules, without the raw body."""
-    errors = F.when(is_op("create"), _create_errors()).when(is_op("patch"), _patch_errors()).otherwise("")
-    return _with_verdict(parse_bodies(distinct_requests(requests, *ops)), errors).drop("body", "filled_fields")
+    parsed = parse_bodies(distinct_requests(requests, *ops))
+    return _with_verdict(parsed, _request_errors()).drop("body", "filled_fields")
 
 
 def validate_items(requests: DataFrame) -> DataFrame:
@@ -67,6 +80,12 @@ def validate_items(requests: DataFrame) -> DataFrame:
     return elements.where(F.col("item_no").isNotNull()).select("seq", "item_no", "item.*", errors.alias("errors"))
 
 
+def _with_members(requests: DataFrame) -> DataFrame:
+    json_values.allow_repeated_keys(requests.sparkSession)
+    body = F.when(is_op(*BODY_OPS), F.col("body"))
+    return requests.withColumn("members", json_values.parse_object(body, ORDER_FIELDS))
+
+
 def _read_items(value: Column) -> Column:
     return F.transform(
         json_values.as_objects(value, ["name", "quantity"]),
@@ -96,20 +115,24 @@ def _typed_members() -> tuple[Column, ...]:
 
 
 @cache
-def _create_errors() -> Column:
+def _create_errors(legacy: bool = False) -> Column:
     """The failing fields of a parsed create. A status may be absent or null, but not of another type."""
-    rules = order_rules.create_rules(_fields())
+    rules = order_rules.create_rules(_fields(), legacy)
     readable = F.col("status").isNotNull() | ~F.array_contains("filled_fields", "status")
     return _errors({**rules, "status": rules["status"] & readable})
 
 
 @cache
-def _patch_errors() -> Column:
+def _patch_errors(legacy: bool = False) -> Column:
     """The failing fields of a parsed patch. A field that is not sent never fails."""
-    rules = order_rules.patch_rules(_fields())
+    rules = order_rules.patch_rules(_fields(), legacy)
     return _errors({field: ~F.array_contains("set_fields", field) | rule for field, rule in rules.items()})
 
 
+def _request_errors() -> Column:
+    return F.when(is_op("create"), _create_errors()).when(is_op("patch"), _patch_errors()).otherwise("")
+
+
 def _fields() -> dict[str, Column]:
     return {field: F.col(field) for field in ORDER_FIELDS}
 

@@ -51,7 +51,8 @@ def account_communities(payments: DataFrame, min_size: int = 3, min_internal_sha
     is_tight = (size >= min_size) & (F.col("internal_tx") >= size) & (F.col("internal_share") > min_internal_share)
     tight = _figures(fragments.frame, fragment_ties, group_of).where(is_tight)
     by_fragment = lookup(group_of.frame, tight, ["component"], "inner").drop("component")
-    return lookup(members.select("account", F.col("component").alias("node")), by_fragment, ["node"], "inner").drop("node")
+    listed = members.select("account", F.col("component").alias("node"))
+    return lookup(listed, by_fragment, ["node"], "inner").drop("node")
 
 
 def _summed(ties: DataFrame, first: str, second: str) -> DataFrame:

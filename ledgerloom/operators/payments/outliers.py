@@ -96,7 +96,7 @@ def load_moments(payments: DataFrame) -> DataFrame:
 
 
 def alerts_against_earlier_loads(payments: DataFrame, moments: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
-    """Payments above the threshold that all earlier loads of their type give. ``moments`` covers their own loads too."""
+    """Payments above the threshold that the earlier loads of their type give. ``moments`` covers their own too."""
     loads = Window.partitionBy("type").orderBy(F.col("load_day").cast("bigint"))
     earlier = loads.rangeBetween(Window.unboundedPreceding, -1)
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import SIDES, balance_verdict, day_no, is_fraud
+from ledgerloom.plans.joins import lookup
+from ledgerloom.plans.scratch import materialize
 from ledgerloom.schemas import PAYMENT
 
 
@@ -38,6 +40,33 @@ def load_audit(payments: DataFrame) -> DataFrame:
     )
 
 
+def restatement_diff(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per hour that ``landed`` would replace, the payments that stay, vanish and appear, and the change in amount.
+
+    Reloading an hour drops all its stored rows, so this shows beforehand whether a delivery is incomplete. Payments
+    have no key: they are matched by all their columns, as many times as both sides hold them.
+    """
+    new = materialize(landed.select(PAYMENT.names))
+    # Within a struct, a null step matches itself.
+    hour = F.struct("step").alias("hour")
+    old = lookup(stored.select(*PAYMENT.names, hour), new.select(hour).distinct(), ["hour"], "left_semi").drop("hour")
+    before, after = F.col("before"), F.col("after")
+    kept = F.least(before, after)
+    return (
+        old.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
+        .groupBy(PAYMENT.names)
+        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        .groupBy("step")
+        .agg(
+            F.sum(kept).alias("kept"),
+            F.sum(before - kept).alias("dropped"),
+            F.sum(after - kept).alias("added"),
+            F.zeroifnull(F.sum((after - before) * F.col("amount"))).alias("amount_change"),
+        )
+    )
+
+
 def balance_check(payments: DataFrame) -> DataFrame:
     """Per type and side, how often the balance moved by the amount paid, and how much fraud each verdict holds."""
     both_sides = payments.groupBy("type", *(balance_verdict(side).alias(side) for side in SIDES)).agg(

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import percent
-from ledgerloom.functions.payments import MOVING_TYPES, day_no, drains_sender, flag_outcomes, is_fraud, volume_totals
+from ledgerloom.functions.payments import (
+    MOVING_TYPES,
+    day_no,
+    drains_sender,
+    flag_outcomes,
+    is_fraud,
+    received_totals,
+    volume_totals,
+)
 
 
 def type_summary(payments: DataFrame) -> DataFrame:
@@ -47,12 +55,7 @@ def frauds_per_step(payments: DataFrame) -> DataFrame:
 
 def top_recipients(payments: DataFrame, types: Sequence[str] = MOVING_TYPES, size: int = 10) -> DataFrame:
     """The accounts that received the most money by the given types: possible mules."""
-    totals = (
-        payments.where(F.col("type").isin(*types))
-        .groupBy("namedest")
-        .agg(F.sum("amount").alias("total_received"), F.count("*").alias("tx_count"))
-    )
-    return highest_totals(totals, size)
+    return highest_totals(payments.where(F.col("type").isin(*types)).groupBy("namedest").agg(*received_totals()), size)
 
 
 def highest_totals(recipients: DataFrame, size: int = 10) -> DataFrame:
@@ -62,7 +65,8 @@ def highest_totals(recipients: DataFrame, size: int = 10) -> DataFrame:
 
 def flag_confusion(payments: DataFrame) -> DataFrame:
     """One row with the hits, false alarms and misses of the source system's flag; nulls if there are no payments."""
-    return payments.agg(*(F.sum(F.when(matches, 1).otherwise(0)).alias(name) for name, matches in flag_outcomes().items()))
+    counts = [F.sum(F.when(matches, 1).otherwise(0)).alias(name) for name, matches in flag_outcomes().items()]
+    return payments.agg(*counts)
 
 
 def amount_per_step(payments: DataFrame) -> DataFrame:

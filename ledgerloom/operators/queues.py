@@ -3,23 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.times import seconds_between
+from ledgerloom.plans.ordered import running_max, with_running
+
 
 def payload_bytes() -> Column:
     """The UTF-8 length of a message's payload; 0 if it has none."""
     return F.zeroifnull(F.octet_length("payload")).alias("payload_bytes")
 
 
+def traffic_totals() -> list[Column]:
+    """The aggregates ``messages`` and ``payload_bytes``, over rows that hold each message once."""
+    return [F.count("*").alias("messages"), F.sum("payload_bytes").alias("payload_bytes")]
+
+
 def routing_report(messages: DataFrame, queues: DataFrame) -> DataFrame:
     """Per routing key or declared queue, whether it is ``routed``, ``dropped`` or ``idle``, and its traffic.
 
     ``published`` counts every delivery; ``messages`` and ``payload_bytes`` count a repeated message once.
     """
-    traffic = (
-        messages.groupBy("routing_key", "seq", payload_bytes())
-        .count()
-        .groupBy("routing_key")
-        .agg(F.sum("count").alias("published"), F.count("*").alias("messages"), F.sum("payload_bytes").alias("payload_bytes"))
-    )
+    copies = messages.groupBy("routing_key", "seq", payload_bytes()).count()
+    traffic = copies.groupBy("routing_key").agg(F.sum("count").alias("published"), *traffic_totals())
     counts = ["published", "messages", "payload_bytes"]
     outcome = F.when(F.col("durable").isNull(), "dropped").when(F.col("published").isNull(), "idle").otherwise("routed")
     return (
@@ -27,3 +31,21 @@ def routing_report(messages: DataFrame, queues: DataFrame) -> DataFrame:
         .select("routing_key", outcome.alias("outcome"), "durable", *counts)
         .fillna(0, counts)
     )
+
+
+def lateness_report(messages: DataFrame) -> DataFrame:
+    """Per routing key, how many messages carry an earlier time than one before them by ``seq``, and by how much.
+
+    This tells a consumer that windows by ``published_at`` which watermark would lose nothing. Each message counts
+    once, and those without a time are left out.
+    """
+    timed = messages.select("routing_key", "seq", "published_at").dropna(subset="published_at").distinct()
+    clocked = with_running(timed, ["routing_key"], ["seq"], {"newest": running_max("published_at")})
+    published_at, newest = F.col("published_at"), F.col("newest")
+    delay = F.when(published_at < newest, seconds_between(published_at, newest))
+    return clocked.groupBy("routing_key").agg(
+        F.count("*").alias("messages"),
+        F.count(delay).alias("late_messages"),
+        F.avg(delay).alias("avg_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )

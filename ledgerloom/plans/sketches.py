@@ -15,7 +15,9 @@ def shard() -> Column:
     return (F.spark_partition_id() % _SHARDS).alias("shard")
 
 
-def approximate_quantiles(frame: DataFrame, keys: Sequence[str], value: str, levels: Sequence[int], out_of: int) -> DataFrame:
+def approximate_quantiles(
+    frame: DataFrame, keys: Sequence[str], value: str, levels: Sequence[int], out_of: int
+) -> DataFrame:
     """Per group and ``level``, an ``estimate`` of the quantile at ``level / out_of``, and the exact count ``cnt``."""
     merged = (
         frame.where(F.col(value).isNotNull())

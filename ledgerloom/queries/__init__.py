@@ -3,3 +3,21 @@
 Queries that store something do so in a fresh folder under ``spark.checkpoint.dir``. A ``*_SQL`` constant next to a
 query states the same result in DuckDB's dialect; the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all modules in this package, as ``module.function``."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[f"{entry.name}.{name}"] = function
+    return found

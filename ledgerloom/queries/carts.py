@@ -15,9 +15,8 @@ def checkout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every submitted cart, and store the placed ones as requests to create their orders."""
     submitted = jobs.check_out_carts(read_table(spark, data_dir, "cart_events"), new_folder(spark, "checkout"))
     cart = F.col("items")
-    return submitted.select(
-        "seq", "session_id", "outcome", items_text(cart).alias("items_text"), total_quantity(cart).alias("total_quantity")
-    )
+    contents = [items_text(cart).alias("items_text"), total_quantity(cart).alias("total_quantity")]
+    return submitted.select("seq", "session_id", "outcome", *contents)
 
 
 def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def debt_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEBT_DECILES_SQL = """
-SELECT (1 + 10 * place // size)::INT AS decile, count(*) AS sample_size, min(ratio) AS min_ratio, max(ratio) AS max_ratio,
+SELECT (1 + 10 * place // size)::INT AS decile, count(*) AS sample_size,
+       min(ratio) AS min_ratio, max(ratio) AS max_ratio,
        sum(debt)::BIGINT AS total_debt, count(*) FILTER (overdue = 'yes') AS overdue_clients,
        coalesce(sum(debt) FILTER (overdue = 'yes'), 0)::BIGINT AS overdue_debt
 FROM (SELECT *, debt / income AS ratio, row_number() OVER (ORDER BY ratio, client_id) - 1 AS place,

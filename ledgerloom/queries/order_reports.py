@@ -8,7 +8,9 @@ from ledgerloom.schemas import ORDER_FIELDS
 from ledgerloom.sources.tables import read_table
 
 # Expressions over the columns of an order, shared by the SQL of several queries.
-ITEMS_TEXT_SQL = "coalesce(list_aggregate([item.name || ' (' || item.quantity || ')' FOR item IN items], 'string_agg', ', '), '')"
+ITEMS_TEXT_SQL = """
+coalesce(list_aggregate([item.name || ' (' || item.quantity || ')' FOR item IN items], 'string_agg', ', '), '')
+"""
 LISTED_COLUMNS_SQL = f"id, order_number, {ITEMS_TEXT_SQL} AS items_text, amount, delivery_address, status"
 VALID_NUMBER_SQL = r"""
 (regexp_full_match(order_number, '[-_\pL\pN]{1,50}') AND regexp_matches(order_number, '[\pL\pN]'))

@@ -7,6 +7,7 @@ from ledgerloom.jobs import orders as jobs
 from ledgerloom.operators.orders import requests
 from ledgerloom.plans.scratch import new_folder
 from ledgerloom.queries.order_reports import VALID_ITEMS_SQL, VALID_NUMBER_SQL
+from ledgerloom.schemas import ORDER_FIELDS
 from ledgerloom.sources.tables import read_table
 
 _VERDICT = ("seq", "valid", "errors")
@@ -24,8 +25,7 @@ def _number_sql(source: str, key: str) -> str:
 _QUANTITY_SQL = _number_sql("element", "quantity")
 TYPED_REQUESTS_SQL = f"""
 SELECT * EXCLUDE (body), doc IS NOT NULL AS parsed,
-       [field FOR field IN ['order_number', 'items', 'amount', 'delivery_address', 'status']
-        IF list_contains(json_keys(doc), field)] AS set_fields,
+       [field FOR field IN {list(ORDER_FIELDS)} IF list_contains(json_keys(doc), field)] AS set_fields,
        {_text_sql("doc", "order_number")} AS order_number,
        [struct_pack(name := {_text_sql("element", "name")},
                     quantity := if({_QUANTITY_SQL} % 1 = 0, TRY_CAST({_QUANTITY_SQL} AS BIGINT), NULL))
@@ -112,6 +112,21 @@ SELECT seq, errors = '' AS valid, errors FROM (
 """
 
 
+def compare_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every create and patch judged by the current and by the earlier service, to find clients left behind."""
+    return requests.compare_versions(read_table(spark, data_dir, "order_requests"))
+
+
+VERSION_VERDICTS_SQL = f"""
+SELECT seq, op, errors, if(NOT parsed, 'body', coalesce(list_aggregate([field FOR field IN {list(ORDER_FIELDS)} IF CASE
+    WHEN field <> 'items' THEN field IN string_split(errors, ',')
+    WHEN op = 'patch' AND field NOT IN set_fields THEN false
+    ELSE items IS NULL OR (op = 'create' AND len(items) = 0)
+         OR NOT list_has_all(['VARCHAR'], json_type(doc, '$.items[*]')) END], 'string_agg', ','), '')) AS legacy_errors
+FROM ({VALIDATED_REQUESTS_SQL}) WHERE op IN ('create', 'patch')
+"""
+
+
 def validate_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item that a request sends, by its place in the list, with what is wrong with its name or quantity."""
     return requests.validate_items(read_table(spark, data_dir, "order_requests"))

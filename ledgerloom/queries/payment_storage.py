@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import volume_totals
 from ledgerloom.jobs import payments as jobs
-from ledgerloom.operators.payments import accounts
+from ledgerloom.operators.payments import accounts, quality
 from ledgerloom.plans.scratch import materialize, new_folder
 from ledgerloom.queries import fraud_reports
 from ledgerloom.schemas import PAYMENT
@@ -25,8 +25,8 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SPLIT_LINES_SQL = """
-SELECT file_id, line_no, separator, line_no = header_no AS is_header, line_no > header_no AND line_text <> '' AS is_data,
-       string_split(line_text, separator) AS fields
+SELECT file_id, line_no, separator, string_split(line_text, separator) AS fields,
+       line_no = header_no AS is_header, line_no > header_no AND line_text <> '' AS is_data
 FROM tx_landing JOIN (
     SELECT file_id, min(line_no) AS header_no, arg_min(line_text, line_no) AS header,
            if(contains(header, ',') AND NOT contains(header, chr(9)), ',', chr(9)) AS separator
@@ -107,6 +107,25 @@ RUNBOOK_TOTALS_SQL = f"WITH transactions AS MATERIALIZED ({LANDED_PAYMENTS_SQL})
 )
 
 
+def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reloading the landed hours would do to the stored ones, so that an incomplete delivery can be stopped."""
+    landed = landing.parse_lines(read_table(spark, data_dir, "tx_landing"))
+    return quality.restatement_diff(_history(spark, data_dir), landed)
+
+
+RESTATEMENT_DIFF_SQL = f"""
+WITH landed AS MATERIALIZED ({LANDED_PAYMENTS_SQL}),
+stored AS (
+    SELECT * EXCLUDE (load_day) FROM transactions old SEMI JOIN landed ON old.step IS NOT DISTINCT FROM landed.step)
+SELECT step, count(*) FILTER (change = 0) AS kept, count(*) FILTER (change < 0) AS dropped,
+       count(*) FILTER (change > 0) AS added, coalesce(sum(change * amount), 0) AS amount_change
+FROM (SELECT *, 0 AS change FROM (FROM stored INTERSECT ALL FROM landed)
+      UNION ALL SELECT *, -1 FROM (FROM stored EXCEPT ALL FROM landed)
+      UNION ALL SELECT *, 1 FROM (FROM landed EXCEPT ALL FROM stored))
+GROUP BY step
+"""
+
+
 def overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history by hour, replace the hours that the landed files restate, and total each hour."""
     table = new_folder(spark, "payments")

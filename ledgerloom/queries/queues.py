@@ -70,3 +70,18 @@ SELECT coalesce(routing_key, queue_name) AS routing_key,
 FROM (SELECT seq, routing_key, payload, count(*) AS copies FROM queue_messages GROUP BY ALL)
 FULL JOIN declared_queues ON queue_name = routing_key GROUP BY 1, 2, 3
 """
+
+
+def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far behind the publishers' clocks run on each routing key, as a guide to choosing watermarks."""
+    return reports.lateness_report(read_table(spark, data_dir, "queue_messages"))
+
+
+LATENESS_SQL = """
+SELECT routing_key, count(*) AS messages, count(delay) AS late_messages,
+       avg(delay) AS avg_delay_seconds, max(delay) AS max_delay_seconds
+FROM (SELECT routing_key, nullif(max(micros) OVER (PARTITION BY routing_key ORDER BY seq) - micros, 0) / 1e6 AS delay
+      FROM (SELECT DISTINCT routing_key, seq, epoch_us(published_at) AS micros FROM queue_messages)
+      WHERE micros IS NOT NULL)
+GROUP BY routing_key
+"""

@@ -29,11 +29,12 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, contains or lies inside the source, since writing it would damage the input."""
-    outer, inner = sorted((_qualified(spark, source), _qualified(spark, target)), key=len)
-    if inner.startswith(outer):
-        raise ValueError(f"The target {target} overlaps the input {source}")
+def require_apart(spark: SparkSession, target: str, *sources: str) -> None:
+    """Refuse a target that is, contains or lies inside a source, since writing it would damage the input."""
+    for source in sources:
+        outer, inner = sorted((_qualified(spark, source), _qualified(spark, target)), key=len)
+        if inner.startswith(outer):
+            raise ValueError(f"The target {target} overlaps the input {source}")
 
 
 def _qualified(spark: SparkSession, path: str) -> str:

@@ -55,6 +55,11 @@ def parse_files(lines: DataFrame) -> Landed:
     return Landed(_with_fields(data.union(repeats)).select(*_typed_fields()), files.metrics["data_lines"] or 0)
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The payments in a table of lines, read as from the files."""
+    return _with_fields(_data_lines(lines)).select(*_typed_fields())
+
+
 def write_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
     """Lay a table of lines out as text files in a landing folder, beside any that are there.
 
@@ -111,8 +116,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         for field, typed in zip(PAYMENT, _typed_fields())
         if field.dataType in _CONVERSIONS
     ]
-    data = lookup(lines, _headers_of_table(lines), ["file_id"], "inner").where(_is_data_line())
-    judged = _with_fields(data).withColumn("bad_columns", F.concat_ws(",", *unreadable))
+    judged = _with_fields(_data_lines(lines)).withColumn("bad_columns", F.concat_ws(",", *unreadable))
     # As a filter, the test would be pushed below the split, and the line split again for every mention of a field.
     fault = F.when((F.col("field_count") != len(PAYMENT)) | (F.col("bad_columns") != ""), F.array("bad_columns"))
     return judged.select("file_id", "line_no", "field_count", F.explode(fault).alias("bad_columns"), "line_text")
@@ -154,6 +158,10 @@ def _headers_of_table(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_id").agg(F.min("line_no").alias("header_no"), header)
 
 
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lookup(lines, _headers_of_table(lines), ["file_id"], "inner").where(_is_data_line())
+
+
 def _is_data_line() -> Column:
     return (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != "")
 

@@ -1,4 +1,7 @@
-"""Order books on disk: a release with the table ``orders``, the id counter, and any tables that go with them."""
+"""Order books on disk: a release with the table ``orders``, the id counter, and any tables that go with them.
+
+The readers take the output of an earlier job as well as a plain Parquet table of orders.
+"""
 
 from typing import Any
 
@@ -9,6 +12,12 @@ from ledgerloom.operators.orders.book import OrderBook
 from ledgerloom.schemas import ORDER
 from ledgerloom.sources import releases
 from ledgerloom.sources.releases import Release
+from ledgerloom.sources.tables import read_parquet
+
+
+def publish_book(book: OrderBook, folder: str, beside: dict[str, DataFrame] | None = None, **facts: Any) -> Release:
+    """Store a book and the tables ``beside`` it, all or nothing."""
+    return releases.publish(folder, {"orders": book.orders, **(beside or {})}, last_id=book.last_id, **facts)
 
 
 def book_of(release: Release) -> OrderBook:
@@ -17,13 +26,19 @@ def book_of(release: Release) -> OrderBook:
 
 
 def read_book(spark: SparkSession, path: str, schema: StructType = ORDER) -> OrderBook:
-    """Read the output of an earlier job with its counter, or a plain Parquet table of orders."""
+    """The orders with their id counter, which for a plain table is its highest id."""
+    release = _finished_release(spark, path)
+    return book_of(release) if release else OrderBook.of(read_parquet(spark, path, schema))
+
+
+def read_orders(spark: SparkSession, path: str, schema: StructType = ORDER) -> DataFrame:
+    """The orders alone."""
+    release = _finished_release(spark, path)
+    return release.table("orders") if release else read_parquet(spark, path, schema)
+
+
+def _finished_release(spark: SparkSession, path: str) -> Release | None:
     release = releases.find(spark, path)
     if release is None and releases.was_begun(spark, path):
         raise ValueError(f"The job that writes {path} has not finished")
-    return book_of(release) if release else OrderBook.of(spark.read.schema(schema).parquet(path))
-
-
-def publish_book(book: OrderBook, folder: str, beside: dict[str, DataFrame] | None = None, **facts: Any) -> Release:
-    """Store a book and the tables ``beside`` it, all or nothing."""
-    return releases.publish(folder, {"orders": book.orders, **(beside or {})}, last_id=book.last_id, **facts)
+    return release

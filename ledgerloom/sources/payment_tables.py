@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.schemas import PAYMENT
 from ledgerloom.sources import catalog, filesystem
+from ledgerloom.sources.tables import empty_table, read_parquet
 
 # A scan by bucket gives each bucket to one task, which stops paying once the table is larger than this.
 _MAX_BUCKETED_SCAN_BYTES = 2 << 30
@@ -34,8 +35,8 @@ def overwrite_partitions(payments: DataFrame, path: str, by: Sequence[str] = ("s
 def read_payments(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read a table in any of these layouts. The declared schema keeps a type such as ``007`` from becoming a number."""
     if missing_ok and not filesystem.exists(spark, path):
-        return spark.createDataFrame([], PAYMENT)
-    return spark.read.schema(PAYMENT).parquet(path).select(PAYMENT.names)
+        return empty_table(spark, PAYMENT)
+    return read_parquet(spark, path, PAYMENT).select(PAYMENT.names)
 
 
 def write_bucketed(payments: DataFrame, table: str, by: str = "nameorig", buckets: int = 16) -> None:

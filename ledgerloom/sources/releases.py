@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources import filesystem
+from ledgerloom.sources.tables import empty_table
 
 _MANIFEST = "_manifest.json"
 
@@ -92,4 +93,4 @@ def read_together(series: list[Release], name: str) -> DataFrame:
 def read_all(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
     """The rows of one table in all complete releases of a series; none before the first."""
     series = list(newest_first(spark, root))
-    return read_together(series, name) if series else spark.createDataFrame([], schema)
+    return read_together(series, name) if series else empty_table(spark, schema)

@@ -1,15 +1,26 @@
-"""The standard tables of a data folder."""
+"""Parquet tables with declared schemas, and the standard tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.schemas import TABLES
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet file or folder without a job to infer its schema."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that it drops out of the joins and unions that it enters."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one Parquet file or a folder of them."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a standard table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Read a standard table."""
+    return read_parquet(spark, table_path(data_dir, name), TABLES[name])

@@ -13,11 +13,12 @@ from ledgerloom.streaming.sinks import KeyedTable, each_batch
 
 def open_carts(spark: SparkSession, target: str) -> KeyedTable:
     """The table that ``follow_carts`` keeps: one row per session with something in its cart."""
-    return KeyedTable(spark, f"{target}/carts", f"session_id bigint, cart {CART}", ["session_id"], keep="size(cart) > 0")
+    schema = f"session_id bigint, cart {CART}"
+    return KeyedTable(spark, f"{target}/carts", schema, ["session_id"], keep="size(cart) > 0")
 
 
 def follow_carts(events: DataFrame, target: str) -> DataStreamWriter:
-    """Apply actions to carts that never expire. Within a batch rows may come in any order, but batches follow ``seq``."""
+    """Apply actions to carts that never expire. Batches must follow ``seq``; within one, rows come in any order."""
     table = open_carts(events.sparkSession, target)
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,7 @@
 """Folders as stream sources, and replaying a stored table through a stream."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def instalments(table: DataFrame, by: str, parts: int = 2) -> list[DataFrame]:
     low, high = (bound or 0 for bound in table.agg(F.min(by), F.max(by)).first())
     ends = [low + (high - low) * part // parts for part in range(1, parts + 1)]
     key = F.col(by)
-    return [table.where(key <= ends[0])] + [table.where((key > start) & (key <= end)) for start, end in zip(ends, ends[1:])]
+    ranges = [key <= ends[0], *((key > start) & (key <= end) for start, end in pairwise(ends))]
+    return [table.where(within) for within in ranges]
 
 
 def replay(parts: Sequence[DataFrame], folder: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:

@@ -34,7 +34,9 @@ def statistics_history(spark: SparkSession, target: str) -> DataFrame:
     return releases.read_all(spark, f"{target}/statistics", "statuses", _STATISTICS)
 
 
-def follow_requests(requests: DataFrame, start_path: str, target: str, with_statistics: bool = False) -> DataStreamWriter:
+def follow_requests(
+    requests: DataFrame, start_path: str, target: str, with_statistics: bool = False
+) -> DataStreamWriter:
     """Apply requests in ascending ``batch_no`` to the book at ``start_path``, optionally recording its statistics."""
 
     def apply(arrived: DataFrame, batch_id: int) -> None:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.functions.payments import flag_outcomes, moves_money, volume_totals
+from ledgerloom.functions.payments import flag_outcomes, moves_money, received_totals, volume_totals
 from ledgerloom.operators.payments import outliers, reports
 from ledgerloom.plans.scratch import materialize
 from ledgerloom.sources import landing, payment_tables, releases
+from ledgerloom.sources.tables import empty_table
 from ledgerloom.streaming.sinks import KeyedTable, each_batch
 
 _HOUR = (
@@ -57,21 +58,19 @@ def watched_recipients(spark: SparkSession, target: str) -> KeyedTable:
 def watch_list(spark: SparkSession, target: str) -> DataFrame:
     """The ten highest totals that ``watch_recipients`` published last."""
     release = releases.latest(spark, f"{target}/watch_list")
-    return reports.highest_totals(release.table("top") if release else spark.createDataFrame([], _RECIPIENT))
+    return reports.highest_totals(release.table("top") if release else empty_table(spark, _RECIPIENT))
 
 
 def watch_recipients(payments: DataFrame, target: str) -> DataStreamWriter:
     """Keep running totals for every recipient of transfers and cash-outs, and publish the top ten after each batch."""
-    totals = (
-        payments.where(moves_money())
-        .groupBy("namedest")
-        .agg(F.sum("amount").alias("total_received"), F.count("*").alias("tx_count"), F.max("load_day").alias("last_load_day"))
-    )
+    last_load_day = F.max("load_day").alias("last_load_day")
+    totals = payments.where(moves_money()).groupBy("namedest").agg(*received_totals(), last_load_day)
     table = watched_recipients(payments.sparkSession, target)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
-        releases.publish(releases.numbered(f"{target}/watch_list", batch_id), {"top": reports.highest_totals(table.read())})
+        top = reports.highest_totals(table.read())
+        releases.publish(releases.numbered(f"{target}/watch_list", batch_id), {"top": top})
 
     return each_batch(totals, target, update, "update")
 
@@ -90,7 +89,8 @@ def alert_on_outliers(payments: DataFrame, target: str) -> DataStreamWriter:
         if previous := releases.latest(spark, f"{target}/batches"):
             moments = moments.unionByName(previous.table("baselines"))
         moments = materialize(moments)
-        releases.publish(folder, {"baselines": moments, "alerts": outliers.alerts_against_earlier_loads(batch, moments)})
+        alerts = outliers.alerts_against_earlier_loads(batch, moments)
+        releases.publish(folder, {"baselines": moments, "alerts": alerts})
 
     return each_batch(payments.select("load_day", "step", "type", "amount", "nameorig", "namedest"), target, judge)
 

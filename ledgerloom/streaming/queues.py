@@ -2,11 +2,12 @@
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.operators.queues import payload_bytes
+from ledgerloom.functions.times import hour_start
+from ledgerloom.operators.queues import payload_bytes, traffic_totals
 from ledgerloom.plans.joins import fits_in_memory
 from ledgerloom.plans.scratch import stage
 from ledgerloom.session import shuffle_partitions
@@ -31,7 +32,8 @@ def _routed(messages: DataFrame, queues: DataFrame) -> DataFrame:
 
 
 def _parquet_sink(stream: DataFrame, target: str) -> DataStreamWriter:
-    return stream.writeStream.format("parquet").options(path=f"{target}/messages", checkpointLocation=f"{target}/checkpoint")
+    folders = {"path": f"{target}/messages", "checkpointLocation": f"{target}/checkpoint"}
+    return stream.writeStream.format("parquet").options(**folders)
 
 
 def route(messages: DataFrame, queues: DataFrame, store: str) -> DataStreamWriter:
@@ -63,23 +65,14 @@ def delivered_messages(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(_DELIVERED).parquet(f"{target}/messages")
 
 
-def _hour_start(time: str) -> Column:
-    """The full hour, built from its parts: truncating would pass through the session's zone and its clock changes."""
-    return F.make_timestamp_ntz(F.year(time), F.month(time), F.day(time), F.hour(time), F.lit(0), F.lit(0))
-
-
 def hourly_traffic(spark: SparkSession, target: str) -> KeyedTable:
     """The table that ``count_traffic`` keeps."""
     return KeyedTable(spark, f"{target}/traffic", _TRAFFIC, ["queue_name", "hour_start"])
 
 
 def count_traffic(messages: DataFrame, queues: DataFrame, target: str) -> DataStreamWriter:
-    """Keep the number and size of messages per queue and hour current. A repeat counts once, however late it comes."""
-    sized = messages.select("seq", "routing_key", _hour_start("published_at").alias("hour_start"), payload_bytes())
-    traffic = (
-        _routed(sized, queues)
-        .dropDuplicates(["seq"])
-        .groupBy("queue_name", "hour_start")
-        .agg(F.count("*").alias("messages"), F.sum("payload_bytes").alias("payload_bytes"))
-    )
+    """Keep the messages and bytes per queue and hour current. A repeat counts once, however late it comes."""
+    hour = hour_start(F.col("published_at")).alias("hour_start")
+    distinct = _routed(messages.select("seq", "routing_key", hour, payload_bytes()), queues).dropDuplicates(["seq"])
+    traffic = distinct.groupBy("queue_name", "hour_start").agg(*traffic_totals())
     return each_batch(traffic, target, hourly_traffic(messages.sparkSession, target).upsert, "update")

@@ -10,16 +10,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.plans.scratch import scratch_scope
 from ledgerloom.sources import releases
 from ledgerloom.sources.releases import Release
+from ledgerloom.sources.tables import empty_table
 
 
-def each_batch(stream: DataFrame, target: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """A writer that calls ``handle`` per micro-batch, with its checkpoint under ``target`` and no scratch left behind."""
+def each_batch(
+    stream: DataFrame, target: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> DataStreamWriter:
+    """A writer that calls ``handle`` per micro-batch. It keeps its checkpoint in ``target`` and leaves no scratch."""
 
     def scoped(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             handle(batch, batch_id)
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/checkpoint").foreachBatch(scoped)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{target}/checkpoint")
+    return writer.foreachBatch(scoped)
 
 
 @dataclass(frozen=True)
@@ -67,14 +71,15 @@ class KeyedTable:
 
     def _combine(self, chain: list[Release]) -> DataFrame:
         if not chain:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_table(self.spark, self.schema)
         full, *changes = chain
         rows = full.table("rows")
         if not changes:
             return rows.where(self.keep)
         # Release folders sort in the order in which they were written.
         newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path").alias("row")
-        return self._overlay(rows, releases.read_together(changes, "rows").groupBy(*self.keys).agg(newest).select("row.*"))
+        changed = releases.read_together(changes, "rows").groupBy(*self.keys).agg(newest)
+        return self._overlay(rows, changed.select("row.*"))
 
     def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
         replaced = new.select(*(F.col(key).alias(f"new_{key}") for key in self.keys))

@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, with a tolerance for the order in which doubles were summed."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -44,6 +45,15 @@ def assert_matches_sql(result, sql, data_dir):
         assert_same_rows(result, cursor.fetchall())
 
 
+def side_by_side(check, cases):
+    """Run a check on several cases at once. On tiny inputs Spark mostly waits, so this takes little longer than one."""
+    with ThreadPoolExecutor(4) as pool:
+        for case, running in [(case, pool.submit(check, case)) for case in cases]:
+            if error := running.exception():
+                error.add_note(f"case: {case}")
+                raise error
+
+
 def plan_of(result):
     """The physical plan of a DataFrame as text."""
     return result._jdf.queryExecution().executedPlan().toString()

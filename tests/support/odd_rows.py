@@ -12,6 +12,7 @@ from ledgerloom.schemas import PAYMENT
 from tests.support.tables import HEADER, START, action, item, order, request
 
 NAMES = ["kettle", "зонт", "lamp 🎁", 'tv 15"', "a, b", "back\\slash", " "]
+ODD_TYPES = [None, "", "007", "transfer", "A/B "]
 BAD_NUMBERS = ["", "-_-", "A 1", "A1\n", "N" * 51]
 QUEUES = ["order-events", "billing", "Billing", "audit/zone 2", "0042", "склад:1", "idle"]
 
@@ -27,7 +28,8 @@ def _with_repeats(random, rows):
 
 def _payment(random, steps):
     def account():
-        return _mostly(random, random.choice(["hub", f"C{random.randrange(40)}", f"C{random.randrange(200)}"]), None, "", "c1")
+        usual = random.choice(["hub", f"C{random.randrange(40)}", f"C{random.randrange(200)}"])
+        return _mostly(random, usual, None, "", "c1")
 
     def money():
         return _mostly(random, round(random.lognormvariate(4, 1.5) * 4) / 4, None, 0.0, -8.5, 100.0)
@@ -35,7 +37,7 @@ def _payment(random, steps):
     amount, balance = money(), money()
     return {
         "step": _mostly(random, random.choice(steps), None),
-        "type": _mostly(random, random.choice(["TRANSFER", "CASH_OUT", "CASH_IN"]), None, "", "007", "transfer", "A/B "),
+        "type": _mostly(random, random.choice(["TRANSFER", "CASH_OUT", "CASH_IN"]), *ODD_TYPES),
         "amount": amount,
         "nameorig": account(),
         "oldbalanceorg": balance,
@@ -156,10 +158,11 @@ def legacy_orders(random, size=30):
 
 def forms(random, size=120):
     def text():
-        lines = [random.choice(["", "　", "\t"]) + name + random.choice(["", "\r", "\xa0\x1c"]) for name in NAMES]
-        return _mostly(random, "\n".join(random.choices(lines, k=3)), None, "", " \n\r\n", "a b​")
+        lines = [random.choice(["", "\u3000", "\t"]) + name + random.choice(["", "\r", "\xa0\x1c"]) for name in NAMES]
+        return _mostly(random, "\n".join(random.choices(lines, k=3)), None, "", " \n\r\n", "a\u2028b\u200b")
 
-    return [{"form_id": 5 * number, "submitted_at": START, "items_text": text()} | _form(random, 60) for number in range(size)]
+    ids = range(0, 5 * size, 5)
+    return [{"form_id": form_id, "submitted_at": START, "items_text": text()} | _form(random, 60) for form_id in ids]
 
 
 def cart_events(random, size=600, sessions=40, faulty_share=0.03):
@@ -168,7 +171,7 @@ def cart_events(random, size=600, sessions=40, faulty_share=0.03):
         op = random.choices(["add", "remove", "submit", "view"], [55, 20, 23, 2])[0]
         is_faulty = random.random() < faulty_share
         fields = {
-            "item_name": _mostly(random, random.choice(NAMES), None, "　зонт\n"),
+            "item_name": _mostly(random, random.choice(NAMES), None, "\u3000зонт\n"),
             "quantity": random.choice([0, 10_001]) if is_faulty else _mostly(random, random.randint(1, 9), None),
             "item_index": _mostly(random, random.randrange(3), None, -1, 99),
         }
