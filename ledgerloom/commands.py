@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom import queries, schemas
+from ledgerloom import filesystem, queries, schemas
 from ledgerloom.jobs import credit, orders, payments
 from ledgerloom.operators.orders import reports
 from ledgerloom.operators.orders.book import OrderBook
-from ledgerloom.sources import exports, filesystem, order_store
+from ledgerloom.sources import exports, order_store
 from ledgerloom.sources.database import OrderDatabase
 from ledgerloom.sources.payment_tables import read_payments
 from ledgerloom.sources.tables import read_parquet

@@ -71,7 +71,8 @@ def decode_items(text: Column) -> Column:
             F.coalesce(quantity, F.when(bare_name.isNotNull(), 1)).alias("quantity"),
         )
 
-    return F.coalesce(complete_items(F.transform(json_values.parse_array(text), decode)), F.array())
+    elements = json_values.as_array(json_values.parse(text))
+    return F.coalesce(complete_items(F.transform(elements, decode)), F.array())
 
 
 def encode_items(items: Column) -> Column:

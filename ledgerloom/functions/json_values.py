@@ -29,30 +29,26 @@ def _object_type(keys: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
 
 
-def _parse(text: Column, kind: str) -> Column:
-    """The one JSON value that the text holds, if it is of that kind.
+def parse(text: Column) -> Column:
+    """The one JSON value that the text holds, else null.
 
     Spark's parser stops after the first value and overlooks whatever follows. The text is therefore parsed inside an
-    object, between two keys that it cannot forge because they hold its hash, and accepted only if just those come out.
+    array, between two copies of its own hash, which it cannot forge, and accepted only if just those three come out.
     """
-    before, after = (F.concat(F.lit(side), F.xxhash64(text)) for side in "<>")
-    sealed = F.concat(F.lit('{"sealed":{"'), before, F.lit('":'), text, F.lit(',"'), after, F.lit('":null}}'))
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"sealed":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
     def opened(record: Column) -> Column:
-        intact = record["error"].isNull() & (F.map_keys(record["sealed"]) == F.array(before, after))
-        return F.when(intact, F.get(F.map_values(record["sealed"]), 0))
+        before, value, after = (F.get(record["sealed"], place) for place in range(3))
+        intact = (before.try_cast("bigint") == seal) & (after.try_cast("bigint") == seal)
+        return F.when(record["error"].isNull() & intact, value)
 
-    return _once(F.from_json(sealed, f"sealed map<string, {kind}>, error string", _STANDARD_JSON), opened)
+    return _once(F.from_json(sealed, "sealed array<variant>, error string", _STANDARD_JSON), opened)
 
 
-def parse_object(text: Column, keys: Iterable[str]) -> Column:
-    """The given members of the JSON object in the text, as a struct in which an absent one is null; else null."""
-    return _parse(text, _object_type(keys))
-
-
-def parse_array(text: Column) -> Column:
-    """The elements of the JSON array in the text, else null."""
-    return _parse(text, "array<variant>")
+def as_object(value: Column, keys: Iterable[str]) -> Column:
+    """The given members of a JSON object, as a struct in which an absent one is null."""
+    return value.try_cast(_object_type(keys))
 
 
 def as_array(value: Column) -> Column:

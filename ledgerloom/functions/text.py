@@ -9,7 +9,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 def strip(text: Column) -> Column:
     """Remove all kinds of white space from both ends, where a plain trim removes only spaces."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def is_filled(text: Column) -> Column:

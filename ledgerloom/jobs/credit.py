@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import filesystem
 from ledgerloom.operators.credit import portfolio, scoring, segments
 from ledgerloom.operators.learning import LogisticModel
 from ledgerloom.plans.scratch import materialize
-from ledgerloom.sources import exports, filesystem, releases
+from ledgerloom.sources import exports, releases
 
 
 def write_report(clients: DataFrame, target: str) -> DataFrame:

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import filesystem
 from ledgerloom.functions import order_rules
 from ledgerloom.operators import carts
 from ledgerloom.operators.orders import changes, legacy, requests
@@ -17,7 +18,7 @@ from ledgerloom.operators.orders.book import OrderBook
 from ledgerloom.operators.orders.changes import Changes
 from ledgerloom.plans.scratch import materialize
 from ledgerloom.schemas import LEGACY_ORDER, ORDER_FORM, ORDER_REQUEST
-from ledgerloom.sources import catalog, filesystem, order_store, releases
+from ledgerloom.sources import catalog, order_store, releases
 from ledgerloom.sources.releases import Release
 from ledgerloom.sources.tables import read_parquet
 

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import filesystem
 from ledgerloom.operators.learning import LogisticModel
 from ledgerloom.operators.payments import outliers, quality, reports, scoring
 from ledgerloom.plans.scratch import materialize
-from ledgerloom.sources import exports, filesystem, landing, payment_tables, releases
+from ledgerloom.sources import exports, landing, payment_tables, releases
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,7 @@ class LoadCheckError(RuntimeError):
 
 def _read_landing(spark: SparkSession, landing_folder: str, target: str) -> landing.Landed:
     filesystem.require_apart(spark, target, landing_folder)
-    return landing.parse_files(landing.scan_files(spark.read, landing_folder))
+    return landing.read_files(spark, landing_folder)
 
 
 def load_landing(spark: SparkSession, landing_folder: str, table_path: str) -> DataFrame:

@@ -9,7 +9,6 @@ cart by being handed its items as additions, and so does a session that goes on
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +18,7 @@ from ledgerloom.functions import items, order_rules
 from ledgerloom.functions.text import is_filled
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.ordered import with_rank
-from ledgerloom.plans.scratch import Staged, materialize, stage
+from ledgerloom.plans.scratch import materialize, stage
 from ledgerloom.schemas import ORDER_FIELDS
 
 CART = "array<struct<name:string,quantity:int,added_seq:bigint>>"
@@ -29,6 +28,8 @@ PIECE_SIZE = 1 << 15
 _ADD, _ADD_FAULTY, _SUBMIT, _SUBMIT_FAULTY = -1, -2, -3, -4
 # The replay hands its carts back to Spark whenever they add up to this many items.
 _ITEMS_PER_BATCH = 100_000
+# By this factor the pieces of a session grow when they turn out too short to be replayed apart.
+_PIECE_GROWTH = 8
 
 _FORM_FIELDS = tuple(field for field in ORDER_FIELDS if field != "items")
 _PIECE = ["session_id", "piece"]
@@ -39,7 +40,8 @@ def checkouts(events: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     submits = _replay(_moves_in_pieces(events, None, piece_size), at_submits=True).select(
         "seq", "session_id", "form.*", F.transform("cart", lambda item: item.dropFields("added_seq")).alias("items")
     )
-    return submits.select("seq", "session_id", _outcome(submits).alias("outcome"), *ORDER_FIELDS)
+    refusal = order_rules.refusal(order_rules.intake_rules(submits), order_rules.create_rules(submits))
+    return submits.select("seq", "session_id", F.coalesce(refusal, F.lit("placed")).alias("outcome"), *ORDER_FIELDS)
 
 
 def create_requests(submitted: DataFrame) -> DataFrame:
@@ -50,8 +52,8 @@ def create_requests(submitted: DataFrame) -> DataFrame:
 
 def carts_after(events: DataFrame, carts: DataFrame | None = None, piece_size: int = PIECE_SIZE) -> DataFrame:
     """The ``cart``, possibly empty, of each session that ``events`` act on, going on from earlier ``carts``."""
-    closings = _replay(_moves_in_pieces(events, carts, piece_size), at_submits=False)
-    return closings.where("is_last").select("session_id", "cart")
+    last_pieces = _moves_in_pieces(events, carts, piece_size).where("is_last")
+    return _replay(last_pieces, at_submits=False).drop("piece")
 
 
 def cart_items(carts: DataFrame) -> DataFrame:
@@ -64,32 +66,25 @@ def _addition(item: Column) -> Column:
     return F.when(order_rules.passes(order_rules.item_rules(item)), _ADD).otherwise(_ADD_FAULTY)
 
 
-def _outcome(order: order_rules.Fields) -> Column:
-    refusal = order_rules.refusal(order_rules.intake_rules(order), order_rules.create_rules(order))
-    return F.coalesce(refusal, F.lit("placed"))
-
-
-def _submission() -> Column:
-    """A form is sound if it would be placed together with a sound cart."""
-    sound_cart = F.array(items.new_item(F.lit("any"), F.lit(1)))
-    order = {field: F.col(field) for field in _FORM_FIELDS} | {"items": sound_cart}
-    return F.when(_outcome(order) == "placed", _SUBMIT).otherwise(_SUBMIT_FAULTY)
+def _submission(form: Column) -> Column:
+    order = {field: form[field] for field in _FORM_FIELDS} | {"items": F.lit(None).cast(CART)}
+    intake, create = (
+        order_rules.passes({field: rules[field] for field in _FORM_FIELDS})
+        for rules in (order_rules.intake_rules(order), order_rules.create_rules(order))
+    )
+    return F.when(intake & create, _SUBMIT).otherwise(_SUBMIT_FAULTY)
 
 
 def _moves(events: DataFrame) -> DataFrame:
     """The actions that can have an effect, each with its ``move`` and its ``item`` or ``form``."""
-    op, item, index = F.col("op"), F.col("item"), F.col("item_index")
-    entered = items.new_item(F.col("item_name"), F.col("quantity")).withField("added_seq", F.col("seq"))
-    move = (
-        F.when(op == "add", F.when(is_filled(item["name"]), _addition(item)))
-        .when((op == "remove") & (index >= 0), index)
-        .when(op == "submit", _submission())
-    )
+    adds, removes, submits = (F.col("op") == op for op in ("add", "remove", "submit"))
+    item = items.new_item(F.col("item_name"), F.col("quantity")).withField("added_seq", F.col("seq"))
+    index = F.col("item_index")
+    move = F.when(adds, _addition(F.col("item"))).when(submits, _submission(F.col("form"))).otherwise(index)
     return (
-        events.withColumn("item", F.when(op == "add", entered))
-        .withColumn("form", F.when(op == "submit", F.struct(*_FORM_FIELDS)))
+        events.where((adds & is_filled(item["name"])) | (removes & (index >= 0)) | submits)
+        .withColumns({"item": F.when(adds, item), "form": F.when(submits, F.struct(*_FORM_FIELDS))})
         .select("session_id", "seq", move.alias("move"), "item", "form")
-        .where(F.col("move").isNotNull())
     )
 
 
@@ -112,49 +107,32 @@ def _moves_in_pieces(events: DataFrame, carts: DataFrame | None, piece_size: int
     if not long_sessions.rows:
         return moves.withColumns(uncut)
     short = lookup(moves, long_sessions, ["session_id"], "left_anti").withColumns(uncut)
-    long = lookup(moves, long_sessions, ["session_id"], "left_semi").dropDuplicates(["seq"])
-    ranked = with_rank(long, ["session_id", "seq"]).frame
-    cut = ranked.withColumn("piece", F.floor(F.col("rank") / piece_size)).drop("rank")
-    ends = cut.groupBy("session_id").agg(F.max("piece").alias("piece"), F.lit(True).alias("is_last"))
-    pieces = lookup(cut, ends, _PIECE).fillna({"is_last": False})
-    return short.unionByName(_opened_with(pieces, _openings(pieces)))
+    long = lookup(moves, long_sessions, ["session_id"], "left_semi").distinct()
+    return short.unionByName(_cut(with_rank(long, ["session_id", "seq"]).frame, piece_size))
 
 
-def _openings(pieces: DataFrame) -> DataFrame:
-    """The ``cart`` with which each piece opens, apart from the first of a session.
+def _cut(ranked: DataFrame, piece_size: int) -> DataFrame:
+    """Cut ranked moves into pieces, and hand each piece the cart with which the one before it closes.
 
     Placing an order empties the cart, so a piece usually closes the same way whatever it opened with. All pieces are
-    therefore replayed at once from an empty cart, and once more to check those guesses. Only where a cart stays
-    unplaced for a whole piece does the session go on piece by piece, until it meets a guess that was right.
+    therefore replayed at once from an empty cart, and once more to check those guesses. They fail only where a cart
+    stays unplaced for a whole piece, and such a session is cut again into longer ones.
     """
+    numbered = ranked.withColumn("piece", F.floor(F.col("rank") / piece_size)).drop("rank")
+    ends = numbered.groupBy("session_id").agg(F.max("piece").alias("piece"), F.lit(True).alias("is_last"))
+    pieces = lookup(numbered, ends, _PIECE).fillna({"is_last": False})
 
     def handed_on(moves: DataFrame) -> DataFrame:
-        closings = _replay(moves, at_submits=False).where(~F.col("is_last"))
-        return closings.select("session_id", (F.col("piece") + 1).alias("piece"), "cart")
-
-    guesses = materialize(handed_on(pieces))
-
-    def contradictions(moves: DataFrame, openings: DataFrame) -> DataFrame:
-        found = handed_on(_opened_with(moves, openings)).join(guesses.withColumnRenamed("cart", "guess"), _PIECE)
-        return found.where(F.col("cart") != F.col("guess")).drop("guess")
-
-    corrections: list[DataFrame] = []
-    doubts = _in_turn(contradictions(pieces, guesses))
-    while doubts.rows:
-        # Everything before a session's first contradiction is confirmed, so the cart found there is the true one.
-        certain = doubts.frame.where("turn = 0").drop("turn")
-        corrections.append(certain)
-        due = lookup(pieces, certain.select(_PIECE), _PIECE, "left_semi")
-        doubts = _in_turn(doubts.frame.where("turn > 1").drop("turn").unionByName(contradictions(due, certain)))
-    if not corrections:
-        return guesses
-    corrected = reduce(DataFrame.unionByName, corrections)
-    return guesses.join(corrected, _PIECE, "left_anti").unionByName(corrected)
-
+        return _replay(moves.where(~F.col("is_last")), at_submits=False).withColumn("piece", F.col("piece") + 1)
 
-def _in_turn(openings: DataFrame) -> Staged:
-    """Add ``turn``: how many pieces each opening lies behind the first one listed for its session."""
-    return stage(openings.withColumn("turn", F.col("piece") - F.min("piece").over(Window.partitionBy("session_id"))))
+    guesses = materialize(handed_on(pieces).join(ends, _PIECE, "left").fillna({"is_last": False}))
+    opened = _opened_with(pieces, guesses)
+    checked = handed_on(opened).join(guesses.withColumnRenamed("cart", "guess"), _PIECE)
+    misjudged = stage(checked.where(F.col("cart") != F.col("guess")).select("session_id").distinct())
+    if not misjudged.rows:
+        return opened
+    recut = _cut(lookup(ranked, misjudged, ["session_id"], "left_semi"), piece_size * _PIECE_GROWTH)
+    return lookup(opened, misjudged, ["session_id"], "left_anti").unionByName(recut)
 
 
 def _replay(moves: DataFrame, at_submits: bool) -> DataFrame:
@@ -192,7 +170,7 @@ def _replay(moves: DataFrame, at_submits: bool) -> DataFrame:
         carts = pa.ListArray.from_arrays(rows.offsets, batch["item"].take(rows.values))
         return batch.take(pa.array(shown.keys(), pa.int32())).select(kept).append_column("cart", carts)
 
-    kept = ["seq", "session_id", "form"] if at_submits else [*_PIECE, "is_last"]
+    kept = ["seq", "session_id", "form"] if at_submits else _PIECE
     following = F.lead("seq").over(Window.partitionBy(_PIECE).orderBy("seq"))
     return (
         moves.withColumns({"closes": following.isNull(), "is_repeated": following.eqNullSafe(F.col("seq"))})

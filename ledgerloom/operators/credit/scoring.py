@@ -14,9 +14,10 @@ def is_held_out() -> Column:
 
 
 def _centred(measure: str) -> Column:
-    """The measure from -0.5 to 0.5 over its usual range, so that a missing value starts from the middle."""
+    """The measure from -0.5 to 0.5 over its usual range and never beyond ±1. A missing one is in the middle."""
     low, high = MEASURE_RANGES[measure]
-    return (F.col(measure) - (low + high) / 2) / (high - low)
+    centred = F.zeroifnull((F.col(measure) - (low + high) / 2) / (high - low))
+    return F.least(F.greatest(centred, F.lit(-1.0)), F.lit(1.0))
 
 
 def _features() -> Features:

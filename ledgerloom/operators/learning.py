@@ -10,11 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import filesystem
 from ledgerloom.plans.distributions import with_cumulative
 from ledgerloom.plans.scratch import materialize
-from ledgerloom.sources import filesystem
 
-# Conditions or numbers by name. Null counts as 0, and numbers are held within -1 and 1.
+# Conditions or numbers by name. Numbers are scaled to lie mostly between -1 and 1, and null counts as 0.
 Features = Mapping[str, Column]
 
 # For training, a feature is rounded to this many steps per unit.
@@ -22,7 +22,7 @@ _GRID = 16
 
 
 def _value(feature: Column) -> Column:
-    return F.least(F.greatest(F.coalesce(feature.cast("double"), F.lit(0.0)), F.lit(-1.0)), F.lit(1.0))
+    return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,14 @@ def fit(rows: DataFrame, features: Features, label: Column, regularisation: floa
     is limited by the grid however many rows there are. It takes them in a fixed order, so the same rows give the same
     model to the last bit. One neutral example of each class keeps the weights finite if a class is missing.
     """
-    steps = [F.rint(_value(feature) * _GRID).cast("int").alias(name) for name, feature in features.items()]
-    counted = rows.select(label.cast("int").alias("label"), *steps).groupBy("label", *features).count()
-    neutral = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(1).alias("count"))
-    cells = materialize(counted.unionByName(neutral, allowMissingColumns=True).fillna(0))
-    vector = array_to_vector(F.array(*(F.col(name) / _GRID for name in features)))
+    values = rows.select(label.alias("label"), *(feature.alias(name) for name, feature in features.items()))
+    rounded = {name: F.rint(F.col(name) * _GRID) / _GRID for name, kind in values.dtypes if kind != "boolean"}
+    neutral = rows.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("label"))
+    gridded = values.withColumns(rounded).unionByName(neutral, allowMissingColumns=True)
+    cells = materialize(gridded.groupBy(values.columns).count()).withColumn("label", F.col("label").cast("int"))
+    vector = array_to_vector(F.array(*(_value(F.col(name)) for name in features)))
     examples = cells.coalesce(1).sortWithinPartitions(cells.columns).select("label", "count", vector.alias("features"))
-    fitted = LogisticRegression(weightCol="count", regParam=regularisation, tol=1e-5).fit(examples)
+    fitted = LogisticRegression(weightCol="count", regParam=regularisation, tol=1e-4).fit(examples)
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 

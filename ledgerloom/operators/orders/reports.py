@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import items, order_rules
 from ledgerloom.functions.numbers import money_text
-from ledgerloom.plans.distributions import with_cumulative
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.ordered import with_rank
 from ledgerloom.plans.scratch import materialize, stage
@@ -39,7 +38,9 @@ def display(orders: DataFrame, labelled: bool = False) -> DataFrame:
 
 def find_orders(orders: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Answer each row of ``wanted`` with the order that has its ``key`` (id or number), if one is ``found``."""
-    hits = orders.join(wanted.select(key).distinct(), key, "left_semi").withColumn("found", F.lit(True))
+    # Once their size is known, a few keys are broadcast and the orders are not shuffled at all.
+    keys = materialize(wanted.select(key).distinct())
+    hits = orders.join(keys, key, "left_semi").withColumn("found", F.lit(True))
     return lookup(wanted, hits, [key]).fillna({"found": False})
 
 
@@ -103,7 +104,7 @@ def item_sales(orders: DataFrame) -> DataFrame:
     names = F.array_distinct("items.name")
     mentions = F.transform(names, lambda name: F.struct(name.alias("name"), F.lit(None).alias("quantity")))
     cancelled = F.when(F.col("status") == order_rules.CANCELLED_STATUS, F.col("quantity"))
-    products = materialize(
+    products = (
         sold.select("status", F.inline(F.concat("items", mentions)))
         .groupBy("name")
         .agg(
@@ -112,7 +113,6 @@ def item_sales(orders: DataFrame) -> DataFrame:
             F.zeroifnull(F.sum(cancelled)).alias("cancelled_units"),
         )
     )
-    levels = with_cumulative(products.groupBy("units").count(), [], "units", ["count"])
-    ahead = F.col("count_total") - F.col("count_below") - F.col("count")
-    ranked = lookup(products, levels.select("units", (ahead + 1).alias("sales_rank")), ["units"])
-    return ranked.select(*products.columns, "sales_rank")
+    ranked = with_rank(products, [F.desc("units"), "name"]).frame
+    shared = ranked.groupBy("units").agg((F.min("rank") + 1).alias("sales_rank"))
+    return lookup(ranked, shared, ["units"]).select(*products.columns, "sales_rank")

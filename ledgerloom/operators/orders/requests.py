@@ -83,7 +83,7 @@ def validate_items(requests: DataFrame) -> DataFrame:
 def _with_members(requests: DataFrame) -> DataFrame:
     json_values.allow_repeated_keys(requests.sparkSession)
     body = F.when(is_op(*BODY_OPS), F.col("body"))
-    return requests.withColumn("members", json_values.parse_object(body, ORDER_FIELDS))
+    return requests.withColumn("members", json_values.as_object(json_values.parse(body), ORDER_FIELDS))
 
 
 def _read_items(value: Column) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import is_fraud, moves_money, names_both_accounts
 from ledgerloom.plans.components import connected_components
-from ledgerloom.plans.joins import RepeatedLookup, lookup
-from ledgerloom.plans.scratch import materialize, stage
+from ledgerloom.plans.joins import RepeatedLookup, fits_in_memory, lookup
+from ledgerloom.plans.scratch import Staged, materialize, stage
 
 
 def money_flows(payments: DataFrame) -> DataFrame:
@@ -42,24 +42,30 @@ def money_trace(payments: DataFrame) -> DataFrame:
     """
     used = money_flows(payments).where((F.col("type") == "TRANSFER") & F.col("step").isNotNull())
     transfers = materialize(used.select(F.col("nameorig").alias("account"), "namedest", "step", "isfraud"))
-    thefts = stage(_first_arrivals(transfers.where(is_fraud())))
-    reached = frontier = thefts
+    recipient = F.col("namedest").alias("account")
+    thefts = transfers.where(is_fraud()).select(recipient, "step", F.lit(True).alias("direct"))
+    reached = _earliest_arrivals(thefts.withColumn("first_step", F.lit(None).cast("int")))
     with RepeatedLookup(transfers.drop("isfraud"), ["account"]) as onward:
-        while frontier.rows:
-            arrivals = _first_arrivals(onward.join(frontier, "inner").where(F.col("step") >= F.col("first_step")))
-            known = reached.frame.toDF("known", "known_step")
-            no_earlier = (F.col("account") == F.col("known")) & (F.col("first_step") >= F.col("known_step"))
-            frontier = stage(arrivals.join(known, no_earlier, "left_anti"))
-            unchanged = reached.frame.join(frontier.frame, "account", "left_anti")
-            superseded, reached = reached, stage(unchanged.unionByName(frontier.frame).hint("rebalance"))
-            if superseded is not thefts:
-                superseded.discard()
-    direct = thefts.frame.select("account", F.lit(True).alias("direct"))
-    return reached.frame.join(direct, "account", "left").fillna({"direct": False})
+        while reached.metrics["improved"]:
+            frontier = reached.where("improved").select("account", "first_step")
+            if not fits_in_memory(frontier):
+                frontier = stage(frontier.frame)
+            arrivals = onward.join(frontier, "inner").where("step >= first_step").select(recipient, "step")
+            superseded = reached
+            reached = _earliest_arrivals(reached.frame.unionByName(arrivals, allowMissingColumns=True))
+            superseded.discard()
+    return reached.frame.drop("improved")
 
 
-def _first_arrivals(transfers: DataFrame) -> DataFrame:
-    return transfers.groupBy(F.col("namedest").alias("account")).agg(F.min("step").alias("first_step"))
+def _earliest_arrivals(arrivals: DataFrame) -> Staged:
+    """Per account, the lowest of its known ``first_step`` and any new ``step``, and whether that ``improved`` it."""
+    earliest = F.least(F.min("first_step"), F.min("step"))
+    accounts = arrivals.groupBy("account").agg(
+        earliest.alias("first_step"),
+        (F.count_if("direct") > 0).alias("direct"),
+        (~earliest.eqNullSafe(F.min("first_step"))).alias("improved"),
+    )
+    return stage(accounts, improved=F.count_if("improved"))
 
 
 def account_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 10) -> DataFrame:

@@ -22,23 +22,28 @@ def _band(value: str) -> Column:
 
 
 def with_cumulative(histogram: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]) -> DataFrame:
-    """Given a row per group and distinct value, add ``<count>_below`` and the group's ``<count>_total`` per count."""
-    banded = histogram.withColumn("_band", F.struct(*keys, _band(value).alias("number")))
-    group = Window.partitionBy(*(f"_band.{key}" for key in keys)).orderBy("_band.number")
-    lower_bands = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_bands = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = banded.groupBy("_band").agg(*(F.sum(count).alias(count) for count in counts))
-    offsets = bands.select(
-        "_band",
-        *(F.sum(count).over(lower_bands).alias(f"{count}_below") for count in counts),
-        *(F.sum(count).over(all_bands).alias(f"{count}_total") for count in counts),
+    """Given a row per group and non-null value, add ``<count>_below`` and the group's ``<count>_total`` per count."""
+    banded = histogram.withColumn("_band", _band(value))
+    bands = Window.partitionBy(*keys).orderBy("_band")
+    lower_bands = bands.rowsBetween(Window.unboundedPreceding, -1)
+    all_bands = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # What lies below a band enters it as one more row without a value, which sorts first and so needs no join.
+    openers = (
+        banded.groupBy(*keys, "_band")
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .withColumns({f"{count}_total": F.sum(count).over(all_bands) for count in counts})
+        .withColumns({count: F.zeroifnull(F.sum(count).over(lower_bands)) for count in counts})
+    )
+    earlier = Window.partitionBy("_band", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        banded.unionByName(openers, allowMissingColumns=True)
+        .select(
+            *histogram.columns,
+            *(F.sum(count).over(earlier).alias(f"{count}_below") for count in counts),
+            *(F.first(f"{count}_total").over(earlier).alias(f"{count}_total") for count in counts),
+        )
+        .where(F.col(value).isNotNull())
     )
-    lower_values = Window.partitionBy("_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = {
-        f"{count}_below": F.zeroifnull(f"{count}_below") + F.zeroifnull(F.sum(count).over(lower_values))
-        for count in counts
-    }
-    return banded.join(offsets, "_band").withColumns(below).drop("_band")
 
 
 def exact_medians(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

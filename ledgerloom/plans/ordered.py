@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.scratch import Staged, materialize, stage
+from ledgerloom.session import shuffle_partitions
 
 
 def with_rank(frame: DataFrame, order: Sequence[str | Column]) -> Staged:
@@ -58,7 +59,7 @@ def with_running(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Mapping[str, Running]
 ) -> DataFrame:
     """Add aggregates over the strictly earlier rows of each group, as a window would, but with large groups split."""
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
 
     def up_to(row: int) -> list[Column]:
         rows = in_slice.rowsBetween(Window.unboundedPreceding, row)
@@ -68,6 +69,7 @@ def with_running(
     sliced = materialize(
         frame.repartitionByRange(*keys, *order)
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(frame.sparkSession), "_slice")
         .select("*", *up_to(-1), F.when(is_last, F.struct(*up_to(Window.currentRow))).alias("_totals"))
     ).withColumn("_group", F.struct(*keys))
 

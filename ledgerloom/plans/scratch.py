@@ -15,8 +15,8 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources import filesystem
-from ledgerloom.sources.filesystem import TemporaryFolder
+from ledgerloom import filesystem
+from ledgerloom.filesystem import TemporaryFolder
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,27 +55,32 @@ class Staged:
         """The same rows under other columns, for which the measurements still hold."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def where(self, condition: str | Column) -> Self:
+        """Some of the rows, for which the measurements are an upper bound."""
+        return replace(self, frame=self.frame.where(condition))
+
     def discard(self) -> None:
         """Free the space early. Nothing may read ``frame`` afterwards."""
         self.folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, now, and store it until the process or the enclosing ``scratch_scope`` ends."""
-    return _write(frame, _temporary_folder(frame.sparkSession))
+    """Compute ``frame`` once, now, into a ``temporary_folder``, and return a DataFrame over the stored rows."""
+    return _write(frame, temporary_folder(frame.sparkSession))
 
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """``materialize`` and measure. The row count and the aggregates in ``metrics`` cost no job of their own."""
-    folder, observation = _temporary_folder(frame.sparkSession), Observation()
+    folder, observation = temporary_folder(frame.sparkSession), Observation()
     aggregates = [F.count("*").alias("rows"), *(metric.alias(name) for name, metric in metrics.items())]
     stored = _write(frame.observe(observation, *aggregates), folder)
     measured = observation.get
     return Staged(stored, measured["rows"], {name: measured[name] for name in metrics}, folder)
 
 
-def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
-    folder = TemporaryFolder(spark, new_folder(spark, "staged"))
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that is removed when the process or the enclosing ``scratch_scope`` ends."""
+    folder = TemporaryFolder(spark, new_folder(spark, "scratch"))
     if (scope := _scope.get()) is not None:
         scope.append(folder)
     return folder

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.items import items_text, total_quantity
 from ledgerloom.jobs import orders as jobs
 from ledgerloom.operators.carts import cart_items
-from ledgerloom.plans.scratch import new_folder
+from ledgerloom.plans.scratch import new_folder, temporary_folder
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import carts, feeds
 
@@ -23,5 +23,5 @@ def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep all carts current from a stream of actions, across a restart; the items that are still in one."""
     target = new_folder(spark, "stream")
     actions = feeds.instalments(read_table(spark, data_dir, "cart_events"), "seq")
-    feeds.replay(actions, new_folder(spark, "feed"), lambda stream: carts.follow_carts(stream, target))
+    feeds.replay(actions, temporary_folder(spark).path, lambda stream: carts.follow_carts(stream, target))
     return cart_items(carts.open_carts(spark, target).read())

@@ -11,7 +11,7 @@ from ledgerloom.operators.orders.book import OrderBook
 from ledgerloom.operators.orders.changes import Changes
 from ledgerloom.operators.orders.reports import with_items_as_text
 from ledgerloom.operators.orders.requests import ALL_OPS, CHANGE_OPS
-from ledgerloom.plans.scratch import new_folder
+from ledgerloom.plans.scratch import new_folder, temporary_folder
 from ledgerloom.queries.order_reports import LISTED_COLUMNS_SQL
 from ledgerloom.queries.order_validation import VALIDATED_REQUESTS_SQL
 from ledgerloom.schemas import ORDER_FIELDS
@@ -196,7 +196,7 @@ def serial_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_deliveries(spark: SparkSession, data_dir: str, with_statistics: bool) -> str:
     start, target = table_path(data_dir, "order_book"), new_folder(spark, "stream")
     deliveries = feeds.instalments(read_table(spark, data_dir, "order_requests"), "batch_no")
-    feed = new_folder(spark, "feed")
+    feed = temporary_folder(spark).path
     feeds.replay(deliveries, feed, lambda stream: streams.follow_requests(stream, start, target, with_statistics))
     return target
 

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions.payments import volume_totals
-from ledgerloom.plans.scratch import new_folder
+from ledgerloom.plans.scratch import new_folder, temporary_folder
 from ledgerloom.queries.payment_storage import LANDED_PAYMENTS_SQL
 from ledgerloom.sources import landing
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import feeds, payments
 
 
-def _replay_loads(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], DataStreamWriter]) -> str:
-    """Run a job over the daily loads of ``transactions`` and return its target."""
+def _replay_loads(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, str], DataStreamWriter], *columns: str
+) -> str:
+    """Run a job over the daily loads of ``transactions``, feeding it the columns it needs, and return its target."""
     target = new_folder(spark, "stream")
-    loads = feeds.instalments(read_table(spark, data_dir, "transactions"), "load_day")
-    feeds.replay(loads, new_folder(spark, "feed"), lambda stream: job(stream, target))
+    loads = feeds.instalments(read_table(spark, data_dir, "transactions").select("load_day", *columns), "load_day")
+    feeds.replay(loads, temporary_folder(spark).path, lambda stream: job(stream, target))
     return target
 
 
@@ -38,7 +40,8 @@ FROM ({LANDED_PAYMENTS_SQL}) GROUP BY ALL
 
 def fraud_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume, fraud and flag accuracy, kept current as payments arrive; late ones correct their hour."""
-    return payments.monitored_hours(spark, _replay_loads(spark, data_dir, payments.monitor_fraud)).read()
+    target = _replay_loads(spark, data_dir, payments.monitor_fraud, "step", "amount", "isfraud", "isflaggedfraud")
+    return payments.monitored_hours(spark, target).read()
 
 
 MONITORED_HOURS_SQL = """
@@ -52,7 +55,8 @@ FROM transactions GROUP BY step
 
 def outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each arriving payment that is far above what its type showed in the earlier loads."""
-    return payments.raised_alerts(spark, _replay_loads(spark, data_dir, payments.alert_on_outliers))
+    columns = ["step", "type", "amount", "nameorig", "namedest"]
+    return payments.raised_alerts(spark, _replay_loads(spark, data_dir, payments.alert_on_outliers, *columns))
 
 
 OUTLIER_ALERTS_SQL = """
@@ -68,7 +72,8 @@ WHERE amount > threshold
 
 def recipient_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals for every recipient of transfers and cash-outs; the top ten are published along the way."""
-    return payments.watched_recipients(spark, _replay_loads(spark, data_dir, payments.watch_recipients)).read()
+    target = _replay_loads(spark, data_dir, payments.watch_recipients, "type", "amount", "namedest")
+    return payments.watched_recipients(spark, target).read()
 
 
 WATCHED_RECIPIENTS_SQL = """

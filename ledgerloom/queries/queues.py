@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import queues as reports
-from ledgerloom.plans.scratch import new_folder
+from ledgerloom.plans.scratch import new_folder, temporary_folder
 from ledgerloom.sources.tables import read_table
 from ledgerloom.streaming import feeds, queues
 
@@ -15,7 +15,7 @@ def _published(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stream of messages into durable queues, and return what the queues then hold."""
     declared, store = read_table(spark, data_dir, "declared_queues"), new_folder(spark, "queues")
-    feed = new_folder(spark, "feed")
+    feed = temporary_folder(spark).path
     feeds.replay(_published(spark, data_dir), feed, lambda messages: queues.route(messages, declared, store))
     return queues.stored_messages(spark, store)
 
@@ -28,7 +28,7 @@ SELECT queue_name, seq, published_at, payload FROM queue_messages JOIN declared_
 def consume_once(spark: SparkSession, data_dir: str, queue: str = "order-events") -> DataFrame:
     """Consume one queue after each instalment and once more when nothing is pending; all that was delivered."""
     declared, store = read_table(spark, data_dir, "declared_queues"), new_folder(spark, "queues")
-    feed, target = new_folder(spark, "feed"), new_folder(spark, "consumer")
+    feed, target = temporary_folder(spark).path, new_folder(spark, "consumer")
     for instalment in _published(spark, data_dir):
         feeds.replay([instalment], feed, lambda messages: queues.route(messages, declared, store))
         feeds.drain(queues.consume(spark, store, queue, target))
@@ -44,7 +44,7 @@ SELECT DISTINCT seq, published_at, payload FROM ({ROUTED_MESSAGES_SQL}) WHERE qu
 def traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per queue and hour, counted from a stream with repeats and late messages."""
     declared, target = read_table(spark, data_dir, "declared_queues"), new_folder(spark, "stream")
-    feed = new_folder(spark, "feed")
+    feed = temporary_folder(spark).path
     feeds.replay(_published(spark, data_dir), feed, lambda messages: queues.count_traffic(messages, declared, target))
     return queues.hourly_traffic(spark, target).read()
 

@@ -7,7 +7,7 @@ not used because the separator differs from file to file, and because it drops l
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.readwriter import DataFrameReader
@@ -55,6 +55,11 @@ def parse_files(lines: DataFrame) -> Landed:
     return Landed(_with_fields(data.union(repeats)).select(*_typed_fields()), files.metrics["data_lines"] or 0)
 
 
+def read_files(spark: SparkSession, folder: str) -> Landed:
+    """The payments in a landing folder, which can be queried where they lie."""
+    return parse_files(scan_files(spark.read, folder))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The payments in a table of lines, read as from the files."""
     return _with_fields(_data_lines(lines)).select(*_typed_fields())

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import filesystem
 from ledgerloom.schemas import PAYMENT
-from ledgerloom.sources import catalog, filesystem
+from ledgerloom.sources import catalog
 from ledgerloom.sources.tables import empty_table, read_parquet
 
 # A scan by bucket gives each bucket to one task, which stops paying once the table is larger than this.

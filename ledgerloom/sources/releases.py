@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources import filesystem
+from ledgerloom import filesystem
 from ledgerloom.sources.tables import empty_table
 
 _MANIFEST = "_manifest.json"

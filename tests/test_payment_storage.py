@@ -20,10 +20,6 @@ def land(folder, name, *lines, ending="\n"):
     return str(folder)
 
 
-def parsed(spark, folder):
-    return landing.parse_files(landing.scan_files(spark.read, str(folder)))
-
-
 def csv_rows(folder):
     return [row for part in sorted(folder.glob("*.csv")) for row in csv.reader(part.read_text().splitlines(True))]
 
@@ -34,7 +30,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     land(tmp_path, "headerless.txt", "3,first", "3,first", "4,second")
     land(tmp_path, "empty.txt")
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(f"{HEADER}\n5\tpacked".encode()))
-    landed = parsed(spark, tmp_path)
+    landed = landing.read_files(spark, str(tmp_path))
     expected = [(1, '"x" ', 2.5), (None, None, None), (None, None, None), (None, "type", None), (2, "a\tb", 100.0)]
     expected += [(3, "first", None), (4, "second", None), (5, "packed", None)]
     assert_same_rows(landed.payments.select("step", "type", "amount"), expected)
@@ -44,7 +40,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path, as_if_large):
     land(tmp_path, "long.txt", *(HEADER if number % 3 == 0 else f"{number}\tPAYMENT" for number in range(90)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        steps = parsed(spark, tmp_path).payments.select("step")
+        steps = landing.read_files(spark, str(tmp_path)).payments.select("step")
         assert_same_rows(steps, [(None if number % 3 == 0 else number,) for number in range(1, 90)])
 
 
@@ -53,7 +49,7 @@ def test_a_long_file_is_laid_out_in_parts_that_read_like_the_whole(spark, tmp_pa
     lines = frame(spark, "tx_landing", [{"file_id": 1, "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)])
     landing.write_files(lines, str(tmp_path), lines_per_part=10)
     assert len(list(tmp_path.rglob("*.txt"))) == 3
-    assert_same_rows(parsed(spark, tmp_path).payments, landing.parse_lines(lines))
+    assert_same_rows(landing.read_files(spark, str(tmp_path)).payments, landing.parse_lines(lines))
 
 
 def test_a_reload_replaces_its_own_hours_only_and_can_be_repeated(spark, tmp_path):

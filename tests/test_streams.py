@@ -5,12 +5,12 @@ from collections import defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerloom import filesystem
 from ledgerloom.operators.carts import cart_items
 from ledgerloom.queries import order_changes
 from ledgerloom.queries.payment_streams import MONITORED_HOURS_SQL, OUTLIER_ALERTS_SQL, WATCHED_RECIPIENTS_SQL
 from ledgerloom.queries.queues import HOURLY_TRAFFIC_SQL, ROUTED_MESSAGES_SQL
 from ledgerloom.schemas import MESSAGE, ORDER_REQUEST
-from ledgerloom.sources import filesystem
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.streaming import carts, feeds, orders, payments, queues
 from ledgerloom.streaming.sinks import KeyedTable
