@@ -5,13 +5,18 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would silently skip one whose time stamp is over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+    return file_reader(spark).schema(schema).parquet(folder)
 
 
 def drain(writer: DataStreamWriter) -> None:

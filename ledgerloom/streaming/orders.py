@@ -1,7 +1,8 @@
 """The orders table, kept current from a stream of requests.
 
 Each daily delivery is applied as one batch to the book that the one before left, and published as a complete release.
-Readers take the newest, so they never see a half-written table.
+Readers take the newest, so they never see a half-written table. A delivery that is spread over several micro-batches
+counts as several batches, so its files should appear in the feed together.
 """
 
 from pyspark.sql import DataFrame, SparkSession

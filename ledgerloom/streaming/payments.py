@@ -9,6 +9,7 @@ from ledgerloom.operators.payments import outliers, reports
 from ledgerloom.plans.scratch import materialize
 from ledgerloom.sources import landing, payment_tables, releases
 from ledgerloom.sources.tables import empty_table
+from ledgerloom.streaming.feeds import file_reader
 from ledgerloom.streaming.sinks import KeyedTable, each_batch
 
 _HOUR = (
@@ -29,7 +30,7 @@ def ingest_files(spark: SparkSession, landing_folder: str, target: str) -> DataS
         payments = landing.parse_files(lines).payments.withColumn("arrival", F.lit(batch_id))
         payment_tables.overwrite_partitions(payments, f"{target}/payments", by=["step", "arrival"])
 
-    return each_batch(landing.scan_files(spark.readStream, landing_folder), target, append)
+    return each_batch(landing.scan_files(file_reader(spark), landing_folder), target, append)
 
 
 def ingested_payments(spark: SparkSession, target: str) -> DataFrame:

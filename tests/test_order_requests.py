@@ -23,7 +23,8 @@ def test_only_one_standard_json_object_counts_as_parsed(spark):
     sound += ['{"error": 1, "sealed": {"deep": [[{}]]}}', '{"amount": 1e999}']
     broken = [None, "", " ", "null", "7", '"{}"', "[]", "[{}]", "{", "{} x", "{}{}", "{},{}", "{}]", '{"a": 1,}']
     broken += ["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"amount": 01}', '{"a": "\n"}', '{"a": "\\x"}', "{} // note"]
-    broken += ['{"status": "a" "amount": 1}', '{"items": [1 2], "status": "a"}', '{},0],"rest":[0', '{}],"sealed":[0,{}']
+    broken += ['{"status": "a" "amount": 1}', '{"items": [1 2], "status": "a"}']
+    broken += ['{},0],"rest":[0', '{}],"sealed":[0,{}']
     cases = [(body, True) for body in sound] + [(body, False) for body in broken]
     assert_column(spark, requests.parse_bodies, "patch", "parsed", cases)
 

@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing when they are stopped, also between storing a batch and committing it."""
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -54,13 +55,14 @@ def test_payment_streams_survive_repeated_batches(spark, small_dir, tmp_path):
     side_by_side(check, results)
 
 
-def test_each_landed_file_is_ingested_once_and_late_rows_join_their_hour(spark, tmp_path):
+def test_each_landed_file_is_ingested_once_however_old_it_and_its_hours_are(spark, tmp_path):
     folder, target = tmp_path / "landing", tmp_path / "target"
     folder.mkdir()
     (folder / "first.txt").write_text(f"{HEADER}\n1\tA\n2\tA\n")
     feeds.drain(payments.ingest_files(spark, str(folder), str(target)))
     forget_last_commit(target)
     (folder / "second.csv").write_text("step,type\n1,B\n1,B\n")
+    os.utime(folder / "second.csv", (1e9, 1e9))
     for _ in range(2):
         feeds.drain(payments.ingest_files(spark, str(folder), str(target)))
     table = payments.ingested_payments(spark, str(target))
