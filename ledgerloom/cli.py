@@ -15,8 +15,10 @@ from ledgerloom.streaming import feeds
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. A table that it returns is previewed, and a stream that it returns is started."""
     options = vars(_parser().parse_args(arguments))
-    command, interval = options.pop("command"), options.pop("every", None)
-    result = command(build_session(options.pop("master")), **options)
+    command, master, interval = options.pop("command"), options.pop("master"), options.pop("every", None)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = build_session(master)
+    result = command(**options)
     if isinstance(result, DataFrame):
         result.show(truncate=60)
     elif isinstance(result, DataStreamWriter) and interval:
@@ -41,8 +43,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     """A parameter without a default becomes a positional argument, and one with a default an option of its type."""
     signature = inspect.signature(command)
-    _session, *parameters = signature.parameters.values()
-    for parameter in parameters:
+    for parameter in signature.parameters.values():
+        if parameter.name == "spark":
+            continue
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name)
         else:

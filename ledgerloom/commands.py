@@ -14,7 +14,7 @@ from ledgerloom import filesystem, queries, schemas
 from ledgerloom.jobs import credit, orders, payments
 from ledgerloom.operators.orders import reports
 from ledgerloom.operators.orders.book import OrderBook
-from ledgerloom.sources import exports, order_store
+from ledgerloom.sources import catalog, exports, order_store
 from ledgerloom.sources.database import OrderDatabase
 from ledgerloom.sources.payment_tables import read_payments
 from ledgerloom.sources.tables import read_parquet
@@ -25,7 +25,7 @@ from ledgerloom.streaming import queues
 from ledgerloom.streaming.feeds import read_feed
 
 
-def list_queries(spark: SparkSession) -> str:
+def list_queries() -> str:
     """List the ready-made queries."""
     return "\n".join(f"{name:40}{query.__doc__.splitlines()[0]}" for name, query in queries.by_name().items())
 
@@ -39,6 +39,11 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> Da
     return result.write.parquet(output) if output else result
 
 
+def register_payments(spark: SparkSession, table_path: str, table: str) -> None:
+    """Give the hourly payment table a name in the catalog, for use from SQL. Repeat it after loading new hours."""
+    catalog.register_partitioned(spark, table, table_path, schemas.PAYMENT, by="step")
+
+
 def fraud_model(spark: SparkSession, table_path: str, target: str, last_training_step: int = 240) -> DataFrame:
     """Train the fraud model on the hours up to a step, and score all later payments."""
     return payments.fraud_model(read_payments(spark, table_path), target, last_training_step)
@@ -148,6 +153,7 @@ COMMANDS = (
     payments.fraud_runbook,
     payments.load_landing,
     payments.reload_hours,
+    register_payments,
     fraud_model,
     payment_streams.ingest_files,
     monitor_fraud,

@@ -32,12 +32,13 @@ def size_bytes(spark: SparkSession, path: str) -> int:
 def require_apart(spark: SparkSession, target: str, *sources: str) -> None:
     """Refuse a target that is, contains or lies inside a source, since writing it would damage the input."""
     for source in sources:
-        outer, inner = sorted((_qualified(spark, source), _qualified(spark, target)), key=len)
+        outer, inner = sorted((qualified(spark, source), qualified(spark, target)), key=len)
         if inner.startswith(outer):
             raise ValueError(f"The target {target} overlaps the input {source}")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A folder's full address, with its file system and a closing slash."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString().rstrip("/") + "/"
 

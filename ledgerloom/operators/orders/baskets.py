@@ -2,39 +2,49 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
-from ledgerloom.session import shuffle_partitions
+from ledgerloom.plans.scratch import stage
+
+_ANY_LENGTH = 2**31 - 1
+# The baskets that contain a set are handed to a single task only once they hold fewer items than this together.
+_MAX_ITEMS_PER_TASK = 2_000_000
 
 
 def frequent_itemsets(orders: DataFrame, min_orders: int = 5, one_in: int = 500) -> DataFrame:
     """All sets of two or more products found in at least ``min_orders`` orders and in ``one_in`` so many.
 
-    ``lift`` is how much more often a set occurs than it would by chance. FP-growth finds the sets from prefix trees
-    that are merged before the shuffle, so an order with hundreds of products is never expanded into its pairs.
+    ``lift`` is how much more often a set occurs than it would by chance.
+
+    A basket is mined as a sequence of one step. FP-growth would find the same sets, but it gathers all baskets of a
+    popular product in one task, and its trees overflow the stack on an order with some hundreds of products.
     """
-    baskets = orders.select(F.array_distinct(F.array_compact("items.name")).alias("items"))
     size = max(orders.count(), 1)
     needed = max(min_orders, math.ceil(size / one_in))
-    # The miner rounds support times size up; asking for half an order less keeps a rounding error from adding one.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / size, 1.0), numPartitions=shuffle_partitions(orders.sparkSession))
-    found = materialize(miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed))
+    miner = PrefixSpan(
+        # The miner rounds support times size up; asking for half an order less keeps a rounding error from adding one.
+        minSupport=min((needed - 0.5) / size, 1.0),
+        maxPatternLength=_ANY_LENGTH,
+        maxLocalProjDBSize=_MAX_ITEMS_PER_TASK,
+    )
+    baskets = orders.select(F.array(F.array_distinct(F.array_compact("items.name"))).alias("sequence"))
+    patterns = miner.findFrequentSequentialPatterns(baskets).where(F.col("freq") >= needed)
+    found = stage(patterns.select(F.array_sort(F.flatten("sequence")).alias("names"), "freq"))
 
-    singles, sets = found.where(F.size("items") == 1), found.where(F.size("items") > 1)
-    shares = singles.select(F.col("items")[0].alias("name"), (F.col("freq") / size).alias("share"))
-    members = sets.select(F.array_sort("items").alias("names"), "freq", F.explode("items").alias("name"))
+    share = F.col("freq") / size
+    singles = found.where(F.size("names") == 1).select(F.col("names")[0].alias("name"), share.alias("own_share"))
+    members = found.frame.where(F.size("names") > 1).withColumn("name", F.explode("names"))
     return (
-        lookup(members, shares, ["name"], "inner")
+        lookup(members, singles, ["name"], "inner")
         .groupBy("names", "freq")
-        .agg(F.product("share").alias("by_chance"))
+        .agg(F.product("own_share").alias("by_chance"))
         .select(
             F.array_join("names", " | ").alias("item_names"),
             F.size("names").alias("set_size"),
             F.col("freq").alias("order_count"),
-            (F.col("freq") / size / F.col("by_chance")).alias("lift"),
+            (share / F.col("by_chance")).alias("lift"),
         )
     )

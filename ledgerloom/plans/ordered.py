@@ -8,6 +8,7 @@ plan is evaluated.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def with_rank(frame: DataFrame, order: Sequence[str | Column]) -> Staged:
     )
     # One row per shuffle partition.
     slices = sorted(sliced.frame.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
+    shifts = np.zeros(slices[-1][0] + 1 if slices else 1, dtype=np.int64)
     ahead = 0
     for number, first_place, rows in slices:
         shifts[number] = ahead - first_place

@@ -5,27 +5,32 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These can only be chosen before a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recipients and acknowledgements are never forgotten, so stream state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops and streams run the same plans again and again, and need more compiled classes kept than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Recipients and acknowledgements are never forgotten, so stream state must be able to outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with the recommended settings; ``settings`` overrides them."""
-    builder = SparkSession.builder.appName("ledgerloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. Stream state goes to RocksDB unless the cluster or ``settings`` choose otherwise."""
+    builder = SparkSession.builder.appName("ledgerloom").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _STATE_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,7 +4,9 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerloom import filesystem
 from ledgerloom.plans.scratch import new_folder
 
 
@@ -29,6 +31,18 @@ def create_table(spark: SparkSession, table: str, columns: str) -> None:
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(table)}) ({columns}) USING parquet")
 
 
+def register_partitioned(spark: SparkSession, table: str, path: str, schema: StructType, by: str) -> None:
+    """Make a partitioned Parquet folder known to SQL under a name, or pick up the partitions that it has gained.
+
+    The table is external: dropping it leaves the files alone.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(table)}) ({schema.toDDL()})"
+        f" USING parquet PARTITIONED BY (`{by}`) LOCATION {_quoted(filesystem.qualified(spark, path))}"
+    )
+    spark.catalog.recoverPartitions(table)
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that holds a table's files."""
     details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({_quoted(table)})").collect()

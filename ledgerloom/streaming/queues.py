@@ -39,7 +39,8 @@ def _parquet_sink(stream: DataFrame, target: str) -> DataStreamWriter:
 def route(messages: DataFrame, queues: DataFrame, store: str) -> DataStreamWriter:
     """Append each message to the declared queue that its routing key names, and drop the others.
 
-    A queue's folder is named by a digest, because queue names can differ only in case or be unfit for a path.
+    A queue's folder is named by a digest, because queue names can differ only in case or be unfit for a path. The
+    declarations are read once, so a new queue takes a restart.
     """
     keyed = _routed(messages, queues).withColumn("queue_key", F.sha2("queue_name", 256))
     return _parquet_sink(keyed, store).partitionBy("queue_key")

@@ -8,7 +8,7 @@ import pytest
 from ledgerloom import queries
 from ledgerloom.cli import main
 from ledgerloom.commands import COMMANDS
-from ledgerloom.sources import order_store
+from ledgerloom.sources import catalog, order_store
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.streaming import queues
 from tests.support.compare import assert_same_rows
@@ -47,6 +47,16 @@ def test_the_runbook_takes_a_landing_and_an_output_folder(run, tmp_path):
     assert (tmp_path / "out" / "payments" / "step=1").is_dir()
 
 
+def test_a_registered_table_answers_sql_and_follows_a_reload(run, spark, tmp_path):
+    table = f"{catalog.new_database(spark)}.payments"
+    for command, lines in [("load-landing", "1,A,1\n2,A,2"), ("reload-hours", "2,A,20\n3,A,30")]:
+        (tmp_path / command).mkdir()
+        (tmp_path / command / "day.csv").write_text(f"step,type,amount\n{lines}")
+        run(command, tmp_path / command, tmp_path / "hourly")
+        run("register-payments", tmp_path / "hourly", table)
+    assert_same_rows(spark.sql(f"SELECT step, amount FROM {table}"), [(1, 1.0), (2, 20.0), (3, 30.0)])
+
+
 def test_a_generated_portfolio_gives_the_same_report_when_read_back(run, tmp_path):
     run("credit-generate", tmp_path / "drawn", "--size", 150, "--seed", 3)
     run("credit-report", tmp_path / "drawn" / "clients", tmp_path / "again")

@@ -81,3 +81,11 @@ def test_frequent_itemsets_equal_an_exhaustive_search(spark, medium_dir, odd_dir
 def test_a_set_exactly_at_the_required_share_is_frequent(spark, size, expected):
     orders = [order(number, "N", items=[item("b"), item("a"), item("a")] * (number < 6)) for number in range(size)]
     assert tuples(baskets.frequent_itemsets(frame(spark, "order_book", orders)).select("item_names")) == expected
+
+
+def test_an_order_of_the_whole_catalogue_counts_like_any_other(spark):
+    catalogue = [item(f"p{number}") for number in range(1000)]
+    lists = [[entry] for entry in catalogue] * 4 + [catalogue[:2]] * 4 + [catalogue]
+    orders = [order(number, "N", items=items) for number, items in enumerate(lists)]
+    found = baskets.frequent_itemsets(frame(spark, "order_book", orders), one_in=10_000)
+    assert tuples(found.select("item_names", "order_count")) == [("p0 | p1", 5)]
