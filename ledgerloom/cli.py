@@ -41,13 +41,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
-    """A parameter without a default becomes a positional argument, and one with a default an option of its type."""
+    """A parameter without a default becomes a positional argument, and one with a default an option."""
     signature = inspect.signature(command)
     for parameter in signature.parameters.values():
         if parameter.name == "spark":
             continue
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, type=parameter.annotation)
         else:
             flag = "--" + parameter.name.replace("_", "-")
             parser.add_argument(flag, type=parameter.annotation, default=parameter.default, help="default: %(default)r")

@@ -103,8 +103,19 @@ def check_out_carts(spark: SparkSession, events_path: str, target: str) -> DataF
 
 def orders_page(spark: SparkSession, orders_path: str, skip: int = 0, limit: int = reports.PAGE_SIZE) -> str:
     """Print one page of orders, in id order, as JSON Lines."""
-    page = reports.page(order_store.read_orders(spark, orders_path), skip, limit)
-    return "\n".join(text for (text,) in page.select(F.to_json(F.struct("*"))).collect())
+    return _json_lines(reports.page(order_store.read_orders(spark, orders_path), skip, limit))
+
+
+def get_order(spark: SparkSession, orders_path: str, order_id: int) -> str:
+    """Print one order as JSON."""
+    found = _json_lines(order_store.read_orders(spark, orders_path).where(F.col("id") == order_id))
+    if not found:
+        raise SystemExit(f"There is no order {order_id}")
+    return found
+
+
+def _json_lines(few_rows: DataFrame) -> str:
+    return "\n".join(text for (text,) in few_rows.select(F.to_json(F.struct("*"))).collect())
 
 
 def export_orders(spark: SparkSession, orders_path: str, folder: str) -> None:
@@ -168,6 +179,7 @@ COMMANDS = (
     orders.submit_forms,
     check_out_carts,
     orders_page,
+    get_order,
     export_orders,
     load_database,
     extract_database,

@@ -1,8 +1,13 @@
 """Listings, sizes and small text files on any file system that Spark can read, through its Hadoop client."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark's writers leave in a folder: data files, partition folders, markers, checksums and unfinished work.
+_SPARK_OUTPUT = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\..*\.crc|\.spark-staging-.*", re.DOTALL)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -37,6 +42,12 @@ def require_apart(spark: SparkSession, target: str, *sources: str) -> None:
             raise ValueError(f"The target {target} overlaps the input {source}")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to go on if overwriting a folder would remove anything but the output of an earlier write."""
+    if foreign := [name for name in children(spark, folder) if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise ValueError(f"{folder} is not replaced, because {foreign[0]} is not part of a table")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A folder's full address, with its file system and a closing slash."""
     system, location = _locate(spark, path)

@@ -5,6 +5,7 @@ column by column, and its size is a measured fact rather than an estimate that c
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from ledgerloom import filesystem
 from ledgerloom.filesystem import TemporaryFolder
 
+_OBSERVATION_WAIT_SECONDS = 2
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -74,7 +77,7 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     folder, observation = temporary_folder(frame.sparkSession), Observation()
     aggregates = [F.count("*").alias("rows"), *(metric.alias(name) for name, metric in metrics.items())]
     stored = _write(frame.observe(observation, *aggregates), folder)
-    measured = observation.get
+    measured = _observed(observation) or stored.agg(*aggregates).first()
     return Staged(stored, measured["rows"], {name: measured[name] for name in metrics}, folder)
 
 
@@ -86,11 +89,6 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return folder
 
 
-def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    frame.write.mode("append").parquet(folder.path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
-
-
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard every table staged inside the block when it ends, so that a long-lived job does not pile them up."""
@@ -102,3 +100,17 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    frame.write.mode("append").parquet(folder.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+
+def _observed(observation: Observation) -> Mapping[str, Any] | None:
+    """The metrics, unless they are slow to come. They travel as an event, which a busy Spark may drop for good."""
+    arrived: list[Mapping[str, Any]] = []
+    waiting = threading.Thread(target=lambda: arrived.append(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_WAIT_SECONDS)
+    return arrived[0] if arrived else None

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerloom import filesystem
+
 # RFC 4180: a quote is doubled rather than escaped, and spaces belong to the field.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write comma-separated files with a header. A sorted frame keeps its order across the files, taken by name."""
+    filesystem.require_replaceable(frame.sparkSession, folder)
     frame.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
 
 
@@ -19,6 +22,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
 
 def write_json_lines(frame: DataFrame, folder: str) -> None:
     """Write one UTF-8 JSON object per row, nested values as JSON and null fields included."""
+    filesystem.require_replaceable(frame.sparkSession, folder)
     frame.write.json(folder, mode="overwrite", ignoreNullFields=False)
 
 

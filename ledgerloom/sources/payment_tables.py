@@ -25,6 +25,7 @@ def _write(payments: DataFrame, path: str, by: Sequence[str], overwrite: str) ->
 
 def write_partitioned(payments: DataFrame, path: str, by: Sequence[str] = ("step",)) -> None:
     """Store payments as a partitioned table, in place of any earlier one."""
+    filesystem.require_replaceable(payments.sparkSession, path)
     _write(payments, path, by, "static")
 
 

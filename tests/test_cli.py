@@ -64,12 +64,15 @@ def test_a_generated_portfolio_gives_the_same_report_when_read_back(run, tmp_pat
     assert report["sample_size"] == 150 and report == json.loads((tmp_path / "again" / "report.json").read_text())
 
 
-def test_changed_orders_can_be_paged(run, tmp_path):
+def test_changed_orders_can_be_paged_and_looked_up(run, tmp_path):
     log = [request(1, "create", body=fields_of("B"))]
     tables = write_tables(tmp_path / "in", order_book=[order(1, "A")], order_requests=log)
     inputs = table_path(tables, "order_book"), table_path(tables, "order_requests")
     assert json.loads(run("apply-changes", *inputs, tmp_path / "out"))["created"] == 1
     assert json.loads(run("orders-page", tmp_path / "out", "--skip", 1)) == order(2, "B")
+    assert json.loads(run("get-order", tmp_path / "out", 1)) == order(1, "A")
+    with pytest.raises(SystemExit, match="no order 3"):
+        run("get-order", tmp_path / "out", 3)
 
 
 def test_orders_travel_through_a_database(run, spark, small_dir, tmp_path):

@@ -71,6 +71,12 @@ def test_a_load_refuses_to_overwrite_its_own_input(spark, tmp_path):
             jobs.load_landing(spark, folder, table)
 
 
+def test_a_load_refuses_to_replace_a_folder_that_is_not_a_table(spark, tmp_path):
+    folder, documents = land(tmp_path / "landing", "day.txt", HEADER, "1"), land(tmp_path / "documents", "notes.txt")
+    with pytest.raises(ValueError, match="notes.txt is not part of a table"):
+        jobs.load_landing(spark, folder, documents)
+
+
 def test_a_load_that_stores_too_few_rows_fails_its_check(spark, tmp_path, monkeypatch):
     write = payment_tables.write_partitioned
     monkeypatch.setattr(payment_tables, "write_partitioned", lambda rows, path: write(rows.limit(1), path))

@@ -1,11 +1,12 @@
 """The shared plan shapes give what the plain Spark idiom gives, while no task gets a whole hot key."""
 
 import os
+import threading
 from random import Random
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.plans import components, distributions, joins, ordered, scratch
@@ -109,6 +110,12 @@ def test_a_task_that_fails_halfway_changes_neither_rows_nor_measurements(skewed)
     assert_same_rows(staged.frame, skewed)
 
 
+def test_measurements_are_taken_again_if_their_event_never_arrives(skewed, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
+    staged = scratch.stage(skewed, highest=F.max("id"))
+    assert (staged.rows, staged.metrics) == (ROWS, {"highest": ROWS - 1})
+
+
 def test_scratch_goes_to_the_configured_folder_and_a_scope_removes_only_its_own(spark):
     outer = scratch.stage(spark.range(3))
     with scratch.scratch_scope():
