@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.order_rules import NEW_STATUS
 from ledgerloom.operators.orders.book import BEGINNING, NEVER, OrderBook, admit
 from ledgerloom.operators.orders.requests import CHANGE_OPS, is_op, validate_requests
-from ledgerloom.plans.joins import lookup
+from ledgerloom.plans.joins import fits_in_memory, lookup
 from ledgerloom.plans.scratch import Staged, materialize, stage
 from ledgerloom.schemas import ORDER, ORDER_FIELDS
 
 ACCEPTANCES = ("created", "updated", "deleted", "found")
 REJECTIONS = ("invalid", "not_found", "duplicate_number")
 
+# A batch counts as small if the book has given out this many ids for each of its requests.
+_ORDERS_PER_REQUEST = 20
+
 
 class UnansweredRequestsError(RuntimeError):
     """Accepted and rejected requests do not add up to those received, as when a stored id is not unique."""
@@ -108,36 +111,48 @@ def _is_rename() -> Column:
 
 
 def _judge(book: OrderBook, validated: DataFrame, wanted: Column) -> Changes:
-    """Work out the outcome of each ``wanted`` request, leaving out the steps for kinds that the batch lacks."""
+    """Store the outcome of each ``wanted`` request, and check that none was lost or doubled."""
     typed = stage(
         validated,
         received=F.count_if(wanted),
         creates=F.count_if(wanted & is_op("create")),
         renames=F.count_if(wanted & _is_rename()),
-    )
-    calls, counts = typed.frame.where(wanted), typed.metrics
-    creates, addressed = calls.where(is_op("create")), calls.where(~is_op("create"))
-
-    if not counts["creates"]:
-        judged = _judge_addressed(addressed, book.orders, None, counts["renames"] > 0)
-    else:
-        winners = admit(book, creates.where("valid"), "seq")
-        judged = _judge_creates(creates, winners.frame)
-        if counts["received"] > counts["creates"]:
-            others = _judge_addressed(addressed, book.orders, winners, counts["renames"] > 0)
-            judged = judged.unionByName(others, allowMissingColumns=True)
-
+    ).where(wanted)
+    judged = _with_outcomes(_concerned_part(book, typed), typed)
     fields = [F.when(F.col("valid"), F.col(name).cast(ORDER[name].dataType)).alias(name) for name in ORDER_FIELDS]
     outcomes = stage(
         judged.select("seq", "received_at", "op", "order_id", "outcome", "errors", *fields),
         **{outcome: F.count_if(has_outcome(outcome)) for outcome in (*ACCEPTANCES, *REJECTIONS)},
     )
-    tally = outcomes.metrics
-    if sum(tally.values()) != counts["received"]:
-        raise UnansweredRequestsError(f"{counts['received']} requests were received, but their outcomes are {tally}")
+    received, tally = typed.metrics["received"], outcomes.metrics
+    if sum(tally.values()) != received:
+        raise UnansweredRequestsError(f"{received} requests were received, but their outcomes are {tally}")
     return Changes(book.orders, outcomes.frame, tally, book.last_id + tally["created"])
 
 
+def _concerned_part(book: OrderBook, calls: Staged) -> OrderBook:
+    """The ids and numbers to judge against. A small batch picks out its own, so that the book is never shuffled."""
+    keys = book.orders.select("id", "order_number")
+    if book.last_id < _ORDERS_PER_REQUEST * calls.rows or not fits_in_memory(calls):
+        return OrderBook(keys, book.last_id)
+    named = F.broadcast(calls.frame.select(F.col("order_id").alias("id"), "order_number"))
+    by_id, by_number = (keys.join(named, key, "left_semi") for key in keys.columns)
+    return OrderBook(materialize(by_id.unionByName(by_number).distinct()), book.last_id)
+
+
+def _with_outcomes(book: OrderBook, calls: Staged) -> DataFrame:
+    """Add ``outcome``, leaving out the steps for the kinds of request that the batch lacks."""
+    creates, addressed = calls.frame.where(is_op("create")), calls.frame.where(~is_op("create"))
+    has_renames = calls.metrics["renames"] > 0
+    if not calls.metrics["creates"]:
+        return _judge_addressed(addressed, book.orders, None, has_renames)
+    winners = admit(book, creates.where("valid"), "seq")
+    judged = _judge_creates(creates, winners.frame)
+    if calls.metrics["creates"] == calls.metrics["received"]:
+        return judged
+    return judged.unionByName(_judge_addressed(addressed, book.orders, winners, has_renames), allowMissingColumns=True)
+
+
 def _judge_creates(creates: DataFrame, winners: DataFrame) -> DataFrame:
     outcome = F.when(~F.col("valid"), "invalid").when(F.col("id").isNull(), "duplicate_number").otherwise("created")
     numbered = creates.join(winners.select("seq", "id"), "seq", "left")

@@ -19,7 +19,7 @@ from ledgerloom.operators.orders.requests import CHANGE_OPS, is_op, validate_req
 from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.ordered import running_count, running_max, running_min, with_running
-from ledgerloom.plans.scratch import materialize, stage
+from ledgerloom.plans.scratch import Staged, materialize, stage
 
 
 def serial_outcomes(orders: DataFrame, requests: DataFrame, claims_at_once: int = 50_000) -> DataFrame:
@@ -68,12 +68,11 @@ def _moves(orders: DataFrame, live: DataFrame) -> DataFrame:
 
 def _settle(requested: DataFrame, claims_at_once: int) -> DataFrame:
     """The requested moves that take place. Refused claims drop out, and granted ones become sure."""
-    is_unsure = ~F.col("sure")
-    moves = stage(requested, unsure=F.count_if(is_unsure))
+    moves = _counted(requested)
     departures = moves.frame.where(F.col("number").isNull())
     while moves.metrics["unsure"]:
-        stays = stage(_refuse_blocked(_grant_unopposed(moves.frame)), unsure=F.count_if(is_unsure))
-        claims = _with_tangles(stays.frame.where(is_unsure))
+        stays = _counted(_refuse_blocked(_grant_unopposed(moves.frame)))
+        claims = _with_tangles(stays.frame.where(~F.col("sure")))
         if stays.metrics["unsure"] > claims_at_once:
             numbered = with_running(claims, ["component"], ["seq"], {"ahead": running_count()})
             claims = numbered.where(F.col("ahead") < claims_at_once)
@@ -82,10 +81,16 @@ def _settle(requested: DataFrame, claims_at_once: int) -> DataFrame:
             .where(~F.col("won").eqNullSafe(False))
             .select("party", "seq", "number", F.coalesce("won", "sure").alias("sure"))
         )
-        moves = stage(remaining.unionByName(departures), unsure=F.count_if(is_unsure))
+        moves = _counted(remaining.unionByName(departures))
+        if moves.metrics["unsure"]:
+            moves = _counted(_grant_repeats(moves.frame))
     return moves.frame.where(F.col("seq") != BEGINNING)
 
 
+def _counted(moves: DataFrame) -> Staged:
+    return stage(moves, unsure=F.count_if(~F.col("sure")))
+
+
 def _grant_unopposed(moves: DataFrame) -> DataFrame:
     """Make sure the first claim on a number that nobody has, and all claims on a number that only one party wants."""
     alone = F.min("party") == F.max("party")
@@ -94,6 +99,16 @@ def _grant_unopposed(moves: DataFrame) -> DataFrame:
     return lookup(moves, contested, ["number"]).withColumn("sure", F.col("sure") | unopposed).select(moves.columns)
 
 
+def _grant_repeats(moves: DataFrame) -> DataFrame:
+    """Make sure the claims by which a party only sends its own number again. A busy order can have very many."""
+    followed = with_running(moves, ["party"], ["seq"], {"previous": running_max(F.struct("seq", "number"))})
+    repeats = F.col("number") == F.col("previous.number")
+    # A run of moves to the same number is sure from its first sure move on.
+    decides = F.col("sure") | ~repeats.eqNullSafe(True)
+    runs = with_running(followed, ["party"], ["seq"], {"run": running_max(F.when(decides, F.struct("seq", "sure")))})
+    return runs.withColumn("sure", F.when(decides, F.col("sure")).otherwise(F.col("run.sure"))).select(moves.columns)
+
+
 def _refuse_blocked(moves: DataFrame) -> DataFrame:
     """Drop the claims on a number whose last sure ``holder`` has not even tried to move since.
 

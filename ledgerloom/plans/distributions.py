@@ -1,7 +1,7 @@
 """Exact cumulative counts and medians over numbers, without sorting a whole group in one task.
 
-Equal values are counted first. The distinct ones are then cut into narrow bands by magnitude, each band is sorted
-alone, and the totals of the lower bands are added. No range of numbers has more than a fixed number of bands.
+Values are cut into narrow bands by magnitude, of which there are only so many whatever the data. Equal values are
+counted together, the distinct ones are sorted band by band, and the totals of the lower bands are added.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.joins import lookup
+
 # A band spans about a thousandth of its values' magnitude.
 _BANDS_PER_DOUBLING = 512
 # No double lies between 0 and 2 to the power of minus this.
@@ -49,11 +51,33 @@ def with_cumulative(histogram: DataFrame, keys: Sequence[str], value: str, count
 def exact_medians(frame: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The ``median`` per group and ``measure``: for an even count, the mean of the two middle values.
 
-    Groups without values have no row.
+    One scan finds the bands that hold the middle, and a second counts the values in those alone, so hardly anything is
+    shuffled. Groups without values have no row.
     """
     groups = [*keys, "measure"]
     values = frame.unpivot(list(keys), list(measures), "measure", "value").where(F.col("value").isNotNull())
-    counted = with_cumulative(values.groupBy(*groups, "value").count(), groups, "value", ["count"])
-    below = F.col("count_below")
-    touches_middle = (F.col("count_total") / 2).between(below, below + F.col("count"))
-    return counted.where(touches_middle).groupBy(*groups).agg(F.avg("value").alias("median"))
+    banded = values.withColumn("_band", _band("value"))
+    group = Window.partitionBy(groups)
+    touches_middle = F.col("middle").between(F.col("below"), F.col("below") + F.col("count"))
+    # Within a struct, a null key matches itself.
+    cell = F.struct(*groups, "_band").alias("_cell")
+
+    def count_below(order: str) -> Column:
+        return F.sum("count").over(group.orderBy(order)) - F.col("count")
+
+    middle_bands = (
+        banded.groupBy(*groups, "_band")
+        .count()
+        .withColumns({"below": count_below("_band"), "middle": F.sum("count").over(group) / 2})
+        .where(touches_middle)
+        .select(cell, "middle", F.min("below").over(group).alias("skipped"))
+    )
+    return (
+        lookup(banded.select("*", cell), middle_bands, ["_cell"], "inner")
+        .groupBy(*groups, "middle", "skipped", "value")
+        .count()
+        .withColumn("below", F.col("skipped") + count_below("value"))
+        .where(touches_middle)
+        .groupBy(groups)
+        .agg(F.avg("value").alias("median"))
+    )

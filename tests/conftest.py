@@ -11,11 +11,13 @@ from tests.support.tables import settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Tiny inputs never repay the optimising compiler.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+    java_options.append(f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}")
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }

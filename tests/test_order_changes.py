@@ -1,6 +1,7 @@
 """Batches of changes and the serial replay, against a plain-Python model of the service."""
 
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
@@ -42,6 +43,13 @@ def test_random_batches_match_the_model_and_their_diff_replays_them(spark, as_if
     side_by_side(check, [1, 2, 3])
 
 
+def test_a_small_batch_against_a_large_book_matches_the_model(spark):
+    log = odd_rows.requests(Random(4), size=200)
+    stored = odd_rows.stored_orders(Random(4)) + [order(number, f"BULK-{number}") for number in range(100, 6000)]
+    _, _, responses = order_model.apply_batch({row["id"]: row for row in stored}, 5999, log)
+    assert_same_rows(judged(spark, stored, log).responses(), responses)
+
+
 def test_who_gets_a_number_and_when_an_order_exists_within_a_batch(spark):
     script = [
         (rename(1, 1, "NEW"), "duplicate_number"),
@@ -131,3 +139,13 @@ def test_serial_replay_settles_dense_fights_and_a_long_chain(spark):
 
 def test_serial_replay_takes_an_oversized_tangle_a_few_claims_at_a_time(spark):
     assert_serial(spark, *musical_chairs(Random(2), tables=60, turns=25), claims_at_once=12)
+
+
+def test_a_busy_order_that_keeps_sending_its_own_number_is_settled_in_few_passes(spark, monkeypatch):
+    rivals = {seq: request(seq, "create", body=fields_of("A")) for seq in range(5, 1000, 50)}
+    detours = {300: rename(300, 1, "B"), 900: rename(900, 1, "C"), 901: rename(901, 2, "A")}
+    log = [(rivals | detours).get(seq, rename(seq, 1, "A")) for seq in range(1000)]
+    play_out = Mock(wraps=serial._play_out)
+    monkeypatch.setattr(serial, "_play_out", play_out)
+    assert_serial(spark, [order(1, "A"), order(2, "B")], log, claims_at_once=10)
+    assert play_out.call_count <= 3
