@@ -1,8 +1,11 @@
 """What a batch of changes did: net differences between tables, and each order's statuses over time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.times import seconds_between
 from ledgerloom.operators.orders.changes import Changes, has_outcome
 from ledgerloom.plans.ordered import running_count, running_max, with_running
 from ledgerloom.schemas import ORDER, ORDER_FIELDS
@@ -29,6 +32,13 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def batch_diff(changes: Changes) -> DataFrame:
+    """The ``snapshot_diff`` across a batch, for which only the orders that it touched need to be compared."""
+    edited = changes.outcomes.where(has_outcome("updated", "deleted")).select(F.col("order_id").alias("id")).distinct()
+    touched = replace(changes, before=changes.before.join(edited, "id", "left_semi"))
+    return snapshot_diff(touched.before, touched.after().orders)
+
+
 def apply_diff(before: DataFrame, diff: DataFrame) -> DataFrame:
     """Bring a mirror of the older version up to date from a ``snapshot_diff``."""
     written = diff.where(F.col("change_type") != "delete").select(ORDER.names)
@@ -85,7 +95,7 @@ def _periods(lifetimes: DataFrame, patches: DataFrame) -> DataFrame:
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Per pair of statuses, the moves between them, the orders that made them and the mean seconds spent before."""
-    seconds = (F.col("valid_to") - F.col("valid_from")).cast("decimal(24,6)").cast("double")
+    seconds = seconds_between(F.col("valid_from"), F.col("valid_to"))
     left = history.select(
         "id", (F.col("version") + 1).alias("version"), F.col("status").alias("from_status"), seconds.alias("seconds")
     )

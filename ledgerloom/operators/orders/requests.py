@@ -22,6 +22,8 @@ def is_op(*ops: str) -> Column:
 
 def distinct_requests(requests: DataFrame, *ops: str) -> DataFrame:
     """The requests of the given kinds, each ``seq`` once however often it was delivered."""
+    if unknown := sorted(set(ops) - set(ALL_OPS)):
+        raise ValueError(f"{unknown} is not among the kinds of request {list(ALL_OPS)}")
     return requests.where(is_op(*ops)).dropDuplicates(["seq"])
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom import filesystem
 from ledgerloom.filesystem import TemporaryFolder
+from ledgerloom.session import is_single_machine
 
 _OBSERVATION_WAIT_SECONDS = 2
 
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-"))
     return context.getCheckpointDir()

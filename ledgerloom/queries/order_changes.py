@@ -138,9 +138,7 @@ REQUEST_OUTCOMES_SQL = (
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the net inserts, updates and deletes of the batch, for the systems that mirror the orders table."""
-    batch = _judged(spark, data_dir)
-    diff = _stored(history.snapshot_diff(batch.before, batch.after().orders), "diff")
-    return diff.select("id", "change_type", "changed_fields")
+    return _stored(history.batch_diff(_judged(spark, data_dir)), "diff").select("id", "change_type", "changed_fields")
 
 
 _CHANGED_FIELDS_SQL = ", ".join(

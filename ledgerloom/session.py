@@ -25,14 +25,26 @@ _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Stream state goes to RocksDB unless the cluster or ``settings`` choose otherwise."""
+    """Start or reuse a session.
+
+    Unless the cluster or ``settings`` choose otherwise, stream state goes to RocksDB, and a single machine shuffles
+    into as many partitions as it has cores.
+    """
     builder = SparkSession.builder.appName("ledgerloom").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _STATE_SETTINGS.items():
+    defaults = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on the machine of this process."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

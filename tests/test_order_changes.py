@@ -37,7 +37,7 @@ def test_random_batches_match_the_model_and_their_diff_replays_them(spark, as_if
         assert_same_rows(batch.responses(), responses)
         assert_same_rows(with_items_as_text(after.orders), order_model.listed(orders))
         assert after.last_id == last_id and all(batch.tally.values())
-        mirror = history.apply_diff(batch.before, history.snapshot_diff(batch.before, after.orders))
+        mirror = history.apply_diff(batch.before, history.batch_diff(batch))
         assert_same_rows(mirror, after.orders)
 
     side_by_side(check, [1, 2, 3])

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from ledgerloom.jobs import orders as jobs
 from ledgerloom.operators.orders import requests
 from ledgerloom.sources import releases
@@ -93,6 +95,11 @@ def test_the_earlier_service_wants_at_least_one_bare_name(spark):
     assert tuples(found.select("errors", "legacy_errors")) == [("items", ""), ("", "items"), ("", "items")]
 
 
+def test_a_misspelt_kind_of_request_is_refused(spark):
+    with pytest.raises(ValueError, match="crate"):
+        requests.validate_requests(log(spark, "create", []), "crate", "patch")
+
+
 def test_typed_requests_are_stored_and_broken_bodies_quarantined(spark, tmp_path):
     typed = jobs.type_requests(log(spark, "create", [json.dumps({"items": [item()]}), "{oops", None]), str(tmp_path))
     assert tuples(typed.where("parsed").select("items.name", "items.quantity")) == [(["kettle"], [1])]
