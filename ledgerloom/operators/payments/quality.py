@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import SIDES, balance_verdict, day_no, is_fraud
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import stage
 from ledgerloom.schemas import PAYMENT
 
 
@@ -46,10 +46,12 @@ def restatement_diff(stored: DataFrame, landed: DataFrame) -> DataFrame:
     Reloading an hour drops all its stored rows, so this shows beforehand whether a delivery is incomplete. Payments
     have no key: they are matched by all their columns, as many times as both sides hold them.
     """
-    new = materialize(landed.select(PAYMENT.names))
-    # Within a struct, a null step matches itself.
-    hour = F.struct("step").alias("hour")
-    old = lookup(stored.select(*PAYMENT.names, hour), new.select(hour).distinct(), ["hour"], "left_semi").drop("hour")
+    delivery = stage(landed.select(PAYMENT.names), first=F.min("step"), last=F.max("step"))
+    new, step = delivery.frame, F.col("step")
+    # The range lets the scan skip the rest of the history. Within a struct, a null step matches itself.
+    nearby = stored.where(step.between(delivery.metrics["first"], delivery.metrics["last"]) | step.isNull())
+    hour = F.struct(step).alias("hour")
+    old = lookup(nearby.select(*PAYMENT.names, hour), new.select(hour).distinct(), ["hour"], "left_semi").drop("hour")
     before, after = F.col("before"), F.col("after")
     kept = F.least(before, after)
     return (

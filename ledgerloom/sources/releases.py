@@ -38,6 +38,8 @@ def publish(folder: str, tables: Mapping[str, DataFrame], **facts: Any) -> Relea
     """Write ``tables`` as subfolders, side by side so that one's slowest task idles no cluster, then the manifest."""
     spark = next(iter(tables.values())).sparkSession
     manifest = f"{folder}/{_MANIFEST}"
+    for name in tables:
+        filesystem.require_replaceable(spark, f"{folder}/{name}")
     filesystem.write_text(spark, manifest, "")
 
     def write(name: str) -> None:

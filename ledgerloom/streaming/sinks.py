@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.plans.scratch import scratch_scope
+from ledgerloom.plans.scratch import materialize, scratch_scope
 from ledgerloom.sources import releases
 from ledgerloom.sources.releases import Release
 from ledgerloom.sources.tables import empty_table
@@ -57,7 +57,8 @@ class KeyedTable:
             return
         chain = self._needed_releases()
         rewrite = len(chain) >= self.rewrite_every
-        rows = self._overlay(self._combine(chain), changed) if rewrite else changed
+        # An overlay reads the changes twice, which must not run a stateful stream twice.
+        rows = self._overlay(self._combine(chain), materialize(changed)) if rewrite else changed
         releases.publish(releases.numbered(self.folder, batch_id), {"rows": rows}, full=rewrite or not chain)
 
     def _needed_releases(self) -> list[Release]:

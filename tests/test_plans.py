@@ -110,6 +110,14 @@ def test_a_task_that_fails_halfway_changes_neither_rows_nor_measurements(skewed)
     assert_same_rows(staged.frame, skewed)
 
 
+def test_a_salted_join_fills_the_same_partitions_after_all_shuffle_output_is_lost(spark, skewed, as_if_large):
+    joined = joins.lookup(skewed, spark.range(97).toDF("key"), ["key"]).select("id", F.spark_partition_id())
+    first = joined.collect()
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert_same_rows(joined, first)
+
+
 def test_measurements_are_taken_again_if_their_event_never_arrives(skewed, monkeypatch):
     monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
     staged = scratch.stage(skewed, highest=F.max("id"))

@@ -2,6 +2,7 @@
 
 import os
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from ledgerloom.operators.carts import cart_items
 from ledgerloom.queries import order_changes
 from ledgerloom.queries.payment_streams import MONITORED_HOURS_SQL, OUTLIER_ALERTS_SQL, WATCHED_RECIPIENTS_SQL
 from ledgerloom.queries.queues import HOURLY_TRAFFIC_SQL, ROUTED_MESSAGES_SQL
-from ledgerloom.schemas import MESSAGE, ORDER_REQUEST
+from ledgerloom.schemas import LOADED_PAYMENT, MESSAGE, ORDER_REQUEST
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.streaming import carts, feeds, orders, payments, queues
 from ledgerloom.streaming.sinks import KeyedTable
@@ -55,6 +56,16 @@ def test_payment_streams_survive_repeated_batches(spark, small_dir, tmp_path):
     side_by_side(check, results)
 
 
+def test_a_stream_that_runs_for_many_batches_compacts_its_table_and_leaves_no_scratch(spark, small_dir, tmp_path):
+    feed, target, scratch = str(tmp_path / "feed"), str(tmp_path / "target"), tmp_path / "scratch"
+    read_table(spark, small_dir, "transactions").repartition(KeyedTable.rewrite_every + 2).write.parquet(feed)
+    file_by_file = spark.readStream.option("maxFilesPerTrigger", 1).schema(LOADED_PAYMENT).parquet(feed)
+    with patch("ledgerloom.plans.scratch.shared_folder", return_value=str(scratch)):
+        feeds.drain(payments.monitor_fraud(file_by_file, target))
+    assert_matches_sql(payments.monitored_hours(spark, target).read(), MONITORED_HOURS_SQL, small_dir)
+    assert list(scratch.iterdir()) == []
+
+
 def test_each_landed_file_is_ingested_once_however_old_it_and_its_hours_are(spark, tmp_path):
     folder, target = tmp_path / "landing", tmp_path / "target"
     folder.mkdir()
@@ -126,7 +137,7 @@ def test_the_order_streams_match_the_model(spark, small_dir, odd_dir, empty_dir)
     side_by_side(check, [(query, tables) for tables in (small_dir, odd_dir, empty_dir) for query in streams])
 
 
-def test_readers_keep_the_last_whole_book_while_the_order_stream_is_down(spark, tmp_path, monkeypatch):
+def test_readers_keep_the_last_whole_book_while_the_order_stream_is_down(spark, tmp_path):
     log = [
         request(5, "delete", 2, batch_no=1),
         request(6, "create", body=fields_of("B"), batch_no=1),
@@ -142,8 +153,8 @@ def test_readers_keep_the_last_whole_book_while_the_order_stream_is_down(spark,
             raise OSError("made-up outage")
         write_text(session, path, text)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-        patch.setattr(filesystem, "write_text", stop_before_the_second_book_is_complete)
+    outage = patch.object(filesystem, "write_text", stop_before_the_second_book_is_complete)
+    with outage, pytest.raises(StreamingQueryException, match="made-up outage"):
         feeds.drain(orders.follow_requests(feed, start, target))
     assert tuples(orders.current_book(spark, start, target).orders.select("id")) == [(1,)]
 
