@@ -29,21 +29,27 @@ def distinct_accounts(payments: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _DISTINCT_SKETCH_BITS)
 
     roles = {"senders": "nameorig", "recipients": "namedest"}
-    days = (
+    shards = (
         payments.where(F.col("step").isNotNull())
         .select(day_no().alias("day_no"), shard(), *roles.values())
         .groupBy("day_no", "shard")
         .agg(F.count("*").alias("cnt"), *(sketch(name).alias(role) for role, name in roles.items()))
-        .groupBy("day_no")
-        .agg(F.sum("cnt").alias("cnt"), *(F.hll_union_agg(role).alias(role) for role in roles))
     )
     # This window sees one row of fixed size per calendar day, however many payments there are.
-    to_date = Window.orderBy("day_no")
-    return days.select(
-        "day_no",
-        "cnt",
-        *(F.hll_sketch_estimate(role).alias(role) for role in roles),
-        *(F.hll_sketch_estimate(F.hll_union_agg(role).over(to_date)).alias(f"{role}_to_date") for role in roles),
+    so_far = F.hll_union_agg("sketch").over(Window.partitionBy("role").orderBy("day_no"))
+    estimated = (
+        shards.unpivot(["day_no", "cnt"], list(roles), "role", "sketch")
+        .groupBy("day_no", "role")
+        .agg(F.sum("cnt").alias("cnt"), F.hll_union_agg("sketch").alias("sketch"))
+        .withColumns({"on_day": F.hll_sketch_estimate("sketch"), "to_date": F.hll_sketch_estimate(so_far)})
+    )
+
+    def of(role: str, estimate: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col(estimate)))
+
+    return estimated.groupBy("day_no", "cnt").agg(
+        *(of(role, "on_day").alias(role) for role in roles),
+        *(of(role, "to_date").alias(f"{role}_to_date") for role in roles),
     )
 
 
