@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.scratch import Staged, stage
 from ledgerloom.session import broadcast_limit, shuffle_partitions
 
-# Parquet can compress regular rows to almost nothing, so a hash table is limited by rows as well as by bytes.
-_MAX_HASHED_ROWS = 1_000_000
+# Spark holds its broadcast threshold against compressed files. Uncompressed rows may be this many times as large.
+_USUAL_COMPRESSION = 4
 # Keys are counted in hash cells. With this many, the cold keys that share a cell with a hot one are a small fraction.
 _CELLS_PER_PARTITION = 64
 # A cell is split until each piece holds at most this fraction of an average partition.
@@ -22,8 +22,7 @@ _PIECE_SHARE = 0.25
 
 def fits_in_memory(table: Staged, shares: int = 1) -> bool:
     """Whether a table, or each of its equal ``shares``, is measured to be within the session's broadcast threshold."""
-    limit = broadcast_limit(table.frame.sparkSession)
-    return table.rows <= shares * _MAX_HASHED_ROWS and table.size_bytes() <= shares * limit
+    return table.size_bytes <= shares * _USUAL_COMPRESSION * broadcast_limit(table.frame.sparkSession)
 
 
 def lookup(

@@ -15,11 +15,12 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ledgerloom import filesystem
 from ledgerloom.filesystem import TemporaryFolder
 from ledgerloom.session import is_single_machine
 
+_SLOT_BYTES = 8
 _OBSERVATION_WAIT_SECONDS = 2
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -44,17 +45,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """A DataFrame over rows in the shared folder, with what was measured while they were written."""
+    """A DataFrame over rows in the shared folder, with what was measured while they were written.
+
+    ``size_bytes`` is their uncompressed size, which the size of the files can understate many times over.
+    """
 
     frame: DataFrame
     rows: int
+    size_bytes: int
     metrics: Mapping[str, Any]
     folder: TemporaryFolder
 
-    def size_bytes(self) -> int:
-        """The size of the written files."""
-        return filesystem.size_bytes(self.frame.sparkSession, self.folder.path)
-
     def select(self, *columns: str | Column) -> Self:
         """The same rows under other columns, for which the measurements still hold."""
         return replace(self, frame=self.frame.select(*columns))
@@ -74,12 +75,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
-    """``materialize`` and measure. The row count and the aggregates in ``metrics`` cost no job of their own."""
+    """``materialize`` and measure. The size and the aggregates in ``metrics`` cost no job of their own."""
     folder, observation = temporary_folder(frame.sparkSession), Observation()
-    aggregates = [F.count("*").alias("rows"), *(metric.alias(name) for name, metric in metrics.items())]
+    row_bytes = F.lit(sum(_bytes_of(F.col(field.name), field.dataType) for field in frame.schema))
+    size = {"rows": F.count("*"), "size_bytes": F.sum(row_bytes)}
+    aggregates = [metric.alias(name) for name, metric in (size | metrics).items()]
     stored = _write(frame.observe(observation, *aggregates), folder)
     measured = _observed(observation) or stored.agg(*aggregates).first()
-    return Staged(stored, measured["rows"], {name: measured[name] for name in metrics}, folder)
+    requested = {name: measured[name] for name in metrics}
+    return Staged(stored, measured["rows"], measured["size_bytes"] or 0, requested, folder)
 
 
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
@@ -108,6 +112,19 @@ def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column | int:
+    """A slot for the value, plus the text that it holds."""
+    match kind:
+        case T.StringType():
+            return _SLOT_BYTES + F.zeroifnull(F.octet_length(value))
+        case T.StructType():
+            return _SLOT_BYTES + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case T.ArrayType():
+            elements = F.aggregate(value, F.lit(0), lambda total, element: total + _bytes_of(element, kind.elementType))
+            return _SLOT_BYTES + F.zeroifnull(elements)
+    return _SLOT_BYTES
+
+
 def _observed(observation: Observation) -> Mapping[str, Any] | None:
     """The metrics, unless they are slow to come. They travel as an event, which a busy Spark may drop for good."""
     arrived: list[Mapping[str, Any]] = []

@@ -54,6 +54,12 @@ def test_lookup_chooses_its_join_by_the_measured_size(spark, skewed, limit, join
     assert [name for name in ("ShuffledHashJoin", "SortMergeJoin") if name in plan] == ([join] if join else [])
 
 
+def test_a_table_that_only_compresses_well_is_not_broadcast(spark):
+    bulky = spark.range(1000).select("id", F.array(F.struct(F.repeat(F.lit("x"), 50_000).alias("name"))).alias("items"))
+    assert not joins.fits_in_memory(scratch.stage(bulky))
+    assert joins.fits_in_memory(scratch.stage(bulky.limit(10)))
+
+
 def test_rank_equals_a_global_row_number(skewed, as_if_large):
     ranked = ordered.with_rank(skewed, ["key", F.desc("id")])
     assert ranked.rows == ROWS
