@@ -13,7 +13,7 @@ from ledgerloom.plans.scratch import Staged, stage
 from ledgerloom.session import broadcast_limit, shuffle_partitions
 
 # Spark holds its broadcast threshold against compressed files. Uncompressed rows may be this many times as large.
-_USUAL_COMPRESSION = 4
+_USUAL_COMPRESSION = 2
 # Keys are counted in hash cells. With this many, the cold keys that share a cell with a hot one are a small fraction.
 _CELLS_PER_PARTITION = 64
 # A cell is split until each piece holds at most this fraction of an average partition.
