@@ -56,10 +56,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -7,7 +7,6 @@ themselves, which pre-aggregates hubs and shortens the tail.
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +15,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import Staged, stage
+from ledgerloom.plans.workers import map_batches
 
-# How many Arrow batches of edges a task holds in memory at once: a million edges at Spark's default batch size.
-_BATCHES_AT_ONCE = 100
 
+def connected_components(edges: Staged, edges_per_task: int = 250_000) -> Staged:
+    """Label every ``node`` of the undirected, non-null edges ``(a, b)`` with a ``component``: one of its members.
 
-def connected_components(edges: Staged) -> Staged:
-    """Label every ``node`` of the undirected, non-null edges ``(a, b)`` with a ``component``: one of its members."""
-    levels = [stage(_leaders(edges.frame, seed=0))]
-    remaining = stage(_contracted(edges.frame, levels[-1]))
-    while remaining.rows:
-        levels.append(stage(_leaders(remaining.frame, seed=len(levels))))
+    A task holds about ``edges_per_task`` edges at a time, and the passes end once no more than that are left.
+    """
+    remaining = edges
+    levels = [stage(_leaders(remaining, edges_per_task, seed=0))]
+    while remaining.rows >= edges_per_task:
         superseded, remaining = remaining, stage(_contracted(remaining.frame, levels[-1]))
-        superseded.discard()
+        if superseded is not edges:
+            superseded.discard()
+        levels.append(stage(_leaders(remaining, edges_per_task, seed=len(levels))))
 
     # Going from the smallest level to the largest joins each level once.
     labels = levels.pop()
@@ -48,36 +49,50 @@ def with_both_ends(edges: DataFrame, nodes: Staged, column: str) -> DataFrame:
     return result
 
 
+def merge_roots(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which every node points straight at the lowest node of its tree."""
+    first, second = root[first], root[second]
+    while (first != second).any():
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while (root != root[root]).any():
+            root = root[root]
+        first, second = root[first], root[second]
+    return root
+
+
 def _contracted(edges: DataFrame, leaders: Staged) -> DataFrame:
     ends = F.col("component_a"), F.col("component_b")
     between = with_both_ends(edges.select("a", "b"), leaders, "component").where(ends[0] != ends[1])
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: Staged, edges_per_task: int, seed: int) -> DataFrame:
     """For each node, the node with the lowest lot among those that some task can connect it to."""
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while held := list(islice(batches, _BATCHES_AT_ONCE)):
-            ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held]).dictionary_encode()
-            codes, nodes = ends.indices.to_numpy(), ends.dictionary
-            lots = np.empty(len(nodes), dtype=np.int64)
-            lots[codes] = np.concatenate([batch[end].to_numpy() for end in ("lot_a", "lot_b") for batch in held])
-            by_lot = np.argsort(lots)
-            first, second = np.argsort(by_lot)[codes].reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (first != second).any():
-                np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-                while (root != root[root]).any():
-                    root = root[root]
-                first, second = root[first], root[second]
-            leaders = by_lot[root]
-            yield pa.record_batch({"node": nodes.take(by_lot), "lot": lots[leaders], "leader": nodes.take(leaders)})
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return (
-        edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in ("a", "b")))
-        .mapInArrow(nominate, f"node {kind}, lot bigint, leader {kind}")
-        .groupBy("node")
-        .agg(F.min_by("leader", "lot").alias("component"))
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield _nominations(held)
+                held = []
+        if held:
+            yield _nominations(held)
+
+    kind = edges.frame.schema["a"].dataType.simpleString()
+    drawn = edges.frame.coalesce(edges.rows // edges_per_task + 1).select(
+        "a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"lot_{end}") for end in ("a", "b"))
     )
+    nominated = map_batches(drawn, nominate, f"node {kind}, lot bigint, leader {kind}")
+    return nominated.groupBy("node").agg(F.min_by("leader", "lot").alias("component"))
+
+
+def _nominations(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held]).dictionary_encode()
+    codes, nodes = ends.indices.to_numpy(), ends.dictionary
+    lots = np.empty(len(nodes), dtype=np.int64)
+    lots[codes] = np.concatenate([batch[end].to_numpy() for end in ("lot_a", "lot_b") for batch in held])
+    by_lot = np.argsort(lots)
+    first, second = np.argsort(by_lot)[codes].reshape(2, -1)
+    leaders = by_lot[merge_roots(np.arange(len(nodes)), first, second)]
+    return pa.record_batch({"node": nodes.take(by_lot), "lot": lots[leaders], "leader": nodes.take(leaders)})

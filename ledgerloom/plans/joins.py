@@ -36,8 +36,15 @@ def lookup(
     staged = table if isinstance(table, Staged) else stage(table)
     if fits_in_memory(staged):
         return rows.join(F.broadcast(staged.frame), list(on), how)
+    return salted_join(rows, staged, on, how, keys)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame | Staged, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` by shuffle alone, for a table that is too large to be worth copying and measuring."""
     salting = _Salting(rows if keys is None else keys, on)
-    return salting.join(salting.spread(rows), staged, how)
+    return salting.join(salting.spread(rows), table, how)
 
 
 class RepeatedLookup:
@@ -87,11 +94,13 @@ class _Salting:
         """Salt by input partition, which separates even identical rows and comes out the same in a retried task."""
         return self._with_pieces(rows).withColumn("_salt", F.spark_partition_id() % F.col("_pieces")).drop("_pieces")
 
-    def join(self, spread: DataFrame, table: Staged, how: str) -> DataFrame:
+    def join(self, spread: DataFrame, table: DataFrame | Staged, how: str) -> DataFrame:
         """Join spread rows to a table, in which the hot keys, and only those, are repeated once per salt."""
         salts = F.sequence(F.lit(0), F.col("_pieces") - 1)
-        copies = self._with_pieces(table.frame).withColumn("_salt", F.explode(salts)).drop("_pieces")
-        strategy = "shuffle_hash" if fits_in_memory(table, self._partitions) else "merge"
+        measured = isinstance(table, Staged)
+        marked = self._with_pieces(table.frame if measured else table)
+        copies = marked.withColumn("_salt", F.explode(salts)).drop("_pieces")
+        strategy = "shuffle_hash" if measured and fits_in_memory(table, self._partitions) else "merge"
         return spread.join(copies.hint(strategy), self.keys, how).drop("_salt")
 
     def _with_pieces(self, side: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from ledgerloom.session import is_single_machine
 
 _SLOT_BYTES = 8
 _OBSERVATION_WAIT_SECONDS = 2
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -107,6 +108,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each job in the block as it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _write(frame: DataFrame, folder: TemporaryFolder) -> DataFrame:
     frame.write.mode("append").parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
