@@ -7,7 +7,7 @@ column by column, and its size is a measured fact rather than an estimate that c
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -87,6 +87,16 @@ def stage(frame: DataFrame, **metrics: Column) -> Staged:
     return Staged(stored, measured["rows"], measured["size_bytes"] or 0, requested, folder)
 
 
+def staged_apart(build: Callable[[], DataFrame]) -> Staged:
+    """``stage`` what ``build`` returns, and discard whatever it staged along the way."""
+    with scratch_scope():
+        result = stage(build())
+        _scope.get().remove(result.folder)
+    if (outer := _scope.get()) is not None:
+        outer.append(result.folder)
+    return result
+
+
 def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder that is removed when the process or the enclosing ``scratch_scope`` ends."""
     folder = TemporaryFolder(spark, new_folder(spark, "scratch"))
