@@ -7,7 +7,18 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``) and, for what is
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_dedup, quality_rules, simhash
+from ledgerloom.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    packing,
+    perplexity_filter,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from ledgerloom.llm.documents import tokenizer_file
 from ledgerloom.sources.tables import table_path
 
 _BASE_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -72,3 +83,46 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return groups.select("doc_id", in_hex.alias("fingerprint"), "component_id", "kept")
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all text labelled good; each language's worst tenth is not kept."""
+    docs = read_documents(spark, data_dir)
+    return perplexity_filter.classify(docs, perplexity_filter.train_on_trusted(docs, read_labels(spark, data_dir)))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by its text alone. A quarter of them is held out of training, to measure accuracy."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    models = language_id.train(docs.where(~held_out), tokenizer_file(language_id.PIECES))
+    return language_id.identify(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(bpe.MULTILINGUAL_RANKS)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 4,096 tokens."""
+    return packing.pack(packing.cut_pieces(read_documents(spark, data_dir), tokenizer_file(packing.WORD_TOKENIZER)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by its text alone. A third of the labels is held out, to measure accuracy."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    scored = toxicity.score(docs, toxicity.train(docs, read_labels(spark, data_dir).where(~held_out)))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "matched_clauses")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that came earlier in the corpus, and what was cut."""
+    cut = substring_dedup.remove_repeats(read_documents(spark, data_dir))
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return cut.withColumns({"n_removed": F.size("removed"), "removed_bytes": removed_bytes})

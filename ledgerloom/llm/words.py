@@ -1,8 +1,6 @@
 """The words of many texts at once, as flat arrays. A word is a run of anything but ASCII white space."""
 
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -14,9 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import map_texts
 
-# The base of the polynomial hash over words. Any large odd number does; this is 2**64 over the golden ratio.
-_BASE = 0x9E3779B97F4A7C15
-_LONGEST_CACHED_WORD = 64
+# The usual odd multiplier for hashing: 2**64 over the golden ratio.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 class Ragged(NamedTuple):
@@ -28,8 +25,10 @@ class Ragged(NamedTuple):
     @classmethod
     def of_bytes(cls, texts: pa.Array) -> Self:
         """The bytes of strings or binaries, without a copy. A null has none."""
-        _, offsets, data = (filled := texts.cast(pa.large_binary()).fill_null(b"")).buffers()
-        offsets = np.frombuffer(offsets, np.int64)[filled.offset : filled.offset + len(filled) + 1]
+        if texts.null_count or texts.type != pa.large_binary():
+            texts = texts.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
     @classmethod
@@ -67,12 +66,6 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def distinct_strings(strings: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The different strings, and for each given one its place among them."""
-    encoded = strings.dictionary_encode()
-    return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
-
-
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` has the words ``offsets[i]`` up to ``offsets[i + 1]``; ``starts`` and ``ends`` count its bytes."""
@@ -111,11 +104,12 @@ class Shingles:
 
     def __init__(self, texts: pa.Array):
         self.words = Words.of(pc.ascii_lower(texts))
-        distinct, places = distinct_strings(self.words.values.view(pa.large_binary()))
+        encoded = self.words.values.view(pa.large_binary()).dictionary_encode()
+        distinct, places = encoded.dictionary.to_numpy(False), encoded.indices.to_numpy()
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         self.word_hashes = hashes[places]
-        self._powers = np.cumprod(np.full(len(places), _BASE, dtype=np.uint64))
-        inverse_powers = np.cumprod(np.full(len(places), pow(_BASE, -1, 1 << 64), dtype=np.uint64))
+        self._powers = np.cumprod(np.full(len(places), GOLDEN_RATIO, dtype=np.uint64))
+        inverse_powers = np.cumprod(np.full(len(places), pow(GOLDEN_RATIO, -1, 1 << 64), dtype=np.uint64))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.word_hashes * inverse_powers)])
         self._words_left = np.repeat(self.words.offsets[1:], self.words.counts) - np.arange(len(places))
 
@@ -131,34 +125,6 @@ class Shingles:
         return hashes
 
 
-class WordCache:
-    """Remembers the bytes that a costly function gives for each word, so that a task computes few of its words."""
-
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = 300_000):
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def get(self, words: list[str]) -> list[bytes]:
-        """The result for each word."""
-        results = list(map(self._known.get, words))
-        if missing := [place for place, result in enumerate(results) if result is None]:
-            if len(self._known) > self._capacity:
-                # Frequent words are met early, so the older half is the better one.
-                self._known = dict(islice(self._known.items(), self._capacity // 2))
-            for place, result in zip(missing, self._compute([words[place] for place in missing]), strict=True):
-                results[place] = result
-                if len(words[place]) <= _LONGEST_CACHED_WORD:
-                    self._known[words[place]] = result
-        return results
-
-    def expand(self, words: pa.Array) -> Ragged:
-        """The results read as 32-bit integers, in a row per word."""
-        distinct, places = distinct_strings(words)
-        data, offsets = Ragged.of_bytes(pa.array(self.get(distinct), pa.large_binary()).take(places))
-        return Ragged(data.view(np.int32), offsets // 4)
-
-
 def count_words(docs: DataFrame, *keys: str) -> DataFrame:
     """The ``count`` of every lower-cased ``word`` per group of ``keys``. Tasks add up before anything is shuffled."""
 
