@@ -82,7 +82,7 @@ class _Salting:
         self.keys = [*on, "_salt"]
         self._partitions = shuffle_partitions(rows.sparkSession)
         # Both sides must hash a key as the same type.
-        typed = [F.col(name).cast(rows.schema[name].dataType) for name in on]
+        typed = [F.col(name).cast(rows.schema.toNullable()[name].dataType) for name in on]
         self._cell = F.pmod(F.xxhash64(*typed), F.lit(self._partitions * _CELLS_PER_PARTITION))
         cells = stage(rows.groupBy(self._cell.alias("_cell")).count(), total=F.sum("count"))
         piece_rows = max((cells.metrics["total"] or 0) * _PIECE_SHARE / self._partitions, 1)
