@@ -78,7 +78,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame, **metrics: Column) -> Staged:
     """``materialize`` and measure. The size and the aggregates in ``metrics`` cost no job of their own."""
     folder, observation = temporary_folder(frame.sparkSession), Observation()
-    row_bytes = F.lit(sum(_bytes_of(F.col(field.name), field.dataType) for field in frame.schema))
+    columns = [F.col(f"`{name.replace('`', '``')}`") for name in frame.columns]
+    row_bytes = F.lit(sum(_bytes_of(column, field.dataType) for column, field in zip(columns, frame.schema)))
     size = {"rows": F.count("*"), "size_bytes": F.sum(row_bytes)}
     aggregates = [metric.alias(name) for name, metric in (size | metrics).items()]
     stored = _write(frame.observe(observation, *aggregates), folder)
