@@ -117,7 +117,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(shared.value.match(batch["text"])["score"] < threshold)
 
-    return map_texts(docs, keep, docs.schema)
+    plainly_named = docs.toDF(*(name if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)))
+    return map_texts(plainly_named, keep, plainly_named.schema).toDF(*docs.columns)
 
 
 def _matched(frame: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
