@@ -1,28 +1,66 @@
 """Segments of similar clients, by k-means on standardised score, income and debt.
 
+The search starts twice, from k-means++ seeds and from the means of equal-sized groups by score, and the tighter result
+is kept. No step loosens a grouping, so the segments are never worse than those plain score groups.
+
 Seeds are drawn by hash and means are taken from integer sums, so the segments are the same however the portfolio is
 partitioned, which Spark's own k-means does not promise. Every step is one scan that returns a few rows.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.credit.portfolio import MEASURES
+from ledgerloom.plans.ordered import with_rank
 
 Point = tuple[float, ...]
 
-# The search ends when moving the centres to their means would reassign at most this share of the clients.
-_SETTLED_SHARE = 0.02
+# The summed squared distance counts as no longer falling when a step takes less than this share off it.
+_LEAST_GAIN = 1e-4
+
+
+class UnsettledSegmentsError(RuntimeError):
+    """The summed distance was still falling when the passes ran out."""
+
+
+@dataclass
+class _Search:
+    """The best ``centres`` so far with their summed squared ``distance``, and the centres to try next, if any."""
+
+    centres: list[Point]
+    trial: list[Point] | None
+    distance: float = math.inf
 
+    def advance(self, totals: list[Row], scales: Point) -> None:
+        """Take the trial's totals per segment. A trial that leaves a segment empty, or gains nothing, is the last."""
+        distance = _summed_distance(totals, scales) if len(totals) == len(self.trial) else math.inf
+        is_falling = distance < self.distance * (1 - _LEAST_GAIN)
+        if distance < self.distance:
+            self.centres, self.distance = self.trial, distance
+        self.trial = _means(totals) if is_falling else None
 
-def segments(clients: DataFrame, count: int = 4, seed: int = 42, max_passes: int = 100) -> DataFrame:
+
+def segments(clients: DataFrame, count: int = 4, seed: int = 42, max_passes: int = 300) -> DataFrame:
     """Add ``segment``, numbered from 0. It is null for a client who lacks a measure."""
-    points = clients.select("client_id", *MEASURES).dropna()
-    scales = _scales(points)
-    centres = _seed_centres(points, scales, count, seed)
-    if not centres:
+    ranked = with_rank(clients.select("client_id", *MEASURES).dropna(), ["credit_score", "client_id"])
+    points, scales = ranked.frame, _scales(ranked.frame)
+    seeds = _seed_centres(points, scales, count, seed)
+    if not seeds:
         return clients.withColumn("segment", F.lit(None).cast("int"))
-    return clients.withColumn("segment", _settle(points, centres, scales, max_passes))
+    (score_groups,) = _totals(points, [F.floor(F.col("rank") * len(seeds) / ranked.rows)])
+    searches = [_Search(centres, centres) for centres in (seeds, _means(score_groups))]
+    passes = 0
+    while running := [search for search in searches if search.trial]:
+        if (passes := passes + 1) > max_passes:
+            raise UnsettledSegmentsError(f"The segments still improve after {max_passes} passes")
+        for search, totals in zip(running, _totals(points, [_nearest(search.trial, scales) for search in running])):
+            search.advance(totals, scales)
+    ranked.discard()
+    return clients.withColumn("segment", _nearest(min(searches, key=lambda search: search.distance).centres, scales))
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
@@ -67,16 +105,22 @@ def _seed_centres(points: DataFrame, scales: Point, count: int, seed: int) -> li
     return centres
 
 
-def _settle(points: DataFrame, centres: list[Point], scales: Point, max_passes: int) -> Column:
-    """Move each centre to the mean of its clients until they rest, never to where a segment would be empty."""
-    accepted = proposed = _nearest(centres, scales)
-    sums = [F.count("*").alias("size"), *(F.sum(name).alias(name) for name in MEASURES)]
-    for number in range(max_passes):
-        assigned = points.withColumn("segment", proposed).groupBy("segment")
-        totals = sorted(assigned.agg(F.count_if(F.col("segment") != accepted).alias("moved"), *sums).collect())
-        settled = sum(row.moved for row in totals) <= _SETTLED_SHARE * sum(row.size for row in totals)
-        if len(totals) < len(centres) or (number > 0 and settled):
-            break
-        means = [tuple(row[name] / row.size for name in MEASURES) for row in totals]
-        accepted, proposed = proposed, _nearest(means, scales)
-    return accepted
+def _totals(points: DataFrame, groupings: Sequence[Column]) -> list[list[Row]]:
+    """For each way to group the points, the size of each group and the exact sums of its measures and their squares."""
+    sums = [F.sum(name).alias(name) for name in MEASURES]
+    squares = [F.sum(F.col(name).cast("decimal(10)") * F.col(name)).alias(f"{name}2") for name in MEASURES]
+    grouped = points.select(*MEASURES, F.posexplode(F.array(*groupings)).alias("grouping", "segment"))
+    rows = sorted(grouped.groupBy("grouping", "segment").agg(F.count("*").alias("size"), *sums, *squares).collect())
+    return [[row for row in rows if row.grouping == number] for number in range(len(groupings))]
+
+
+def _means(totals: list[Row]) -> list[Point]:
+    return [tuple(row[name] / row.size for name in MEASURES) for row in totals]
+
+
+def _summed_distance(totals: list[Row], scales: Point) -> float:
+    return sum(
+        (int(row[f"{name}2"]) * row.size - row[name] ** 2) / row.size * scale**2
+        for row in totals
+        for name, scale in zip(MEASURES, scales)
+    )

@@ -1,24 +1,31 @@
 """Training, applying and judging the yes-or-no models."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import filesystem
 from ledgerloom.plans.distributions import with_cumulative
-from ledgerloom.plans.scratch import materialize
+from ledgerloom.plans.scratch import materialize, stage
+from ledgerloom.plans.workers import map_batches
 
 # Conditions or numbers by name. Numbers are scaled to lie mostly between -1 and 1, and null counts as 0.
 Features = Mapping[str, Column]
 
-# For training, a feature is rounded to this many steps per unit.
-_GRID = 16
+# The rows' shares of the slope and the curvature are summed as whole multiples of these, which is exact in any order.
+_SLOPE_UNIT, _CURVATURE_UNIT = 2.0**-32, 2.0**-28
+# A slight pull towards zero that keeps the weights finite if a class is missing.
+_PRIOR = 0.1
+# The fit ends when a step promises less than this gain in log likelihood per row.
+_LEAST_GAIN = 1e-7
+_MAX_STEPS = 50
 
 
 def _value(feature: Column) -> Column:
@@ -48,21 +55,46 @@ class LogisticModel:
 
 
 def fit(rows: DataFrame, features: Features, label: Column, regularisation: float) -> LogisticModel:
-    """Fit a logistic regression to all rows with a single scan.
+    """Fit a logistic regression to all rows by Newton's method, with a ridge penalty on the standardised weights.
 
-    The scan counts the rows in each cell of a grid, and the optimiser iterates over those weighted cells, whose number
-    is limited by the grid however many rows there are. It takes them in a fixed order, so the same rows give the same
-    model to the last bit. One neutral example of each class keeps the weights finite if a class is missing.
+    Each of about ten steps is a parallel scan of the features that returns two small matrices. Their sums are exact, so
+    the same rows give the same model to the last bit however they are partitioned, which MLlib does not promise.
     """
-    values = rows.select(label.alias("label"), *(feature.alias(name) for name, feature in features.items()))
-    rounded = {name: F.rint(F.col(name) * _GRID) / _GRID for name, kind in values.dtypes if kind != "boolean"}
-    neutral = rows.sparkSession.range(2, numPartitions=1).select((F.col("id") == 1).alias("label"))
-    gridded = values.withColumns(rounded).unionByName(neutral, allowMissingColumns=True)
-    cells = materialize(gridded.groupBy(values.columns).count()).withColumn("label", F.col("label").cast("int"))
-    vector = array_to_vector(F.array(*(_value(F.col(name)) for name in features)))
-    examples = cells.coalesce(1).sortWithinPartitions(cells.columns).select("label", "count", vector.alias("features"))
-    fitted = LogisticRegression(weightCol="count", regParam=regularisation, tol=1e-4).fit(examples)
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    values = [_value(value).alias(f"x{place}") for place, value in enumerate([label, F.lit(1), *features.values()])]
+    examples = stage(rows.select(values))
+    weights, penalty = np.zeros(len(features) + 1), None
+    for _ in range(_MAX_STEPS if examples.rows else 0):
+        slope, curvature = _derivatives(examples.frame, weights)
+        if penalty is None:
+            # With all weights at zero, the curvature is a quarter of the features' second moments.
+            penalty = _PRIOR + regularisation * 4 * (np.diag(curvature) - curvature[0] ** 2 / curvature[0, 0])
+        slope += penalty * weights
+        step = np.linalg.solve(curvature + np.diag(penalty), slope)
+        weights = weights - step
+        if slope @ step < _LEAST_GAIN * examples.rows:
+            break
+    examples.discard()
+    intercept, *slopes = weights.tolist()
+    return LogisticModel(intercept, dict(zip(features, slopes)))
+
+
+def _derivatives(examples: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and the Hessian of the negative log likelihood."""
+    shares = map_batches(examples, partial(_shares, weights), "cell bigint, units bigint")
+    sums = sorted(shares.groupBy("cell").agg(F.sum(F.col("units").cast("decimal(28)"))).collect())
+    table = np.array([float(units) for _, units in sums]).reshape(-1, len(weights))
+    return table[0] * _SLOPE_UNIT, table[1:] * _CURVATURE_UNIT
+
+
+def _shares(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        label, *columns = (column.to_numpy() for column in batch.columns)
+        values = np.array(columns)
+        predicted = (1 + np.tanh(sum(weight * column for weight, column in zip(weights, columns)) / 2)) / 2
+        slope = np.rint(values * (predicted - label) / _SLOPE_UNIT).sum(axis=1)
+        roots = np.rint(values * np.sqrt(predicted * (1 - predicted) / _CURVATURE_UNIT))
+        units = np.vstack([slope, roots @ roots.T]).astype(np.int64).ravel()
+        yield pa.record_batch({"cell": np.arange(len(units)), "units": units})
 
 
 def ranking_quality(rows: DataFrame, signals: Mapping[str, Column], label: Column) -> DataFrame:

@@ -61,9 +61,10 @@ def _own_traits() -> list[Column]:
 
 
 def _above_habit() -> Column:
-    """By how many powers of e the amount exceeds the geometric mean of the account's other payments."""
+    """By how many powers of e the amount exceeds the geometric mean of the account's other payments, if it has any."""
     others = (F.col("sizes") - F.col("size")) / (F.col("seen") - 1)
-    return F.greatest(F.floor((F.col("size") - others) / _SIZE_UNITS), F.lit(0))
+    excess = F.floor((F.col("size") - others) / _SIZE_UNITS)
+    return F.when(excess < 0, 0).otherwise(excess)
 
 
 def _surprise(binned: DataFrame) -> DataFrame:

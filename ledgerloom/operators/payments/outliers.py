@@ -12,7 +12,8 @@ from ledgerloom.plans.scratch import Staged, stage
 
 DEVIATIONS = 3.0
 # An amount that lies exactly on its threshold must not pass it because of the order in which doubles were summed.
-_ROUNDING_SLACK = 1e-13
+# The allowance is a few units in the last place.
+_ROUNDING_SLACK = 2.0**-50
 
 
 def _amount_moments() -> list[Column]:

@@ -12,7 +12,7 @@ from ledgerloom.queries import credit
 from ledgerloom.sources import releases
 from ledgerloom.sources.tables import read_table
 from tests.support.compare import assert_same_rows, side_by_side, tuples
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 
 
 def clients(spark, *rows):
@@ -52,7 +52,16 @@ def test_a_client_depends_on_the_seed_but_not_on_how_the_work_is_divided(spark):
     assert portfolio.generate(spark, 0).isEmpty()
 
 
-def test_segments_are_stable_and_tighter_than_score_quartiles(spark, medium_dir, odd_dir):
+def correlated_clients(size=4000):
+    """Clients along one line, for whom groups by score are all but the best."""
+    draw = np.random.default_rng(1)
+    rank = draw.uniform(size=size)
+    income, debt = (base + span * (rank + 0.03 * draw.normal(size=size)) for base, span in ((6e4, 12e4), (2e4, 6e4)))
+    rows = np.column_stack([np.arange(size), 300 + 550 * rank, income, debt]).astype(int).tolist()
+    return [dict(zip(("client_id", *MEASURES), row)) for row in rows]
+
+
+def test_segments_are_stable_and_tighter_than_score_quartiles(spark, medium_dir, odd_dir, tmp_path):
     def check(tables):
         table = read_table(spark, tables, "credit_clients").join(credit.segments(spark, tables), "client_id")
         found = table.toArrow().to_pandas().sort_values(["credit_score", "client_id"])
@@ -70,7 +79,12 @@ def test_segments_are_stable_and_tighter_than_score_quartiles(spark, medium_dir,
         assert (distances(own).argmin(axis=1) == own).mean() >= 0.97
         assert distances(own)[rows, own].sum() < distances(quartile)[rows, quartile].sum()
 
-    side_by_side(check, [medium_dir, odd_dir])
+    side_by_side(check, [medium_dir, odd_dir, write_tables(tmp_path, credit_clients=correlated_clients())])
+
+
+def test_segments_that_have_not_settled_are_not_returned(spark, small_dir):
+    with pytest.raises(segments.UnsettledSegmentsError):
+        segments.segments(read_table(spark, small_dir, "credit_clients"), max_passes=1)
 
 
 def test_segments_do_not_depend_on_partitioning(spark, small_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import credit as credit_jobs
 from ledgerloom.jobs import payments as payment_jobs
+from ledgerloom.operators import learning
 from ledgerloom.operators.credit import scoring as credit_scoring
 from ledgerloom.operators.payments import anomalies
 from ledgerloom.queries import credit, investigations
@@ -71,6 +72,13 @@ def test_held_out_labels_do_not_reach_the_overdue_model(spark, small_dir):
     assert credit_scoring.train_overdue_model(clients) == credit_scoring.train_overdue_model(tampered.repartition(3))
 
 
+def test_a_model_learns_from_differences_however_fine(spark):
+    rows, features = spark.range(4000, numPartitions=4), {"fine": (F.col("id") % 2) / 50}
+    model = learning.fit(rows, features, F.col("id") % 2 == 1, regularisation=1e-4)
+    low, high = sorted(tuples(rows.select(model.probability(features)).distinct()))
+    assert low < (0.4,) and high > (0.6,)
+
+
 def test_every_row_gets_a_score_however_odd_the_table(spark, odd_dir, empty_dir):
     def check(tables):
         steps = [row["step"] for row in read_rows(tables, "transactions")]
@@ -96,3 +104,8 @@ def test_a_usual_amount_is_anomalous_for_an_account_that_never_sends_so_much(spa
     thrifty = [{"nameorig": "thrifty", "amount": amount} for amount in [5.0] * 30 + [5000.0]]
     top = anomalies.anomaly_scores(payments(spark, *crowd, *thrifty)).orderBy(F.desc("score")).first()
     assert (top.nameorig, top.amount, top.main_reason) == ("thrifty", 5000.0, "sender_habit")
+
+
+def test_an_unknown_habit_adds_nothing_to_a_score(spark):
+    habits = spark.sql("VALUES (5000, NULL, NULL), (5000, 2, 7000), (2000, 2, 7000) AS habits(size, seen, sizes)")
+    assert tuples(habits.select(anomalies._above_habit())) == [(None,), (3,), (0,)]

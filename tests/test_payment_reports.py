@@ -21,6 +21,11 @@ def test_outliers_use_the_population_deviation(spark):
     assert tuples(found.select("type", "amount")) == [("DEBIT", 100.0)]
 
 
+def test_an_outlier_is_found_among_huge_amounts_too(spark):
+    found = outliers.amount_outliers(amounts(spark, DEBIT=[1e14 + amount for amount in [10] * 9 + [20, 100]]))
+    assert tuples(found.select("amount")) == [(1e14 + 100,)]
+
+
 def test_low_equal_and_borderline_amounts_are_no_outliers(spark):
     # With nine equal amounts, any tenth lies exactly three deviations from the mean.
     borderline = {f"edge{high}": [0.1] * 9 + [high / 7] for high in range(1, 40)}
