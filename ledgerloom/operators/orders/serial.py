@@ -69,8 +69,9 @@ def _moves(orders: DataFrame, live: DataFrame) -> DataFrame:
 def _settle(requested: DataFrame, claims_at_once: int) -> DataFrame:
     """The requested moves that take place. Refused claims drop out, and granted ones become sure."""
     moves = _counted(requested)
-    departures = moves.frame.where(F.col("number").isNull())
+    settled = moves.frame.limit(0)
     while moves.metrics["unsure"]:
+        departures = moves.frame.where(F.col("number").isNull())
         stays = _counted(_refuse_blocked(_grant_unopposed(moves.frame)))
         claims = _with_tangles(stays.frame.where(~F.col("sure")))
         if stays.metrics["unsure"] > claims_at_once:
@@ -83,12 +84,27 @@ def _settle(requested: DataFrame, claims_at_once: int) -> DataFrame:
         )
         moves = _counted(remaining.unionByName(departures))
         if moves.metrics["unsure"]:
-            moves = _counted(_grant_repeats(moves.frame))
-    return moves.frame.where(F.col("seq") != BEGINNING)
+            sorted_out = materialize(_with_relevance(moves))
+            settled = settled.unionByName(sorted_out.where(~F.col("matters")).drop("matters"))
+            moves = _counted(_grant_repeats(sorted_out.where("matters").drop("matters")))
+    return settled.unionByName(moves.frame).where(F.col("seq") != BEGINNING)
 
 
 def _counted(moves: DataFrame) -> Staged:
-    return stage(moves, unsure=F.count_if(~F.col("sure")))
+    return stage(moves, unsure=F.count_if(~F.col("sure")), first_unsure=F.min(F.when(~F.col("sure"), F.col("seq"))))
+
+
+def _with_relevance(moves: Staged) -> DataFrame:
+    """Add whether each move still ``matters`` to an open claim, so that later passes can leave the others out.
+
+    It does if its party ever has or wants a number that is still claimed, unless the party moved on before all claims.
+    """
+    claimed = moves.frame.where(~F.col("sure")).select("number", F.lit(True).alias("claimed")).distinct()
+    last_settled = F.max(F.when(F.col("seq") < moves.metrics["first_unsure"], F.col("seq")).otherwise(BEGINNING))
+    parties = lookup(moves.frame, claimed, ["number"]).groupBy("party")
+    concerned = parties.agg(F.when(F.max("claimed"), last_settled).alias("since")).dropna()
+    matters = F.coalesce(F.col("seq") >= F.col("since"), F.lit(False)).alias("matters")
+    return lookup(moves.frame, concerned, ["party"]).select(*moves.frame.columns, matters)
 
 
 def _grant_unopposed(moves: DataFrame) -> DataFrame:
@@ -147,21 +163,22 @@ def _play_out(claims: DataFrame) -> DataFrame:
         tangle, taken, last_move = None, {}, {}
         for batch in batches:
             verdicts = []
-            for claim in batch.to_pylist():
-                if claim["component"] != tangle:
-                    tangle, taken, last_move = claim["component"], {}, {}
+            holders = zip(*(field.to_pylist() for field in batch["holder"].flatten()))
+            columns = (batch[name].to_numpy(False).tolist() for name in ("component", "number", *stay_fields))
+            for holder, component, number, party, seq, at_most in zip(holders, *columns):
+                if component != tangle:
+                    tangle, taken, last_move = component, {}, {}
                 won = not any(
-                    stay is not None
-                    and stay["party"] != claim["party"]
-                    and stay["at_most"] > claim["seq"]
-                    and last_move.get(stay["party"], stay["seq"]) <= stay["seq"]
-                    for stay in (claim["holder"], taken.get(claim["number"]))
+                    rival not in (None, party) and until > seq and last_move.get(rival, since) <= since
+                    for rival, since, until in (holder, taken.get(number, holder))
                 )
                 if won:
-                    taken[claim["number"]] = claim
-                    last_move[claim["party"]] = claim["seq"]
+                    taken[number], last_move[party] = (party, seq, at_most), seq
                 verdicts.append(won)
             yield batch.select(["party", "seq"]).append_column("won", pa.array(verdicts, pa.bool_()))
 
-    in_turn = claims.repartition("component").sortWithinPartitions("component", "seq")
+    stay_fields = ("party", "seq", "at_most")
+    holder = F.struct(*(f"holder.{name}" for name in stay_fields)).alias("holder")
+    needed = claims.select("component", "number", *stay_fields, holder)
+    in_turn = needed.repartition("component").sortWithinPartitions("component", "seq")
     return in_turn.mapInArrow(play, "party string, seq bigint, won boolean")

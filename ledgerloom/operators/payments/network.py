@@ -1,12 +1,21 @@
 """Payments as a graph of accounts. Each iteration writes its state to the shared folder, to survive lost executors."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import is_fraud, moves_money, names_both_accounts
 from ledgerloom.plans.components import connected_components
-from ledgerloom.plans.joins import RepeatedLookup, fits_in_memory, lookup
+from ledgerloom.plans.joins import RepeatedLookup, lookup
 from ledgerloom.plans.scratch import Staged, materialize, stage
+from ledgerloom.plans.workers import gathered, map_batches
+
+# The accounts only serve to split an hour that is too large for one task.
+_TIME_ORDER = ("step", "account", "namedest")
 
 
 def money_flows(payments: DataFrame) -> DataFrame:
@@ -34,38 +43,54 @@ def fraud_rings(payments: DataFrame) -> DataFrame:
     return lookup(members, rings, ["component"]).select(F.col("node").alias("account"), *totals)
 
 
-def money_trace(payments: DataFrame) -> DataFrame:
+def money_trace(payments: DataFrame, transfers_per_task: int = 500_000) -> DataFrame:
     """Every account that stolen money can have reached by transfers going forward in time, and the first such hour.
 
-    ``direct`` marks those that received a fraudulent transfer themselves. Each pass follows the transfers of only
-    those accounts whose first hour has just improved.
+    ``direct`` marks those that received a fraudulent transfer themselves. In each pass a task follows the tainted
+    transfers through all that it holds, for any number of hops. It holds a stretch of time, so a trail takes a further
+    pass only where it leaves the task. Transfers that can no longer improve on a known arrival are then dropped.
     """
     used = money_flows(payments).where((F.col("type") == "TRANSFER") & F.col("step").isNotNull())
-    transfers = materialize(used.select(F.col("nameorig").alias("account"), "namedest", "step", "isfraud"))
-    recipient = F.col("namedest").alias("account")
-    thefts = transfers.where(is_fraud()).select(recipient, "step", F.lit(True).alias("direct"))
-    reached = _earliest_arrivals(thefts.withColumn("first_step", F.lit(None).cast("int")))
-    with RepeatedLookup(transfers.drop("isfraud"), ["account"]) as onward:
-        while reached.metrics["improved"]:
-            frontier = reached.where("improved").select("account", "first_step")
-            if not fits_in_memory(frontier):
-                frontier = stage(frontier.frame)
-            arrivals = onward.join(frontier, "inner").where("step >= first_step").select(recipient, "step")
-            superseded = reached
-            reached = _earliest_arrivals(reached.frame.unionByName(arrivals, allowMissingColumns=True))
+    stolen = F.coalesce(is_fraud(), F.lit(False)).alias("tainted")
+    remaining = first = _counted(used.select(F.col("nameorig").alias("account"), "namedest", "step", stolen))
+    reached = first.frame.where("tainted").select("namedest", "step", "tainted")
+    while remaining.metrics["tainted"]:
+        by_time = remaining.frame.repartitionByRange(remaining.rows // transfers_per_task + 1, *_TIME_ORDER)
+        found = map_batches(by_time, partial(_follow_trails, transfers_per_task), "account string, first_step int")
+        arrivals = stage(found.groupBy("account").agg(F.min("first_step").alias("first_step")))
+        reached = reached.union(arrivals.frame.withColumn("direct", F.lit(False)))
+
+        superseded, waiting = remaining, remaining.frame.where(~F.col("tainted")).drop("tainted")
+        at_recipient = arrivals.select(F.col("account").alias("namedest"), F.col("first_step").alias("known"))
+        useful = lookup(waiting, at_recipient, ["namedest"]).where("known IS NULL OR step < known")
+        tainted = F.coalesce(F.col("step") >= F.col("first_step"), F.lit(False)).alias("tainted")
+        remaining = _counted(lookup(useful, arrivals, ["account"], keys=waiting).select(*waiting.columns, tainted))
+        if superseded is not first:
             superseded.discard()
-    return reached.frame.drop("improved")
+    accounts = reached.groupBy(F.col("namedest").alias("account"))
+    return accounts.agg(F.min("step").alias("first_step"), F.max("tainted").alias("direct"))
 
 
-def _earliest_arrivals(arrivals: DataFrame) -> Staged:
-    """Per account, the lowest of its known ``first_step`` and any new ``step``, and whether that ``improved`` it."""
-    earliest = F.least(F.min("first_step"), F.min("step"))
-    accounts = arrivals.groupBy("account").agg(
-        earliest.alias("first_step"),
-        (F.count_if("direct") > 0).alias("direct"),
-        (~earliest.eqNullSafe(F.min("first_step"))).alias("improved"),
-    )
-    return stage(accounts, improved=F.count_if("improved"))
+def _counted(transfers: DataFrame) -> Staged:
+    return stage(transfers, tainted=F.count_if("tainted"))
+
+
+def _follow_trails(transfers_per_task: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest arrival at each account by the transfers that are held together."""
+    for held in gathered(batches, 2 * transfers_per_task):
+        ends = pa.concat_arrays([held["account"], held["namedest"]]).dictionary_encode()
+        (sender, recipient), step = ends.indices.to_numpy().reshape(2, -1), held["step"].to_numpy()
+        by_sender = np.argsort(sender)
+        first_sent = np.searchsorted(sender[by_sender], np.arange(len(ends.dictionary) + 1))
+        arrival = np.full(len(ends.dictionary), np.inf)
+        followed = np.flatnonzero(held["tainted"].to_numpy(zero_copy_only=False))
+        while len(followed := followed[step[followed] < arrival[recipient[followed]]]):
+            np.minimum.at(arrival, recipient[followed], step[followed])
+            improved = np.unique(recipient[followed])
+            sent = np.concatenate([by_sender[a:b] for a, b in zip(first_sent[improved], first_sent[improved + 1])])
+            followed = sent[step[sent] >= arrival[sender[sent]]]
+        found = np.flatnonzero(np.isfinite(arrival))
+        yield pa.record_batch({"account": ends.dictionary.take(found), "first_step": arrival[found].astype(np.int32)})
 
 
 def account_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 10) -> DataFrame:

@@ -70,14 +70,7 @@ def _leaders(edges: Staged, edges_per_task: int, seed: int) -> DataFrame:
     """For each node, the node with the lowest lot among those that some task can connect it to."""
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= edges_per_task:
-                yield _nominations(held)
-                held = []
-        if held:
-            yield _nominations(held)
+        return map(_nominations, gathered(batches, edges_per_task))
 
     kind = edges.frame.schema["a"].dataType.simpleString()
     drawn = edges.frame.coalesce(edges.rows // edges_per_task + 1).select(
@@ -87,11 +80,11 @@ def _leaders(edges: Staged, edges_per_task: int, seed: int) -> DataFrame:
     return nominated.groupBy("node").agg(F.min_by("leader", "lot").alias("component"))
 
 
-def _nominations(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in held]).dictionary_encode()
+def _nominations(held: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([held["a"], held["b"]]).dictionary_encode()
     codes, nodes = ends.indices.to_numpy(), ends.dictionary
     lots = np.empty(len(nodes), dtype=np.int64)
-    lots[codes] = np.concatenate([batch[end].to_numpy() for end in ("lot_a", "lot_b") for batch in held])
+    lots[codes] = np.concatenate([held["lot_a"].to_numpy(), held["lot_b"].to_numpy()])
     by_lot = np.argsort(lots)
     first, second = np.argsort(by_lot)[codes].reshape(2, -1)
     leaders = by_lot[merge_roots(np.arange(len(nodes)), first, second)]

@@ -1,4 +1,4 @@
-"""Making the library importable in the Python workers of a cluster on which it is not installed."""
+"""Running the library's functions over Arrow batches, also on a cluster on which it is not installed."""
 
 import io
 import threading
@@ -27,6 +27,18 @@ def map_batches(
     return frame.mapInArrow(work, schema)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have ``rows`` rows, for work that gains from seeing more at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Hand the library's source to all present and future executors, once per application."""
     context = spark.sparkContext

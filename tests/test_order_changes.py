@@ -137,8 +137,11 @@ def test_serial_replay_settles_dense_fights_and_a_long_chain(spark):
     assert_serial(spark, stored, log)
 
 
-def test_serial_replay_takes_an_oversized_tangle_a_few_claims_at_a_time(spark):
+def test_serial_replay_takes_an_oversized_tangle_a_few_claims_at_a_time_and_sets_the_settled_aside(spark, monkeypatch):
+    monkeypatch.setattr(serial, "_grant_unopposed", passes := Mock(wraps=serial._grant_unopposed))
     assert_serial(spark, *musical_chairs(Random(2), tables=60, turns=25), claims_at_once=12)
+    first, *_, last = (call.args[0].count() for call in passes.call_args_list)
+    assert last < first / 3
 
 
 def test_a_busy_order_that_keeps_sending_its_own_number_is_settled_in_few_passes(spark, monkeypatch):

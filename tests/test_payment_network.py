@@ -3,11 +3,13 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from ledgerloom.operators.payments import communities, network
 from ledgerloom.queries import investigations
+from ledgerloom.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, side_by_side
 from tests.support.tables import frame, payments, read_rows
 
@@ -71,6 +73,19 @@ def test_a_longer_trail_can_arrive_earlier_but_none_goes_back_in_time(spark):
     assert_same_rows(network.money_trace(table), expected)
 
 
+def test_a_trail_of_2000_hops_takes_a_pass_per_task_rather_than_per_hop(spark, monkeypatch):
+    chain = [transfer(f"n{hop}", f"n{hop + 1}", step=hop // 10, isfraud=int(hop == 0)) for hop in range(2000)]
+    monkeypatch.setattr(network, "_counted", passes := Mock(wraps=network._counted))
+    traced = network.money_trace(payments(spark, *chain), transfers_per_task=700)
+    assert_same_rows(traced, [(f"n{hop + 1}", hop // 10, hop == 0) for hop in range(2000)])
+    assert passes.call_count <= 8
+
+
+def test_the_trace_is_the_same_when_transfers_are_spread_over_many_tasks(spark, odd_dir):
+    traced = network.money_trace(read_table(spark, odd_dir, "transactions"), transfers_per_task=15)
+    assert_matches_sql(traced, investigations.MONEY_TRACE_SQL, odd_dir)
+
+
 @pytest.fixture(scope="module")
 def planted():
     """Groups that pay each other and a common hub, beside a chain that merely passes money on."""
