@@ -50,7 +50,9 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument(parameter.name, type=parameter.annotation)
         else:
             flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, type=parameter.annotation, default=parameter.default, help="default: %(default)r")
+            is_switch = parameter.annotation is bool
+            kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": parameter.annotation}
+            parser.add_argument(flag, default=parameter.default, help="default: %(default)r", **kind)
     if signature.return_annotation is DataStreamWriter:
         parser.add_argument("--every", help="keep running at this interval, as in '30 seconds', instead of catching up")
     parser.set_defaults(command=command)

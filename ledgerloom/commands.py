@@ -91,6 +91,11 @@ def set_statuses(spark: SparkSession, orders_path: str, requests_path: str, targ
     return json.dumps(orders.set_statuses(spark, orders_path, requests_path, target).tally)
 
 
+def apply_legacy_changes(spark: SparkSession, legacy_path: str, requests_path: str, target: str) -> str:
+    """Merge a log of requests into the earlier database by its own rules, and tell how many ended in each way."""
+    return json.dumps(orders.apply_legacy_changes(spark, legacy_path, requests_path, target).tally)
+
+
 def merge_legacy(spark: SparkSession, orders_path: str, legacy_path: str, target: str) -> DataFrame:
     """Merge the orders of the earlier database into the current ones by number."""
     return orders.merge_legacy(spark, orders_path, legacy_path, target).orders
@@ -131,9 +136,13 @@ def load_database(spark: SparkSession, orders_path: str, url: str, table: str =
     database.load(order_store.read_orders(spark, orders_path))
 
 
-def extract_database(spark: SparkSession, url: str, target: str, table: str = "orders") -> None:
-    """Extract all orders from a table behind a JDBC URL."""
-    order_store.publish_book(OrderBook.of(OrderDatabase(spark, url, table).extract()), target)
+def extract_database(spark: SparkSession, url: str, target: str, table: str = "orders", last_id: int = 0) -> None:
+    """Extract all orders from a table behind a JDBC URL.
+
+    Pass the last id that the database gave out, or that of a deleted last order will be given again.
+    """
+    extracted, highest = OrderBook.of(OrderDatabase(spark, url, table).extract())
+    order_store.publish_book(OrderBook(extracted, max(highest, last_id)), target)
 
 
 def follow_requests(spark: SparkSession, feed: str, orders_path: str, target: str) -> DataStreamWriter:
@@ -147,9 +156,14 @@ def follow_carts(spark: SparkSession, feed: str, target: str) -> DataStreamWrite
     return cart_streams.follow_carts(read_feed(spark, feed, schemas.CART_EVENT), target)
 
 
+def declare_queue(spark: SparkSession, queues_path: str, name: str, durable: bool = True) -> None:
+    """Declare a queue in a registry folder unless it is there. A running route takes it up with its next batch."""
+    queues.declare(spark.createDataFrame([(name, durable)], schemas.QUEUE), queues_path)
+
+
 def route(spark: SparkSession, feed: str, queues_path: str, store: str) -> DataStreamWriter:
     """Route a feed of messages into the declared queues."""
-    return queues.route(read_feed(spark, feed, schemas.MESSAGE), read_parquet(spark, queues_path, schemas.QUEUE), store)
+    return queues.route(read_feed(spark, feed, schemas.MESSAGE), queues_path, store)
 
 
 def count_traffic(spark: SparkSession, feed: str, queues_path: str, target: str) -> DataStreamWriter:
@@ -162,6 +176,7 @@ COMMANDS = (
     list_queries,
     query,
     payments.fraud_runbook,
+    payments.declare_raw_table,
     payments.load_landing,
     payments.reload_hours,
     register_payments,
@@ -175,6 +190,10 @@ COMMANDS = (
     credit_model,
     apply_changes,
     set_statuses,
+    orders.refresh_reports,
+    orders.show_listing,
+    orders.show_dashboard,
+    apply_legacy_changes,
     merge_legacy,
     orders.submit_forms,
     check_out_carts,
@@ -185,6 +204,7 @@ COMMANDS = (
     extract_database,
     follow_requests,
     follow_carts,
+    declare_queue,
     route,
     queues.consume,
     count_traffic,

@@ -1,6 +1,7 @@
-"""Listings, sizes and small text files on any file system that Spark can read, through its Hadoop client."""
+"""Listings, moves and small files on any file system that Spark can read, through its Hadoop client."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -28,12 +29,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def require_apart(spark: SparkSession, target: str, *sources: str) -> None:
     """Refuse a target that is, contains or lies inside a source, since writing it would damage the input."""
     for source in sources:
@@ -48,6 +43,33 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise ValueError(f"{folder} is not replaced, because {foreign[0]} is not part of a table")
 
 
+def require_layout(spark: SparkSession, table: str, by: Sequence[str]) -> None:
+    """Refuse a table that is partitioned by other columns than ``by``, since mixing layouts makes it unreadable."""
+    folder = table
+    for column in [*by, None]:
+        names = [name for name in children(spark, folder) if "=" in name or not name.startswith(("_", "."))]
+        if foreign := [name for name in names if (name.partition("=")[0] if "=" in name else None) != column]:
+            raise ValueError(f"{table} is not partitioned by {', '.join(by)} alone: it holds {foreign[0]}")
+        if not names:
+            return
+        folder = f"{folder}/{names[0]}"
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another, beside those that it has."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location)
+    for status in system.listStatus(_locate(spark, source)[1]):
+        if not system.rename(status.getPath(), location.suffix(f"/{status.getPath().getName()}")):
+            raise OSError(f"{status.getPath()} could not be moved to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A folder's full address, with its file system and a closing slash."""
     system, location = _locate(spark, path)
@@ -59,6 +81,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file under another name and rename it, so that a stop cannot leave it half written."""
+    write_text(spark, f"{path}.new", text)
+    system, location = _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(location.suffix(".new"), location, options)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
     system, location = _locate(spark, path)

@@ -5,6 +5,10 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text must match these before it is cast.
+INTEGER_PATTERN = r"\A[-+]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[-+.0-9eE]+\z"
+
 
 def finite(number: Column) -> Column:
     """The number, or null for an infinity or NaN."""
@@ -13,12 +17,12 @@ def finite(number: Column) -> Column:
 
 def to_int(text: Column) -> Column:
     """An optional sign and ASCII digits within 32 bits, else null. A plain cast would also take padded text."""
-    return F.when(text.rlike(r"\A[-+]?[0-9]+\z"), text).try_cast("int")
+    return F.when(text.rlike(INTEGER_PATTERN), text).try_cast("int")
 
 
 def to_double(text: Column) -> Column:
     """A finite decimal number, else null. A plain cast would also take ``NaN``, ``1d`` and hexadecimal."""
-    return finite(F.when(text.rlike(r"\A[-+.0-9eE]+\z"), text).try_cast("double"))
+    return finite(F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double"))
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -5,7 +5,6 @@ leaves the old table whole and a rerun gives the same new one.
 """
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import filesystem
 from ledgerloom.functions import order_rules
 from ledgerloom.operators import carts
-from ledgerloom.operators.orders import changes, legacy, requests
+from ledgerloom.operators.orders import changes, legacy, reports, requests
 from ledgerloom.operators.orders.book import OrderBook
 from ledgerloom.operators.orders.changes import Changes
 from ledgerloom.plans.scratch import materialize
@@ -23,10 +22,10 @@ from ledgerloom.sources.releases import Release
 from ledgerloom.sources.tables import read_parquet
 
 
-def publish_changes(batch: Changes, target: str, **facts: Any) -> Release:
-    """Store the new ``orders``, the ``rejected`` requests, the id counter and the tally of the outcomes."""
-    beside = {"rejected": batch.rejected()}
-    return order_store.publish_book(batch.after(), target, beside, outcomes=batch.tally, **facts)
+def publish_changes(batch: Changes, target: str) -> Release:
+    """Store the new, annotated ``orders``, the ``rejected`` requests, the id counter and the tally of the outcomes."""
+    book = OrderBook(batch.annotated(), batch.last_id)
+    return order_store.publish_book(book, target, {"rejected": batch.rejected()}, outcomes=batch.tally)
 
 
 def apply_changes(
@@ -49,6 +48,33 @@ def set_statuses(spark: SparkSession, orders_path: str, requests_path: str, targ
     return batch
 
 
+def apply_legacy_changes(spark: SparkSession, legacy_path: str, requests_path: str, target: str) -> Changes:
+    """Merge a request log into the earlier database by its own rules. Orders that have no status yet start as new."""
+    filesystem.require_apart(spark, target, legacy_path, requests_path)
+    earlier, last_id = order_store.read_book(spark, legacy_path, schema=None)
+    log = read_parquet(spark, requests_path, ORDER_REQUEST)
+    batch = changes.apply_legacy_requests(OrderBook(legacy.fill_status(earlier), last_id), log)
+    publish_changes(batch, target)
+    return batch
+
+
+def refresh_reports(spark: SparkSession, orders_path: str, target: str) -> None:
+    """Store the ``listing`` and the ``dashboard`` of the orders, which replace the earlier ones together."""
+    filesystem.require_apart(spark, target, orders_path)
+    orders = order_store.read_orders(spark, orders_path)
+    releases.publish(target, {"listing": reports.display(orders), "dashboard": reports.dashboard(orders)})
+
+
+def show_listing(spark: SparkSession, reports_path: str) -> DataFrame:
+    """Show the listing that was last refreshed, under its Russian headings."""
+    return releases.require(spark, reports_path).table("listing").withColumnsRenamed(reports.DISPLAY_LABELS)
+
+
+def show_dashboard(spark: SparkSession, reports_path: str) -> DataFrame:
+    """Show the dashboard that was last refreshed, with the most frequent status first."""
+    return releases.require(spark, reports_path).table("dashboard").orderBy(F.desc("order_count"), "status")
+
+
 def type_requests(log: DataFrame, target: str) -> DataFrame:
     """Store the creates and patches as typed ``requests``, and the raw text of broken bodies in ``quarantine``."""
     parsed = requests.parse_bodies(requests.distinct_requests(log, *requests.BODY_OPS))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ledgerloom import filesystem
 from ledgerloom.operators.learning import LogisticModel
 from ledgerloom.operators.payments import outliers, quality, reports, scoring
-from ledgerloom.plans.scratch import materialize
-from ledgerloom.sources import exports, landing, payment_tables, releases
+from ledgerloom.plans.scratch import materialize, scratch_scope, temporary_folder
+from ledgerloom.sources import exports, landing, payment_tables, raw_table, releases
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +36,31 @@ def _read_landing(spark: SparkSession, landing_folder: str, target: str) -> land
 
 
 def load_landing(spark: SparkSession, landing_folder: str, table_path: str) -> DataFrame:
-    """Build the hourly table from all landed files, which stay in place, check its row count, and return it."""
+    """Build the hourly table from all landed files, which stay in place, check its row count, and return it.
+
+    An earlier table is replaced only after a trial load has passed that check.
+    """
     payments, expected = _read_landing(spark, landing_folder, table_path)
-    payment_tables.write_partitioned(payments, table_path)
-    stored = payment_tables.read_payments(spark, table_path)
-    if (found := stored.count()) != expected:
-        raise LoadCheckError(f"{landing_folder} has {expected} data lines, but {table_path} has {found} rows")
-    log.info("Loaded %d payments into %s", found, table_path)
-    return stored
+
+    def checked_load(rows: DataFrame, path: str) -> DataFrame:
+        payment_tables.write_partitioned(rows, path)
+        stored = payment_tables.read_payments(spark, path)
+        if (found := stored.count()) != expected:
+            raise LoadCheckError(f"{landing_folder} has {expected} data lines, but {found} rows were stored")
+        return stored
+
+    with scratch_scope():
+        if filesystem.children(spark, table_path):
+            payments = checked_load(payments, temporary_folder(spark).path)
+        table = checked_load(payments, table_path)
+    log.info("Loaded %d payments into %s", expected, table_path)
+    return table
+
+
+def declare_raw_table(spark: SparkSession, landing_folder: str, table: str, separator: str = "\t") -> DataFrame:
+    """Give the landed files a name for SQL, unless it is taken, and check that table by its row count and a preview."""
+    raw_table.declare(spark, landing_folder, table, separator)
+    return quality.load_check(spark.table(table))
 
 
 def reload_hours(spark: SparkSession, landing_folder: str, table_path: str) -> DataFrame:

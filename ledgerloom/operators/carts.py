@@ -1,45 +1,41 @@
 """Shopping carts, rebuilt from the actions of each session.
 
-What an action does depends on the cart that it finds, so actions are replayed in order. Spark decides everything
-that does not depend on the cart, reduces it to one ``move`` per action, and sorts. The replay streams through the
-moves and holds only the current cart, which is one value like the order that it becomes.
-
-A session longer than ``piece_size`` is cut into pieces that are replayed in parallel. A piece goes on from an earlier
-cart by being handed its items as additions, and so does a session that goes on in a later batch.
+What an action does depends on the cart that it finds, so actions are replayed in order. Everything that does not depend
+on the cart is decided first and reduced to one ``move`` per action. An ordinary session is then folded in one row by
+``aggregate``; one of more than ``piece_size`` moves goes to ``long_sessions``. A cart from an earlier batch goes on by
+having its items added again.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import items, order_rules
 from ledgerloom.functions.text import is_filled
+from ledgerloom.operators.long_sessions import ADD, ADD_FAULTY, SUBMIT, SUBMIT_FAULTY, cart_contents
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.ordered import with_rank
-from ledgerloom.plans.scratch import materialize, stage
+from ledgerloom.plans.ordered import running_count, with_rank, with_running
+from ledgerloom.plans.scratch import Staged, materialize, stage
 from ledgerloom.schemas import ORDER_FIELDS
 
-CART = "array<struct<name:string,quantity:int,added_seq:bigint>>"
-PIECE_SIZE = 1 << 15
-
-# A move from 0 up removes the item at that place. A faulty item blocks the order, and so does a faulty form.
-_ADD, _ADD_FAULTY, _SUBMIT, _SUBMIT_FAULTY = -1, -2, -3, -4
-# The replay hands its carts back to Spark whenever they add up to this many items.
-_ITEMS_PER_BATCH = 100_000
-# By this factor the pieces of a session grow when they turn out too short to be replayed apart.
-_PIECE_GROWTH = 8
+HELD_ITEM = "session_id bigint, name string, quantity int, added_seq bigint"
+HELD_KEY = ["session_id", "added_seq"]
+PIECE_SIZE = 1 << 12
 
+_CART = "array<struct<name: string, quantity: int, added_seq: bigint>>"
 _FORM_FIELDS = tuple(field for field in ORDER_FIELDS if field != "items")
-_PIECE = ["session_id", "piece"]
 
 
 def checkouts(events: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """One row per submit with its form, the cart as ``items``, and ``incomplete``, ``invalid`` or ``placed``."""
-    submits = _replay(_moves_in_pieces(events, None, piece_size), at_submits=True).select(
-        "seq", "session_id", "form.*", F.transform("cart", lambda item: item.dropFields("added_seq")).alias("items")
-    )
+    short, long = _by_length(_moves(events), events, piece_size)
+    carts = _folded(short).select("session_id", F.inline_outer("state.submits")).where(F.col("seq").isNotNull())
+    if long:
+        in_order = F.sort_array(F.collect_list(F.struct("item_rank", "item")))["item"].alias("cart")
+        filled = _long_carts(long, piece_size, at_submits=True).groupBy("rank").agg(in_order)
+        submitted = long.frame.where(F.col("form").isNotNull()).join(filled, "rank", "left")
+        carts = carts.union(submitted.select("session_id", "seq", "form", F.coalesce("cart", F.array())))
+    listed = F.transform("cart", lambda item: item.dropFields("added_seq")).alias("items")
+    submits = carts.select("seq", "session_id", "form.*", listed)
     refusal = order_rules.refusal(order_rules.intake_rules(submits), order_rules.create_rules(submits))
     return submits.select("seq", "session_id", F.coalesce(refusal, F.lit("placed")).alias("outcome"), *ORDER_FIELDS)
 
@@ -50,29 +46,47 @@ def create_requests(submitted: DataFrame) -> DataFrame:
     return placed.select("seq", "session_id", F.to_json(F.struct(*ORDER_FIELDS)).alias("body"))
 
 
-def carts_after(events: DataFrame, carts: DataFrame | None = None, piece_size: int = PIECE_SIZE) -> DataFrame:
-    """The ``cart``, possibly empty, of each session that ``events`` act on, going on from earlier ``carts``."""
-    last_pieces = _moves_in_pieces(events, carts, piece_size).where("is_last")
-    return _replay(last_pieces, at_submits=False).drop("piece")
+def carts_after(events: DataFrame, held: DataFrame | None = None, piece_size: int = PIECE_SIZE) -> DataFrame:
+    """One row per item that is in a cart after ``events``, going on from the items ``held`` before them."""
+    moves, rows = _moves(events), events.select("session_id")
+    if held is not None:
+        item = F.struct("name", "quantity", "added_seq")
+        again = held.select("session_id", "added_seq", _addition(item), item, F.lit(None))
+        moves, rows = moves.union(again), rows.union(held.select("session_id"))
+    short, long = _by_length(moves, rows, piece_size)
+    left = _folded(short).select("session_id", F.inline_outer("state.cart")).where(F.col("added_seq").isNotNull())
+    return left.union(_long_carts(long, piece_size, at_submits=False).select("session_id", "item.*")) if long else left
+
+
+def cart_changes(events: DataFrame, held: DataFrame) -> DataFrame:
+    """The items that ``events`` add to those ``held``, and, without name and quantity, the ones that they take out."""
+    before = materialize(lookup(held, events.select("session_id").distinct(), ["session_id"], "left_semi"))
+    was_held = before.select(*HELD_KEY, F.lit(True).alias("was_held"))
+    compared = carts_after(events, before).join(was_held, HELD_KEY, "full")
+    return compared.where(F.col("was_held").isNull() | F.col("name").isNull()).select(held.columns)
+
+
+def cart_items(held: DataFrame) -> DataFrame:
+    """Add to each item in a cart its 0-based place ``item_no``."""
+    numbered = with_running(materialize(held), ["session_id"], ["added_seq"], {"item_no": running_count()})
+    return numbered.select("session_id", F.col("item_no").cast("int"), "name", "quantity", "added_seq")
 
 
-def cart_items(carts: DataFrame) -> DataFrame:
-    """One row per item in a cart, with its 0-based ``item_no`` and the ``added_seq`` that put it there."""
-    numbered = carts.select("session_id", F.posexplode("cart").alias("item_no", "item"))
-    return numbered.select("session_id", "item_no", "item.*")
+def _is_sound(item: Column) -> Column:
+    return order_rules.passes(order_rules.item_rules(item))
 
 
 def _addition(item: Column) -> Column:
-    return F.when(order_rules.passes(order_rules.item_rules(item)), _ADD).otherwise(_ADD_FAULTY)
+    return F.when(_is_sound(item), ADD).otherwise(ADD_FAULTY)
 
 
 def _submission(form: Column) -> Column:
-    order = {field: form[field] for field in _FORM_FIELDS} | {"items": F.lit(None).cast(CART)}
+    order = {field: form[field] for field in _FORM_FIELDS} | {"items": F.lit(None).cast(_CART)}
     intake, create = (
         order_rules.passes({field: rules[field] for field in _FORM_FIELDS})
         for rules in (order_rules.intake_rules(order), order_rules.create_rules(order))
     )
-    return F.when(intake & create, _SUBMIT).otherwise(_SUBMIT_FAULTY)
+    return F.when(intake & create, SUBMIT).otherwise(SUBMIT_FAULTY)
 
 
 def _moves(events: DataFrame) -> DataFrame:
@@ -88,94 +102,40 @@ def _moves(events: DataFrame) -> DataFrame:
     )
 
 
-def _opened_with(moves: DataFrame, openings: DataFrame) -> DataFrame:
-    """Add the items of each opening ``cart`` as moves, which sort first because they were added earlier."""
-    held = openings.select("*", F.explode("cart").alias("item")).drop("cart")
-    again = held.withColumns({"seq": F.col("item.added_seq"), "move": _addition(F.col("item"))})
-    return moves.unionByName(again, allowMissingColumns=True)
-
-
-def _moves_in_pieces(events: DataFrame, carts: DataFrame | None, piece_size: int) -> DataFrame:
-    """All moves with their ``piece`` and whether that ``is_last`` in its session. Each piece can be replayed alone."""
-    moves = _moves(events)
-    sizes = events.groupBy("session_id").count()
-    if carts is not None:
-        moves = _opened_with(moves, carts.join(sizes, "session_id", "left_semi"))
-    uncut = {"piece": F.lit(0).cast("bigint"), "is_last": F.lit(True)}
-
-    long_sessions = stage(sizes.where(F.col("count") > piece_size).select("session_id"))
+def _by_length(moves: DataFrame, rows: DataFrame, piece_size: int) -> tuple[DataFrame, Staged | None]:
+    """The moves of sessions with at most ``piece_size`` ``rows``, and the distinct, ranked moves of any others."""
+    long_sessions = stage(rows.groupBy("session_id").count().where(F.col("count") > piece_size).select("session_id"))
     if not long_sessions.rows:
-        return moves.withColumns(uncut)
-    short = lookup(moves, long_sessions, ["session_id"], "left_anti").withColumns(uncut)
-    long = lookup(moves, long_sessions, ["session_id"], "left_semi").distinct()
-    return short.unionByName(_cut(with_rank(long, ["session_id", "seq"]).frame, piece_size))
+        return moves, None
+    short, long = (lookup(moves, long_sessions, ["session_id"], how, rows) for how in ("left_anti", "left_semi"))
+    return short, with_rank(long.distinct(), ["session_id", "seq"])
 
 
-def _cut(ranked: DataFrame, piece_size: int) -> DataFrame:
-    """Cut ranked moves into pieces, and hand each piece the cart with which the one before it closes.
+def _folded(moves: DataFrame) -> DataFrame:
+    """Each session's final ``state``: its ``cart``, and its ``submits`` with the cart before each.
 
-    Placing an order empties the cart, so a piece usually closes the same way whatever it opened with. All pieces are
-    therefore replayed at once from an empty cart, and once more to check those guesses. They fail only where a cart
-    stays unplaced for a whole piece, and such a session is cut again into longer ones.
+    Explode those with an outer generator: for an inner one, Spark adds a test that folds every session again.
     """
-    numbered = ranked.withColumn("piece", F.floor(F.col("rank") / piece_size)).drop("rank")
-    ends = numbered.groupBy("session_id").agg(F.max("piece").alias("piece"), F.lit(True).alias("is_last"))
-    pieces = lookup(numbered, ends, _PIECE).fillna({"is_last": False})
-
-    def handed_on(moves: DataFrame) -> DataFrame:
-        return _replay(moves.where(~F.col("is_last")), at_submits=False).withColumn("piece", F.col("piece") + 1)
-
-    guesses = materialize(handed_on(pieces).join(ends, _PIECE, "left").fillna({"is_last": False}))
-    opened = _opened_with(pieces, guesses)
-    checked = handed_on(opened).join(guesses.withColumnRenamed("cart", "guess"), _PIECE)
-    misjudged = stage(checked.where(F.col("cart") != F.col("guess")).select("session_id").distinct())
-    if not misjudged.rows:
-        return opened
-    recut = _cut(lookup(ranked, misjudged, ["session_id"], "left_semi"), piece_size * _PIECE_GROWTH)
-    return lookup(opened, misjudged, ["session_id"], "left_anti").unionByName(recut)
-
-
-def _replay(moves: DataFrame, at_submits: bool) -> DataFrame:
-    """Each submit with the ``cart`` just before it, or else the last move of each piece with the ``cart`` after it."""
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished: list[pa.RecordBatch] = []
-        for arrived in batches:
-            batch = pa.concat_batches([*unfinished, arrived])
-            codes = batch["move"].to_numpy().tolist()
-            cart, faulty, shown, shown_items = [], 0, {}, 0
-            for row, (move, closes) in enumerate(zip(codes, batch["closes"].to_numpy(zero_copy_only=False))):
-                if at_submits and move in (_SUBMIT, _SUBMIT_FAULTY):
-                    shown[row] = cart.copy()
-                    shown_items += len(cart)
-                if move in (_ADD, _ADD_FAULTY):
-                    cart.append(row)
-                    faulty += move == _ADD_FAULTY
-                elif 0 <= move < len(cart):
-                    faulty -= codes[cart.pop(move)] == _ADD_FAULTY
-                elif move == _SUBMIT and not faulty:
-                    cart = []
-                if closes:
-                    if not at_submits:
-                        shown[row] = cart
-                    cart, faulty = [], 0
-                if shown_items > _ITEMS_PER_BATCH:
-                    yield with_carts(batch, shown)
-                    shown, shown_items = {}, 0
-            yield with_carts(batch, shown)
-            unfinished = [batch.take(pa.array(cart, pa.int32()))]
-
-    def with_carts(batch: pa.RecordBatch, shown: dict[int, list[int]]) -> pa.RecordBatch:
-        rows = pa.array(shown.values(), pa.list_(pa.int32()))
-        carts = pa.ListArray.from_arrays(rows.offsets, batch["item"].take(rows.values))
-        return batch.take(pa.array(shown.keys(), pa.int32())).select(kept).append_column("cart", carts)
-
-    kept = ["seq", "session_id", "form"] if at_submits else _PIECE
-    following = F.lead("seq").over(Window.partitionBy(_PIECE).orderBy("seq"))
-    return (
-        moves.withColumns({"closes": following.isNull(), "is_repeated": following.eqNullSafe(F.col("seq"))})
-        .where(~F.col("is_repeated"))
-        .sortWithinPartitions(*_PIECE, "seq")
-        .select(*kept, "move", "closes", "item")
-        .mapInArrow(replay, moves.select(*kept, F.array("item").cast(CART).alias("cart")).schema)
+
+    def step(state: Column, action: Column) -> Column:
+        cart, submits, move = state["cart"], state["submits"], action["move"]
+        after = (
+            F.when(move >= 0, items.remove_item_at(cart, move))
+            .when((move == SUBMIT) & F.forall(cart, _is_sound), F.array())
+            .otherwise(items.append_item(cart, action["item"]))
+        )
+        submit = F.struct(action["seq"].alias("seq"), action["form"].alias("form"), cart.alias("cart"))
+        recorded = F.when(action["form"].isNull(), submits).otherwise(F.concat(submits, F.array(submit)))
+        return F.struct(after.alias("cart"), recorded.alias("submits"))
+
+    form = moves.schema["form"].dataType.simpleString()
+    start = F.struct(F.array(), F.array()).cast(
+        f"struct<cart: {_CART}, submits: array<struct<seq: bigint, form: {form}, cart: {_CART}>>>"
     )
+    in_turn = F.sort_array(F.collect_set(F.struct("seq", "move", "item", "form")))
+    return moves.groupBy("session_id").agg(F.aggregate(in_turn, start, step).alias("state"))
+
+
+def _long_carts(ranked: Staged, piece_size: int, at_submits: bool) -> DataFrame:
+    additions = ranked.where(F.col("item").isNotNull()).select(F.col("rank").alias("item_rank"), "session_id", "item")
+    return lookup(materialize(cart_contents(ranked.frame, piece_size, at_submits)), additions, ["item_rank"], "inner")

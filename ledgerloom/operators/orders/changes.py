@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.order_rules import NEW_STATUS
 from ledgerloom.operators.orders.book import BEGINNING, NEVER, OrderBook, admit
-from ledgerloom.operators.orders.requests import CHANGE_OPS, is_op, validate_requests
+from ledgerloom.operators.orders.requests import CHANGE_OPS, is_op, validate_legacy_requests, validate_requests
 from ledgerloom.plans.joins import fits_in_memory, lookup
 from ledgerloom.plans.scratch import Staged, materialize, stage
 from ledgerloom.schemas import ORDER, ORDER_FIELDS
 
 ACCEPTANCES = ("created", "updated", "deleted", "found")
 REJECTIONS = ("invalid", "not_found", "duplicate_number")
+# What ``Changes.annotated`` tells about each order beside its fields.
+ANNOTATIONS = ("created_seq", "patches", "old_status")
 
 # A batch counts as small if the book has given out this many ids for each of its requests.
 _ORDERS_PER_REQUEST = 20
@@ -66,17 +68,25 @@ class Changes:
         )
 
     def annotated(self) -> DataFrame:
-        """The table after the batch, with each order's ``created_seq``, if new, and its number of ``patches``."""
+        """The table after the batch, with each order's ``created_seq`` if new, its ``patches`` and ``old_status``."""
         orders = self.before.select(ORDER.names).unionByName(self.created(), allowMissingColumns=True)
+        old_status = F.col("status").alias("old_status")
         if not self.tally["updated"] and not self.tally["deleted"]:
-            return orders.select(*ORDER.names, "created_seq", F.lit(0).cast("bigint").alias("patches"))
+            return orders.select(*ORDER.names, "created_seq", F.lit(0).cast("bigint").alias("patches"), old_status)
         fields = [F.coalesce(F.col("sent")[name], name).alias(name) for name in ORDER_FIELDS]
         return (
             orders.join(self._edits, "id", "left")
             .where(~F.col("deleted").eqNullSafe(True))
-            .select("id", *fields, "created_seq", F.zeroifnull("patches").alias("patches"))
+            .select("id", *fields, "created_seq", F.zeroifnull("patches").alias("patches"), old_status)
         )
 
+    def delta(self) -> DataFrame:
+        """Only the orders that the batch created or patched, and the bare ids of those that it ``deleted``."""
+        written = self.annotated().where(F.col("created_seq").isNotNull() | (F.col("patches") > 0)).select(ORDER.names)
+        deleted = self.outcomes.where(has_outcome("deleted")).select(F.col("order_id").alias("id"))
+        marked = written.withColumn("deleted", F.lit(False)), deleted.withColumn("deleted", F.lit(True))
+        return DataFrame.unionByName(*marked, allowMissingColumns=True)
+
     def after(self) -> OrderBook:
         """The book after the batch."""
         return OrderBook(self.annotated().select(ORDER.names), self.last_id)
@@ -101,6 +111,11 @@ def apply_requests(book: OrderBook, requests: DataFrame, ops: Sequence[str] = CH
     return _judge(book, validate_requests(requests, *ops), F.lit(True))
 
 
+def apply_legacy_requests(book: OrderBook, requests: DataFrame) -> Changes:
+    """Judge all changes by the earlier service's rules, against its table with a status and items as JSON text."""
+    return _judge(book, validate_legacy_requests(requests), F.lit(True))
+
+
 def apply_status_updates(book: OrderBook, requests: DataFrame) -> Changes:
     """Judge only the patches that send a status and nothing else. Any status may follow any other."""
     return _judge(book, validate_requests(requests, "patch"), F.col("set_fields") == F.lit(["status"]))
@@ -119,7 +134,8 @@ def _judge(book: OrderBook, validated: DataFrame, wanted: Column) -> Changes:
         renames=F.count_if(wanted & _is_rename()),
     ).where(wanted)
     judged = _with_outcomes(_concerned_part(book, typed), typed)
-    fields = [F.when(F.col("valid"), F.col(name).cast(ORDER[name].dataType)).alias(name) for name in ORDER_FIELDS]
+    stored = book.orders.schema.toNullable()
+    fields = [F.when(F.col("valid"), F.col(name).cast(stored[name].dataType)).alias(name) for name in ORDER_FIELDS]
     outcomes = stage(
         judged.select("seq", "received_at", "op", "order_id", "outcome", "errors", *fields),
         **{outcome: F.count_if(has_outcome(outcome)) for outcome in (*ACCEPTANCES, *REJECTIONS)},

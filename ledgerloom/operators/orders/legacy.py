@@ -89,5 +89,5 @@ def submit_forms(book: OrderBook, forms: DataFrame) -> Submissions:
     numbered = checked.join(winners.frame.drop("order_number"), "form_id", "left")
     judged = numbered.withColumn("outcome", outcome).drop("refusal")
     created = judged.where(F.col("id").isNotNull()).withColumn("items", items.encode_items(F.col("items")))
-    orders = book.orders.unionByName(created.select(LEGACY_ORDER.names))
+    orders = book.orders.unionByName(created.withColumn("status", fields["status"]).select(book.orders.columns))
     return Submissions(judged, OrderBook(orders, book.last_id + winners.rows))

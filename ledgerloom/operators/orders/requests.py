@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import json_values, order_rules
+from ledgerloom.functions.items import encode_items
 from ledgerloom.functions.order_rules import Rules
 from ledgerloom.schemas import ORDER_FIELDS
 
@@ -58,15 +59,25 @@ def compare_versions(requests: DataFrame) -> DataFrame:
     That service took items as bare names. A request that only it accepts comes from a client that was never updated.
     """
     typed = _with_members(distinct_requests(requests, *BODY_OPS)).select("seq", "op", "members", *_typed_members())
-    names = F.transform(json_values.as_array(F.col("members.items")), json_values.as_text)
-    legacy_errors = F.when(is_op("create"), _create_errors(legacy=True)).otherwise(_patch_errors(legacy=True))
     return (
         typed.withColumn("errors", _request_errors())
-        .withColumn("items", names)
-        .select("seq", "op", "errors", legacy_errors.alias("legacy_errors"))
+        .withColumn("items", _item_names())
+        .select("seq", "op", "errors", _request_errors(legacy=True).alias("legacy_errors"))
     )
 
 
+def validate_legacy_requests(requests: DataFrame) -> DataFrame:
+    """``validate_requests`` for the earlier service, which stores items as a JSON array of names.
+
+    It checks the status of a create, but does not store it.
+    """
+    members = _with_members(distinct_requests(requests, *CHANGE_OPS))
+    typed = members.select(*requests.columns, "members", *_typed_members()).withColumn("items", _item_names())
+    as_stored = {"items": encode_items(F.col("items")), "status": F.when(is_op("patch"), F.col("status"))}
+    judged = _with_verdict(typed, _request_errors(legacy=True))
+    return judged.withColumns(as_stored).drop("body", "members", "filled_fields")
+
+
 def validate_requests(requests: DataFrame, *ops: str) -> DataFrame:
     """The distinct requests of the given kinds, parsed and judged each by its own rules, without the raw body."""
     parsed = parse_bodies(distinct_requests(requests, *ops))
@@ -131,8 +142,12 @@ def _patch_errors(legacy: bool = False) -> Column:
     return _errors({field: ~F.array_contains("set_fields", field) | rule for field, rule in rules.items()})
 
 
-def _request_errors() -> Column:
-    return F.when(is_op("create"), _create_errors()).when(is_op("patch"), _patch_errors()).otherwise("")
+def _request_errors(legacy: bool = False) -> Column:
+    return F.when(is_op("create"), _create_errors(legacy)).when(is_op("patch"), _patch_errors(legacy)).otherwise("")
+
+
+def _item_names() -> Column:
+    return F.transform(json_values.as_array(F.col("members.items")), json_values.as_text)
 
 
 def _fields() -> dict[str, Column]:

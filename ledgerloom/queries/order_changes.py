@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import orders as jobs
-from ledgerloom.operators.orders import changes, history, serial
+from ledgerloom.operators.orders import changes, history, legacy, serial
 from ledgerloom.operators.orders.book import OrderBook
 from ledgerloom.operators.orders.changes import Changes
 from ledgerloom.operators.orders.reports import with_items_as_text
 from ledgerloom.operators.orders.requests import ALL_OPS, CHANGE_OPS
+from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import new_folder, temporary_folder
-from ledgerloom.queries.order_reports import LISTED_COLUMNS_SQL
-from ledgerloom.queries.order_validation import VALIDATED_REQUESTS_SQL
-from ledgerloom.schemas import ORDER_FIELDS
+from ledgerloom.queries.legacy_orders import DISPLAY_SQL as LEGACY_DISPLAY_SQL
+from ledgerloom.queries.order_reports import DASHBOARD_SQL, DISPLAY_SQL, LISTED_COLUMNS_SQL
+from ledgerloom.queries.order_validation import VALIDATED_REQUESTS_SQL, VERSION_VERDICTS_SQL
+from ledgerloom.schemas import ORDER, ORDER_FIELDS
 from ledgerloom.sources import order_store, releases
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.streaming import feeds
@@ -34,18 +36,27 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return releases.publish(new_folder(frame.sparkSession, name), {name: frame}).table(name)
 
 
-def _batch_sql(condition: str = "op IN ('create', 'patch', 'delete')") -> str:
+def _merged(spark: SparkSession, data_dir: str, ops: Sequence[str], *annotations: str) -> DataFrame:
+    """The table that merging the requests of the given kinds has stored."""
+    target = new_folder(spark, "orders")
+    jobs.apply_changes(spark, *_inputs(data_dir), target, ops)
+    return with_items_as_text(releases.require(spark, target).table("orders").select(*ORDER.names, *annotations))
+
+
+def _batch_sql(
+    condition: str = "op IN ('create', 'patch', 'delete')", book: str = "order_book", log: str = VALIDATED_REQUESTS_SQL
+) -> str:
     """A WITH clause that gives the ``outcomes`` of the requests that meet the condition, and the ``final`` orders."""
     sent = ", ".join(f"arg_max({field}, seq) FILTER ('{field}' IN set_fields) AS {field}" for field in ORDER_FIELDS)
     merged = ", ".join(f"coalesce(edits.{field}, known.{field}) AS {field}" for field in ORDER_FIELDS)
     return f"""
-WITH calls AS MATERIALIZED (SELECT * FROM ({VALIDATED_REQUESTS_SQL}) WHERE {condition}),
+WITH calls AS MATERIALIZED (SELECT * FROM ({log}) WHERE {condition}),
 created AS (
-    SELECT *, (SELECT coalesce(max(id), 0) FROM order_book) + row_number() OVER (ORDER BY seq) AS id
-    FROM (SELECT * FROM calls ANTI JOIN order_book USING (order_number) WHERE op = 'create' AND valid
+    SELECT *, (SELECT coalesce(max(id), 0) FROM {book}) + row_number() OVER (ORDER BY seq) AS id
+    FROM (SELECT * FROM calls ANTI JOIN {book} USING (order_number) WHERE op = 'create' AND valid
           QUALIFY seq = min(seq) OVER (PARTITION BY order_number))),
 known AS (
-    SELECT *, NULL::BIGINT AS created_seq, NULL::TIMESTAMP AS created_at FROM order_book
+    SELECT *, NULL::BIGINT AS created_seq, NULL::TIMESTAMP AS created_at FROM {book}
     UNION ALL
     SELECT id, order_number, items, amount, delivery_address, coalesce(status, 'новый'), seq, received_at FROM created),
 reaching AS (
@@ -75,8 +86,7 @@ final AS (
 
 def insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create orders in bulk: validate, refuse taken numbers and give out ids. New orders carry ``created_seq``."""
-    batch = jobs.apply_changes(spark, *_inputs(data_dir), new_folder(spark, "orders"), ["create"])
-    return with_items_as_text(batch.annotated().drop("patches"))
+    return _merged(spark, data_dir, ["create"], "created_seq")
 
 
 INSERTED_ORDERS_SQL = _batch_sql("op = 'create'") + f"SELECT {LISTED_COLUMNS_SQL}, created_seq FROM final"
@@ -84,8 +94,7 @@ INSERTED_ORDERS_SQL = _batch_sql("op = 'create'") + f"SELECT {LISTED_COLUMNS_SQL
 
 def patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply sparse updates in bulk, overwriting only the fields sent. Each order shows its accepted ``patches``."""
-    batch = jobs.apply_changes(spark, *_inputs(data_dir), new_folder(spark, "orders"), ["patch"])
-    return with_items_as_text(batch.annotated().drop("created_seq"))
+    return _merged(spark, data_dir, ["patch"], "patches")
 
 
 PATCHED_ORDERS_SQL = _batch_sql("op = 'patch'") + f"SELECT {LISTED_COLUMNS_SQL}, patches FROM final"
@@ -93,9 +102,10 @@ PATCHED_ORDERS_SQL = _batch_sql("op = 'patch'") + f"SELECT {LISTED_COLUMNS_SQL},
 
 def set_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the status-only updates; every order with its old and new status and its number of updates."""
-    batch = jobs.set_statuses(spark, *_inputs(data_dir), new_folder(spark, "orders"))
-    old = batch.before.select("id", F.col("status").alias("old_status"))
-    return old.join(batch.annotated().select("id", "status", F.col("patches").alias("updates")), "id")
+    target = new_folder(spark, "orders")
+    jobs.set_statuses(spark, *_inputs(data_dir), target)
+    stored = releases.require(spark, target).table("orders")
+    return stored.select("id", "old_status", "status", F.col("patches").alias("updates"))
 
 
 UPDATED_STATUSES_SQL = (
@@ -104,15 +114,9 @@ UPDATED_STATUSES_SQL = (
 )
 
 
-def _applied(spark: SparkSession, data_dir: str, ops: Sequence[str]) -> DataFrame:
-    target = new_folder(spark, "orders")
-    jobs.apply_changes(spark, *_inputs(data_dir), target, ops)
-    return with_items_as_text(order_store.read_book(spark, target).orders)
-
-
 def delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete orders in bulk by id, setting aside the requests that find nothing; the orders that remain."""
-    return _applied(spark, data_dir, ["delete"])
+    return _merged(spark, data_dir, ["delete"])
 
 
 REMAINING_ORDERS_SQL = _batch_sql("op = 'delete'") + f"SELECT {LISTED_COLUMNS_SQL} FROM final"
@@ -120,12 +124,46 @@ REMAINING_ORDERS_SQL = _batch_sql("op = 'delete'") + f"SELECT {LISTED_COLUMNS_SQ
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all creates, patches and deletes into the orders table as one batch; the stored result."""
-    return _applied(spark, data_dir, CHANGE_OPS)
+    return _merged(spark, data_dir, CHANGE_OPS)
 
 
 CHANGED_ORDERS_SQL = _batch_sql() + f"SELECT {LISTED_COLUMNS_SQL} FROM final"
 
 
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all changes and store the new listing and dashboard; each listed order with the figures for its status."""
+    changed, target = new_folder(spark, "orders"), new_folder(spark, "reports")
+    jobs.apply_changes(spark, *_inputs(data_dir), changed)
+    jobs.refresh_reports(spark, changed, target)
+    stored = releases.require(spark, target)
+    listing, figures = stored.table("listing"), stored.table("dashboard").drop("revenue_text")
+    return lookup(listing, figures, ["status"]).select(*listing.columns, *figures.drop("status").columns)
+
+
+REFRESHED_REPORTS_SQL = f"""{_batch_sql()}
+FROM (WITH order_book AS (FROM final)
+      SELECT * EXCLUDE (revenue_text) FROM ({DISPLAY_SQL}) JOIN ({DASHBOARD_SQL}) USING (status))
+"""
+
+
+def apply_legacy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all changes into ``legacy_orders`` by the earlier service's rules; the stored result, with item names."""
+    target, log = new_folder(spark, "orders"), table_path(data_dir, "order_requests")
+    jobs.apply_legacy_changes(spark, table_path(data_dir, "legacy_orders"), log, target)
+    return legacy.display(order_store.read_orders(spark, target))
+
+
+_LEGACY_REQUESTS_SQL = f"""
+SELECT calls.* REPLACE (coalesce(legacy_errors = '', true) AS valid, if(calls.op = 'patch', status, NULL) AS status,
+                        coalesce(list_aggregate(doc ->> '$.items[*]', 'string_agg', ', '), '') AS items)
+FROM ({VALIDATED_REQUESTS_SQL}) calls LEFT JOIN ({VERSION_VERDICTS_SQL}) USING (seq)
+"""
+CHANGED_LEGACY_ORDERS_SQL = (
+    _batch_sql(book=f"(SELECT * RENAME (item_names AS items) FROM ({LEGACY_DISPLAY_SQL}))", log=_LEGACY_REQUESTS_SQL)
+    + "SELECT id, order_number, items AS item_names, amount, delivery_address, status FROM final"
+)
+
+
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the answer to every request of the batch, lookups included, as a response log."""
     return _stored(_judged(spark, data_dir, ALL_OPS).responses(), "responses")

@@ -1,21 +1,25 @@
 """Loading landed payment files, and the layouts in which payments are stored."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.payments import volume_totals
 from ledgerloom.jobs import payments as jobs
 from ledgerloom.operators.payments import accounts, quality
-from ledgerloom.plans.scratch import materialize, new_folder
+from ledgerloom.plans.scratch import materialize, new_folder, temporary_folder
 from ledgerloom.queries import fraud_reports
 from ledgerloom.schemas import PAYMENT
 from ledgerloom.sources import catalog, landing, payment_tables
 from ledgerloom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the archived lines of ``tx_landing`` as the text files that they came in."""
-    folder = new_folder(spark, "landing")
+    """A temporary folder that holds the archived lines of ``tx_landing`` as the text files that they came in."""
+    folder = temporary_folder(spark).path
     landing.write_files(read_table(spark, data_dir, "tx_landing"), folder)
     return folder
 
@@ -87,6 +91,29 @@ FROM ({_SPLIT_LINES_SQL}) WHERE is_data
 """
 
 
+def raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the landed files as a tab- and as a comma-delimited table, and total each by hour without loading it."""
+    folder, database = _landing_folder(spark, data_dir), catalog.new_database(spark)
+
+    def totals(name: str, separator: str) -> DataFrame:
+        table = f"{database}.landed_by_{name}"
+        log.info("%s: %s", table, jobs.declare_raw_table(spark, folder, table, separator).collect())
+        hours = spark.table(table).groupBy("step").agg(*volume_totals())
+        return hours.select(F.lit(name).alias("separator"), "step", "cnt", "total_amount", "fraud_tx")
+
+    return totals("tab", "\t").union(totals("comma", ","))
+
+
+RAW_TOTALS_SQL = f"""
+SELECT separator, {_VALUES_SQL["step"]} AS step, count(*) AS cnt, sum({_VALUES_SQL["amount"]}) AS total_amount,
+       count(*) FILTER ({_VALUES_SQL["isfraud"]} = 1) AS fraud_tx
+FROM (SELECT unnest(['tab', 'comma']) AS separator,
+             unnest([string_split(line_text, chr(9)), string_split(line_text, ',')]) AS fields
+      FROM (FROM tx_landing QUALIFY line_no > min(line_no) OVER (PARTITION BY file_id)) WHERE line_text <> '')
+GROUP BY 1, 2
+"""
+
+
 def fraud_runbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole fraud analysis on the landed files; one row with a control total for each stored report."""
     return jobs.fraud_runbook(spark, _landing_folder(spark, data_dir), new_folder(spark, "runbook"))
@@ -147,9 +174,9 @@ GROUP BY step
 def write_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments partitioned by type, so that work on one type reads no other, and describe each partition."""
     table = new_folder(spark, "payments")
-    payment_tables.write_partitioned(_history(spark, data_dir), table, by=["type"])
+    payment_tables.write_by_type(_history(spark, data_dir), table)
     return (
-        payment_tables.read_payments(spark, table)
+        payment_tables.read_by_type(spark, table)
         .groupBy("type")
         .agg(
             F.count("*").alias("cnt"),

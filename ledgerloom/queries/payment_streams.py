@@ -25,7 +25,7 @@ def _replay_loads(
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payment files into the hourly table as they land, each once, and total the table by hour and type."""
-    folder, target = new_folder(spark, "landing"), new_folder(spark, "stream")
+    folder, target = temporary_folder(spark).path, new_folder(spark, "stream")
     for files in feeds.instalments(read_table(spark, data_dir, "tx_landing"), "file_id"):
         landing.write_files(files, folder)
         feeds.drain(payments.ingest_files(spark, folder, target))

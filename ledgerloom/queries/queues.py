@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import queues as reports
 from ledgerloom.plans.scratch import new_folder, temporary_folder
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.streaming import feeds, queues
 
 
@@ -14,7 +14,7 @@ def _published(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the stream of messages into durable queues, and return what the queues then hold."""
-    declared, store = read_table(spark, data_dir, "declared_queues"), new_folder(spark, "queues")
+    declared, store = table_path(data_dir, "declared_queues"), new_folder(spark, "queues")
     feed = temporary_folder(spark).path
     feeds.replay(_published(spark, data_dir), feed, lambda messages: queues.route(messages, declared, store))
     return queues.stored_messages(spark, store)
@@ -25,9 +25,29 @@ SELECT queue_name, seq, published_at, payload FROM queue_messages JOIN declared_
 """
 
 
+def declare_while_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route half the messages to the durable queues, declare all queues without stopping, and route the rest."""
+    declared, (first, second) = read_table(spark, data_dir, "declared_queues"), _published(spark, data_dir)
+    feed, store = temporary_folder(spark).path, new_folder(spark, "queues")
+    routing = queues.route(feeds.read_feed(spark, feed, first.schema), f"{store}/registry", store).start()
+    try:
+        for known, messages in ((declared.where("durable"), first), (declared, second)):
+            queues.declare(known, f"{store}/registry")
+            messages.write.parquet(feed, mode="append")
+            feeds.catch_up(routing)
+    finally:
+        routing.stop()
+    return queues.stored_messages(spark, store)
+
+
+ROUTED_ONCE_DECLARED_SQL = f"""
+{ROUTED_MESSAGES_SQL} WHERE durable OR 2 * seq::HUGEINT > (SELECT min(seq)::HUGEINT + max(seq) FROM queue_messages)
+"""
+
+
 def consume_once(spark: SparkSession, data_dir: str, queue: str = "order-events") -> DataFrame:
     """Consume one queue after each instalment and once more when nothing is pending; all that was delivered."""
-    declared, store = read_table(spark, data_dir, "declared_queues"), new_folder(spark, "queues")
+    declared, store = table_path(data_dir, "declared_queues"), new_folder(spark, "queues")
     feed, target = temporary_folder(spark).path, new_folder(spark, "consumer")
     for instalment in _published(spark, data_dir):
         feeds.replay([instalment], feed, lambda messages: queues.route(messages, declared, store))

@@ -10,13 +10,14 @@ from ledgerloom import filesystem
 from ledgerloom.plans.scratch import new_folder
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """Any text as an SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database that keeps its tables under ``location``, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({_quoted(name)}) LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER({quoted(name)}) LOCATION {quoted(location)}")
 
 
 def new_database(spark: SparkSession) -> str:
@@ -28,31 +29,32 @@ def new_database(spark: SparkSession) -> str:
 
 def create_table(spark: SparkSession, table: str, columns: str) -> None:
     """Create an empty Parquet table from column definitions in SQL. One that exists keeps its rows."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(table)}) ({columns}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER({quoted(table)}) ({columns}) USING parquet")
 
 
 def register_partitioned(spark: SparkSession, table: str, path: str, schema: StructType, by: str) -> None:
     """Make a partitioned Parquet folder known to SQL under a name, or pick up the partitions that it has gained.
 
-    The table is external: dropping it leaves the files alone.
+    The table is external: dropping it leaves the files alone. A folder with another layout is refused.
     """
+    filesystem.require_layout(spark, path, [by])
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({_quoted(table)}) ({schema.toDDL()})"
-        f" USING parquet PARTITIONED BY (`{by}`) LOCATION {_quoted(filesystem.qualified(spark, path))}"
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER({quoted(table)}) ({schema.toDDL()})"
+        f" USING parquet PARTITIONED BY (`{by}`) LOCATION {quoted(filesystem.qualified(spark, path))}"
     )
     spark.catalog.recoverPartitions(table)
 
 
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that holds a table's files."""
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({_quoted(table)})").collect()
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({quoted(table)})").collect()
     return {row.col_name: row.data_type for row in details}["Location"]
 
 
 def _too_long(spark: SparkSession, table: str) -> Column:
     """Some value exceeds the length that the table declares for its column."""
     condition = F.lit(False)
-    for name, kind, _ in spark.sql(f"DESCRIBE TABLE IDENTIFIER({_quoted(table)})").collect():
+    for name, kind, _ in spark.sql(f"DESCRIBE TABLE IDENTIFIER({quoted(table)})").collect():
         if kind.startswith("varchar("):
             condition |= F.length(name) > int(kind.removeprefix("varchar(").removesuffix(")"))
     return F.coalesce(condition, F.lit(False))
@@ -72,4 +74,4 @@ def append_fitting(rows: DataFrame, table: str) -> DataFrame:
 def add_column(spark: SparkSession, table: str, name: str, kind: str, default: str) -> None:
     """Add a last column unless it is there. No file is rewritten: rows from before read the default."""
     if name.lower() not in map(str.lower, spark.table(table).columns):
-        spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(table)}) ADD COLUMN `{name}` {kind} DEFAULT {_quoted(default)}")
+        spark.sql(f"ALTER TABLE IDENTIFIER({quoted(table)}) ADD COLUMN `{name}` {kind} DEFAULT {quoted(default)}")

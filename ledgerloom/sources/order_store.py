@@ -1,6 +1,7 @@
 """Order books on disk: a release with the table ``orders``, the id counter, and any tables that go with them.
 
-The readers take the output of an earlier job as well as a plain Parquet table of orders.
+The readers take the output of an earlier job as well as a plain Parquet table of orders. Without a ``schema``, a plain
+table is read with the columns that it has.
 """
 
 from typing import Any
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.orders.book import OrderBook
+from ledgerloom.operators.orders.changes import ANNOTATIONS
 from ledgerloom.schemas import ORDER
 from ledgerloom.sources import releases
 from ledgerloom.sources.releases import Release
@@ -21,24 +23,19 @@ def publish_book(book: OrderBook, folder: str, beside: dict[str, DataFrame] | No
 
 
 def book_of(release: Release) -> OrderBook:
-    """The book that a release holds."""
-    return OrderBook(release.table("orders"), release.facts["last_id"])
+    """The book that a release holds, without the notes on what its last batch did."""
+    return OrderBook(release.table("orders").drop(*ANNOTATIONS), release.facts["last_id"])
 
 
-def read_book(spark: SparkSession, path: str, schema: StructType = ORDER) -> OrderBook:
+def read_book(spark: SparkSession, path: str, schema: StructType | None = ORDER) -> OrderBook:
     """The orders with their id counter, which for a plain table is its highest id."""
-    release = _finished_release(spark, path)
-    return book_of(release) if release else OrderBook.of(read_parquet(spark, path, schema))
+    if releases.was_begun(spark, path):
+        return book_of(releases.require(spark, path))
+    return OrderBook.of(read_orders(spark, path, schema))
 
 
-def read_orders(spark: SparkSession, path: str, schema: StructType = ORDER) -> DataFrame:
+def read_orders(spark: SparkSession, path: str, schema: StructType | None = ORDER) -> DataFrame:
     """The orders alone."""
-    release = _finished_release(spark, path)
-    return release.table("orders") if release else read_parquet(spark, path, schema)
-
-
-def _finished_release(spark: SparkSession, path: str) -> Release | None:
-    release = releases.find(spark, path)
-    if release is None and releases.was_begun(spark, path):
-        raise ValueError(f"The job that writes {path} has not finished")
-    return release
+    if releases.was_begun(spark, path):
+        return book_of(releases.require(spark, path)).orders
+    return read_parquet(spark, path, schema) if schema else spark.read.parquet(path)

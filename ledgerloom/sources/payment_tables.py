@@ -8,14 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerloom import filesystem
 from ledgerloom.schemas import PAYMENT
 from ledgerloom.sources import catalog
 from ledgerloom.sources.tables import empty_table, read_parquet
 
-# A scan by bucket gives each bucket to one task, which stops paying once the table is larger than this.
-_MAX_BUCKETED_SCAN_BYTES = 2 << 30
+# A type that is unfit for a folder name is filed under this mark and its digest.
+_DIGEST_MARK = "~"
+_PLAIN_TYPE = rf"\A(?!{_DIGEST_MARK}|__HIVE_DEFAULT_PARTITION__)\p{{Print}}{{0,64}}\z"
 
 
 def _write(payments: DataFrame, path: str, by: Sequence[str], overwrite: str) -> None:
@@ -31,11 +33,27 @@ def write_partitioned(payments: DataFrame, path: str, by: Sequence[str] = ("step
 
 def overwrite_partitions(payments: DataFrame, path: str, by: Sequence[str] = ("step",)) -> None:
     """Replace the partitions that occur in ``payments`` and leave the files of all others alone. Safe to repeat."""
+    filesystem.require_layout(payments.sparkSession, path, by)
     _write(payments, path, by, "dynamic")
 
 
+def write_by_type(payments: DataFrame, path: str) -> None:
+    """Store payments partitioned by type, whatever its text, in place of any earlier table. An empty type is null."""
+    exact = F.when(~F.col("type").rlike(_PLAIN_TYPE), F.col("type"))
+    folder = F.coalesce(F.concat(F.lit(_DIGEST_MARK), F.sha2(exact, 256)), "type")
+    write_partitioned(payments.withColumns({"exact_type": exact, "type": folder}), path, by=["type"])
+
+
+def read_by_type(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_by_type`` stored. A filter on the type opens only that folder and those named by digests."""
+    stored = read_parquet(spark, path, StructType([*PAYMENT, StructField("exact_type", StringType())]))
+    is_digest = F.coalesce(F.col("type").startswith(_DIGEST_MARK), F.lit(False))
+    restored = stored.where(is_digest).withColumn("type", F.col("exact_type"))
+    return stored.where(~is_digest).union(restored).select(PAYMENT.names)
+
+
 def read_payments(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
-    """Read a table in any of these layouts. The declared schema keeps a type such as ``007`` from becoming a number."""
+    """Read a table that is unpartitioned, bucketed or partitioned by hour."""
     if missing_ok and not filesystem.exists(spark, path):
         return empty_table(spark, PAYMENT)
     return read_parquet(spark, path, PAYMENT).select(PAYMENT.names)
@@ -52,7 +70,9 @@ def write_bucketed(payments: DataFrame, table: str, by: str = "nameorig", bucket
     )
 
 
-def read_bucketed(spark: SparkSession, table: str, max_bytes: int = _MAX_BUCKETED_SCAN_BYTES) -> DataFrame:
-    """Read a bucketed table for grouping: by bucket and without a shuffle, or by file once its buckets are too big."""
-    location = catalog.table_location(spark, table)
-    return spark.table(table) if filesystem.size_bytes(spark, location) <= max_bytes else read_payments(spark, location)
+def read_bucketed(spark: SparkSession, table: str, by_file: bool = False) -> DataFrame:
+    """Read a bucketed table, so that grouping by its key needs no shuffle. That takes a task per bucket.
+
+    ``by_file`` gives that up for as many tasks as the table's size calls for, which suits a table with a hot bucket.
+    """
+    return read_payments(spark, catalog.table_location(spark, table)) if by_file else spark.table(table)

@@ -1,11 +1,12 @@
 """Sets of Parquet tables that become visible together or not at all.
 
-Parquet folders have no transactions. A release is a folder of tables plus a manifest that is filled in last, and
-readers ignore it until then. A job that stopped halfway simply publishes the same release again.
+Parquet folders have no transactions. A release is a folder with a manifest, which names the subfolder that holds its
+tables. Publishing fills the other of two such subfolders and replaces the manifest last. So a job that stops halfway
+leaves the earlier release readable, and a folder never holds more than the current release and the one before it.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -18,6 +19,7 @@ from ledgerloom import filesystem
 from ledgerloom.sources.tables import empty_table
 
 _MANIFEST = "_manifest.json"
+_FIRST_SIDE, _SECOND_SIDE = "a", "b"
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,7 @@ class Release:
 
     spark: SparkSession
     folder: str
+    side: str
     schemas: Mapping[str, dict]
     facts: Mapping[str, Any]
 
@@ -33,25 +36,36 @@ class Release:
         """Read one of the tables."""
         return read_together([self], name)
 
+    def path(self, name: str) -> str:
+        """The Parquet folder of one of the tables."""
+        return f"{self.folder}/{self.side}/{name}"
+
+    def manifest(self) -> dict[str, Any]:
+        """What it takes, beside the folder, to open the release again."""
+        return {"side": self.side, "schemas": self.schemas, "facts": self.facts}
+
 
 def publish(folder: str, tables: Mapping[str, DataFrame], **facts: Any) -> Release:
-    """Write ``tables`` as subfolders, side by side so that one's slowest task idles no cluster, then the manifest."""
+    """Write ``tables``, side by side so that one's slowest task idles no cluster, and then the manifest."""
     spark = next(iter(tables.values())).sparkSession
-    manifest = f"{folder}/{_MANIFEST}"
+    current = find(spark, folder)
+    side = _SECOND_SIDE if current and current.side == _FIRST_SIDE else _FIRST_SIDE
+    release = Release(spark, folder, side, {name: frame.schema.jsonValue() for name, frame in tables.items()}, facts)
     for name in tables:
-        filesystem.require_replaceable(spark, f"{folder}/{name}")
-    filesystem.write_text(spark, manifest, "")
+        filesystem.require_replaceable(spark, release.path(name))
 
     def write(name: str) -> None:
-        tables[name].write.parquet(f"{folder}/{name}", mode="overwrite")
+        tables[name].write.parquet(release.path(name), mode="overwrite")
 
+    if not current:
+        filesystem.write_text(spark, f"{folder}/{_MANIFEST}", "")
     with ThreadPoolExecutor(len(tables)) as pool:
         # Each thread needs its own copy of the caller's job group and scheduler pool.
         for writing in [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]:
             writing.result()
-    schemas = {name: frame.schema.jsonValue() for name, frame in tables.items()}
-    filesystem.write_text(spark, manifest, json.dumps({"schemas": schemas, "facts": facts}))
-    return Release(spark, folder, schemas, facts)
+    store = filesystem.replace_text if current else filesystem.write_text
+    store(spark, f"{folder}/{_MANIFEST}", json.dumps(release.manifest()))
+    return release
 
 
 def was_begun(spark: SparkSession, folder: str) -> bool:
@@ -60,7 +74,7 @@ def was_begun(spark: SparkSession, folder: str) -> bool:
 
 
 def find(spark: SparkSession, folder: str) -> Release | None:
-    """The release in a folder, or None if there is none or it is still being written."""
+    """The release in a folder, or None if there is none or the first is still being written."""
     if not was_begun(spark, folder):
         return None
     try:
@@ -69,9 +83,16 @@ def find(spark: SparkSession, folder: str) -> Release | None:
         return None
 
 
-def numbered(root: str, *numbers: int) -> str:
+def require(spark: SparkSession, folder: str) -> Release:
+    """The release in a folder, which must have one."""
+    if release := find(spark, folder):
+        return release
+    raise ValueError(f"The job that writes {folder} has not finished")
+
+
+def numbered(root: str, number: int) -> str:
     """The folder for one of a series of releases. Their names sort as their numbers do."""
-    return f"{root}/" + "-".join(f"{number:010d}" for number in numbers)
+    return f"{root}/{number:010d}"
 
 
 def newest_first(spark: SparkSession, root: str) -> Iterator[Release]:
@@ -86,13 +107,13 @@ def latest(spark: SparkSession, root: str) -> Release | None:
     return next(newest_first(spark, root), None)
 
 
-def read_together(series: list[Release], name: str) -> DataFrame:
+def read_together(series: Sequence[Release], name: str) -> DataFrame:
     """The rows of one table in several releases, as a single scan."""
     schema = StructType.fromJson(series[0].schemas[name])
-    return series[0].spark.read.schema(schema).parquet(*(f"{release.folder}/{name}" for release in series))
+    return series[0].spark.read.schema(schema).parquet(*(release.path(name) for release in series))
 
 
-def read_all(spark: SparkSession, root: str, name: str, schema: StructType | str) -> DataFrame:
-    """The rows of one table in all complete releases of a series; none before the first."""
-    series = list(newest_first(spark, root))
-    return read_together(series, name) if series else empty_table(spark, schema)
+def read_all(spark: SparkSession, series: Sequence[Release], name: str, schema: StructType | str) -> DataFrame:
+    """The rows of one table in those releases that have it; none if no release does."""
+    having = [release for release in series if name in release.schemas]
+    return read_together(having, name) if having else empty_table(spark, schema)

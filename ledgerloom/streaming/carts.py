@@ -1,20 +1,19 @@
 """Open carts, kept current from a stream of actions.
 
 Spark's per-key state would hand all of a session's new actions to one task. The batch operator splits long sessions
-instead, so the carts live in a table, of which each micro-batch rewrites only the sessions that acted.
+instead, so the carts live in a table with a row per item. A micro-batch writes only the items that came or went.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.operators.carts import CART, carts_after
+from ledgerloom.operators.carts import HELD_ITEM, HELD_KEY, cart_changes
 from ledgerloom.streaming.sinks import KeyedTable, each_batch
 
 
 def open_carts(spark: SparkSession, target: str) -> KeyedTable:
-    """The table that ``follow_carts`` keeps: one row per session with something in its cart."""
-    schema = f"session_id bigint, cart {CART}"
-    return KeyedTable(spark, f"{target}/carts", schema, ["session_id"], keep="size(cart) > 0")
+    """The table that ``follow_carts`` keeps: one row per item that is in a cart."""
+    return KeyedTable(spark, f"{target}/carts", HELD_ITEM, HELD_KEY, keep="name IS NOT NULL")
 
 
 def follow_carts(events: DataFrame, target: str) -> DataStreamWriter:
@@ -23,6 +22,6 @@ def follow_carts(events: DataFrame, target: str) -> DataStreamWriter:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if not table.holds(batch_id):
-            table.upsert(carts_after(batch, table.read()), batch_id)
+            table.upsert(cart_changes(batch, table.read()), batch_id)
 
     return each_batch(events, target, update)

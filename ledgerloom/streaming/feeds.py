@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -28,6 +28,13 @@ def drain(writer: DataStreamWriter) -> None:
         query.stop()
 
 
+def catch_up(running: StreamingQuery) -> None:
+    """Wait until a running stream has processed all files that are there now."""
+    # The first wait can be ended by a trigger that listed the folder just before the last files came.
+    running.processAllAvailable()
+    running.processAllAvailable()
+
+
 def instalments(table: DataFrame, by: str, parts: int = 2) -> list[DataFrame]:
     """Cut a table into consecutive, equally wide ranges of a non-null integer column. Some may be empty."""
     low, high = (bound or 0 for bound in table.agg(F.min(by), F.max(by)).first())

@@ -1,19 +1,26 @@
 """The orders table, kept current from a stream of requests.
 
-Each daily delivery is applied as one batch to the book that the one before left, and published as a complete release.
-Readers take the newest, so they never see a half-written table. A delivery that is spread over several micro-batches
-counts as several batches, so its files should appear in the feed together.
+Each daily delivery is applied as one batch to the book that the ones before it left. Its release holds its requests,
+the rejected ones, and only the orders that it changed; readers lay those over a full copy, which is renewed now and
+then. If more of a delivery arrives later, it is applied again as a whole, and so are any deliveries after it. The
+result therefore depends on neither how files are cut nor when they arrive.
+
+An index names the releases that count. It is replaced in one step, so readers never see a half-written table.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgerloom.jobs.orders import publish_changes
+from ledgerloom import filesystem
 from ledgerloom.operators.orders import changes, reports
 from ledgerloom.operators.orders.book import OrderBook
 from ledgerloom.sources import order_store, releases
-from ledgerloom.streaming.sinks import each_batch
+from ledgerloom.sources.releases import Release
+from ledgerloom.streaming.sinks import each_batch, overlay
 
 _STATISTICS = "batch_no int, status string, order_count bigint, revenue double, items_sold bigint"
 _REJECTED = "seq bigint, op string, order_id bigint, order_number string, reason string, errors string"
@@ -21,37 +28,81 @@ _REJECTED = "seq bigint, op string, order_id bigint, order_number string, reason
 
 def current_book(spark: SparkSession, start_path: str, target: str) -> OrderBook:
     """The newest complete book of ``follow_requests``, or the one that it starts from."""
-    release = releases.latest(spark, f"{target}/books")
-    return order_store.book_of(release) if release else order_store.read_book(spark, start_path)
+    return _book_after(spark, start_path, target, applied_deliveries(spark, target))
+
+
+def applied_deliveries(spark: SparkSession, target: str) -> list[Release]:
+    """The release of each delivery so far, in ascending ``batch_no``."""
+    index = f"{target}/deliveries.json"
+    manifests = json.loads(filesystem.read_text(spark, index)) if filesystem.exists(spark, index) else []
+    return [Release(spark, _folder(target, manifest["facts"]["batch_no"]), **manifest) for manifest in manifests]
 
 
 def rejected_requests(spark: SparkSession, target: str) -> DataFrame:
-    """The rejected requests of all batches so far, with their reasons."""
-    return releases.read_all(spark, f"{target}/books", "rejected", _REJECTED)
+    """The rejected requests of all deliveries so far, with their reasons."""
+    return releases.read_all(spark, applied_deliveries(spark, target), "rejected", _REJECTED)
 
 
 def statistics_history(spark: SparkSession, target: str) -> DataFrame:
     """Orders, revenue and items sold per status, as they stood after each ``batch_no``."""
-    return releases.read_all(spark, f"{target}/statistics", "statuses", _STATISTICS)
+    return releases.read_all(spark, applied_deliveries(spark, target), "statuses", _STATISTICS)
 
 
 def follow_requests(
-    requests: DataFrame, start_path: str, target: str, with_statistics: bool = False
+    requests: DataFrame, start_path: str, target: str, with_statistics: bool = False, rewrite_every: int = 8
 ) -> DataStreamWriter:
-    """Apply requests in ascending ``batch_no`` to the book at ``start_path``, optionally recording its statistics."""
+    """Apply requests in ascending ``batch_no`` to the book at ``start_path``, optionally recording its statistics.
+
+    The book at ``start_path`` must stay in place. After ``rewrite_every`` deliveries a new full copy replaces the old.
+    """
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         spark = arrived.sparkSession
-        deliveries = sorted(row.batch_no for row in arrived.select("batch_no").distinct().collect())
-        for place, batch_no in enumerate(deliveries):
-            folder = releases.numbered(f"{target}/books", batch_id, place)
-            release = releases.find(spark, folder)
-            if release is None:
-                book = current_book(spark, start_path, target)
-                judged = changes.apply_requests(book, arrived.where(F.col("batch_no") == batch_no))
-                release = publish_changes(judged, folder, batch_no=batch_no)
-            if with_statistics:
-                statuses = reports.status_totals(release.table("orders")).select(F.lit(batch_no).alias("batch_no"), "*")
-                releases.publish(releases.numbered(f"{target}/statistics", batch_id, place), {"statuses": statuses})
+        known = {release.facts["batch_no"]: release for release in applied_deliveries(spark, target)}
+        numbers = {row.batch_no for row in arrived.select("batch_no").distinct().collect()}
+        applied = [release for number, release in known.items() if all(number < other for other in numbers)]
+        for number in sorted(numbers | known.keys())[len(applied) :]:
+            release = releases.find(spark, _folder(target, number))
+            if release is None or release.facts["batch_id"] != batch_id:
+                whole = arrived.where(F.col("batch_no") == number)
+                whole = whole.unionByName(known[number].table("requests")) if number in known else whole
+                release = publish(whole, _book_after(spark, start_path, target, applied), number, batch_id)
+            applied.append(release)
+            if all(number >= other for other in known):
+                index = json.dumps([release.manifest() for release in applied])
+                filesystem.replace_text(spark, f"{target}/deliveries.json", index)
+        # The newest delivery is the likeliest to grow, so a copy leaves it out.
+        if len(applied) - 1 - _covered(releases.find(spark, f"{target}/book"), applied) >= rewrite_every:
+            book = _book_after(spark, start_path, target, applied[:-1])
+            order_store.publish_book(book, f"{target}/book", through=applied[-2].facts)
+
+    def publish(delivery: DataFrame, book: OrderBook, number: int, batch_id: int) -> Release:
+        judged, batch_no = changes.apply_requests(book, delivery), F.lit(number).alias("batch_no")
+        tables = {"requests": delivery, "changes": judged.delta().select(batch_no, "*"), "rejected": judged.rejected()}
+        if with_statistics:
+            tables["statuses"] = reports.status_totals(judged.after().orders).select(batch_no, "*")
+        facts = {"batch_no": number, "batch_id": batch_id, "last_id": judged.last_id, "outcomes": judged.tally}
+        return releases.publish(_folder(target, number), tables, **facts)
 
     return each_batch(requests, target, apply)
+
+
+def _folder(target: str, batch_no: int) -> str:
+    return f"{target}/deliveries/{batch_no}"
+
+
+def _covered(copy: Release | None, deliveries: Sequence[Release]) -> int:
+    """How many of the deliveries a full copy includes: none if one of those has been applied again since."""
+    matching = (place for place, last in enumerate(deliveries, 1) if copy and last.facts == copy.facts["through"])
+    return next(matching, 0)
+
+
+def _book_after(spark: SparkSession, start_path: str, target: str, deliveries: Sequence[Release]) -> OrderBook:
+    if not deliveries:
+        return order_store.read_book(spark, start_path)
+    copy = releases.find(spark, f"{target}/book")
+    covered = _covered(copy, deliveries)
+    orders = copy.table("orders") if covered else order_store.read_orders(spark, start_path)
+    if since := deliveries[covered:]:
+        orders = overlay(orders, releases.read_together(since, "changes"), ["id"], "batch_no", "NOT deleted")
+    return OrderBook(orders, deliveries[-1].facts["last_id"])

@@ -10,7 +10,7 @@ from ledgerloom.plans.scratch import materialize
 from ledgerloom.sources import landing, payment_tables, releases
 from ledgerloom.sources.tables import empty_table
 from ledgerloom.streaming.feeds import file_reader
-from ledgerloom.streaming.sinks import KeyedTable, each_batch
+from ledgerloom.streaming.sinks import KeyedTable, append_each_batch, each_batch
 
 _HOUR = (
     "step int, cnt bigint, total_amount double, fraud_tx bigint,"
@@ -23,14 +23,13 @@ _ALERT = "load_day int, step int, type string, amount double, nameorig string, n
 def ingest_files(spark: SparkSession, landing_folder: str, target: str) -> DataStreamWriter:
     """Append each landed file, once, to the hourly table ``target/payments``.
 
-    Below its hour, each micro-batch owns a partition, so a batch that is delivered again replaces only its own rows.
+    The table has the layout of a batch load, so its hours can be reloaded and it can be registered for SQL.
     """
 
-    def append(lines: DataFrame, batch_id: int) -> None:
-        payments = landing.parse_files(lines).payments.withColumn("arrival", F.lit(batch_id))
-        payment_tables.overwrite_partitions(payments, f"{target}/payments", by=["step", "arrival"])
+    def parse(lines: DataFrame) -> DataFrame:
+        return landing.parse_files(lines).payments.hint("rebalance", "step")
 
-    return each_batch(landing.scan_files(file_reader(spark), landing_folder), target, append)
+    return append_each_batch(landing.scan_files(file_reader(spark), landing_folder), target, "payments", "step", parse)
 
 
 def ingested_payments(spark: SparkSession, target: str) -> DataFrame:
@@ -58,7 +57,7 @@ def watched_recipients(spark: SparkSession, target: str) -> KeyedTable:
 
 def watch_list(spark: SparkSession, target: str) -> DataFrame:
     """The ten highest totals that ``watch_recipients`` published last."""
-    release = releases.latest(spark, f"{target}/watch_list")
+    release = releases.find(spark, f"{target}/watch_list")
     return reports.highest_totals(release.table("top") if release else empty_table(spark, _RECIPIENT))
 
 
@@ -71,7 +70,7 @@ def watch_recipients(payments: DataFrame, target: str) -> DataStreamWriter:
     def update(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
         top = reports.highest_totals(table.read())
-        releases.publish(releases.numbered(f"{target}/watch_list", batch_id), {"top": top})
+        releases.publish(f"{target}/watch_list", {"top": top})
 
     return each_batch(totals, target, update, "update")
 
@@ -98,4 +97,4 @@ def alert_on_outliers(payments: DataFrame, target: str) -> DataStreamWriter:
 
 def raised_alerts(spark: SparkSession, target: str) -> DataFrame:
     """All alerts that ``alert_on_outliers`` has raised."""
-    return releases.read_all(spark, f"{target}/batches", "alerts", _ALERT)
+    return releases.read_all(spark, list(releases.newest_first(spark, f"{target}/batches")), "alerts", _ALERT)

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerloom import filesystem
 from ledgerloom.functions.times import hour_start
 from ledgerloom.operators.queues import payload_bytes, traffic_totals
 from ledgerloom.plans.joins import fits_in_memory
 from ledgerloom.plans.scratch import stage
+from ledgerloom.schemas import QUEUE
 from ledgerloom.session import shuffle_partitions
-from ledgerloom.streaming.sinks import KeyedTable, each_batch
+from ledgerloom.sources.tables import empty_table, read_parquet
+from ledgerloom.streaming.feeds import file_reader
+from ledgerloom.streaming.sinks import KeyedTable, append_each_batch, each_batch
 
 _DELIVERED = "seq bigint, published_at timestamp_ntz, payload string"
 _STORED = f"queue_name string, {_DELIVERED}, queue_key string"
@@ -31,19 +35,28 @@ def _routed(messages: DataFrame, queues: DataFrame) -> DataFrame:
     return salted.join(copies, ["queue_name", "salt"], "left_semi").drop("salt")
 
 
-def _parquet_sink(stream: DataFrame, target: str) -> DataStreamWriter:
-    folders = {"path": f"{target}/messages", "checkpointLocation": f"{target}/checkpoint"}
-    return stream.writeStream.format("parquet").options(**folders)
+def declared(spark: SparkSession, registry: str) -> DataFrame:
+    """The queues in a registry, which is a Parquet table of ``queue_name`` and ``durable``; none before the first."""
+    return read_parquet(spark, registry, QUEUE) if filesystem.exists(spark, registry) else empty_table(spark, QUEUE)
 
 
-def route(messages: DataFrame, queues: DataFrame, store: str) -> DataStreamWriter:
-    """Append each message to the declared queue that its routing key names, and drop the others.
+def declare(queues: DataFrame, registry: str) -> None:
+    """Add queues to a registry folder. One that is there already stays as it is, whatever durability is asked for."""
+    absent = queues.join(declared(queues.sparkSession, registry), "queue_name", "left_anti")
+    absent.groupBy("queue_name").agg(F.max("durable").alias("durable")).write.parquet(registry, mode="append")
 
-    A queue's folder is named by a digest, because queue names can differ only in case or be unfit for a path. The
-    declarations are read once, so a new queue takes a restart.
+
+def route(messages: DataFrame, registry: str, store: str) -> DataStreamWriter:
+    """Append each message to the declared queue that its routing key names, and drop the others for good.
+
+    The registry is read anew for every micro-batch, so a queue receives messages as soon as it is declared. Its folder
+    is named by a digest, because queue names can differ only in case or be unfit for a path.
     """
-    keyed = _routed(messages, queues).withColumn("queue_key", F.sha2("queue_name", 256))
-    return _parquet_sink(keyed, store).partitionBy("queue_key")
+
+    def address(batch: DataFrame) -> DataFrame:
+        return _routed(batch, declared(batch.sparkSession, registry)).withColumn("queue_key", F.sha2("queue_name", 256))
+
+    return append_each_batch(messages, store, "messages", "queue_key", address)
 
 
 def stored_messages(spark: SparkSession, store: str) -> DataFrame:
@@ -56,9 +69,10 @@ def consume(spark: SparkSession, store: str, queue: str, target: str) -> DataStr
 
     The checkpoint is the acknowledgement. The queues themselves are only read, so every consumer has its own position.
     """
-    stored = spark.readStream.schema(_STORED).parquet(f"{store}/messages")
+    stored = file_reader(spark).schema(_STORED).parquet(f"{store}/messages")
     pending = stored.where(F.col("queue_key") == hashlib.sha256(queue.encode()).hexdigest())
-    return _parquet_sink(pending.drop("queue_name", "queue_key").dropDuplicates(["seq"]), target)
+    writer = pending.drop("queue_name", "queue_key").dropDuplicates(["seq"]).writeStream.format("parquet")
+    return writer.options(path=f"{target}/messages", checkpointLocation=f"{target}/checkpoint")
 
 
 def delivered_messages(spark: SparkSession, target: str) -> DataFrame:

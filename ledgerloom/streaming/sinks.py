@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerloom import filesystem
 from ledgerloom.plans.scratch import materialize, scratch_scope
 from ledgerloom.sources import releases
 from ledgerloom.sources.releases import Release
@@ -26,12 +27,43 @@ def each_batch(
     return writer.foreachBatch(scoped)
 
 
+def append_each_batch(
+    stream: DataFrame, target: str, table: str, by: str, prepare: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """A writer that appends every prepared micro-batch once to ``target/table``, a plain table partitioned ``by``.
+
+    A batch is written aside and its files are then moved in. One that is delivered again only finishes those moves.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark, aside = batch.sparkSession, releases.numbered(f"{target}/arrivals", batch_id)
+        if not filesystem.exists(spark, f"{aside}/_written"):
+            filesystem.require_layout(spark, f"{target}/{table}", [by])
+            prepare(batch).write.parquet(aside, mode="overwrite", partitionBy=by)
+            filesystem.write_text(spark, f"{aside}/_written", "")
+        for name in filesystem.children(spark, aside):
+            if name.startswith(f"{by}="):
+                filesystem.move_files(spark, f"{aside}/{name}", f"{target}/{table}/{name}")
+
+    filesystem.make_folder(stream.sparkSession, f"{target}/{table}")
+    return each_batch(stream, target, append)
+
+
+def overlay(rows: DataFrame, changes: DataFrame, keys: Sequence[str], version: str, keep: str = "true") -> DataFrame:
+    """Lay the change with the highest ``version`` per key over rows. One that fails the condition ``keep`` deletes."""
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct("*"), version).alias("row")).select("row.*")
+    replaced = changes.select(*(F.col(key).alias(f"new_{key}") for key in keys))
+    same_key = [F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in keys]
+    return rows.join(replaced, same_key, "left_anti").union(newest.where(keep).select(rows.columns))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key that takes upserts without being rewritten each time.
 
-    Most micro-batches store only their changed rows, which readers lay over the last full copy. Every
-    ``rewrite_every`` batches a new full copy is stored. Rows that fail the SQL condition ``keep`` count as deleted.
+    Most micro-batches store only their changed rows, which readers lay over the last full copy. After
+    ``rewrite_every`` batches a new full copy is stored and the same folders are used again, so the table keeps only its
+    current and its previous generation. Rows that fail the SQL condition ``keep`` count as deleted.
     """
 
     spark: SparkSession
@@ -43,11 +75,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table after the last complete upsert."""
-        return self._combine(self._needed_releases())
+        return self._combine(self._generation())
 
     def holds(self, batch_id: int) -> bool:
         """Whether this micro-batch has been stored."""
-        return releases.find(self.spark, releases.numbered(self.folder, batch_id)) is not None
+        return any(release.facts["batch_id"] >= batch_id for release in self._generation())
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Replace or add the rows of one micro-batch, unless that was done before."""
@@ -55,34 +87,28 @@ class KeyedTable:
             # A stateful stream commits its state only when its output is read to the end.
             changed.write.format("noop").mode("append").save()
             return
-        chain = self._needed_releases()
-        rewrite = len(chain) >= self.rewrite_every
-        # An overlay reads the changes twice, which must not run a stateful stream twice.
-        rows = self._overlay(self._combine(chain), materialize(changed)) if rewrite else changed
-        releases.publish(releases.numbered(self.folder, batch_id), {"rows": rows}, full=rewrite or not chain)
-
-    def _needed_releases(self) -> list[Release]:
-        """The last full copy, followed by the changes since."""
+        chain = self._generation()
+        place, rows = len(chain), changed.withColumn("batch_id", F.lit(batch_id))
+        if not chain:
+            rows = changed.where(self.keep)
+        elif place >= self.rewrite_every:
+            # An overlay reads the changes twice, which must not run a stateful stream twice.
+            place, rows = 0, overlay(self._combine(chain), materialize(rows), self.keys, "batch_id", self.keep)
+        releases.publish(releases.numbered(self.folder, place), {"rows": rows}, batch_id=batch_id)
+
+    def _generation(self) -> list[Release]:
+        """The full copy, followed by the changes since."""
         chain: list[Release] = []
-        for release in releases.newest_first(self.spark, self.folder):
-            chain.insert(0, release)
-            if release.facts["full"]:
+        while release := releases.find(self.spark, releases.numbered(self.folder, len(chain))):
+            if chain and release.facts["batch_id"] < chain[-1].facts["batch_id"]:
                 break
+            chain.append(release)
         return chain
 
     def _combine(self, chain: list[Release]) -> DataFrame:
         if not chain:
             return empty_table(self.spark, self.schema)
         full, *changes = chain
-        rows = full.table("rows")
         if not changes:
-            return rows.where(self.keep)
-        # Release folders sort in the order in which they were written.
-        newest = F.max_by(F.struct(*rows.columns), "_metadata.file_path").alias("row")
-        changed = releases.read_together(changes, "rows").groupBy(*self.keys).agg(newest)
-        return self._overlay(rows, changed.select("row.*"))
-
-    def _overlay(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        replaced = new.select(*(F.col(key).alias(f"new_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"new_{key}")) for key in self.keys]
-        return old.join(replaced, same_key, "left_anti").unionByName(new).where(self.keep)
+            return full.table("rows")
+        return overlay(full.table("rows"), releases.read_together(changes, "rows"), self.keys, "batch_id", self.keep)

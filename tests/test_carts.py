@@ -1,12 +1,13 @@
 """Carts against a plain-Python replay, with sessions whole and cut into pieces."""
 
 from random import Random
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.items import items_text, total_quantity
 from ledgerloom.jobs import orders as jobs
-from ledgerloom.operators import carts
+from ledgerloom.operators import carts, long_sessions
 from ledgerloom.queries import carts as queries
 from ledgerloom.sources import releases
 from ledgerloom.sources.tables import read_table
@@ -48,6 +49,17 @@ def test_a_cart_that_is_blocked_for_several_pieces_recovers_when_the_faulty_item
     assert_replayed(spark, [action(seq, 1, op, **fields) for seq, (op, fields) in enumerate(script)], piece_size=5)
 
 
+def test_a_huge_cart_is_replayed_as_a_few_runs(spark, monkeypatch):
+    size, seq, nothing = 40_000, F.col("id"), frame(spark, "cart_events", [])
+    script = {"seq": seq, "session_id": F.lit(1), "item_name": F.lit("lamp"), "item_index": (seq * 0.9).cast("int")}
+    events = spark.range(size).withColumns(script | {"op": F.when(seq % 9000 == 8999, "remove").otherwise("add")})
+    events = events.drop("id").unionByName(nothing, allowMissingColumns=True)
+    monkeypatch.setattr(long_sessions, "_replay", replays := Mock(wraps=long_sessions._replay))
+    _, left = order_model.replay_carts(events.toArrow().to_pylist())
+    assert sorted(map(tuple, carts.cart_items(carts.carts_after(events)).collect())) == sorted(left)
+    assert replays.call_args.args[0].count() < 30
+
+
 def test_placed_carts_become_valid_create_requests(spark, odd_dir, tmp_path):
     placed = jobs.check_out_carts(read_table(spark, odd_dir, "cart_events"), str(tmp_path)).where("outcome = 'placed'")
     written = releases.find(spark, str(tmp_path)).table("create_requests").collect()

@@ -12,7 +12,7 @@ from ledgerloom.sources import catalog, order_store
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.streaming import queues
 from tests.support.compare import assert_same_rows
-from tests.support.tables import HEADER, fields_of, order, request, write_tables
+from tests.support.tables import HEADER, fields_of, forget_last_commit, order, request, write_tables
 
 
 @pytest.fixture
@@ -57,6 +57,33 @@ def test_a_registered_table_answers_sql_and_follows_a_reload(run, spark, tmp_pat
     assert_same_rows(spark.sql(f"SELECT step, amount FROM {table}"), [(1, 1.0), (2, 20.0), (3, 30.0)])
 
 
+def test_ingest_register_and_reload_share_one_table(run, spark, tmp_path):
+    table, hourly = f"{catalog.new_database(spark)}.payments", tmp_path / "stream" / "payments"
+
+    def steps_after(command, folder, lines, target):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"{uuid.uuid4().hex}.csv").write_text(f"step,type\n{lines}")
+        run(command, tmp_path / folder, target)
+        run("register-payments", hourly, table)
+        return sorted(step for (step,) in spark.sql(f"SELECT step FROM {table}").collect())
+
+    assert steps_after("ingest-files", "landing", "1,A\n2,A\n2,A", hourly.parent) == [1, 2, 2]
+    assert steps_after("reload-hours", "restated", "2,B", hourly) == [1, 2]
+    forget_last_commit(hourly.parent)
+    assert steps_after("ingest-files", "landing", "1,C\n3,C", hourly.parent) == [1, 1, 2, 3]
+
+
+def test_a_table_with_another_layout_is_refused_untouched(run, spark, tmp_path):
+    spark.sql("SELECT 1 step, 0 arrival, 'A' type").write.partitionBy("step", "arrival").parquet(f"{tmp_path}/t")
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "day.csv").write_text("step,type\n1,B")
+    before = sorted(tmp_path.rglob("*"))
+    for command in (("reload-hours", tmp_path / "landing", tmp_path / "t"), ("register-payments", tmp_path / "t", "t")):
+        with pytest.raises(ValueError, match="not partitioned by step alone"):
+            run(*command)
+    assert sorted(tmp_path.rglob("*")) == before and not spark.catalog.tableExists("t")
+
+
 def test_a_generated_portfolio_gives_the_same_report_when_read_back(run, tmp_path):
     run("credit-generate", tmp_path / "drawn", "--size", 150, "--seed", 3)
     run("credit-report", tmp_path / "drawn" / "clients", tmp_path / "again")
@@ -73,12 +100,38 @@ def test_changed_orders_can_be_paged_and_looked_up(run, tmp_path):
     assert json.loads(run("get-order", tmp_path / "out", 1)) == order(1, "A")
     with pytest.raises(SystemExit, match="no order 3"):
         run("get-order", tmp_path / "out", 3)
+    run("refresh-reports", tmp_path / "out", tmp_path / "reports")
+    assert "№ заказа" in run("show-listing", tmp_path / "reports")
+    assert "$10.00" in run("show-dashboard", tmp_path / "reports")
+
+
+def test_the_earlier_database_is_changed_by_its_own_rules(run, spark, tmp_path):
+    log = [
+        request(1, "create", body=fields_of("B", items=["зонт", ""], status="not stored")),
+        request(2, "create", body=fields_of("C", items=[])),
+        request(3, "create", body=fields_of("D")),
+        request(4, "patch", 1, {"status": "отменён"}),
+        request(5, "patch", 2, {"items": []}),
+        request(6, "create", body=fields_of("E", items=["x"])),
+        request(7, "delete", 4),
+    ]
+    earlier = [order(1, "A", items='[ "\\u0061" ]'), order(2, "Z", items='["lamp"]')]
+    tables = write_tables(tmp_path / "in", legacy_orders=earlier, order_requests=log)
+    inputs = table_path(tables, "legacy_orders"), table_path(tables, "order_requests")
+    assert json.loads(run("apply-legacy-changes", *inputs, tmp_path / "once"))["invalid"] == 2
+    no_requests = table_path(write_tables(tmp_path / "none"), "order_requests")
+    run("apply-legacy-changes", tmp_path / "once", no_requests, tmp_path / "twice")
+    book = order_store.read_book(spark, str(tmp_path / "twice"))
+    expected = [(1, earlier[0]["items"], "отменён"), (2, "[]", "новый"), (3, '["зонт",""]', "новый")]
+    assert_same_rows(book.orders.select("id", "items", "status"), expected)
+    assert book.last_id == 4
 
 
 def test_orders_travel_through_a_database(run, spark, small_dir, tmp_path):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     run("load-database", table_path(small_dir, "order_book"), url)
-    run("extract-database", url, tmp_path)
+    run("extract-database", url, tmp_path, "--last-id", 10**9)
+    assert order_store.read_book(spark, str(tmp_path)).last_id == 10**9
     assert_same_rows(order_store.read_orders(spark, str(tmp_path)), read_table(spark, small_dir, "order_book"))
 
 
@@ -87,3 +140,9 @@ def test_messages_are_routed_and_consumed(run, spark, odd_dir, tmp_path):
     run("consume", tmp_path / "store", "audit/zone 2", tmp_path / "inbox")
     sent = read_table(spark, odd_dir, "queue_messages").where("routing_key = 'audit/zone 2'").drop("routing_key")
     assert_same_rows(queues.delivered_messages(spark, str(tmp_path / "inbox")), sent.distinct())
+
+
+def test_declaring_a_queue_again_changes_nothing(run, spark, tmp_path):
+    run("declare-queue", tmp_path / "registry", "jobs", "--no-durable")
+    run("declare-queue", tmp_path / "registry", "jobs")
+    assert_same_rows(queues.declared(spark, str(tmp_path / "registry")), [("jobs", False)])

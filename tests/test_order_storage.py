@@ -27,6 +27,15 @@ def test_an_interrupted_load_is_completed_without_doubling_anything(spark):
         assert_same_rows(table.extract(), frame(spark, "order_book", AWKWARD_ORDERS))
 
 
+def test_a_load_does_not_leave_outdated_rows_unreported(spark):
+    with database.embedded_database(spark) as table:
+        table.create_table()
+        table.load(frame(spark, "order_book", [order(1, "A"), order(2, "B")]))
+        with pytest.raises(database.OutdatedRowsError, match=r"\[2\]"):
+            table.load(frame(spark, "order_book", [order(1, "A"), order(2, "B", items=[]), order(3, "C")]))
+        assert table.extract().count() == 2
+
+
 def test_the_database_refuses_a_second_order_with_the_same_number(spark):
     with database.embedded_database(spark) as table:
         table.create_table()

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import payments as jobs
 from ledgerloom.operators.payments import reports
+from ledgerloom.plans import scratch
+from ledgerloom.queries import payment_storage
 from ledgerloom.schemas import PAYMENT
 from ledgerloom.sources import catalog, landing, payment_tables, releases
 from tests.support.compare import assert_same_rows, plan_of, tuples
@@ -77,11 +79,44 @@ def test_a_load_refuses_to_replace_a_folder_that_is_not_a_table(spark, tmp_path)
         jobs.load_landing(spark, folder, documents)
 
 
-def test_a_load_that_stores_too_few_rows_fails_its_check(spark, tmp_path, monkeypatch):
+def test_a_load_that_stores_too_few_rows_fails_its_check_and_spares_the_earlier_table(spark, tmp_path, monkeypatch):
+    jobs.load_landing(spark, land(tmp_path / "earlier", "day.txt", HEADER, "7"), str(tmp_path / "old"))
     write = payment_tables.write_partitioned
     monkeypatch.setattr(payment_tables, "write_partitioned", lambda rows, path: write(rows.limit(1), path))
-    with pytest.raises(jobs.LoadCheckError):
-        jobs.load_landing(spark, land(tmp_path / "landing", "day.txt", HEADER, "1", "2"), str(tmp_path / "table"))
+    for table in ("new", "old"):
+        with pytest.raises(jobs.LoadCheckError):
+            jobs.load_landing(spark, land(tmp_path / "landing", "day.txt", HEADER, "1", "2"), str(tmp_path / table))
+    assert tuples(payment_tables.read_payments(spark, str(tmp_path / "old")).select("step")) == [(7,)]
+
+
+def test_a_failed_release_leaves_the_earlier_one_whole(spark, tmp_path):
+    for size in (1, 2, 3):
+        releases.publish(str(tmp_path), {"good": spark.range(size), "bad": spark.range(size)}, size=size)
+    with pytest.raises(Exception, match="made-up outage"):
+        failing = spark.range(1, numPartitions=1).select(F.raise_error("made-up outage").cast("int").alias("id"))
+        releases.publish(str(tmp_path), {"good": spark.range(4), "bad": failing}, size=4)
+    release = releases.find(spark, str(tmp_path))
+    assert (release.facts["size"], release.table("good").count(), release.table("bad").count()) == (3, 3, 3)
+
+
+def test_no_copy_of_the_landed_text_outlives_its_scope(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    with scratch.scratch_scope():
+        loaded = payment_storage.load_landing(spark, odd_dir)
+    assert loaded.count() and not list(tmp_path.rglob("*.txt"))
+
+
+def test_a_raw_table_keeps_its_separator_sees_new_files_and_leaves_them_when_dropped(spark, tmp_path):
+    table, folder = f"{catalog.new_database(spark)}.raw", land(tmp_path, "a.txt", "1,x", "1,x", "", "2\ty", " ")
+    assert {row.cnt for row in jobs.declare_raw_table(spark, folder, table, ",").collect()} == {3}
+    jobs.declare_raw_table(spark, folder, table)
+    land(tmp_path, "b.txt", "", "3,\\N,1e999", ending="\r\n")
+    spark.catalog.refreshTable(f"{table}_lines")
+    expected = [(1, "x", None), (None, None, None), (None, None, None), (3, None, None)]
+    assert_same_rows(spark.sql(f"SELECT step, type, amount FROM {table}"), expected)
+    spark.sql(f"DROP VIEW {table}")
+    spark.sql(f"DROP TABLE {table}_lines")
+    assert len(list(tmp_path.glob("*.txt"))) == 2
 
 
 def test_the_runbook_can_be_run_again_after_a_stop(spark, tmp_path):
@@ -96,22 +131,25 @@ def test_the_runbook_can_be_run_again_after_a_stop(spark, tmp_path):
 
 
 def test_types_keep_their_text_and_a_filter_reads_only_its_partition(spark, tmp_path):
-    kinds = ["007", "7", "a/b", "x=y ", "%41", "Перевод", "2025-01-01"]
+    kinds = ["007", "7", "a/b", "x=y ", "%41", "Перевод", "2025-01-01", None]
+    kinds += ["я" * 1000, "x" * 1000, "__HIVE_DEFAULT_PARTITION__", "~marked", "\x00"]
     table = payments(spark, *({"type": kind} for kind in kinds)).select(PAYMENT.names)
-    payment_tables.write_partitioned(table, str(tmp_path), by=["type"])
-    stored = payment_tables.read_payments(spark, str(tmp_path))
-    assert_same_rows(stored, table)
-    assert "PartitionFilters: [isnotnull(type" in plan_of(stored.where(F.col("type") == "007"))
+    payment_tables.write_by_type(table, str(tmp_path))
+    assert_same_rows(payment_tables.read_by_type(spark, str(tmp_path)), table)
+    # The file of another type is corrupted on purpose, so that reading it would fail.
+    next((tmp_path / "type=7").glob("*.parquet")).write_text("not Parquet")
+    for kind in ("007", "я" * 1000):
+        assert payment_tables.read_by_type(spark, str(tmp_path)).where(F.col("type") == kind).count() == 1
 
 
 @pytest.mark.parametrize("account", ["nameorig", "namedest"])
-def test_a_bucketed_table_is_grouped_without_a_shuffle_until_it_is_too_large(spark, account):
+def test_a_bucketed_table_is_grouped_without_a_shuffle_unless_it_is_read_by_file(spark, account):
     table = f"{catalog.new_database(spark)}.payments"
     for size in (5, 30):
         rows = payments(spark, *({account: f"C{number}"} for number in range(size)))
         payment_tables.write_bucketed(rows, table, by=account)
     by_bucket = payment_tables.read_bucketed(spark, table).groupBy(account).count()
-    by_file = payment_tables.read_bucketed(spark, table, max_bytes=1).groupBy(account).count()
+    by_file = payment_tables.read_bucketed(spark, table, by_file=True).groupBy(account).count()
     assert "Exchange" not in plan_of(by_bucket) and "Exchange" in plan_of(by_file)
     assert_same_rows(by_bucket, rows.groupBy(account).count())
     assert_same_rows(by_file, by_bucket)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerloom import filesystem
 from ledgerloom.operators.carts import cart_items
+from ledgerloom.operators.orders.reports import with_items_as_text
 from ledgerloom.queries import order_changes
 from ledgerloom.queries.payment_streams import MONITORED_HOURS_SQL, OUTLIER_ALERTS_SQL, WATCHED_RECIPIENTS_SQL
 from ledgerloom.queries.queues import HOURLY_TRAFFIC_SQL, ROUTED_MESSAGES_SQL
@@ -18,19 +19,11 @@ from ledgerloom.streaming import carts, feeds, orders, payments, queues
 from ledgerloom.streaming.sinks import KeyedTable
 from tests.support import order_model
 from tests.support.compare import assert_matches_sql, assert_same_rows, side_by_side, tuples
-from tests.support.tables import HEADER, fields_of, frame, order, read_rows, request, write_tables
+from tests.support.tables import HEADER, fields_of, forget_last_commit, frame, order, read_rows, request, write_tables
 
 TOP_WATCHED_SQL = f"{WATCHED_RECIPIENTS_SQL} ORDER BY total_received DESC NULLS LAST LIMIT 10"
 
 
-def forget_last_commit(target):
-    """Leave the checkpoint as a stop just before the commit would, so that the last batch is delivered again."""
-    commits = target / "checkpoint" / "commits"
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 def replay_with_stops(table, by, folder, job):
     """Replay a table in three instalments, of which the first two are each delivered twice, and return the target."""
     target = folder / "target"
@@ -83,21 +76,23 @@ def test_each_landed_file_is_ingested_once_however_old_it_and_its_hours_are(spar
 def test_queue_streams_survive_repeated_batches_without_broadcasts(spark, odd_dir, tmp_path, as_if_large):
     messages, declared = read_table(spark, odd_dir, "queue_messages"), read_table(spark, odd_dir, "declared_queues")
 
-    def run(job):
-        return replay_with_stops(messages, "seq", tmp_path / job.__name__, lambda feed, at: job(feed, declared, at))
+    def run(job, known):
+        return replay_with_stops(messages, "seq", tmp_path / job.__name__, lambda feed, at: job(feed, known, at))
 
-    assert_matches_sql(queues.stored_messages(spark, run(queues.route)), ROUTED_MESSAGES_SQL, odd_dir)
-    traffic = queues.hourly_traffic(spark, run(queues.count_traffic)).read()
+    store = run(queues.route, table_path(odd_dir, "declared_queues"))
+    assert_matches_sql(queues.stored_messages(spark, store), ROUTED_MESSAGES_SQL, odd_dir)
+    traffic = queues.hourly_traffic(spark, run(queues.count_traffic, declared)).read()
     assert_matches_sql(traffic, HOURLY_TRAFFIC_SQL, odd_dir)
 
 
 def test_a_message_is_delivered_and_counted_once_however_late_it_is_repeated(spark, tmp_path):
     feed, store, inbox, traffic = (str(tmp_path / name) for name in ("feed", "store", "inbox", "traffic"))
     declared = frame(spark, "declared_queues", [{"queue_name": name, "durable": True} for name in ("jobs", "Jobs")])
+    queues.declare(declared, registry := str(tmp_path / "registry"))
 
     def publish_and_consume(*sent):
         rows = frame(spark, "queue_messages", [{"seq": seq, "routing_key": key, "payload": "я"} for seq, key in sent])
-        feeds.replay([rows], feed, lambda messages: queues.route(messages, declared, store))
+        feeds.replay([rows], feed, lambda messages: queues.route(messages, registry, store))
         feeds.drain(queues.count_traffic(feeds.read_feed(spark, feed, MESSAGE), declared, traffic))
         feeds.drain(queues.consume(spark, store, "jobs", inbox))
         return sorted(row.seq for row in queues.delivered_messages(spark, inbox).collect())
@@ -164,12 +159,40 @@ def test_readers_keep_the_last_whole_book_while_the_order_stream_is_down(spark,
     assert tuples(orders.rejected_requests(spark, target).select("seq", "reason")) == [(6, "duplicate_number")]
 
 
+def test_the_order_stream_does_not_depend_on_how_or_when_a_delivery_arrives(spark, tmp_path):
+    delete, create = request(5, "delete", 2), request(6, "create", body=fields_of("B"))
+    arrivals = [
+        [delete],
+        [create, delete, request(7, "create", body=fields_of("C"), batch_no=2)],
+        [request(9, "patch", 100, {"status": "first new"}, batch_no=3)],
+        [request(8, "create", body=fields_of("LATE"))],
+    ]
+    stored = [order(2, "B"), *(order(number, f"N{number}") for number in range(3, 100))]
+    start, target = table_path(write_tables(tmp_path / "in", order_book=stored), "order_book"), tmp_path / "target"
+
+    def follow(feed):
+        return orders.follow_requests(feed, start, str(target), with_statistics=True, rewrite_every=1)
+
+    for count, arrived in enumerate(arrivals, 1):
+        feeds.replay([frame(spark, "order_requests", arrived)], str(tmp_path / "feed"), follow)
+        forget_last_commit(target)
+        books = order_model.books_by_batch(stored, sum(arrivals[:count], []))
+        book = orders.current_book(spark, start, str(target))
+        assert_same_rows(with_items_as_text(book.orders), order_model.listed(books[max(books)]))
+        assert_same_rows(orders.statistics_history(spark, str(target)), statistics_of(books))
+    assert tuples(orders.rejected_requests(spark, str(target)).select("seq", "reason")) == [(6, "duplicate_number")]
+    assert [release.table("changes").count() for release in orders.applied_deliveries(spark, str(target))] == [2, 1, 1]
+    assert len(list(target.rglob("orders"))) == 2
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], keep="value > 0", rewrite_every=3)
     expected = {}
-    for batch_id, changed in enumerate([{"a": 1, None: 1}, {None: 2, "b": 2}, {"a": 0, None: 3}, {"b": 0}, {"a": 5}]):
+    batches = [{"a": 1, None: 1}, {None: 2, "b": 2}, {"a": 0, None: 3}, {"b": 0}, {"a": 5}, {"c": 6}, {"a": 0}]
+    for batch_id, changed in enumerate(batches):
         table.upsert(spark.createDataFrame(list(changed.items()), schema), batch_id)
         table.upsert(spark.createDataFrame([("stale", 9)], schema), batch_id)
         expected |= changed
         assert_same_rows(table.read(), [(key, value) for key, value in expected.items() if value])
+    assert len(list(tmp_path.rglob("rows"))) == 2 * table.rewrite_every
