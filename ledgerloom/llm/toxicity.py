@@ -34,6 +34,8 @@ _MIN_PRECISION = 0.6
 # The log likelihood ratio that a term needs against occurring regardless of the label.
 _MIN_EVIDENCE = 8.0
 _MAX_TERMS = 100_000
+# A term leads in a document if it has this share of the evidence of the strongest term there.
+_LEADING_SHARE = 0.25
 # A token's code holds its symbol in the low byte, and its weight in units of this above it.
 _WEIGHT_UNIT = 1e-4
 # The curve without labels: an intercept, and slopes for the logs of the clause weight and of the length.
@@ -44,7 +46,7 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Abusive words and stems with their weights, and the coefficients of the curve. The default has learned nothing."""
+    """Abusive words and stems with their weights, and the curve's coefficients. The default has learned nothing."""
 
     lexicon: dict[str, float] = field(default_factory=dict)
     curve: tuple[float, ...] = _PRIOR_CURVE
@@ -137,14 +139,17 @@ def _terms(word: str) -> list[str]:
     return [word, *[f"{word[:length]}-" for length in _STEM_LENGTHS if length < len(word)]]
 
 
+def _terms_in(text: str) -> set[str]:
+    return {term for word in set(_WORDS.findall(text)) for term in _terms(word)}
+
+
 def _learn_lexicon(examples: Staged) -> dict[str, float]:
     """Terms by the share of toxic documents among those that have them."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         everywhere, toxic = Counter(), Counter()
         for text, label in zip(pc.utf8_lower(batch["text"]).to_pylist(), batch["toxic"].to_pylist()):
-            terms = {term for word in set(_WORDS.findall(text)) for term in _terms(word)}
-            everywhere.update(terms)
+            everywhere.update(terms := _terms_in(text))
             toxic.update(terms if label else ())
         columns = [list(everywhere), list(everywhere.values()), [toxic.get(term, 0) for term in everywhere]]
         return pa.record_batch(columns, pa.schema({"term": pa.string(), "seen": pa.int64(), "toxic": pa.int64()}))
@@ -159,7 +164,34 @@ def _learn_lexicon(examples: Staged) -> dict[str, float]:
         .agg(precision.alias("precision"), evidence.alias("evidence"))
         .where((F.col("precision") > max(_MIN_PRECISION, math.sqrt(base))) & (F.col("evidence") >= _MIN_EVIDENCE))
     )
-    return dict(terms.orderBy(F.desc("evidence"), "term").select("term", "precision").take(_MAX_TERMS))
+    candidates = terms.orderBy(F.desc("evidence"), "term").take(_MAX_TERMS)
+    distinctive = _without_idle_stems({row.term: row.evidence for row in candidates})
+    leading = _leading_terms(examples.frame.where("toxic = 1"), distinctive)
+    return {row.term: row.precision for row in candidates if row.term in leading}
+
+
+def _without_idle_stems(evidence: dict[str, float]) -> dict[str, float]:
+    """Drop a stem that tells no more than one longer term does, so that "pathetic" does not condemn "pathway"."""
+    stems = ((stem, term) for term in evidence for stem in _terms(term.rstrip("-"))[1:])
+    idle = {stem for stem, term in stems if evidence.get(stem, 0) <= evidence[term]}
+    return {term: strength for term, strength in evidence.items() if term not in idle}
+
+
+def _leading_terms(toxic: DataFrame, evidence: dict[str, float]) -> set[str]:
+    """The terms that are among the strongest of some toxic document.
+
+    The others are bystanders, such as the rare words of one toxic text that has many near copies.
+    """
+
+    def nominate(batch: pa.RecordBatch) -> pa.RecordBatch:
+        leading = set()
+        for text in pc.utf8_lower(batch["text"]).to_pylist():
+            found = {term: evidence[term] for term in _terms_in(text) if term in evidence}
+            least = _LEADING_SHARE * max(found.values(), default=0)
+            leading.update(term for term, strength in found.items() if strength >= least)
+        return pa.record_batch({"term": pa.array(leading, pa.string())})
+
+    return {term for (term,) in map_texts(toxic, nominate, "term string").distinct().collect()}
 
 
 def _features(clause_weight: np.ndarray, words: np.ndarray) -> np.ndarray:

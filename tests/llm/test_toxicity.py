@@ -1,4 +1,4 @@
-"""The clause grammar, and the learned model against held-out labels. The abusive sentences are made up for the tests."""
+"""The clause grammar, and the model against held-out labels. The abusive sentences are made up for the tests."""
 
 import pyarrow as pa
 import pytest
@@ -50,6 +50,12 @@ def test_a_stem_is_learned_despite_odd_labels_and_covers_new_forms(spark):
     assert_same_rows(toxicity.drop_toxic(fresh, model).select("doc_id"), [(2,)])
 
 
+def test_words_that_only_near_copies_of_one_toxic_text_share_are_not_learned(spark):
+    rows = [(n, f"{prose(20, n)} {'zorg ' * (n < 60)} {'bystander' * (n < 8)}") for n in range(400)]
+    labels = spark.createDataFrame([(n, int(n < 60)) for n in range(400)], "doc_id bigint, toxic int")
+    assert toxicity.train(frame(spark, rows), labels).lexicon == {"zorg": 1.0}
+
+
 def test_odd_rows_and_no_rows(spark):
     docs, nothing = odd_frame(spark, [*ODD_ROWS, (9, "You idiot. I will kill you.")]), odd_frame(spark, [])
     labels = spark.createDataFrame([(n, int(n == 9)) for n in range(10)], "doc_id bigint, toxic int")
