@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.workers import map_batches
 
 # Working arrays are some twenty times as large as the text. A row is charged a minimum, since it has arrays of its own.
@@ -31,12 +32,25 @@ def identity() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Spark would otherwise compute it anew for each element of a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def keep_documents(docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``identity`` in the only column of ``survivors``."""
     rows = docs.select(identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
     return rows.join(survivors.toDF("identity"), "identity", "left_semi").select("row.*")
 
 
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with a ``doc_id`` in ``ids``. As a bitmap, up to 64 times as many ids fit into a broadcast."""
+    word, bit = F.expr("shiftright(bigint(doc_id), 6)"), F.expr("shiftleft(1L, int(doc_id & 63))")
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = lookup(docs.withColumn("_word", word), bitmap, ["_word"], "inner")
+    return marked.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
 def possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents with a ``doc_id`` in ``ids`` and some others, so that the join that follows moves less text."""
     cell = F.pmod(F.hash(F.col("doc_id").cast("long")), F.lit(_FILTER_CELLS))

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import filesystem
-from ledgerloom.llm.documents import id_and_text, identity, keep_documents
+from ledgerloom.llm.documents import among, id_and_text, identity, keep_documents
+from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import temporary_folder
 from ledgerloom.session import shuffle_partitions
 
@@ -31,6 +32,26 @@ _SPARE_DEPTH = 4
 _ROW_BYTES = 64
 
 
+def fold_ascii_case(text: Column) -> Column:
+    """Lower-case A-Z and nothing else. For pure ASCII, ``lower`` does the same much faster than ``translate``."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()))
+
+
+@dataclass(frozen=True)
+class Keying:
+    """How a text becomes the bytes that are compared, and those a key. A weak key only makes the chains longer."""
+
+    normalise: Callable[[Column], Column] = fold_ascii_case
+    key_of: Callable[[Column], Column] = F.xxhash64
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """The ``identity``, ``bytes`` and ``key`` of every row."""
+        content = self.normalise(F.col("text")).cast("binary").alias("bytes")
+        rows = id_and_text(docs).select(identity().alias("identity"), content)
+        return rows.withColumn("key", self.key_of(F.col("bytes")).cast("long"))
+
+
 @dataclass(frozen=True)
 class Directory:
     """For each value of a key's leading ``depth`` bits: the depth of its bucket, and the run of owners that hold it."""
@@ -122,30 +143,23 @@ class HashIndex:
             )
         )
 
+    def probe(self, docs: DataFrame, indexed: DataFrame, keying: Keying = Keying()) -> DataFrame:
+        """Per row of a later batch, whether its text is ``found`` among the ``indexed`` ones, and its ``keep_id``.
 
-def fold_ascii_case(text: Column) -> Column:
-    """Lower-case A-Z and nothing else. For pure ASCII, ``lower`` does the same much faster than ``translate``."""
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()))
-
-
-def build_index(
-    docs: DataFrame,
-    folder: str | None = None,
-    normalise: Callable[[Column], Column] = fold_ascii_case,
-    key_of: Callable[[Column], Column] = F.xxhash64,
-) -> HashIndex:
-    """Index all rows by their normalised text in a new ``folder``, by default a temporary one.
-
-    Texts are scanned twice and shuffled once. A weak ``key_of`` lengthens the chains but cannot change the groups.
-    """
-    spark = docs.sparkSession
-    folder, owners, key = folder or temporary_folder(spark).path, shuffle_partitions(spark), F.col("key")
-    keyed = (
-        id_and_text(docs)
-        .select(identity().alias("identity"), normalise(F.col("text")).cast("binary").alias("bytes"))
-        .withColumn("key", key_of(F.col("bytes")).cast("long"))
-    )
+        The batch's keys pick their chains, and only the texts that stay for those are shuffled to compare the bytes.
+        """
+        batch = keying.apply(docs)
+        chains = self.entries.join(batch.select("key").distinct(), "key")
+        stored = keying.apply(among(indexed, chains.select(F.col("members")[0]["doc_id"].alias("doc_id"))))
+        known = stored.groupBy("key", "bytes").agg(F.max("identity.doc_id").alias("keep_id"))
+        answers = lookup(batch, known.withColumn("found", F.lit(True)), ["key", "bytes"]).fillna({"found": False})
+        return answers.select("identity.doc_id", "found", "keep_id")
+
+
+def build_index(docs: DataFrame, folder: str | None = None, keying: Keying = Keying()) -> HashIndex:
+    """Index all rows in a new ``folder``, by default a temporary one. Texts are scanned twice and shuffled once."""
+    spark, keyed, key = docs.sparkSession, keying.apply(docs), F.col("key")
+    folder, owners = folder or temporary_folder(spark).path, shuffle_partitions(spark)
     directory = _plan_directory(keyed, owners)
     owner = directory.first_owner(key) + F.pmod(F.hash("identity"), directory.owner_count(key))
     chain = Window.partitionBy("owner", "key").orderBy("text_sha256")

@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import buckets, passages
-from ledgerloom.llm.documents import id_and_text, identity, map_texts, possibly_among, slices
+from ledgerloom.llm.documents import id_and_text, identity, let, map_texts, possibly_among, slices
 from ledgerloom.llm.passages import PassageRules
 from ledgerloom.llm.words import Ragged, Shingles, offsets_of
 from ledgerloom.plans.components import merge_roots
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import Staged, materialize, releasing_shuffles, stage, staged_apart
+from ledgerloom.plans.scratch import materialize, releasing_shuffles, stage, staged_apart
 from ledgerloom.plans.workers import map_batches
 
 _SKETCHES = """identity struct<doc_id: bigint, version: bigint>,
@@ -127,14 +127,15 @@ def _earlier_excerpts(docs: DataFrame, runs: DataFrame) -> DataFrame:
 def _with_excerpts(places: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the ``excerpt`` from ``start`` to ``end`` of the document with each place's ``identity``."""
 
-    def with_excerpt(place: Column) -> Column:
-        excerpt = F.substring(F.col("text").cast("binary"), place["start"] + 1, place["end"] - place["start"])
-        return place.withField("excerpt", excerpt.cast("string"))
+    def cut_from(text: Column) -> Column:
+        def excerpt(place: Column) -> Column:
+            return F.substring(text, place["start"] + 1, place["end"] - place["start"]).cast("string")
+
+        return F.transform("places", lambda place: place.withField("excerpt", excerpt(place)))
 
     wanted = places.groupBy("identity").agg(F.collect_list(F.struct("*")).alias("places"))
     texts = possibly_among(docs, places.select("identity.doc_id")).dropDuplicates(["identity"])
-    as_bytes = texts.select("identity", F.col("text").cast("binary").alias("text"))
-    return as_bytes.join(wanted.hint("merge"), "identity").select(F.inline(F.transform("places", with_excerpt)))
+    return texts.join(wanted.hint("merge"), "identity").select(F.inline(let(F.col("text").cast("binary"), cut_from)))
 
 
 def _similar_paragraphs(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

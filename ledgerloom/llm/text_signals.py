@@ -8,17 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.documents import let
+
 _SPACE = r"\x20\x09-\x0D"
 _WORD = rf"[^{_SPACE}]+"
 # A power of two, since phrases are built by doubling.
 _PHRASE_WORDS = 8
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``. Spark would otherwise compute it anew for each element of a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _matches(pattern: str) -> Callable[[Column], Column]:
     return lambda text: F.regexp_count(text, F.lit(pattern)).cast("long")
 
@@ -42,12 +39,12 @@ def word_chars(text: Column) -> Column:
 
 def duplicate_lines(text: Column) -> Column:
     """The lines that equal an earlier line."""
-    return _let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
+    return let(_lines(text), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
 def stutter_words(text: Column) -> Column:
     """The words that equal the word before them."""
-    stutters = _let(_words(text), lambda words: F.filter(words, lambda word, place: word == F.get(words, place - 1)))
+    stutters = let(_words(text), lambda words: F.filter(words, lambda word, place: word == F.get(words, place - 1)))
     return F.size(stutters).cast("long")
 
 
@@ -62,17 +59,17 @@ def repeated_words(text: Column) -> Column:
         all_differ = F.size(F.array_distinct(_phrases(words, F.xxhash64))) == F.size(words) - _PHRASE_WORDS + 1
         spelt_out = _phrases(words, lambda left, right: F.concat(left, F.lit(" "), right))
         placed = F.transform(spelt_out, lambda phrase, start: F.struct(phrase.alias("phrase"), start.alias("start")))
-        covered = _let(_let(F.sort_array(placed), _starts_of_repeats), _words_covered)
+        covered = let(let(F.sort_array(placed), _starts_of_repeats), _words_covered)
         return F.when((F.size(words) <= _PHRASE_WORDS) | all_differ, 0).otherwise(covered)
 
-    return _let(_words(text), count).cast("long")
+    return let(_words(text), count).cast("long")
 
 
 def _phrases(words: Column, join: Callable[[Column, Column], Column]) -> Column:
     """Join words to pairs, pairs to fours and so on, and drop the phrases that run past the end."""
 
     def doubled(runs: Column, length: int) -> Column:
-        return _let(runs, lambda run: F.zip_with(run, F.slice(run, length + 1, F.size(run)), lambda a, b: join(a, b)))
+        return let(runs, lambda run: F.zip_with(run, F.slice(run, length + 1, F.size(run)), lambda a, b: join(a, b)))
 
     phrases = words
     for power in range(_PHRASE_WORDS.bit_length() - 1):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import exact_dedup, queries
-from ledgerloom.llm.exact_dedup import Directory, HashIndex
+from ledgerloom.llm.exact_dedup import Directory, HashIndex, Keying
 from tests.llm.corpus import ODD_ROWS, ascii_lower, frame, odd_frame, sql_rows
 from tests.support.compare import assert_same_rows
 
@@ -18,7 +18,8 @@ def test_groups_match_sql(spark, medium_dir):
 @pytest.mark.parametrize("key_of", [F.xxhash64, F.length], ids=["hash", "colliding"])
 def test_a_hot_text_is_dealt_out_and_colliding_texts_stay_apart(spark, tmp_path, key_of):
     texts = ["Hot", "hOT"] * 400 + [f"t{number % 90:02}" for number in range(200)] + ["Éa", "éa", "éA"]
-    exact_dedup.build_index(frame(spark, list(enumerate(texts))), str(tmp_path), key_of=key_of)
+    docs, keying = frame(spark, list(enumerate(texts))), Keying(key_of=key_of)
+    exact_dedup.build_index(docs, str(tmp_path), keying)
     index = HashIndex.open(spark, str(tmp_path))
     folded = list(map(ascii_lower, texts))
     last, sizes = {text: place for place, text in enumerate(folded)}, Counter(folded)
@@ -27,6 +28,8 @@ def test_a_hot_text_is_dealt_out_and_colliding_texts_stay_apart(spark, tmp_path,
     longest_entry, longest_chain = index.entries.agg(F.max(F.size("members")), F.max("link")).first()
     assert longest_entry < 300
     assert (longest_chain > 0) == (key_of is F.length)
+    probed = index.probe(frame(spark, [(-1, "HOT"), (-2, "new"), (None, "T07")]), docs, keying)
+    assert_same_rows(probed, [(-1, True, last["hot"]), (-2, False, None), (None, True, last["t07"])])
 
 
 def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
