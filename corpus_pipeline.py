@@ -4,6 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 data folder. All but the last return the columns that they were given, whatever those are. No rows give no rows.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from ledgerloom.llm import exact_dedup, packing, simhash, substring_dedup, toxic
 from ledgerloom.llm.documents import tokenizer_file
 from ledgerloom.llm.queries import read_documents, read_labels
 from ledgerloom.plans.scratch import releasing_shuffles, staged_apart
+from ledgerloom.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if superseded:
                 superseded.discard()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the layout of the sequences")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
