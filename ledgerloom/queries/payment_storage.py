@@ -135,13 +135,14 @@ RUNBOOK_TOTALS_SQL = f"WITH transactions AS MATERIALIZED ({LANDED_PAYMENTS_SQL})
 
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What reloading the landed hours would do to the stored ones, so that an incomplete delivery can be stopped."""
-    landed = landing.parse_lines(read_table(spark, data_dir, "tx_landing"))
+    """What reloading the redelivered hours would do to the stored ones, so that an incomplete delivery is stopped."""
+    landed = landing.parse_lines(read_table(spark, data_dir, "tx_redelivery"))
     return quality.restatement_diff(_history(spark, data_dir), landed)
 
 
 RESTATEMENT_DIFF_SQL = f"""
-WITH landed AS MATERIALIZED ({LANDED_PAYMENTS_SQL}),
+WITH tx_landing AS (FROM tx_redelivery),
+landed AS MATERIALIZED ({LANDED_PAYMENTS_SQL}),
 stored AS (
     SELECT * EXCLUDE (load_day) FROM transactions old SEMI JOIN landed ON old.step IS NOT DISTINCT FROM landed.step)
 SELECT step, count(*) FILTER (change = 0) AS kept, count(*) FILTER (change < 0) AS dropped,

@@ -68,6 +68,7 @@ QUEUE = _record(queue_name=_TEXT, durable=T.BooleanType())
 TABLES = {
     "transactions": LOADED_PAYMENT,
     "tx_landing": LANDED_LINE,
+    "tx_redelivery": LANDED_LINE,
     "credit_clients": CLIENT,
     "order_book": ORDER,
     "legacy_orders": LEGACY_ORDER,

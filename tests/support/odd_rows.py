@@ -206,4 +206,5 @@ def all_tables(seed):
         "cart_events": cart_events(random),
         "queue_messages": messages(random),
         "declared_queues": [{"queue_name": name, "durable": name != "Billing"} for name in QUEUES],
+        "tx_redelivery": landed_lines(random),
     }

@@ -95,11 +95,13 @@ def test_medians_equal_sparks_own(skewed):
     assert_same_rows(distributions.exact_medians(skewed, ["key"], ["value"]), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark, as_if_large):
+@pytest.mark.parametrize("edges_per_task", [300, 250_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, as_if_large, edges_per_task):
     groups = [range(2000), range(5000, 6000), [9000]]
     edges = [(node, node + 1) for node in range(1999)] + [(node, 5000) for node in groups[1]] + [(9000, 9000)] * 2
     Random(5).shuffle(edges)
-    labels = components.connected_components(scratch.stage(spark.createDataFrame(edges, "a bigint, b bigint")))
+    staged = scratch.stage(spark.createDataFrame(edges, "a bigint, b bigint"))
+    labels = components.connected_components(staged, edges_per_task)
     found = labels.frame.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")).collect()
     assert sorted(row.nodes for row in found) == [list(group) for group in groups]
     assert all(row.component in row.nodes for row in found)
