@@ -9,7 +9,7 @@ pieces too, so that any script can be spelt.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache, partial
 from itertools import batched, pairwise
 
@@ -176,7 +176,8 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     if not models.languages:
         return id_and_text(docs).select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    # A copy has no cache yet, and each worker builds its own.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(models))
 
     def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
         evidence, languages = shared.value.log_likelihoods(batch["text"]), np.array(shared.value.languages, object)

@@ -74,7 +74,7 @@ def judge(
     A null or empty text has signals of zero, and the standard rules reject it as too short.
     """
     measured = id_and_text(docs).withColumns({name: SIGNALS[name](F.col("text")) for name in report})
-    steps = plan_cascade(measured, rules, report, sample_rows)
+    steps = plan_cascade(docs, rules, report, sample_rows)
     verdicts = [F.when(step.rule.condition(report), step.rule.name) for step in steps]
     judged = measured.withColumn("rejected_by", F.coalesce(*verdicts, F.lit(None).cast("string")))
     return judged.select("doc_id", *report, F.isnull("rejected_by").alias("kept"), "rejected_by")
@@ -85,7 +85,7 @@ def plan_cascade(
 ) -> list[Step]:
     """Order the rules by what they reject and cost on about ``sample_rows`` random documents."""
     fraction = min(sample_rows / max(docs.count(), 1), 1.0)
-    sample = docs.select("text").sample(fraction, seed=0)
+    sample = id_and_text(docs).sample(fraction, seed=0)
     sample = sample.withColumns({name: SIGNALS[name](F.col("text")) for name in known}).persist()
     try:
         conditions = [rule.condition(known) for rule in rules]

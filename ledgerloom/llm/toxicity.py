@@ -8,7 +8,7 @@ length, into a probability. Scoring shuffles nothing.
 import math
 from array import array
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -114,7 +114,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with all their columns, that score strictly below ``threshold``."""
-    shared = docs.sparkSession.sparkContext.broadcast(ToxicityModel(model.lexicon, model.curve))
+    shared = docs.sparkSession.sparkContext.broadcast(replace(model))
 
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(shared.value.match(batch["text"])["score"] < threshold)
@@ -124,7 +124,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _matched(frame: DataFrame, model: ToxicityModel, carried: str) -> DataFrame:
-    shared = frame.sparkSession.sparkContext.broadcast(ToxicityModel(model.lexicon, model.curve))
+    shared = frame.sparkSession.sparkContext.broadcast(replace(model))
     name = carried.split()[0]
 
     def match(batch: pa.RecordBatch) -> pa.RecordBatch:
