@@ -63,7 +63,14 @@ def _cut(docs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame:
     rows = docs.select(identity().alias("identity"), "text", F.struct("*").alias("whole"))
     marked = lookup(rows.select("identity", "text", F.struct(*others).alias("row")), findings, ["identity"])
     schema = marked.select("row", "text", F.col("spans").alias("removed")).schema.toNullable()
-    return map_texts(marked.drop("identity"), partial(_cut_texts, rules.min_words), schema)
+    lengths = F.transform(F.array_append(F.coalesce("excerpts", F.array()), F.col("text")), F.octet_length)
+    weight = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + F.zeroifnull(length))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_cut_texts(part, rules.min_words) for part in slices(batch, batch["weight"].to_numpy()))
+
+    return map_batches(marked.drop("identity").withColumn("weight", weight), cut, schema)
 
 
 def _findings(docs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame:
@@ -92,8 +99,12 @@ def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, rules: PassageR
     def link(tiles: DataFrame) -> DataFrame:
         name = F.md5(F.array_join(F.transform("nodes", F.base64), ""))
         named = materialize(tiles.select(name.alias("tile"), "nodes")).select("tile", F.explode("nodes").alias("node"))
-        filled = lookup(named, texts, ["node"], "inner").groupBy("tile")
-        filled = filled.agg(F.collect_list(F.struct("node", "excerpt")).alias("members"), F.sum(F.length("excerpt")))
+        filled = (
+            lookup(named, texts, ["node"], "inner")
+            .groupBy("tile")
+            .agg(F.collect_list(F.struct("node", "excerpt")), F.sum(F.octet_length("excerpt")))
+            .toDF("tile", "members", "weight")
+        )
         return map_batches(filled, partial(_similar_paragraphs, rules), "a binary, b binary")
 
     components = buckets.cluster(members, link, tile_size)
@@ -141,7 +152,7 @@ def _with_excerpts(places: DataFrame, docs: DataFrame) -> DataFrame:
 def _similar_paragraphs(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Verify the similarities within each tile, and give at most one edge per paragraph."""
     for batch in batches:
-        for part in slices(batch, batch.columns[-1].to_numpy()):
+        for part in slices(batch, batch["weight"].to_numpy()):
             nodes, texts = part["members"].flatten().flatten()
             values, offsets = passages.shingle_sets(texts, rules.shingle_words)
             borders = offsets_of(part["members"].value_lengths().to_numpy()).tolist()
@@ -154,7 +165,7 @@ def _similar_paragraphs(rules: PassageRules, batches: Iterator[pa.RecordBatch])
             yield pa.record_batch({"a": nodes.take(linked), "b": nodes.take(root[linked])})
 
 
-def _cut_texts(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_texts(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     texts, removed = batch["text"].cast(pa.binary()).to_pylist(), []
     verbatim = passages.runs_in_common(batch["text"], batch["excerpts"], min_words)
     for row, paragraphs in enumerate(batch["spans"].to_pylist()):
