@@ -11,12 +11,13 @@ the shard of its last two words. That shard can therefore derive ``N(. v w)``, a
 tables with an entry per word of the bounded vocabulary are broadcast.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
-from operator import itemgetter
+from itertools import accumulate, groupby, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import packed
 from ledgerloom.llm.documents import id_and_text, map_texts
-from ledgerloom.llm.words import GOLDEN_RATIO, Words, count_words
+from ledgerloom.llm.packed import PARCELS, Parcel, Router
+from ledgerloom.llm.words import Words, count_words
 from ledgerloom.plans.scratch import materialize, releasing_shuffles, stage
 from ledgerloom.plans.workers import map_batches
 from ledgerloom.session import shuffle_partitions
@@ -40,13 +42,17 @@ _ID_BITS = 21
 # words that follow a context once, twice and more often.
 _TRIGRAMS = 0  # v, w, u, count, and n1, n2, n3 of (u v)
 _CONTEXTS = 1  # u, v, total, n1, n2, n3
-_SPECTRUM = 2  # how many trigrams occur once, twice, three and four times
+_SPECTRUM = 2  # a count from 1 to 4, and how many trigrams have it
 _REQUESTS = 3  # doc_id, u, v, w
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Log probabilities are added up as integers in this unit, so that sums do not depend on partitioning.
 _LOG_UNIT = 2.0**-20
 _NO_ID = -(2**63)
 _SKEW_SAMPLE = 0.01
+# Sums over the bounded vocabulary need only so many shards.
+_SUMMING = Router(32)
+# Replies for ids that differ only in this many low bits go to the same shard, where they pack well together.
+_NEIGHBOUR_BITS = 8
 
 
 class _LowerOrders(NamedTuple):
@@ -65,12 +71,14 @@ class TrigramModel:
     """The stored count shards, and the broadcast vocabulary and lower orders."""
 
     counts: DataFrame
-    shards: int
+    router: Router
     vocabulary: Broadcast
     lower_orders: Broadcast
 
 
-def train(trusted: DataFrame, vocabulary_size: int = 1 << 18, shard_words: int = 500_000) -> TrigramModel:
+def train(
+    trusted: DataFrame, vocabulary_size: int = 1 << 18, shard_words: int = 500_000, fan_out: int = packed.FAN_OUT
+) -> TrigramModel:
     """Count all trigrams of the lower-cased words of all rows; a document is one sequence, and is read twice.
 
     The vocabulary is the most frequent words that occur at least twice, of which there are at most ``vocabulary_size``.
@@ -83,11 +91,11 @@ def train(trusted: DataFrame, vocabulary_size: int = 1 << 18, shard_words: int =
         words = stage(count_words(texts), total=F.sum("count"))
         vocabulary = spark.sparkContext.broadcast(_frequent_words(words.frame, vocabulary_size))
         words.discard()
-        shards = max((words.metrics["total"] or 0) // shard_words, shuffle_partitions(spark))
-        counts = materialize(_count_trigrams(texts, vocabulary, shards))
+        router = Router(max((words.metrics["total"] or 0) // shard_words, shuffle_partitions(spark)), fan_out)
+        counts = materialize(_count_trigrams(texts, vocabulary, router))
         known = len(vocabulary.value)
         lower_orders = _estimate_lower_orders(counts, known + _FIRST_WORD, unknown_words=words.rows - known + 1)
-    return TrigramModel(counts, shards, vocabulary, spark.sparkContext.broadcast(lower_orders))
+    return TrigramModel(counts, router, vocabulary, spark.sparkContext.broadcast(lower_orders))
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
@@ -159,79 +167,80 @@ def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
     return np.repeat(np.arange(len(texts)), np.diff(borders)), u, v, w
 
 
-def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, shards: int) -> DataFrame:
+def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, router: Router) -> DataFrame:
     """Count in the shard of the context, then address each trigram to the shard of its last two words."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, u, v, w = _trigrams(batch["text"], vocabulary.value)
         keys, counts = np.unique(_key(u, v, w)[w != _START], return_counts=True)
-        u, v, w = _ids(keys, 3)
-        return packed.address(_shard(u, v, shards), [u, v, w, counts])
+        return router.address(router.shard_of(keys >> _ID_BITS), [*_ids(keys, 3), counts])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in packed.received(batches):
-            keys, counts = packed.sum_by_key((_key(*parcel["columns"][:3]), parcel["columns"][3]) for parcel in parcels)
+            keys, counts = packed.sum_by_key((_key(*parcel.columns[:3]), parcel.columns[3]) for parcel in parcels)
             (u, v, w), firsts = _ids(keys, 3), np.flatnonzero(np.diff(keys >> _ID_BITS, prepend=-1))
             followers = [np.add.reduceat(np.minimum(counts, 3) == times, firsts) for times in (1, 2, 3)]
             spread = [np.repeat(column, np.diff(firsts, append=len(keys))) for column in followers]
-            yield packed.address(_shard(v, w, shards), [v, w, u, counts, *spread], _TRIGRAMS)
+            yield router.address(router.shard_of(_key(v, w)), [v, w, u, counts, *spread], _TRIGRAMS)
             u, v, totals = u[firsts], v[firsts], np.add.reduceat(counts, firsts)
-            yield packed.address(_shard(u, v, shards), [u, v, totals, *followers], _CONTEXTS)
-            yield packed.address(np.zeros(4, dtype=np.int64), [_spectrum(counts)], _SPECTRUM)
+            own = router.shard_of(_key(u, v))
+            yield router.address(own, [u, v, totals, *followers], _CONTEXTS)
+            yield router.address(np.full(4, own[0] % _SUMMING.shards), [np.arange(1, 5), _spectrum(counts)], _SPECTRUM)
 
-    return map_batches(packed.deliver(map_texts(texts, count, packed.PARCELS)), add_up, packed.PARCELS)
+    by_context = packed.deliver(router.relay(map_texts(texts, count, PARCELS)))
+    return router.relay(map_batches(by_context, add_up, PARCELS))
+
+
+def _summed(parcels: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Add up parcels of a small key and some values into a table with a row per value and a column per key."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in packed.received(batches):
+            sums = packed.sum_by_key(parcel.columns for parcel in some)
+            yield pa.record_batch({"columns": [list(map(packed.pack, sums))]})
+
+    table = np.zeros(shape, dtype=np.int64)
+    for (columns,) in map_batches(packed.deliver(parcels), add_up, "columns array<binary>").collect():
+        keys, *values = map(packed.unpack, columns)
+        table[:, keys] += values
+    return table
 
 
 def _estimate_lower_orders(counts: DataFrame, size: int, unknown_words: int) -> _LowerOrders:
     """Gather, per word, the statistics of the bigrams that start with it and the number of those that end with it."""
 
-    def tally(parcels: Iterator[dict]) -> list[np.ndarray]:
-        keys = (_key(*parcel["columns"]) for parcel in parcels)
+    def tally(parcels: Iterator[Parcel]) -> pa.RecordBatch:
+        keys = (_key(*parcel.columns) for parcel in parcels)
         pairs, preceding = packed.sum_by_key((key, np.ones_like(key)) for key in keys)
         v, w = _ids(pairs, 2)
         by_times = [np.bincount(v[preceding == times], minlength=size) for times in (1, 2, 3, 4)]
         totals = np.bincount(v, preceding, size).astype(np.int64)
         columns = np.array([*by_times, np.bincount(v, minlength=size), totals, np.bincount(w, minlength=size)])
-        return [seen := np.flatnonzero(columns.any(axis=0)), *columns[:, seen]]
-
-    def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in map(tally, packed.received(batches)):
-            yield packed.address(columns[0] % partitions, columns)
-
-    def per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcels in packed.received(batches):
-            columns = packed.sum_by_key(parcel["columns"] for parcel in parcels)
-            yield packed.address(np.zeros_like(columns[0]), columns)
-
-    partitions = min(shuffle_partitions(counts.sparkSession), size // 4096 + 1)
-    pairs = counts.where(F.col("kind") == _TRIGRAMS).withColumn("columns", F.slice("columns", 1, 2))
-    partial = map_batches(packed.deliver(pairs), per_shard, packed.PARCELS)
-    table = np.zeros((7, size), dtype=np.int64)
-    for parcel in map_batches(packed.deliver(partial), per_word, packed.PARCELS).collect():
-        words, *columns = map(packed.unpack, parcel["columns"])
-        table[:, words] = columns
-    spectra = (packed.unpack(parcel["columns"][0]) for parcel in counts.where(F.col("kind") == _SPECTRUM).collect())
+        seen = np.flatnonzero(columns.any(axis=0))
+        return _SUMMING.address(seen * _SUMMING.shards // size, [seen, *columns[:, seen]])
 
+    suffixes = packed.deliver(counts.where(F.col("kind") == _TRIGRAMS).withColumn("columns", F.slice("columns", 1, 2)))
+    table = _summed(map_batches(suffixes, lambda batches: map(tally, packed.received(batches)), PARCELS), (7, size))
     once, twice, _, _, following, total, preceding = table
     bigram_discounts = discounts(table[:4].sum(axis=1))
     discounted = bigram_discounts[1:] @ [once, twice, following - once - twice]
     taken = discounts(_spectrum(preceding))[np.minimum(preceding, 3)]
     # The start mark is never predicted, so the uniform share goes to one word fewer.
     unigram = (preceding - taken + (taken.sum() or 1) / (size - 1)) / (preceding.sum() or 1)
-    trigram_discounts = discounts(sum(spectra, np.zeros(4)))
+    trigram_discounts = discounts(_summed(counts.where(F.col("kind") == _SPECTRUM), (1, 5))[0, 1:])
     # After a word that starts no bigram, the unigram probability stands as it is.
     discounted, total = np.where(total, discounted, 1), total.clip(1)
     return _LowerOrders(trigram_discounts, bigram_discounts, unigram, discounted, total, unknown_words)
 
 
 def _replicas(texts: DataFrame, model: TrigramModel) -> dict[int, int]:
-    """The number of copies for each shard that, by a sample, is asked for more than two tasks' share of the words."""
+    """The number of copies for each shard that, by a sample, is asked for two tasks' share of the words or more."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, v, w = _trigrams(batch["text"], vocabulary.value)
-        return pa.record_batch(list(np.unique(_shard(v, w, shards), return_counts=True)), ["shard", "words"])
+        return pa.record_batch(list(np.unique(router.shard_of(_key(v, w)), return_counts=True)), ["shard", "words"])
 
-    vocabulary, shards = model.vocabulary, model.shards
+    vocabulary, router = model.vocabulary, model.router
     sampled = map_texts(texts.sample(_SKEW_SAMPLE, seed=0), count, "shard bigint, words bigint")
     loads = stage(sampled.groupBy("shard").agg(F.sum("words").alias("words")), total=F.sum("words"))
     copies = F.floor(F.col("words") / (loads.metrics["total"] or 1) * shuffle_partitions(texts.sparkSession))
@@ -240,53 +249,53 @@ def _replicas(texts: DataFrame, model: TrigramModel) -> dict[int, int]:
 
 def _join_shards(texts: DataFrame, model: TrigramModel, replicas: dict[int, int], turn: int, passes: int) -> DataFrame:
     """Per document, what the shards of one pass contribute: its ``cost``, ``words`` and ``ends``."""
-    vocabulary, lower_orders, shards = model.vocabulary, model.lower_orders, model.shards
+    vocabulary, lower_orders, router = model.vocabulary, model.lower_orders, model.router
+    # The further copies of hot shards are numbered after the shards themselves.
+    firsts = list(accumulate((copies - 1 for copies in replicas.values()), initial=router.shards))
+    copies_of = {shard: [shard, *range(*further)] for shard, further in zip(replicas, pairwise(firsts))}
+    asking = Router(firsts[-1], router.fan_out)
+    replying = Router(shuffle_partitions(texts.sparkSession), router.fan_out)
 
     def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, u, v, w = _trigrams(batch["text"], vocabulary.value)
-        shard, origin, copies = _shard(v, w, shards), TaskContext.get().partitionId(), np.ones(shards, dtype=np.int64)
-        copies[list(replicas)] = list(replicas.values())
-        numbers = np.arange(shards)
-        destinations = np.where(numbers % passes == turn, numbers + shards * (origin % copies), -1)
-        return packed.address(destinations[shard], [batch["doc_id"].to_numpy()[row], u, v, w], _REQUESTS, origin)
+        shards, task = router.shard_of(_key(v, w)), TaskContext.get().partitionId()
+        shifts = [(shard, copies[task % len(copies)] - shard) for shard, copies in copies_of.items()]
+        chosen = shards + _find(_table(*np.array(shifts, dtype=np.int64).reshape(-1, 2).T), shards)
+        requests = [batch["doc_id"].to_numpy()[row], u, v, w]
+        return asking.address(np.where(shards % passes == turn, chosen, -1), requests, _REQUESTS)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in packed.received(batches):
-            stored = {_TRIGRAMS: [np.zeros(0, np.int64)] * 7, _CONTEXTS: [np.zeros(0, np.int64)] * 6}
-            for kind, some in groupby(parcels, itemgetter("kind")):
-                if kind == _REQUESTS:
-                    shard = _Shard(stored.pop(_TRIGRAMS), stored.pop(_CONTEXTS), lower_orders.value)
-                    yield from (_reply(request, shard) for request in some)
-                else:
-                    stored[kind] = list(map(np.concatenate, zip(*(parcel["columns"] for parcel in some))))
+            for sums in _answers(parcels, lower_orders.value):
+                yield replying.address(replying.shard_of(sums[0] >> _NEIGHBOUR_BITS), sums)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in packed.received(batches):
-            sums = packed.sum_by_key(parcel["columns"] for parcel in parcels)
+            sums = packed.sum_by_key(parcel.columns for parcel in parcels)
             yield pa.record_batch(sums, ["doc_id", "cost", "words", "ends"])
 
-    copies = F.create_map(*(F.lit(number) for pair in {-1: 1, **replicas}.items() for number in pair))[F.col("shard")]
-    replicated = (
-        model.counts.where((F.col("kind") != _SPECTRUM) & (F.col("shard") % passes == turn))
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.coalesce(copies, F.lit(1)) - 1)))
-        .withColumn("shard", F.col("shard") + shards * F.col("copy"))
-        .drop("copy")
-    )
-    joined = packed.deliver(replicated.unionByName(map_texts(texts, ask, packed.PARCELS)))
-    replies = packed.deliver(map_batches(joined, answer, packed.PARCELS))
+    numbers = F.from_json(F.lit(json.dumps(copies_of)), "map<string, array<bigint>>")[F.col("shard").cast("string")]
+    due = model.counts.where((F.col("kind") != _SPECTRUM) & (F.col("shard") % passes == turn))
+    replicated = due.withColumn("shard", F.explode(F.coalesce(numbers, F.array("shard"))))
+    joined = packed.deliver(replicated.unionByName(asking.relay(map_texts(texts, ask, PARCELS))))
+    replies = packed.deliver(replying.relay(map_batches(joined, answer, PARCELS)))
     return map_batches(replies, add_up, "doc_id bigint, cost bigint, words bigint, ends bigint")
 
 
-def _reply(request: dict, shard: _Shard) -> pa.RecordBatch:
-    """A request's sums per document, addressed to the partition that it came from."""
-    _, u, v, w = request["columns"]
-    # Keys are found faster in their own order.
-    order = np.argsort(_key(v, w, u))
-    doc_id, u, v, w = (column[order] for column in request["columns"])
-    cost = np.rint(-shard.log_terms(u, v, w) / _LOG_UNIT)
-    columns = [cost, (w != _START) & (w != _END), w == _END]
-    sums = packed.sum_by_key([[doc_id, *(column.astype(np.int64) for column in columns)]])
-    return packed.address(np.full(len(sums[0]), request["origin"]), sums)
+def _answers(parcels: Iterator[Parcel], lower_orders: _LowerOrders) -> Iterator[list[np.ndarray]]:
+    """Load one shard, then let its requests stream past it, giving the sums per document of each lot."""
+    stored = {_TRIGRAMS: [np.zeros(0, np.int64)] * 7, _CONTEXTS: [np.zeros(0, np.int64)] * 6}
+    for kind, some in groupby(parcels, attrgetter("kind")):
+        if kind != _REQUESTS:
+            stored[kind] = packed.joined(parcel.columns for parcel in some)
+            continue
+        shard = _Shard(stored.pop(_TRIGRAMS), stored.pop(_CONTEXTS), lower_orders)
+        for _, _, (doc_id, u, v, w) in some:
+            # Keys are found faster in their own order.
+            order = np.argsort(_key(v, w, u))
+            u, v, w = u[order], v[order], w[order]
+            values = np.rint(-shard.log_terms(u, v, w) / _LOG_UNIT), (w != _START) & (w != _END), w == _END
+            yield packed.sum_by_key([[doc_id[order], *(column.astype(np.int64) for column in values)]])
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
@@ -301,12 +310,6 @@ def _ids(keys: np.ndarray, length: int) -> list[np.ndarray]:
     return [(keys >> _ID_BITS * place) & ((1 << _ID_BITS) - 1) for place in reversed(range(length))]
 
 
-def _shard(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
-    """Fibonacci hashing of a pair of ids."""
-    hashed = _key(first, second).view(np.uint64) * np.uint64(GOLDEN_RATIO) >> np.uint64(32)
-    return hashed.view(np.int64) * shards >> 32
-
-
 def _table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     return np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0)

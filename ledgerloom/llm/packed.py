@@ -1,51 +1,66 @@
-"""Columns of integers packed into one row per shard, for shuffles that would otherwise move a row per word."""
+"""Columns of integers packed into *parcels*, for shuffles that would otherwise move a Spark row per word."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-PARCELS = "shard int, kind int, origin int, columns array<binary>"
-_ARROW_PARCELS = pa.schema(
-    {"shard": pa.int32(), "kind": pa.int32(), "origin": pa.int32(), "columns": pa.list_(pa.binary())}
-)
-_UNMERGED_KEYS = 1 << 20
+from ledgerloom.llm.words import GOLDEN_RATIO
+from ledgerloom.plans.workers import map_batches
 
+PARCELS = "shard bigint, kind int, columns array<binary>"
+FAN_OUT = 256
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress integers by byte plane, lowest first. Planes that are zero throughout are left out."""
-    values = np.ascontiguousarray(values, dtype="<i8")
-    width = max((int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8, 1)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
-    # Each plane ends a block, so that it gets a code table of its own.
-    planes = values.view(np.uint8).reshape(-1, 8).T[:width]
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes([width]), *blocks, stream.flush()])
+_ARROW_PARCELS = pa.schema({"shard": pa.int64(), "kind": pa.int32(), "columns": pa.list_(pa.binary())})
+_ROWS_AT_ONCE = 1 << 18
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
-    for place, plane in enumerate(planes):
-        values[:, place] = plane
-    return values.view("<i8").ravel()
+class Parcel(NamedTuple):
+    """Rows of one ``kind`` for one ``shard``, unpacked."""
 
+    shard: int
+    kind: int
+    columns: list[np.ndarray]
 
-def address(shards: np.ndarray, columns: Sequence[np.ndarray], kind: int = 0, origin: int = 0) -> pa.RecordBatch:
-    """A parcel for each shard with its rows of the columns, in their order. Rows of a negative shard are left out."""
-    order = np.flatnonzero(shards >= 0)
-    order = order[np.argsort(shards[order].astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")]
-    shards, columns = shards[order], [column[order] for column in columns]
-    rows = [
-        {"shard": shards[start], "kind": kind, "origin": origin, "columns": [pack(c[start:end]) for c in columns]}
-        for start, end in pairwise([*np.flatnonzero(np.diff(shards, prepend=-1)), len(shards)])
-    ]
-    return pa.RecordBatch.from_pylist(rows, _ARROW_PARCELS)
+
+@dataclass(frozen=True)
+class Router:
+    """Gets rows to any number of ``shards`` without cutting them into more than ``fan_out`` parcels at a time.
+
+    Parcels would shrink to single rows if a task addressed a million shards at once. With more shards than the fan-out,
+    rows therefore travel as in a butterfly network: each shuffle brings them into a narrower run of shards.
+    """
+
+    shards: int
+    fan_out: int = FAN_OUT
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """Fibonacci hashing of 64-bit keys."""
+        return (keys.view(np.uint64) * np.uint64(GOLDEN_RATIO) >> np.uint64(32)).view(np.int64) * self.shards >> 32
+
+    def address(self, shards: np.ndarray, columns: Sequence[np.ndarray], kind: int = 0) -> pa.RecordBatch:
+        """Pack rows for the first leg of their way. Those for a negative shard are left out."""
+        return _parcels(shards, columns, kind, self._run_lengths()[0], TaskContext.get().partitionId())
+
+    def relay(self, parcels: DataFrame) -> DataFrame:
+        """Take addressed parcels through all legs but the last, after which each bears its final shard."""
+        for reached, run_length in pairwise(self._run_lengths()):
+            parcels = map_batches(deliver(parcels), partial(_forward, reached, run_length), PARCELS)
+        return parcels
+
+    def _run_lengths(self) -> list[int]:
+        lengths = [1]
+        while lengths[0] * self.fan_out < self.shards:
+            lengths.insert(0, lengths[0] * self.fan_out)
+        return lengths
 
 
 def deliver(parcels: DataFrame) -> DataFrame:
@@ -53,17 +68,16 @@ def deliver(parcels: DataFrame) -> DataFrame:
     return parcels.repartition("shard").sortWithinPartitions("shard", "kind")
 
 
-def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:
-    """The delivered parcels shard by shard, each unpacked only when its turn comes."""
-    for _, parcels in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
-        yield (parcel | {"columns": list(map(unpack, parcel["columns"]))} for parcel in parcels)
+def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[Parcel]]:
+    """The delivered parcels shard by shard, joined to a bounded number of rows as their turn comes."""
+    return map(itemgetter(1), groupby(_unpacked(batches), attrgetter("shard")))
 
 
 def sum_by_key(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
     """Add up one or more parts, each a column of keys followed by columns of values. The keys come out sorted."""
 
     def merged() -> list[np.ndarray]:
-        keys, *values = map(np.concatenate, zip(*held))
+        keys, *values = joined(held)
         order = np.argsort(keys)
         firsts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
         return [keys[order[firsts]], *(np.add.reduceat(column[order], firsts) for column in values)]
@@ -73,6 +87,63 @@ def sum_by_key(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
     for part in parts:
         held.append(part)
         unmerged += len(part[0])
-        if unmerged > _UNMERGED_KEYS + len(held[0][0]):
+        if unmerged > _ROWS_AT_ONCE + len(held[0][0]):
             held, unmerged = [merged()], 0
     return merged()
+
+
+def joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Concatenate parts that have the same columns."""
+    return list(map(np.concatenate, zip(*parts)))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress integers by byte plane, lowest first. Planes that are zero throughout are left out."""
+    values = np.ascontiguousarray(values, dtype="<i8")
+    width = max((int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8, 1)
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
+    # Each plane ends a block, so that it gets a code table of its own.
+    planes = values.view(np.uint8).reshape(-1, 8).T[:width]
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([width]), *blocks, stream.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack``."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view("<i8").ravel()
+
+
+def _parcels(
+    shards: np.ndarray, columns: Sequence[np.ndarray], kind: int, run_length: int, lane: int
+) -> pa.RecordBatch:
+    """A parcel per run of shards. It goes to the member that the sender's ``lane`` picks, which spreads the load."""
+    order = np.flatnonzero(shards >= 0)
+    runs = shards[order] // run_length
+    by_run = np.argsort(runs.astype(np.min_scalar_type(runs.max(initial=0))), kind="stable")
+    order, runs = order[by_run], runs[by_run]
+    columns = [column[order] for column in columns] + ([shards[order] % run_length] if run_length > 1 else [])
+    starts = np.flatnonzero(np.diff(runs, prepend=-1))
+    contents = [[pack(column[start:end]) for column in columns] for start, end in pairwise([*starts, len(runs)])]
+    members = runs[starts] * run_length + lane % run_length
+    return pa.record_batch([members, [kind] * len(starts), contents], _ARROW_PARCELS)
+
+
+def _forward(reached: int, run_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for member, kind, (*columns, within_run) in _unpacked(batches):
+        yield _parcels(member - member % reached + within_run, columns, kind, run_length, lane=member)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    for label, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard", "kind")):
+        held, size = [], 0
+        for row in rows:
+            if size >= _ROWS_AT_ONCE:
+                yield Parcel(*label, joined(held))
+                held, size = [], 0
+            held.append(list(map(unpack, row["columns"])))
+            size += len(held[-1][0])
+        yield Parcel(*label, joined(held))

@@ -45,14 +45,15 @@ def zipf_text(draw):
     return " ".join(f"W{int(draw.paretovariate(0.6))}" for _ in range(draw.randint(1, 40)))
 
 
-def test_perplexities_match_the_recursion_even_with_a_hot_pair(spark, as_if_large):
+@pytest.mark.parametrize("fan_out", [packed.FAN_OUT, 3], ids=["direct", "relayed"])
+def test_perplexities_match_the_recursion_even_with_a_hot_pair(spark, as_if_large, fan_out):
     draw = random.Random(2)
     trusted, others = ([zipf_text(draw) for _ in range(size)] for size in (300, 40))
     plain = PlainModel(trusted)
     for context in [("<s>", "<s>"), ("w1", "w1"), ("w9", "w2"), ("w1", "</s>")]:
         assert sum(plain.probability((*context, w)) for w in [*plain.known, "<unk>", "</s>"]) == pytest.approx(1)
 
-    model = kneser_ney.train(frame(spark, list(enumerate(trusted))), shard_words=500)
+    model = kneser_ney.train(frame(spark, list(enumerate(trusted))), shard_words=500, fan_out=fan_out)
     texts = [*trusted[:20], *others, *["w1 " * 100] * 600]
     docs = frame(spark, list(enumerate(texts)))
     assert max(kneser_ney._replicas(docs, model).values()) > 4
