@@ -36,11 +36,11 @@ def append_each_batch(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        spark, aside = batch.sparkSession, releases.numbered(f"{target}/arrivals", batch_id)
-        if not filesystem.exists(spark, f"{aside}/_written"):
+        spark, aside = batch.sparkSession, f"{target}/arriving"
+        if not filesystem.exists(spark, f"{aside}/_batch-{batch_id}"):
             filesystem.require_layout(spark, f"{target}/{table}", [by])
             prepare(batch).write.parquet(aside, mode="overwrite", partitionBy=by)
-            filesystem.write_text(spark, f"{aside}/_written", "")
+            filesystem.write_text(spark, f"{aside}/_batch-{batch_id}", "")
         for name in filesystem.children(spark, aside):
             if name.startswith(f"{by}="):
                 filesystem.move_files(spark, f"{aside}/{name}", f"{target}/{table}/{name}")
