@@ -27,7 +27,6 @@ from ledgerloom.plans.ordered import running_count, with_running
 from ledgerloom.plans.scratch import materialize, stage
 
 _TREES = "doc_id bigint, text string, n_tokens bigint, char_sums array<int>, token_sums array<int>"
-_EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"
 _SEGMENTS_PER_LEAF = 32
 
 
@@ -120,7 +119,7 @@ def apply_edits(trees: DataFrame, ranks_file: str) -> DataFrame:
             .append_column("n_chars_encoded", pa.array(encoded, pa.int64()))
         )
 
-    rows = trees.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", F.col("edits").cast(_EDITS))
+    rows = trees.select("doc_id", "text", "n_tokens", "char_sums", "token_sums", "edits")
     return map_texts(rows, apply, f"{_TREES}, n_tokens_before bigint, n_chars_encoded bigint")
 
 
