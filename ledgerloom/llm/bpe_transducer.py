@@ -3,7 +3,8 @@
 A sequence of tokens is the BPE encoding of its bytes exactly if each two neighbours are the encoding of their own
 bytes (Berglund, Martens and van der Merwe, "Constructing a BPE tokenization DFA", 2024). A machine can thus guess where
 tokens end and check each guess against the token before. A state of the deterministic machine is the set of guesses
-that are still alive. A token is emitted once they all begin with it, after a lookahead that the vocabulary bounds.
+that are still alive, and its output is the one token that can end where it stands. Outputs are held back until all live
+guesses lead through them, which takes a lookahead that the vocabulary bounds.
 """
 
 import math
@@ -11,67 +12,87 @@ from collections.abc import Mapping
 from functools import cache, lru_cache
 from itertools import pairwise
 
-# A guess: the last token emitted, then the tokens that it holds back; and the bytes read of the token after those.
-_Guess = tuple[tuple[bytes, ...], bytes]
+# The guesses of a state, laid end to end: each is a finished token and the bytes read of the token after it.
+_Guesses = tuple[bytes, ...]
 _NO_TOKEN = b""
-_START: tuple[_Guess, ...] = (((_NO_TOKEN,), b""),)
-# The input symbol that ends a pre-token, after the 256 bytes.
-_END = 256
-_SYMBOLS = 257
+_BYTES = [bytes([byte]) for byte in range(256)]
+# After each run of this many bytes, the machine emits what has become certain.
+_STRIDE = 32
 
 
 class BpeTransducer:
-    """Encodes pre-tokens by ``ranks``. It forgets its states whenever it has built more than ``max_states``."""
+    """Encodes pre-tokens by ``ranks``. It forgets its states whenever it has built more than ``max_states``.
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 100_000):
+    A state is an integer made of its number and the id of its output, to which a byte is added to look up an arc.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 300_000):
         self._ranks = ranks
         self._max_states = max_states
-        self._prefixes = {token[:length] for token in ranks for length in range(1, len(token) + 1)}
+        self._tokens = dict(zip(ranks.values(), ranks))
+        self._ids = max(self._tokens) + 1
+        # Looking a prefix up gives the one copy of it that all states share.
+        self._prefixes = {prefix: prefix for prefix in {token[: n + 1] for token in ranks for n in range(len(token))}}
         self._merges = cache(self._compile_merges)
-        self._may_follow = lru_cache(max_states)(self._survives_merges)
-        self._forget()
+        self._may_follow = lru_cache(max_states // 4)(self._survives_merges)
+        self._guesses: list[_Guesses] = [(_NO_TOKEN, b"")]
+        self._states: dict[_Guesses, int] = {}
+        self._arcs: dict[int, int] = {}
 
     def encode(self, pre_token: bytes) -> list[int]:
         """The ids of one match of the split pattern. One that is in the vocabulary is a single token."""
         if pre_token in self._ranks:
             return [self._ranks[pre_token]]
-        ids: list[int] = []
-        state = 0
-        for symbol in (*pre_token, _END):
-            state, emitted = self._arcs.get(state * _SYMBOLS + symbol) or self._add_arc(state, symbol)
-            ids += emitted
-        return ids
+        emitted, held, state, known_arc = [], [], 0, self._arcs.get
+        for start in range(0, len(pre_token), _STRIDE):
+            if held:
+                emitted += self._emit(held, self._certain_bytes(held))
+            for byte in pre_token[start : start + _STRIDE]:
+                held.append(state := known_arc(state + byte) or self._add_arc(state, byte))
+        return emitted + self._emit(held, len(held))
+
+    def _certain_bytes(self, held: list[int]) -> int:
+        """Follow the live guesses back, token by token, to the place where they meet."""
+        places = {len(held) - len(part) for part in self._guesses[(held[-1] >> 8) // self._ids][1::2]}
+        while len(places) > 1:
+            places.remove(last := max(places))
+            places.add(last - len(self._tokens[(held[last - 1] >> 8) % self._ids]))
+        return places.pop()
 
-    def _forget(self) -> None:
-        self._states = [_START]
-        self._numbers = {_START: 0}
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
+    def _emit(self, held: list[int], end: int) -> list[int]:
+        """Take the states of the first ``end`` bytes out of those held, and give the tokens that lead up to there."""
+        ids, place = [], end
+        while place:
+            ids.append(rank := (held[place - 1] >> 8) % self._ids)
+            place -= len(self._tokens[rank])
+        del held[:end]
+        return ids[::-1]
 
-    def _add_arc(self, state: int, symbol: int) -> tuple[int, tuple[int, ...]]:
-        guesses, emitted = self._step(self._states[state], symbol)
-        is_full = len(self._states) > self._max_states or len(self._arcs) > 3 * self._max_states
-        if is_full:
-            self._forget()
-        target = self._numbers.setdefault(guesses, len(self._states))
-        if target == len(self._states):
-            self._states.append(guesses)
-        arc = target, tuple(map(self._ranks.__getitem__, emitted))
-        if not is_full:
-            self._arcs[state * _SYMBOLS + symbol] = arc
-        return arc
+    def _add_arc(self, state: int, byte: int) -> int:
+        """The subset construction: each guess reads on if it can, and one more starts after the state's output."""
+        number, output = divmod(state >> 8, self._ids)
+        known, alive = self._guesses[number], []
+        for last, part in zip(known[::2], known[1::2]):
+            if longer := self._prefixes.get(part + _BYTES[byte]):
+                alive += last, longer
+        if number:
+            alive += self._tokens[output], _BYTES[byte]
+        if len(self._states) > self._max_states or len(self._arcs) > 3 * self._max_states:
+            del self._guesses[1:]
+            self._states.clear()
+            self._arcs.clear()
+            return self._add_state(tuple(alive))
+        target = self._arcs[state + byte] = self._states.get(guesses := tuple(alive)) or self._add_state(guesses)
+        return target
 
-    def _step(self, guesses: tuple[_Guess, ...], symbol: int) -> tuple[tuple[_Guess, ...], tuple[bytes, ...]]:
-        """The subset construction: the guesses after one more symbol, and the tokens on which they now agree."""
-        closed = [(*held, part) for held, part in guesses if part in self._ranks and self._may_follow(held[-1], part)]
-        if symbol == _END:
-            return _START, closed[0][1:] if closed else ()
-        byte = bytes([symbol])
-        alive = [(held, part + byte) for held, part in guesses if part + byte in self._prefixes]
-        alive += [(held, byte) for held in closed]
-        lowest, highest, agreed = min(alive)[0], max(alive)[0], 1
-        while agreed < len(lowest) and lowest[agreed] == highest[agreed]:
-            agreed += 1
-        return tuple([(held[agreed - 1 :], part) for held, part in alive]), lowest[1:agreed]
+    def _add_state(self, guesses: _Guesses) -> int:
+        """Every run of bytes has exactly one encoding, so exactly one guess can end its token here."""
+        for last, part in zip(guesses[::2], guesses[1::2]):
+            if part in self._ranks and self._may_follow(last, part):
+                break
+        state = self._states[guesses] = (len(self._guesses) * self._ids + self._ranks[part]) << 8
+        self._guesses.append(guesses)
+        return state
 
     def _compile_merges(self, token: bytes) -> tuple[tuple[float, bytes, bytes], ...] | None:
         """The rank of each merge that builds a token, with its first and last part until then; none if no merges do."""

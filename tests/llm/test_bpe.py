@@ -51,7 +51,7 @@ def test_the_transducer_is_exact_for_arbitrary_ranks_while_it_keeps_forgetting(s
     expected = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
     transducer = BpeTransducer(ranks, max_states=25)
     for _ in range(300):
-        text = "".join(draw.choices("abc", k=draw.randrange(25)))
+        text = "".join(draw.choices("abc", k=draw.randrange(150)))
         assert transducer.encode(text.encode()) == expected.encode_ordinary(text)
 
 
