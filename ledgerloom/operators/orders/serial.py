@@ -84,27 +84,27 @@ def _settle(requested: DataFrame, claims_at_once: int) -> DataFrame:
         )
         moves = _counted(remaining.unionByName(departures))
         if moves.metrics["unsure"]:
-            sorted_out = materialize(_with_relevance(moves))
+            sorted_out = materialize(_with_relevance(moves.frame))
             settled = settled.unionByName(sorted_out.where(~F.col("matters")).drop("matters"))
             moves = _counted(_grant_repeats(sorted_out.where("matters").drop("matters")))
     return settled.unionByName(moves.frame).where(F.col("seq") != BEGINNING)
 
 
 def _counted(moves: DataFrame) -> Staged:
-    return stage(moves, unsure=F.count_if(~F.col("sure")), first_unsure=F.min(F.when(~F.col("sure"), F.col("seq"))))
+    return stage(moves, unsure=F.count_if(~F.col("sure")))
 
 
-def _with_relevance(moves: Staged) -> DataFrame:
+def _with_relevance(moves: DataFrame) -> DataFrame:
     """Add whether each move still ``matters`` to an open claim, so that later passes can leave the others out.
 
-    It does if its party ever has or wants a number that is still claimed, unless the party moved on before all claims.
+    It does if its party ever has or wants a number that is still claimed, unless it moved on before all such claims.
     """
-    claimed = moves.frame.where(~F.col("sure")).select("number", F.lit(True).alias("claimed")).distinct()
-    last_settled = F.max(F.when(F.col("seq") < moves.metrics["first_unsure"], F.col("seq")).otherwise(BEGINNING))
-    parties = lookup(moves.frame, claimed, ["number"]).groupBy("party")
-    concerned = parties.agg(F.when(F.max("claimed"), last_settled).alias("since")).dropna()
+    claimed = moves.where(~F.col("sure")).groupBy("number").agg(F.min("seq").alias("claimed_at"))
+    horizons = lookup(moves, claimed, ["number"], "inner").groupBy("party").agg(F.min("claimed_at").alias("horizon"))
+    last_before = F.max(F.when(F.col("seq") < F.col("horizon"), F.col("seq")).otherwise(BEGINNING))
+    concerned = lookup(moves, horizons, ["party"], "inner").groupBy("party").agg(last_before.alias("since"))
     matters = F.coalesce(F.col("seq") >= F.col("since"), F.lit(False)).alias("matters")
-    return lookup(moves.frame, concerned, ["party"]).select(*moves.frame.columns, matters)
+    return lookup(moves, concerned, ["party"]).select(*moves.columns, matters)
 
 
 def _grant_unopposed(moves: DataFrame) -> DataFrame:
