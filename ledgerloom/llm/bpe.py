@@ -105,7 +105,11 @@ def split_segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def encode(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """For every row its ``doc_id`` and token ``ids``, of which a null or empty text has none."""
+    """For every row its ``doc_id`` and token ``ids``, of which a null or empty text has none.
+
+    Long texts are encoded whole, a row with a null or repeated id is treated like any other, other columns are ignored,
+    and no rows give no rows.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.select(["doc_id"]).append_column("ids", load_codec(ranks_file).encode(batch["text"]).to_lists())

@@ -157,7 +157,10 @@ class HashIndex:
 
 
 def build_index(docs: DataFrame, folder: str | None = None, keying: Keying = Keying()) -> HashIndex:
-    """Index all rows in a new ``folder``, by default a temporary one. Texts are scanned twice and shuffled once."""
+    """Index all rows in a new ``folder``, by default a temporary one. Texts are scanned twice and shuffled once.
+
+    A null text is empty, long ones are compared whole, other columns are ignored, and no rows give an empty index.
+    """
     spark, keyed, key = docs.sparkSession, keying.apply(docs), F.col("key")
     folder, owners = folder or temporary_folder(spark).path, shuffle_partitions(spark)
     directory = _plan_directory(keyed, owners)

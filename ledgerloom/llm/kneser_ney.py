@@ -83,6 +83,7 @@ def train(
 
     The vocabulary is the most frequent words that occur at least twice, of which there are at most ``vocabulary_size``.
     All other words are counted as one unknown word and share its probability. Without text, the model is uniform.
+    A shard, which a task holds in memory, stands for about ``shard_words`` words. ``fan_out`` tunes the ``Router``.
     """
     if vocabulary_size + _FIRST_WORD > 1 << _ID_BITS:
         raise ValueError(f"Word ids must fit into {_ID_BITS} bits")

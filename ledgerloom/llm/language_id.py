@@ -172,7 +172,8 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """For every row its ``doc_id``, the likeliest language ``lang_pred`` and its posterior probability ``score``.
 
     A tie goes to the first language in the alphabet. A text that is null or has no letter is ``und`` with score 0, and
-    so is every text if nothing was learned.
+    so is every text if nothing was learned. Long texts are read whole, a row with a null or repeated id is treated like
+    any other, other columns are ignored, and no rows give no rows.
     """
     if not models.languages:
         return id_and_text(docs).select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

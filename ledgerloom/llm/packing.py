@@ -40,7 +40,8 @@ def cut_pieces(
 
     A piece has its ``doc_id``, its number ``piece``, its ``start`` and ``length`` in tokens, the ``ids_crc32`` of its
     little-endian ids, and on request the ``ids``. A null or empty text is one piece that holds only ``end_id``. The
-    tokenizer must be one that drops white space, so that words can be encoded one by one.
+    tokenizer must be one that drops white space, so that words can be encoded one by one. A row with a null or repeated
+    id is cut like any other, other columns are ignored, and no rows give no pieces.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,6 +1,7 @@
 """MinHash sketches of the paragraphs and passages of texts, and the exact comparisons that follow a collision.
 
-Positions count the bytes of a text in UTF-8. Words are compared without regard to the case of A-Z or to spacing.
+Positions count the bytes of a text in UTF-8. Words are compared without regard to the case of A-Z or to spacing, and
+runs of words by their 64-bit hashes.
 """
 
 import math

@@ -71,7 +71,9 @@ def judge(
 
     Reported signals are computed for all rows, and all others only where the cascade gets to a rule that needs them.
     ``rejected_by`` names the first rule broken, so among several it may differ from run to run; ``kept`` does not.
-    A null or empty text has signals of zero, and the standard rules reject it as too short.
+    A null or empty text has signals of zero, and the standard rules reject it as too short. Long texts are read whole,
+    a ratio exactly at its bound passes, and a row with a null or repeated id is judged like any other. Other columns
+    are ignored, and no rows give no rows.
     """
     measured = id_and_text(docs).withColumns({name: SIGNALS[name](F.col("text")) for name in report})
     steps = plan_cascade(docs, rules, report, sample_rows)

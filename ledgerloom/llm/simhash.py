@@ -58,7 +58,8 @@ def near_duplicate_groups(
 
     Rows are linked if their fingerprints differ in at most ``max_distance`` bits; texts without words are linked like
     any others. ``component_id`` is the smallest id that a row can reach, and null only if it can reach none. The
-    document with that id is kept, in each of its rows if it is repeated.
+    document with that id is kept, in each of its rows if it is repeated; of different texts under that id, the one with
+    the lowest hash. A null text is empty, long ones are read whole, other columns are ignored, and no rows give none.
     """
     rows = stage(fingerprints(docs, shingle_words).withColumnRenamed("fingerprint", "node"))
     masks = F.lit(np.array(block_masks(rows.rows, max_distance), dtype=np.uint64).view(np.int64))

@@ -38,7 +38,8 @@ def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), tile_s
 
     The first occurrence is that in the document with the smallest id, and there the earliest. A row without an id is
     left as it is and takes nothing from others. Repeated rows are one document and are cut alike, a null text stays
-    null, and a document of nothing but repeats is left empty.
+    null, and a document of nothing but repeats is left empty. Long texts are searched whole, other columns are ignored,
+    and no rows give no rows.
     """
     return _cut(docs.select(F.col("doc_id").cast("long"), "text"), rules, tile_size).select("row.*", "text", "removed")
 

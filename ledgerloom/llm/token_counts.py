@@ -84,7 +84,11 @@ class CountTree:
 
 
 def build_trees(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """For every row its ``doc_id``, ``text``, ``n_tokens`` and tree. A null text becomes empty and has no tokens."""
+    """For every row its ``doc_id``, ``text``, ``n_tokens`` and tree. A null text becomes empty and has no tokens.
+
+    Long texts are counted whole, a row with a null or repeated id gets a tree like any other, other columns are
+    ignored, and no rows give no rows.
+    """
 
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
         chars, tokens = (

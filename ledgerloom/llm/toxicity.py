@@ -108,7 +108,11 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 30_000) -
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row its ``doc_id`` and what ``ToxicityModel.match`` gives. A null or empty text scores 0."""
+    """For every row its ``doc_id`` and what ``ToxicityModel.match`` gives. A null or empty text scores 0.
+
+    Long texts are read whole, a row with a null or repeated id is scored like any other, other columns are ignored, and
+    no rows give no rows.
+    """
     return _matched(id_and_text(docs), model, "doc_id bigint")
 
 
