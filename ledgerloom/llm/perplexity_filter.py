@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import kneser_ney
-from ledgerloom.llm.documents import id_and_text, possibly_among
+from ledgerloom.llm.documents import among, id_and_text
 from ledgerloom.plans.distributions import with_cumulative
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import materialize, releasing_shuffles, stage
@@ -15,9 +15,8 @@ from ledgerloom.plans.scratch import materialize, releasing_shuffles, stage
 
 def train_on_trusted(docs: DataFrame, labels: DataFrame) -> kneser_ney.TrigramModel:
     """A model of all documents whose ``doc_id`` has a ``quality`` label of 1."""
-    good = labels.where(F.col("quality") == 1).select("doc_id")
     with releasing_shuffles(docs.sparkSession):
-        trusted = stage(possibly_among(id_and_text(docs), good).join(good, "doc_id", "left_semi"))
+        trusted = stage(among(id_and_text(docs), labels.where(F.col("quality") == 1)))
     model = kneser_ney.train(trusted.frame)
     trusted.discard()
     return model
