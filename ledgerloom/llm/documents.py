@@ -17,6 +17,7 @@ from ledgerloom.plans.workers import map_batches
 # Working arrays are some twenty times as large as the text. A row is charged a minimum, since it has arrays of its own.
 _SLICE_BYTES = 3 << 20
 _ROW_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The most hash cells, of four bytes each, that ``possibly_among`` broadcasts.
 _FILTER_CELLS = 1 << 22
 
@@ -66,11 +67,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def map_texts(
     frame: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:
-    """Apply ``work`` to runs of whole rows that hold a few megabytes of ``text``, or one text if that is longer."""
+    """Apply ``work`` to runs of whole rows that hold a few megabytes of ``text``, or one text if that is longer.
+
+    Unless the session has chosen a size for Arrow batches, this sets it to that of a slice. Spark's default would keep
+    several copies of some 64 MB per task outside the heap.
+    """
+    settings = frame.sparkSession.conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, str(_SLICE_BYTES * 15 // 16)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(work, slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy()))
+        # A worker outlives its task, and its allocators would hold on to what they have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return map_batches(frame, run, schema)
 

@@ -1,6 +1,7 @@
 """Remembering what a costly function gives for each word, in a fixed amount of memory."""
 
 from collections.abc import Callable, Iterable
+from typing import ClassVar, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,22 @@ class WordCache:
 
     Words and results lie in one flat buffer, which holds several times as many as Python objects would. The tables
     that point into it take as much memory again. ``compute`` gets the words that are missing, none of them twice.
+    Workers serve one operator after another, so only the cache that was used last keeps its memory.
     """
 
+    _last_used: ClassVar[Self | None] = None
+
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], megabytes: float = 56):
         self._compute = compute
-        self._content = np.empty(int(megabytes * 2**20), dtype=np.uint8)
-        # Per slot, the entries that hold its word and its result. Entry 0 is empty, and marks a free slot.
-        self._slots = np.zeros((len(self._content) // _BYTES_PER_SLOT, 2), dtype=np.int32)
-        self._offsets = np.zeros(len(self._slots), dtype=np.int64)
-        self._entries = 1
+        self._size = int(megabytes * 2**20)
 
     def lookup(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results for the different words, and for each given word its place among those."""
+        if (previous := WordCache._last_used) is not self:
+            if previous:
+                previous._allocate(0)
+            self._allocate(self._size)
+            WordCache._last_used = self
         encoded = words.dictionary_encode()
         distinct, spellings = encoded.dictionary.cast(pa.large_binary()), encoded.dictionary.to_numpy(False)
         slots = np.fromiter(map(hash, spellings), np.int64, len(spellings)) % len(self._slots)
@@ -47,6 +52,13 @@ class WordCache:
         data, offsets = Ragged.of_bytes(results.take(places))
         return Ragged(data.view(np.int32), offsets // 4)
 
+    def _allocate(self, size: int) -> None:
+        self._content = np.empty(size, dtype=np.uint8)
+        # Per slot, the entries that hold its word and its result. Entry 0 is empty, and marks a free slot.
+        self._slots = np.zeros((size // _BYTES_PER_SLOT, 2), dtype=np.int32)
+        self._offsets = np.zeros(len(self._slots), dtype=np.int64)
+        self._entries = 1
+
     def _remember(self, slots: np.ndarray, words: pa.Array, results: pa.Array) -> None:
         data, offsets = Ragged.of_bytes(pa.concat_arrays([words, results]))
 
