@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import buckets, passages
 from ledgerloom.llm.documents import id_and_text, identity, let, map_texts, possibly_among, slices
 from ledgerloom.llm.passages import PassageRules
+from ledgerloom.llm.word_cache import WordCache
 from ledgerloom.llm.words import Ragged, Shingles, offsets_of
 from ledgerloom.plans.components import merge_roots
 from ledgerloom.plans.joins import lookup
@@ -78,6 +79,7 @@ def _findings(docs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame
     """Per ``identity``: the ``spans`` of its repeated paragraphs, and the ``excerpts`` to compare it with."""
 
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        WordCache.release()
         shingles = Shingles(batch["text"])
         paragraphs = passages.sketch_paragraphs(batch["text"], shingles, rules)
         columns = [batch["identity"], paragraphs, passages.sketch_passages(shingles, rules)]

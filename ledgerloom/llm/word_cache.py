@@ -28,9 +28,8 @@ class WordCache:
 
     def lookup(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results for the different words, and for each given word its place among those."""
-        if (previous := WordCache._last_used) is not self:
-            if previous:
-                previous._allocate(0)
+        if WordCache._last_used is not self:
+            WordCache.release()
             self._allocate(self._size)
             WordCache._last_used = self
         encoded = words.dictionary_encode()
@@ -52,6 +51,13 @@ class WordCache:
         data, offsets = Ragged.of_bytes(results.take(places))
         return Ragged(data.view(np.int32), offsets // 4)
 
+    @staticmethod
+    def release() -> None:
+        """Free the memory of the cache that this process used last, for work that needs none."""
+        if WordCache._last_used:
+            WordCache._last_used._allocate(0)
+        WordCache._last_used = None
+
     def _allocate(self, size: int) -> None:
         self._content = np.empty(size, dtype=np.uint8)
         # Per slot, the entries that hold its word and its result. Entry 0 is empty, and marks a free slot.
