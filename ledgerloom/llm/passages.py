@@ -68,22 +68,31 @@ def sketch_paragraphs(texts: pa.Array, shingles: Shingles, rules: PassageRules)
 def sketch_passages(shingles: Shingles, rules: PassageRules) -> pa.ListArray:
     """Per text, the MinHash ``key`` of every run of ``min_words`` words, wherever its lines end.
 
-    Neighbouring runs mostly have the same lowest shingle, so one entry, from ``start`` to ``end``, covers many. This is
-    the winnowing of Schleimer, Wilkerson and Aiken (SIGMOD 2003): equal runs are certain to share a key.
+    This is the winnowing of Schleimer, Wilkerson and Aiken (SIGMOD 2003): equal runs are certain to share a key.
+    Consecutive runs with the same key make one passage, from ``start`` to ``end``, with a hash of its ``wording``.
     """
-    words, reach = shingles.words, rules.min_words // 2 - 1 + rules.min_words % 2
-    length = rules.min_words - reach
-    hashes = shingles.hashes(length) | np.uint64(1)
-    lowest = _sliding(np.minimum, hashes, reach + 1) * shingles.fit(rules.min_words)
-    chosen = np.flatnonzero(_sliding(np.maximum, lowest[::-1], reach + 1)[::-1] == hashes)
-    row = np.searchsorted(words.offsets, chosen, "right") - 1
-    # In a periodic text the same shingle is lowest again and again. Its first entry is enough.
-    firsts = np.sort(np.unique(hashes[chosen] + row.astype(np.uint64), return_index=True)[1])
-    chosen, row = chosen[firsts], row[firsts]
-    first = np.maximum(chosen - reach, words.offsets[row])
-    end = np.minimum(chosen + rules.min_words, words.offsets[row + 1])
-    columns = [hashes[chosen].view(np.int64), words.starts[first], words.ends[end - 1]]
-    return _per_text(pa.StructArray.from_arrays(columns, ["key", "start", "end"]), chosen, shingles)
+    words, reach = shingles.words, (rules.min_words - 1) // 2
+    hashes = shingles.hashes(rules.min_words - reach) | np.uint64(1)
+    keys = _sliding_minimum(hashes, reach + 1) * shingles.fit(rules.min_words)
+    borders = np.union1d(np.flatnonzero(keys[1:] != keys[:-1]) + 1, words.offsets)
+    has_runs = keys[borders[:-1]] != 0
+    first, end = borders[:-1][has_runs], borders[1:][has_runs] + rules.min_words - 1
+    wordings = shingles.between(first, end)
+    columns = [keys[first].view(np.int64), wordings.view(np.int64), words.starts[first], words.ends[end - 1]]
+    return _per_text(pa.StructArray.from_arrays(columns, ["key", "wording", "start", "end"]), first, shingles)
+
+
+def runs_within(texts: pa.Array, places: pa.ListArray, length: int) -> pa.ListArray:
+    """Per text, the ``wording``, ``start`` and ``end`` of every run of ``length`` words inside one of its places."""
+    shingles, borders = Shingles(texts), Ragged.of_bytes(texts).offsets
+    words, spans = shingles.words, places.flatten()
+    starts, origins = words.starts + borders[words.rows], np.repeat(borders[:-1], places.value_lengths().to_numpy())
+    opening, closing = (np.searchsorted(starts, origins + spans.field(side).to_numpy()) for side in ("start", "end"))
+    span, step = enumerate_runs(closing - opening - length + 1)
+    first = opening[span] + step
+    end = first + length
+    columns = [shingles.between(first, end).view(np.int64), words.starts[first], words.ends[end - 1]]
+    return _per_text(pa.StructArray.from_arrays(columns, ["wording", "start", "end"]), first, shingles)
 
 
 def similar_pairs(shingle_sets: Ragged, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -113,23 +122,6 @@ def shingle_sets(texts: pa.Array, length: int) -> Ragged:
     return Ragged(distinct["hash"].to_numpy(), np.searchsorted(distinct["row"].to_numpy(), np.arange(len(texts) + 1)))
 
 
-def runs_in_common(texts: pa.Array, excerpts: pa.ListArray, length: int) -> list[list[tuple[int, int]]]:
-    """Per text, the spans made of runs of ``length`` words that also occur in one of that text's excerpts."""
-    spans: list[list[tuple[int, int]]] = [[] for _ in range(len(texts))]
-    counts = excerpts.value_lengths().fill_null(0).to_numpy()
-    rows = np.flatnonzero(counts)
-    own, other = Shingles(texts.take(rows)), Shingles(excerpts.flatten())
-    own_hashes = Ragged(own.hashes(length), own.words.offsets)
-    fits = other.fit(length)
-    other_hashes = Ragged(other.hashes(length)[fits], offsets_of(fits)[other.words.offsets[offsets_of(counts[rows])]])
-    for place, row in enumerate(rows):
-        hashes = own_hashes.row(place)
-        found = np.isin(hashes[: max(len(hashes) - length + 1, 0)], other_hashes.row(place), kind="sort")
-        first, end = own.words.offsets[place] + np.flatnonzero(np.diff(found, prepend=0, append=0)).reshape(-1, 2).T
-        spans[row] += zip(own.words.starts[first].tolist(), own.words.ends[end + length - 2].tolist())
-    return spans
-
-
 def _band_keys(hashes: Ragged, rules: PassageRules) -> pa.ListArray:
     """Multiplying by an odd number permutes 32-bit values, which is enough for values that are hashes already."""
     bands, rows = rules.banding()
@@ -142,12 +134,12 @@ def _band_keys(hashes: Ragged, rules: PassageRules) -> pa.ListArray:
     return Ragged(keys.view(np.int64).ravel(), np.arange(len(keys) + 1) * bands).to_lists()
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The extreme of each value and the ``width - 1`` after it, by doubling."""
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of each value and the ``width - 1`` after it, by doubling."""
     result = values.copy()
     for power in range(math.ceil(math.log2(width))):
         shift = min(1 << power, width - (1 << power))
-        result[:-shift] = extreme(result[:-shift], result[shift:])
+        result[:-shift] = np.minimum(result[:-shift], result[shift:])
     return result
 
 

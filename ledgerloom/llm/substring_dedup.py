@@ -4,8 +4,9 @@ Paragraphs that collide in a band are verified by their exact Jaccard similarity
 component, the first occurrence in the corpus stays and all others are cut. Equal paragraphs enter the search as one.
 
 A passage that was pasted into the middle of a line, or that runs over several short lines, resembles no paragraph. So
-the MinHash of every run of words is joined as well. A document that collides is compared word for word with an excerpt
-of the first document in that bucket, and loses the runs that are really there.
+the MinHash of every run of words is joined as well. A colliding passage whose whole wording came earlier is cut at
+once. Only the first holder of each different wording in a bucket is read again and matched run by run. So every run
+that an earlier document has is found, and no two documents are ever paired.
 """
 
 from collections.abc import Iterator
@@ -28,10 +29,11 @@ from ledgerloom.plans.workers import map_batches
 
 _SKETCHES = """identity struct<doc_id: bigint, version: bigint>,
     paragraphs array<struct<start: bigint, end: bigint, digest: binary, bands: array<bigint>>>,
-    passages array<struct<key: bigint, start: bigint, end: bigint>>"""
+    passages array<struct<key: bigint, wording: bigint, start: bigint, end: bigint>>"""
+_RUNS = """identity struct<doc_id: bigint, version: bigint>,
+    runs array<struct<wording: bigint, start: bigint, end: bigint>>"""
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-# Collisions with one source that start within the same stretch of this many bytes share an excerpt.
-_EXCERPT_BYTES = 2048
+_PLACE = ("identity", "start", "end")
 
 
 def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), tile_size: int = 256) -> DataFrame:
@@ -65,18 +67,11 @@ def _cut(docs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame:
     rows = docs.select(identity().alias("identity"), "text", F.struct("*").alias("whole"))
     marked = lookup(rows.select("identity", "text", F.struct(*others).alias("row")), findings, ["identity"])
     schema = marked.select("row", "text", F.col("spans").alias("removed")).schema.toNullable()
-    lengths = F.transform(F.array_append(F.coalesce("excerpts", F.array()), F.col("text")), F.octet_length)
-    weight = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + F.zeroifnull(length))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_cut_texts(part, rules.min_words) for part in slices(batch, batch["weight"].to_numpy()))
-
-    return map_batches(marked.drop("identity").withColumn("weight", weight), cut, schema)
+    return map_texts(marked.drop("identity"), _cut_texts, schema)
 
 
 def _findings(docs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame:
-    """Per ``identity``: the ``spans`` of its repeated paragraphs, and the ``excerpts`` to compare it with."""
+    """Per ``identity``, the ``spans`` of its repeated paragraphs and runs, which may overlap."""
 
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
         WordCache.release()
@@ -87,13 +82,15 @@ def _findings(docs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame
 
     sketches = materialize(map_texts(docs, sketch, _SKETCHES))
     paragraphs = sketches.select("identity", F.inline("paragraphs")).withColumnRenamed("digest", "node")
-    spans = staged_apart(lambda: _repeated_paragraphs(docs, paragraphs, rules, tile_size))
-    excerpts = _earlier_excerpts(docs, sketches.select("identity", F.inline("passages")))
-    return spans.frame.join(excerpts, "identity", "full")
+    similar = staged_apart(lambda: _repeated_paragraphs(docs, paragraphs, rules, tile_size))
+    verbatim = _repeated_runs(docs, sketches.select("identity", F.inline("passages")), rules.min_words)
+    repeats = similar.frame.unionByName(verbatim)
+    return repeats.groupBy("identity").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame:
-    place = F.struct("identity", "start", "end")
+    """The places of all paragraphs but the first of each component."""
+    place = F.struct(*_PLACE)
     distinct = materialize(paragraphs.groupBy("node").agg(F.min(place).alias("place"), F.first("bands").alias("bands")))
     members = buckets.shared_buckets(distinct.select(F.explode("bands").alias("bucket"), "node"))
     colliding = distinct.join(members.frame.select("node").distinct(), "node").select("node", "place.*")
@@ -114,28 +111,35 @@ def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, rules: PassageR
     labelled = materialize(buckets.with_component(paragraphs.select("node", place.alias("place")), components))
     groups = labelled.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     repeats = lookup(labelled, groups.where(F.col("size") > 1), ["component"], "inner")
-    later = repeats.where(F.col("place") != F.col("first")).select("place.*")
-    return later.groupBy("identity").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return repeats.where(F.col("place") != F.col("first")).select("place.*")
 
 
-def _earlier_excerpts(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each document, the text around each of its keys in the first document that has that key."""
+def _repeated_runs(docs: DataFrame, sketched: DataFrame, min_words: int) -> DataFrame:
+    """Places that cover exactly the runs of ``min_words`` words that a document with a smaller id has too."""
     doc_id = F.col("identity.doc_id")
-    holders = runs.groupBy("key").agg(F.min(doc_id).alias("first_id"), F.max(doc_id).alias("last_id"))
-    shared = holders.where(F.col("first_id") < F.col("last_id")).drop("last_id")
-    colliding = materialize(lookup(runs, shared, ["key"], "inner"))
-    sources = colliding.where(doc_id == F.col("first_id")).groupBy("key")
-    sources = sources.agg(F.min(F.struct("identity", "start", "end")).alias("source"))
-    pairs = materialize(
-        lookup(colliding.where(doc_id > F.col("first_id")).select("key", "identity"), sources, ["key"], "inner")
-        .groupBy(F.col("identity").alias("later"), "source.identity", F.floor(F.col("source.start") / _EXCERPT_BYTES))
-        .agg(F.min("source.start").alias("start"), F.max("source.end").alias("end"))
-        .select("later", "identity", "start", "end")
-    )
-    stretch = ["identity", "start", "end"]
-    excerpts = _with_excerpts(pairs.select(*stretch).distinct(), docs)
-    found = lookup(pairs, excerpts, stretch, "inner").groupBy(F.col("later").alias("identity"))
-    return found.agg(F.collect_list("excerpt").alias("excerpts"))
+    first_id, came_earlier = F.min(doc_id).alias("first_id"), F.col("first_id") < doc_id
+    shared = (F.min(doc_id) < F.max(doc_id)).alias("shared")
+
+    def list_runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = passages.runs_within(batch["text"], batch["places"], min_words)
+        return pa.record_batch({"identity": batch["identity"], "runs": found})
+
+    keys = sketched.groupBy("key").agg(shared, (F.min("wording") < F.max("wording")).alias("varies"))
+    colliding = materialize(lookup(sketched, keys.where("shared"), ["key"], "inner").drop("key", "shared"))
+    judged = materialize(lookup(colliding, colliding.groupBy("wording").agg(first_id), ["wording"], "inner"))
+
+    undecided = _with_texts(judged.where(F.col("varies") & ~came_earlier).select(*_PLACE), docs)
+    runs = materialize(map_texts(undecided, list_runs, _RUNS)).select("identity", F.inline("runs"))
+    holders = runs.groupBy("wording").agg(first_id, shared).where("shared")
+    matched = lookup(runs, holders, ["wording"], "inner")
+    return judged.where(came_earlier).select(*_PLACE).union(matched.where(came_earlier).select(*_PLACE))
+
+
+def _with_texts(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each ``identity`` that has any ``places``, those and its ``text``."""
+    wanted = places.groupBy("identity").agg(F.collect_set(F.struct("*")).alias("places"))
+    texts = possibly_among(docs, places.select("identity.doc_id")).dropDuplicates(["identity"])
+    return texts.join(wanted.hint("merge"), "identity").select("identity", "text", "places")
 
 
 def _with_excerpts(places: DataFrame, docs: DataFrame) -> DataFrame:
@@ -147,9 +151,7 @@ def _with_excerpts(places: DataFrame, docs: DataFrame) -> DataFrame:
 
         return F.transform("places", lambda place: place.withField("excerpt", excerpt(place)))
 
-    wanted = places.groupBy("identity").agg(F.collect_list(F.struct("*")).alias("places"))
-    texts = possibly_among(docs, places.select("identity.doc_id")).dropDuplicates(["identity"])
-    return texts.join(wanted.hint("merge"), "identity").select(F.inline(let(F.col("text").cast("binary"), cut_from)))
+    return _with_texts(places, docs).select(F.inline(let(F.col("text").cast("binary"), cut_from)))
 
 
 def _similar_paragraphs(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,14 +170,13 @@ def _similar_paragraphs(rules: PassageRules, batches: Iterator[pa.RecordBatch])
             yield pa.record_batch({"a": nodes.take(linked), "b": nodes.take(root[linked])})
 
 
-def _cut_texts(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
-    texts, removed = batch["text"].cast(pa.binary()).to_pylist(), []
-    verbatim = passages.runs_in_common(batch["text"], batch["excerpts"], min_words)
-    for row, paragraphs in enumerate(batch["spans"].to_pylist()):
-        spans = sorted(verbatim[row] + [(span["start"], span["end"]) for span in paragraphs or ()])
-        if spans:
-            texts[row], spans = _without(texts[row], spans)
-        removed.append(spans)
+def _cut_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    texts, removed = batch["text"].cast(pa.binary()).to_pylist(), [[] for _ in range(len(batch))]
+    counts = batch["spans"].value_lengths().fill_null(0).to_numpy()
+    starts, ends = (Ragged(side.to_numpy(), offsets_of(counts)) for side in batch["spans"].flatten().flatten())
+    for row in np.flatnonzero(counts):
+        spans = sorted(zip(starts.row(row).tolist(), ends.row(row).tolist()))
+        texts[row], removed[row] = _without(texts[row], spans)
     columns = [batch["row"], pa.array(texts, pa.string()), pa.array(removed, _SPANS)]
     return pa.record_batch(columns, ["row", "text", "removed"])
 

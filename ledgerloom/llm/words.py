@@ -124,6 +124,10 @@ class Shingles:
         hashes[:runs] = (self._sums[length:] - self._sums[:runs]) * self._powers[:runs]
         return hashes
 
+    def between(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hashes of the runs from each word ``first`` up to, but without, the word ``end``."""
+        return (self._sums[end] - self._sums[first]) * self._powers[first]
+
 
 def count_words(docs: DataFrame, *keys: str) -> DataFrame:
     """The ``count`` of every lower-cased ``word`` per group of ``keys``. Tasks add up before anything is shuffled."""

@@ -1,6 +1,7 @@
 """Removals against comparing all pairs of paragraphs and all runs of words."""
 
 import random
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,35 @@ def test_whole_similar_embedded_and_broken_up_passages_are_cut(spark):
     assert cases[4][0].encode()[span.start : span.end].decode() == " ".join(words[3:53])
 
 
+def in_short_lines(words):
+    return "\n".join(map(" ".join, batched(words, 20)))
+
+
+def test_a_passage_is_found_although_earlier_documents_have_most_of_it(spark):
+    texts = []
+    for seed in range(20):
+        passage = prose(50, seed).split()
+        for part in (passage[:49], passage[1:], passage, passage):
+            own = prose(60, f"around {len(texts)}").split()
+            texts.append(in_short_lines([*own[:30], f"opens{len(texts)}", *part, f"closes{len(texts)}", *own[30:]]))
+    rows = list(enumerate(texts))
+    result = substring_dedup.remove_repeats(frame(spark, rows)).collect()
+    assert sorted(row.doc_id for row in result if row.removed) == list(range(3, 80, 4))
+    assert {row.doc_id: words_of(row.text) for row in result} == remaining_words(rows)
+
+
+def test_overlapping_and_periodic_quotations_lose_no_run(spark, as_if_large):
+    draw, rows = random.Random(9), []
+    source = [*prose(600, "quoted").split(), *["la"] * 150, *prose(600, "more").split(), *["ti", "ta", "to"] * 50]
+    for doc_id in draw.sample(range(1000), 60):
+        starts = draw.choices(range(len(source)), k=2)
+        quotes = [source[start : start + draw.randint(30, 130)] for start in starts]
+        words = [word for quote in draw.choices(quotes, k=3) for word in [*quote, f"by{doc_id}"]]
+        rows.append((doc_id, in_short_lines(words)))
+    result = substring_dedup.remove_repeats(frame(spark, rows)).collect()
+    assert {row.doc_id: words_of(row.text) for row in result} == remaining_words(rows)
+
+
 def test_crowded_buckets_and_chains_lose_no_link(spark, as_if_large):
     draw, texts = random.Random(4), [prose(60, "root")]
     for seed in range(120):
