@@ -14,15 +14,16 @@ from ledgerloom.sources import exports, landing, payment_tables, raw_table, rele
 
 log = logging.getLogger(__name__)
 
-# The analyses of the runbook, each with the column whose sum is its control total.
-ANALYSES = {
-    "tx_type_summary": (reports.type_summary, "total_amount"),
-    "tx_fraud_rate": (reports.fraud_rate, "fraud_percent"),
-    "tx_drained_accounts": (reports.drained_accounts, "amount"),
-    "tx_frauds_per_step": (reports.frauds_per_step, "frauds_per_step"),
-    "tx_top_recipients": (reports.top_recipients, "total_received"),
-    "tx_amount_outliers": (outliers.amount_outliers, "amount"),
-    "tx_flag_confusion": (reports.flag_confusion, "false_negatives"),
+# The reports of the runbook, each with the column whose sum is its control total.
+_CONTROL_COLUMNS = {
+    "tx_type_summary": "total_amount",
+    "tx_fraud_rate": "fraud_percent",
+    "tx_drained_accounts": "amount",
+    "tx_frauds_per_step": "frauds_per_step",
+    "tx_top_recipients": "total_received",
+    "tx_amount_outliers": "amount",
+    "tx_flag_confusion": "false_negatives",
+    "tx_export_step_totals": "daily_sum",
 }
 
 
@@ -91,21 +92,30 @@ def export_day_type_totals(payments: DataFrame, target: str) -> DataFrame:
 def fraud_runbook(spark: SparkSession, landing_folder: str, target: str) -> DataFrame:
     """Load the landed files, store the seven analyses and export the hourly totals.
 
-    Returns a row count and a control total for each of the eight reports, taken from what was stored.
+    Five of these eight reports share one scan. Returns a row count and a control total for each, from what was stored.
     """
     payments = load_landing(spark, landing_folder, f"{target}/payments")
-    tables = {name: analyse(payments) for name, (analyse, _) in ANALYSES.items()}
-    release = releases.publish(f"{target}/reports", {"load_check": quality.load_check(payments), **tables})
-
-    stored = {name: (release.table(name), column) for name, (_, column) in ANALYSES.items()}
-    stored["tx_export_step_totals"] = (export_step_totals(payments, target), "daily_sum")
+    with scratch_scope():
+        condensed, copies = materialize(reports.condense(payments)), F.col("copies")
+        analyses = {
+            "tx_type_summary": reports.type_summary(condensed, copies),
+            "tx_fraud_rate": reports.fraud_rate(condensed, copies),
+            "tx_drained_accounts": reports.drained_accounts(payments),
+            "tx_frauds_per_step": reports.frauds_per_step(condensed, copies),
+            "tx_top_recipients": reports.top_recipients(payments),
+            "tx_amount_outliers": outliers.amount_outliers(payments),
+            "tx_flag_confusion": reports.flag_confusion(condensed, copies),
+        }
+        release = releases.publish(f"{target}/reports", {"load_check": quality.load_check(payments), **analyses})
+        stored = {name: release.table(name) for name in analyses}
+        stored["tx_export_step_totals"] = export_step_totals(condensed, target)
     checks = [
         report.agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(column)).cast("double").alias("check_total"),
+            F.zeroifnull(F.sum(_CONTROL_COLUMNS[name])).cast("double").alias("check_total"),
         )
-        for name, (report, column) in stored.items()
+        for name, report in stored.items()
     ]
     return reduce(DataFrame.union, checks)
 

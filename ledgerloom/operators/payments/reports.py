@@ -1,8 +1,11 @@
-"""The standing fraud reports. Each is one scan, aggregated inside the tasks before anything is shuffled."""
+"""The standing fraud reports. Each is one scan, aggregated inside the tasks before anything is shuffled.
+
+Where a report takes ``copies``, that is the number of payments that each row stands for, as after ``condense``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import percent
@@ -17,20 +20,30 @@ from ledgerloom.functions.payments import (
 )
 
 
-def type_summary(payments: DataFrame) -> DataFrame:
+def condense(payments: DataFrame) -> DataFrame:
+    """The ``copies`` and summed ``amount`` per hour, type, label and flag, from which several reports can be drawn.
+
+    Payments without an amount get rows of their own, so that means can leave them out.
+    """
+    alike = payments.groupBy("step", "type", "isfraud", "isflaggedfraud", F.isnull("amount").alias("lacks_amount"))
+    return alike.agg(F.count("*").alias("copies"), F.sum("amount").alias("amount")).drop("lacks_amount")
+
+
+def type_summary(payments: DataFrame, copies: Column | int = 1) -> DataFrame:
     """Number, total and mean amount per type, largest total first."""
+    mean = F.sum("amount") / F.sum(F.when(F.isnotnull("amount"), copies))
     return (
         payments.groupBy("type")
-        .agg(F.count("*").alias("cnt"), F.sum("amount").alias("total_amount"), F.avg("amount").alias("avg_amount"))
+        .agg(F.sum(F.lit(copies)).alias("cnt"), F.sum("amount").alias("total_amount"), mean.alias("avg_amount"))
         .orderBy(F.desc("total_amount"), "type")
     )
 
 
-def fraud_rate(payments: DataFrame) -> DataFrame:
+def fraud_rate(payments: DataFrame, copies: Column | int = 1) -> DataFrame:
     """The percentage of fraud per type, highest first. Unlabelled payments count towards the total."""
     return (
         payments.groupBy("type")
-        .agg(F.count("*").alias("total_tx"), F.sum("isfraud").alias("fraud_tx"))
+        .agg(F.sum(F.lit(copies)).alias("total_tx"), F.sum(F.col("isfraud") * copies).alias("fraud_tx"))
         .withColumn("fraud_percent", percent(F.col("fraud_tx"), F.col("total_tx")))
         .orderBy(F.desc("fraud_percent"), "type")
     )
@@ -48,9 +61,10 @@ def drained_accounts_preview(payments: DataFrame, rows: int = 20) -> DataFrame:
     return drained_accounts(payments).limit(rows)
 
 
-def frauds_per_step(payments: DataFrame) -> DataFrame:
+def frauds_per_step(payments: DataFrame, copies: Column | int = 1) -> DataFrame:
     """The number of fraudulent payments per hour, in time order. Hours without fraud have no row."""
-    return payments.where(is_fraud()).groupBy("step").agg(F.count("*").alias("frauds_per_step")).orderBy("step")
+    frauds = F.sum(F.lit(copies)).alias("frauds_per_step")
+    return payments.where(is_fraud()).groupBy("step").agg(frauds).orderBy("step")
 
 
 def top_recipients(payments: DataFrame, types: Sequence[str] = MOVING_TYPES, size: int = 10) -> DataFrame:
@@ -63,9 +77,9 @@ def highest_totals(recipients: DataFrame, size: int = 10) -> DataFrame:
     return recipients.orderBy(F.desc("total_received"), "namedest").limit(size)
 
 
-def flag_confusion(payments: DataFrame) -> DataFrame:
+def flag_confusion(payments: DataFrame, copies: Column | int = 1) -> DataFrame:
     """One row with the hits, false alarms and misses of the source system's flag; nulls if there are no payments."""
-    counts = [F.sum(F.when(matches, 1).otherwise(0)).alias(name) for name, matches in flag_outcomes().items()]
+    counts = [F.sum(F.when(matches, copies).otherwise(0)).alias(name) for name, matches in flag_outcomes().items()]
     return payments.agg(*counts)
 
 

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators.payments import outliers, reports, trends
 from ledgerloom.queries import fraud_reports
@@ -98,3 +99,13 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert "struct<type:string,isfraud:int>" in plan_of(fraud_reports.fraud_rate(spark, small_dir))
     assert "TakeOrderedAndProject" in plan_of(fraud_reports.top_recipients(spark, small_dir))
     assert "hashpartitioning" not in plan_of(fraud_reports.amount_outliers(spark, small_dir))
+
+
+def test_condensed_payments_give_the_same_reports(spark, odd_dir):
+    table = read_table(spark, odd_dir, "transactions")
+    table = table.union(table.where("step % 2 = 0"))
+    condensed = reports.condense(table)
+    assert condensed.count() < table.count()
+    for report in (reports.type_summary, reports.fraud_rate, reports.frauds_per_step, reports.flag_confusion):
+        assert_same_rows(report(condensed, F.col("copies")), report(table))
+    assert_same_rows(reports.amount_per_step(condensed), reports.amount_per_step(table))
