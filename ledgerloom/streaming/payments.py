@@ -69,12 +69,23 @@ def watch_recipients(payments: DataFrame, target: str) -> DataStreamWriter:
 
     def update(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
-        top = reports.highest_totals(table.read())
+        top = reports.highest_totals(_contenders(watch_list(table.spark, target), table))
         releases.publish(f"{target}/watch_list", {"top": top})
 
     return each_batch(totals, target, update, "update")
 
 
+def _contenders(listed: DataFrame, recipients: KeyedTable) -> DataFrame:
+    """Who can be on the next list. An unchanged recipient can newly enter it only if a listed total has fallen."""
+    changed = recipients.last_stored()
+    before = listed.select(F.col("namedest").alias("listed"), F.col("total_received").alias("listed_total"))
+    has_fallen = F.col("namedest").eqNullSafe(F.col("listed")) & (F.col("total_received") < F.col("listed_total"))
+    if not changed.join(F.broadcast(before), has_fallen, "left_semi").isEmpty():
+        return recipients.read()
+    versions = listed.unionByName(reports.highest_totals(changed))
+    return versions.groupBy("namedest").agg(F.max_by(F.struct("*"), "tx_count").alias("newest")).select("newest.*")
+
+
 def alert_on_outliers(payments: DataFrame, target: str) -> DataStreamWriter:
     """Raise an alert for each payment far above what its type showed in all earlier loads. Loads must come in order.
 

@@ -77,6 +77,10 @@ class KeyedTable:
         """The table after the last complete upsert."""
         return self._combine(self._generation())
 
+    def last_stored(self) -> DataFrame:
+        """The rows that the last upsert wrote: its changes, or all rows if it made a full copy."""
+        return self._combine(self._generation()[-1:]).drop("batch_id")
+
     def holds(self, batch_id: int) -> bool:
         """Whether this micro-batch has been stored."""
         return any(release.facts["batch_id"] >= batch_id for release in self._generation())

@@ -196,3 +196,18 @@ def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, tm
         expected |= changed
         assert_same_rows(table.read(), [(key, value) for key, value in expected.items() if value])
     assert len(list(tmp_path.rglob("rows"))) == 2 * table.rewrite_every
+
+
+def test_the_watch_list_reads_all_recipients_only_when_a_listed_total_falls(spark, tmp_path):
+    target, totals = str(tmp_path / "target"), defaultdict(float)
+    loads = [{f"R{number}": 10.0 * number for number in range(1, 13)} | {None: 500.0}, {"R1": 95.0, None: 1.0}]
+    for day, (received, full_reads) in enumerate(zip([*loads, {None: -600.0}], [0, 0, 1]), 1):
+        rows = [{"type": "TRANSFER", "namedest": to, "amount": paid, "load_day": day} for to, paid in received.items()]
+        with patch.object(KeyedTable, "read", autospec=True, side_effect=KeyedTable.read) as read:
+            arrived = [frame(spark, "transactions", rows)]
+            feeds.replay(arrived, str(tmp_path / "feed"), lambda stream: payments.watch_recipients(stream, target))
+        assert read.call_count == full_reads
+        for name, amount in received.items():
+            totals[name] += amount
+        highest = sorted(totals.items(), key=lambda total: -total[1])[:10]
+        assert tuples(payments.watch_list(spark, target).select("namedest", "total_received")) == highest
