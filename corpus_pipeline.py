@@ -5,6 +5,7 @@ data folder. All but the last return the columns that they were given, whatever
 """
 
 import argparse
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.llm import exact_dedup, packing, simhash, substring_dedup, toxicity
 from ledgerloom.llm.documents import tokenizer_file
 from ledgerloom.llm.queries import read_documents, read_labels
+from ledgerloom.llm.stored_run import StoredRun
 from ledgerloom.plans.scratch import releasing_shuffles, staged_apart
 from ledgerloom.session import build_session
 
@@ -62,13 +64,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def export(spark: SparkSession, data_dir: str, target: str) -> StoredRun:
+    """Apply the stages, keep the result of each in ``target``, and add the token ids of the packed ``sequences``.
+
+    Called again after a stop, it goes on after the last stage that finished.
+    """
+    docs = read_documents(spark, data_dir)
+    stored = StoredRun(spark, target, docs, read_labels(spark, data_dir))
+    *cleaning, (packing_name, lay_out) = STAGES
+    for name, apply in cleaning:
+        docs = stored.step(name, partial(apply, spark, docs, data_dir))
+    layout = stored.step(packing_name, partial(lay_out, spark, docs, data_dir))
+    pieces = packing.cut_pieces(docs, tokenizer_file(packing.WORD_TOKENIZER), with_ids=True)
+    stored.step("sequences", partial(packing.assemble, layout, pieces))
+    return stored
+
+
 def main() -> None:
     """Run the pipeline from the command line or under spark-submit."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("target", help="a new folder for the layout of the sequences")
+    parser.add_argument("target", help="a new folder for the results, or that of a stopped run")
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.target)
+    print(json.dumps(export(build_session(), options.data_dir, options.target).steps, indent=2))
 
 
 if __name__ == "__main__":

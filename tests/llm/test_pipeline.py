@@ -1,11 +1,17 @@
 """The stages together, on documents with planted cases. The abusive sentence is made up for the test."""
 
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerloom.llm import packing
 from ledgerloom.llm.documents import tokenizer_file
+from ledgerloom.llm.queries import read_documents
+from ledgerloom.llm.stored_run import StoredRun
 from tests.llm.corpus import ODD_ROWS, frame, odd_frame, prose
 from tests.support.compare import assert_same_rows
 
@@ -35,3 +41,33 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_dir(spark, tmp_path, [])).count() == 0
+
+
+def test_a_stopped_export_goes_on_and_gives_the_tokens_of_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    passage, own = prose(60, "passage"), [prose(100, seed) for seed in range(2)]
+    rows = [(1, f"{own[0]}\n{passage}"), (2, f"{passage}\n{own[1]}"), (3, None), (4, "")]
+    source, target, stages = data_dir(spark, tmp_path, rows), str(tmp_path / "out"), corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.export(spark, source, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    stored = corpus_pipeline.export(spark, source, target)
+
+    assert [step["rows"] for step in stored.steps.values()] == [4, 3, 3, 3, 3, 1]
+    (sequence,) = stored.table("sequences").collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file(packing.WORD_TOKENIZER))
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in (rows[0][1], own[1], "")]
+    assert sorted(sequence.ids[start:end] for start, end in pairwise([*sequence.offsets, None])) == sorted(expected)
+
+
+def test_a_half_written_step_is_never_used_and_changed_input_is_refused(spark, tmp_path):
+    docs, target = read_documents(spark, data_dir(spark, tmp_path, ODD_ROWS[:3])), str(tmp_path / "out")
+    with pytest.raises(Exception, match="halfway"):
+        StoredRun(spark, target, docs).step("ids", lambda: docs.selectExpr("bigint(raise_error('halfway')) AS doc_id"))
+    assert_same_rows(StoredRun(spark, target, docs).step("ids", lambda: docs.select("doc_id")), [(1,), (2,), (3,)])
+    with pytest.raises(ValueError, match="other input files"):
+        StoredRun(spark, target, read_documents(spark, data_dir(spark, tmp_path, ODD_ROWS[:4])))
