@@ -2,8 +2,9 @@
 
 The check sees *tiles*: lists of nodes of bounded length. A bucket that is small enough is one tile. A larger one is
 first dealt into tiles twice at random, which costs linear work and already connects a crowd of near copies. After
-that, only its members outside its largest component are set against all others, tile by tile. So every two nodes of a
-bucket are either checked or known to be connected, and the components are those that checking all pairs would give.
+that, the caller may rule out members that can have no further link. Of the rest, only those outside the bucket's
+largest component are set against all others, tile by tile. So every two nodes of a bucket are checked, known to be
+connected or known to fail the check, and the components are those that checking all pairs would give.
 """
 
 from collections.abc import Callable
@@ -22,11 +23,17 @@ def shared_buckets(members: DataFrame) -> Staged:
     return stage(lookup(members, sizes, ["bucket"], "inner"), largest=F.max("size"))
 
 
-def cluster(members: Staged, link: Callable[[DataFrame], DataFrame], tile_size: int) -> Staged:
+def cluster(
+    members: Staged,
+    link: Callable[[DataFrame], DataFrame],
+    tile_size: int,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+) -> Staged:
     """Label each ``node`` of ``shared_buckets`` that has a link with its ``component``.
 
     ``link`` turns tiles, arrays named ``nodes`` of at most about twice ``tile_size``, into edges ``(a, b)`` that
-    connect what belongs together within each tile.
+    connect what belongs together within each tile. ``narrow`` gets the distinct rows ``(node, component)`` of crowded
+    buckets, and gives at least each ``node`` that has a link to one of another component among them.
     """
     is_large = F.col("size") > tile_size
     dealt = members.frame.withColumn("deal", F.explode(F.sequence(F.lit(0), is_large.cast("int"))))
@@ -35,9 +42,14 @@ def cluster(members: Staged, link: Callable[[DataFrame], DataFrame], tile_size:
     if (members.metrics["largest"] or 0) <= tile_size:
         return components
 
+    crowds = stage(with_component(members.frame.where(is_large).drop("size"), components))
+    if narrow:
+        open_nodes = narrow(crowds.frame.select("node", "component").distinct())
+        crowds = stage(lookup(crowds.frame, open_nodes, ["node"], "left_semi"))
+    if not crowds.rows:
+        return components
     found = components.frame.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    further = link(_unsettled_tiles(members.frame.where(is_large), components, tile_size))
-    return connected_components(stage(found.unionByName(further)))
+    return connected_components(stage(found.unionByName(link(_unsettled_tiles(crowds.frame, tile_size)))))
 
 
 def with_component(rows: DataFrame, components: Staged) -> DataFrame:
@@ -45,14 +57,13 @@ def with_component(rows: DataFrame, components: Staged) -> DataFrame:
     return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled_tiles(members: DataFrame, components: Staged, tile_size: int) -> DataFrame:
+def _unsettled_tiles(labelled: DataFrame, tile_size: int) -> DataFrame:
     """Tiles that hold every pair of a bucket of which at least one node is outside the bucket's largest component."""
-    labelled = stage(with_component(members, components)).frame
     largest = (
         labelled.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"))
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
     )
     # The chunks of a bucket are numbered from 0, those of the outsiders first.
     outer = F.ceil((F.col("size") - F.col("largest.count")) / tile_size)

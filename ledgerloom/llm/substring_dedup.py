@@ -1,7 +1,8 @@
 """Cutting repeated passages out of documents, by MinHash banding of their paragraphs.
 
 Paragraphs that collide in a band are verified by their exact Jaccard similarity and linked. Of each connected
-component, the first occurrence in the corpus stays and all others are cut. Equal paragraphs enter the search as one.
+component, the first occurrence in the corpus stays and all others are cut. Equal paragraphs enter the search as one,
+and unlike ones that crowd a bucket because they quote the same passage are ruled out without being paired.
 
 A passage that was pasted into the middle of a line, or that runs over several short lines, resembles no paragraph. So
 the MinHash of every run of words is joined as well. A colliding passage whose whole wording came earlier is cut at
@@ -32,6 +33,7 @@ _SKETCHES = """identity struct<doc_id: bigint, version: bigint>,
     passages array<struct<key: bigint, wording: bigint, start: bigint, end: bigint>>"""
 _RUNS = """identity struct<doc_id: bigint, version: bigint>,
     runs array<struct<wording: bigint, start: bigint, end: bigint>>"""
+_SHINGLE_SETS = "node binary, component bigint, shingles array<bigint>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _PLACE = ("identity", "start", "end")
 
@@ -107,13 +109,32 @@ def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, rules: PassageR
         )
         return map_batches(filled, partial(_similar_paragraphs, rules), "a binary, b binary")
 
-    components = buckets.cluster(members, link, tile_size)
+    components = buckets.cluster(members, link, tile_size, partial(_open_to_links, texts.frame, rules))
     labelled = materialize(buckets.with_component(paragraphs.select("node", place.alias("place")), components))
     groups = labelled.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     repeats = lookup(labelled, groups.where(F.col("size") > 1), ["component"], "inner")
     return repeats.where(F.col("place") != F.col("first")).select("place.*")
 
 
+def _open_to_links(texts: DataFrame, rules: PassageRules, crowd: DataFrame) -> DataFrame:
+    """Each ``node`` of a crowd that may be similar to a paragraph of another ``component``.
+
+    Its similarity to any of those is at most the share of its shingles that other components have at all.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values, offsets = passages.shingle_sets(batch["text"], rules.shingle_words)
+        return batch.drop_columns("text").append_column("shingles", Ragged(values.view(np.int64), offsets).to_lists())
+
+    excerpts = texts.join(crowd.hint("merge"), "node").select("node", F.xxhash64("component"), "excerpt")
+    sets = materialize(map_texts(excerpts.toDF("node", "component", "text"), list_shingles, _SHINGLE_SETS))
+    held = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("differ"))
+    shared = lookup(held.drop("component"), holders.where("differ").select("shingle"), ["shingle"], "left_semi")
+    counted = shared.groupBy("node", "size").count()
+    return counted.where(F.col("count") / F.col("size") >= rules.similarity).select("node")
+
+
 def _repeated_runs(docs: DataFrame, sketched: DataFrame, min_words: int) -> DataFrame:
     """Places that cover exactly the runs of ``min_words`` words that a document with a smaller id has too."""
     doc_id = F.col("identity.doc_id")

@@ -5,8 +5,9 @@ from itertools import batched
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.llm import passages, queries, substring_dedup
+from ledgerloom.llm import buckets, passages, queries, substring_dedup
 from ledgerloom.llm.passages import PassageRules
 from ledgerloom.llm.words import Shingles
 from tests.llm.corpus import ODD_ROWS, ascii_lower, frame, lowest_reachable, odd_frame, prose, stored_rows, words_of
@@ -110,6 +111,23 @@ def test_crowded_buckets_and_chains_lose_no_link(spark, as_if_large):
     assert {row.doc_id: words_of(row.text) for row in result} == expected
 
 
+def test_unlike_paragraphs_that_quote_one_passage_are_not_all_paired(spark, monkeypatch):
+    def counting_cluster(members, link, *more):
+        def counting_link(tiles):
+            tiles_per_member.append((tiles.agg(F.sum(F.size("nodes"))).first()[0] or 0) / members.rows)
+            return link(tiles)
+
+        return cluster(members, counting_link, *more)
+
+    cluster, tiles_per_member = buckets.cluster, []
+    monkeypatch.setattr(buckets, "cluster", counting_cluster)
+    texts = [f"{prose(45, 'quoted')} {prose(15, seed)}" for seed in range(400)]
+    rows = list(enumerate(texts + [with_changed_word(text, 47, 0) for text in texts[:20]]))
+    result = substring_dedup.remove_repeats(frame(spark, rows), PassageRules(recall=0.999_999), tile_size=4).collect()
+    assert sorted(row.doc_id for row in result if row.removed) == list(range(400, 420))
+    assert sum(tiles_per_member) < 3
+
+
 def test_bands_find_pairs_at_the_threshold_as_often_as_promised():
     rules = PassageRules()
     assert rules.banding() == (12, 5)
