@@ -22,10 +22,13 @@ def is_op(*ops: str) -> Column:
 
 
 def distinct_requests(requests: DataFrame, *ops: str) -> DataFrame:
-    """The requests of the given kinds, each ``seq`` once however often it was delivered."""
+    """The requests of the given kinds, each ``seq`` once however often it was delivered.
+
+    Rows with the same ``seq`` are copies. Comparing them whole lets Spark hash them, where picking one would sort.
+    """
     if unknown := sorted(set(ops) - set(ALL_OPS)):
         raise ValueError(f"{unknown} is not among the kinds of request {list(ALL_OPS)}")
-    return requests.where(is_op(*ops)).dropDuplicates(["seq"])
+    return requests.where(is_op(*ops)).distinct()
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
