@@ -43,17 +43,21 @@ def load_landing(spark: SparkSession, landing_folder: str, table_path: str) -> D
     """
     payments, expected = _read_landing(spark, landing_folder, table_path)
 
-    def checked_load(rows: DataFrame, path: str) -> DataFrame:
-        payment_tables.write_partitioned(rows, path)
+    def checked(path: str) -> DataFrame:
         stored = payment_tables.read_payments(spark, path)
         if (found := stored.count()) != expected:
             raise LoadCheckError(f"{landing_folder} has {expected} data lines, but {found} rows were stored")
         return stored
 
-    with scratch_scope():
-        if filesystem.children(spark, table_path):
-            payments = checked_load(payments, temporary_folder(spark).path)
-        table = checked_load(payments, table_path)
+    if filesystem.children(spark, table_path):
+        with scratch_scope():
+            trial = temporary_folder(spark).path
+            payment_tables.write_partitioned(payments, trial)
+            checked(trial)
+            payment_tables.replace_table(spark, trial, table_path)
+    else:
+        payment_tables.write_partitioned(payments, table_path)
+    table = checked(table_path)
     log.info("Loaded %d payments into %s", expected, table_path)
     return table
 

@@ -37,6 +37,17 @@ def overwrite_partitions(payments: DataFrame, path: str, by: Sequence[str] = ("s
     _write(payments, path, by, "dynamic")
 
 
+def replace_table(spark: SparkSession, source: str, path: str) -> None:
+    """Make the hourly table at ``path`` a copy of that at ``source``.
+
+    Unless some hour is to vanish, the earlier table stays whole until all new files are written.
+    """
+    filesystem.require_replaceable(spark, path)
+    earlier, new = ({name for name in filesystem.children(spark, folder) if "=" in name} for folder in (path, source))
+    write = overwrite_partitions if earlier and earlier <= new else write_partitioned
+    write(read_payments(spark, source), path)
+
+
 def write_by_type(payments: DataFrame, path: str) -> None:
     """Store payments partitioned by type, whatever its text, in place of any earlier table. An empty type is null."""
     exact = F.when(~F.col("type").rlike(_PLAIN_TYPE), F.col("type"))

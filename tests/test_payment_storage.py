@@ -89,6 +89,24 @@ def test_a_load_that_stores_too_few_rows_fails_its_check_and_spares_the_earlier_
     assert tuples(payment_tables.read_payments(spark, str(tmp_path / "old")).select("step")) == [(7,)]
 
 
+def test_a_reload_that_fails_while_writing_spares_the_earlier_table(spark, tmp_path, monkeypatch):
+    def fail_in_table(rows, path, *layout):
+        # Spark comes without this codec, so every task fails as it opens its first file.
+        with settings(spark, {"spark.sql.parquet.compression.codec": "lzo" if path == table else "snappy"}):
+            write(rows, path, *layout)
+
+    table, write = str(tmp_path / "table"), payment_tables._write
+    jobs.load_landing(spark, land(tmp_path / "landing", "first.txt", HEADER, "7"), table)
+    grown = land(tmp_path / "landing", "second.txt", HEADER, "7", "8")
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="LzoCodec"):
+        broken.setattr(payment_tables, "_write", fail_in_table)
+        jobs.load_landing(spark, grown, table)
+    assert_same_rows(payment_tables.read_payments(spark, table).select("step"), [(7,)])
+    assert_same_rows(jobs.load_landing(spark, grown, table).select("step"), [(7,), (7,), (8,)])
+    fewer_hours = land(tmp_path / "other", "day.txt", HEADER, "8")
+    assert_same_rows(jobs.load_landing(spark, fewer_hours, table).select("step"), [(8,)])
+
+
 def test_a_failed_release_leaves_the_earlier_one_whole(spark, tmp_path):
     for size in (1, 2, 3):
         releases.publish(str(tmp_path), {"good": spark.range(size), "bad": spark.range(size)}, size=size)
