@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import buckets
 from ledgerloom.llm.documents import id_and_text, identity, keep_documents, map_texts, slices
+from ledgerloom.llm.word_cache import WordCache
 from ledgerloom.llm.words import Ragged, Words, enumerate_runs, offsets_of
 from ledgerloom.plans.components import merge_roots
 from ledgerloom.plans.joins import lookup
@@ -44,6 +45,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """
 
     def fingerprint(batch: pa.RecordBatch) -> pa.RecordBatch:
+        WordCache.release()
         hashes = _shingle_hashes(Words.of(pc.ascii_lower(batch["text"])), shingle_words)
         return pa.record_batch({"identity": batch["identity"], "fingerprint": _majority(hashes)})
 
