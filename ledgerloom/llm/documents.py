@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.plans.joins import lookup
+from ledgerloom.plans.scratch import stage
 from ledgerloom.plans.workers import map_batches
 
 # Working arrays are some twenty times as large as the text. A row is charged a minimum, since it has arrays of its own.
@@ -38,10 +39,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def keep_documents(docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``identity`` in the only column of ``survivors``."""
-    rows = docs.select(identity().alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(survivors.toDF("identity"), "identity", "left_semi").select("row.*")
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``identity`` that is ``kept`` in ``verdicts``.
+
+    ``verdicts`` has a row with the ``doc_id`` of every row. Where ids alone tell the survivors from all other rows,
+    they are picked by bitmap, and no text is shuffled as long as that fits into a broadcast.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), identity().alias("identity"), F.struct("*").alias("row"))
+    by_id = verdicts.groupBy("doc_id").agg(F.count("doc_id").alias("rows"), F.bool_or("kept").alias("kept"))
+    survivors = stage(by_id.where("kept"), ambiguous=F.count_if(F.col("rows") != 1))
+    if not survivors.metrics["ambiguous"]:
+        return among(rows, survivors.frame).select("row.*")
+    return rows.dropDuplicates(["identity"]).join(verdicts.where("kept"), "identity", "left_semi").select("row.*")
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:

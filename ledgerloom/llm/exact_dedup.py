@@ -183,7 +183,7 @@ def build_index(docs: DataFrame, folder: str | None = None, keying: Keying = Key
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row, with all its columns, per text that differs in more than the case of A-Z: that with the largest id."""
-    return keep_documents(docs, build_index(docs).groups().where("kept").select("identity"))
+    return keep_documents(docs, build_index(docs).groups())
 
 
 def _plan_directory(keyed: DataFrame, owners: int) -> Directory:

@@ -89,8 +89,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row, with all its columns, of each of the ``near_duplicate_groups``: that with the smallest id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return keep_documents(docs, groups.where("kept").select("identity"))
+    return keep_documents(docs, near_duplicate_groups(docs, shingle_words, max_distance))
 
 
 def block_masks(documents: int, max_distance: int) -> list[int]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import exact_dedup, queries
 from ledgerloom.llm.exact_dedup import Directory, HashIndex, Keying
 from tests.llm.corpus import ODD_ROWS, ascii_lower, frame, odd_frame, sql_rows
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
+from tests.support.tables import settings
 
 
 def test_groups_match_sql(spark, medium_dir):
@@ -39,6 +40,16 @@ def test_only_overfull_buckets_split_and_the_directory_doubles_for_them():
     assert directory.first_owners == [0, 0, 1, 1, 1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_survivors_with_ids_of_their_own_are_shuffled_only_if_their_bitmap_is_large(spark, broadcast_limit):
+    rows = [(-(2**63), "a"), (-65, "b"), (-1, "B"), (0, None), (63, ""), (64, "c"), (2**63 - 1, "C")]
+    docs = odd_frame(spark, rows).withColumns({"_word": F.lit(1), "_bits": F.lit(0)})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        remaining = exact_dedup.drop_exact_duplicates(docs)
+        assert ("Exchange hashpartitioning" in plan_of(remaining)) == (broadcast_limit == "-1")
+        assert_same_rows(remaining, docs.where("doc_id NOT IN (-65, 0, 64)"))
+
+
 def test_odd_rows_and_no_rows(spark):
     docs = odd_frame(spark)
     groups = exact_dedup.build_index(docs).groups().select("doc_id", "keep_id", "group_size", "kept")
