@@ -26,7 +26,8 @@ from ledgerloom.plans.scratch import Staged, stage
 
 THRESHOLD = 0.7
 
-_WORD = r"[\p{L}\p{M}]+(?:'\p{L}+)?"
+# An English contraction is one word, whereas a French elision such as "d'" is a word of its own.
+_WORD = r"[\p{L}\p{M}]+(?:['’](?:t|re|ll)\b)?"
 _WORDS, _TOKENS = regex.compile(_WORD), regex.compile(_WORD + '|[.!?;"“”„«»]')
 # A stem stands for all words that begin with it, and is written with a closing hyphen.
 _STEM_LENGTHS = (7, 6, 5, 4)
@@ -76,8 +77,8 @@ class ToxicityModel:
         return WordCache(lambda words: (array("i", map(self._code, _TOKENS.findall(w))).tobytes() for w in words))
 
     def _code(self, token: str) -> int:
-        if token in WORD_CLASSES:
-            return round(1 / _WEIGHT_UNIT) << 8 | WORD_CLASSES[token]
+        if symbol := WORD_CLASSES.get(token.replace("’", "'")):
+            return round(1 / _WEIGHT_UNIT) << 8 | symbol
         weight = next(filter(None, map(self.lexicon.get, _terms(token))), None)
         return round(weight / _WEIGHT_UNIT) << 8 | Symbol.ABUSE if weight else Symbol.WORD
 

@@ -21,6 +21,7 @@ class Symbol(IntEnum):
     INTENT = auto()
     HARM = auto()
     PERSON = auto()
+    OBJECT = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -100,14 +101,19 @@ def _threat(reach: int, symbol: Symbol) -> Arc:
     return Arc(_reach_after(reach, symbol, Symbol.INTENT), output)
 
 
-def _target(reaches: tuple[int, int], symbol: Symbol) -> Arc:
-    """An insult attacks, and more so after a word for a person. A threat attacks only once it names a person."""
-    person, threat = reaches
-    following = _reach_after(person, symbol, Symbol.PERSON), _reach_after(threat, symbol, Symbol.THREAT)
+def _target(state: tuple[int, int, bool], symbol: Symbol) -> Arc:
+    """An insult attacks, and more so after a word for a person. A threat attacks only once it names a person.
+
+    That person follows the verb, or is an object pronoun just before it, as German, French and Spanish have it.
+    """
+    person, threat, has_object = state
+    waits = symbol is Symbol.OBJECT or (has_object and symbol in (Symbol.FILLER, Symbol.INTENT, Symbol.NEGATION))
+    symbol = Symbol.PERSON if symbol is Symbol.OBJECT else symbol
+    following = _reach_after(person, symbol, Symbol.PERSON), _reach_after(threat, symbol, Symbol.THREAT), waits
     if symbol is Symbol.INSULT:
         return Arc(following, Symbol.ATTACK, _TARGETED if person else 1.0)
-    if symbol is Symbol.PERSON and threat:
-        return Arc((_REACH, 0), Symbol.ATTACK, _THREATENING)
+    if (symbol is Symbol.PERSON and threat) or (symbol is Symbol.THREAT and has_object):
+        return Arc((_REACH, 0, False), Symbol.ATTACK, _THREATENING)
     return Arc(following, symbol)
 
 
@@ -127,8 +133,8 @@ def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
 @cache
 def clause_grammar() -> Transducer:
     """The composition of the insult, threat, target, negation and reported-speech transducers."""
-    parts = [(False, _insult), (1, _threat), ((0, 0), _target), (False, _negation), ((False, False), _reported_speech)]
-    return reduce(Transducer.compose, (Transducer.explore(start, step) for start, step in parts))
+    starts = {_insult: False, _threat: 1, _target: (0, 0, False), _negation: False, _reported_speech: (False, False)}
+    return reduce(Transducer.compose, (Transducer.explore(start, step) for step, start in starts.items()))
 
 
 # The closed classes of English, German, French and Spanish, a line each. Abusive words are mostly learned from labels.
@@ -154,9 +160,13 @@ _WORDS_BY_CLASS = {
         tuer frapper
         matar golpear""",
     Symbol.PERSON: """you you're yourself he she him her they them
-        du dich dir euch ihn
-        tu toi vous
+        du dir
+        tu toi
         tú usted ustedes""",
+    Symbol.OBJECT: """
+        dich euch ihn
+        te vous
+        te os""",
     Symbol.NEGATION: """not no never nobody don't doesn't isn't aren't wasn't won't wouldn't
         nicht kein keine nie niemals
         pas jamais

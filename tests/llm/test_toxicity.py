@@ -27,6 +27,17 @@ from tests.support.compare import assert_same_rows
         ("I will kill the process", 0),
         ("Smoking can kill you", 0),
         ("Du bist ein Dummkopf. Tu es un crétin.", 4),
+        ("Will you kill the process", 0),
+        ("Ich werde dich töten", 3),
+        ("Ich werde dich nicht töten", 0.3),
+        ("Rauchen kann dich töten", 0),
+        ("Je vais te tuer", 3),
+        ("Vous êtes un crétin", 2),
+        ("Te voy a matar", 3),
+        ("No te voy a matar", 0.3),
+        ("I’ll kill you", 3),
+        ("You aren’t an idiot", 0.2),
+        ("Espèce d'abruti", 1),
     ],
 )
 def test_clauses_weigh_by_their_pattern(text, weight):
