@@ -5,9 +5,12 @@ first dealt into tiles twice at random, which costs linear work and already conn
 that, the caller may rule out members that can have no further link. Of the rest, only those outside the bucket's
 largest component are set against all others, tile by tile. So every two nodes of a bucket are checked, known to be
 connected or known to fail the check, and the components are those that checking all pairs would give.
+
+In a very large bucket the outsiders meet a growing share of the others, pass by pass. Most find a link early, so that
+few are left for the last pass, which is complete.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,9 @@ from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.scratch import Staged, stage
 
+# An outsider of the largest bucket first enters this many tiles, and this many times as many in each further pass.
+_WIDENING = 32
+
 
 def shared_buckets(members: DataFrame) -> Staged:
     """Those of the distinct rows ``(bucket, node)`` that are not alone in their bucket, with the bucket's ``size``."""
@@ -39,17 +45,19 @@ def cluster(
     dealt = members.frame.withColumn("deal", F.explode(F.sequence(F.lit(0), is_large.cast("int"))))
     tile = F.struct("deal", _chunk(F.ceil(F.col("size") / tile_size), F.col("deal")))
     components = connected_components(stage(link(_tiles(dealt, tile))))
-    if (members.metrics["largest"] or 0) <= tile_size:
-        return components
 
-    crowds = stage(with_component(members.frame.where(is_large).drop("size"), components))
-    if narrow:
-        open_nodes = narrow(crowds.frame.select("node", "component").distinct())
-        crowds = stage(lookup(crowds.frame, open_nodes, ["node"], "left_semi"))
-    if not crowds.rows:
-        return components
-    found = components.frame.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(stage(found.unionByName(link(_unsettled_tiles(crowds.frame, tile_size)))))
+    crowds = members.where(is_large)
+    for stride in _strides(-(-(members.metrics["largest"] or 0) // tile_size)):
+        crowds = stage(with_component(crowds.frame.select("bucket", "node"), components))
+        if narrow:
+            open_nodes = narrow(crowds.frame.select("node", "component").distinct())
+            crowds = stage(lookup(crowds.frame, open_nodes, ["node"], "left_semi"))
+        if not crowds.rows:
+            break
+        found = components.frame.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        further = link(_unsettled_tiles(crowds.frame, tile_size, stride))
+        components = connected_components(stage(found.unionByName(further)))
+    return components
 
 
 def with_component(rows: DataFrame, components: Staged) -> DataFrame:
@@ -57,8 +65,14 @@ def with_component(rows: DataFrame, components: Staged) -> DataFrame:
     return lookup(rows, components, ["node"]).withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled_tiles(labelled: DataFrame, tile_size: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket of which at least one node is outside the bucket's largest component."""
+def _strides(chunks: int) -> Iterator[int]:
+    """Falling strides that end with 1; none for a single chunk, which has been checked whole."""
+    while chunks > 1:
+        yield (chunks := -(-chunks // _WIDENING))
+
+
+def _unsettled_tiles(labelled: DataFrame, tile_size: int, stride: int) -> DataFrame:
+    """Tiles that set each chunk of nodes outside a bucket's largest component against every ``stride``-th chunk."""
     largest = (
         labelled.groupBy("bucket", "component")
         .count()
@@ -69,18 +83,20 @@ def _unsettled_tiles(labelled: DataFrame, tile_size: int) -> DataFrame:
     outer = F.ceil((F.col("size") - F.col("largest.count")) / tile_size)
     inner = F.ceil(F.col("largest.count") / tile_size)
     is_inside = F.col("component") == F.col("largest.component")
+    first_partner, last_partner = F.col("chunk") % stride, outer + F.when(is_inside, 0).otherwise(inner) - 1
     paired = (
         lookup(labelled, largest, ["bucket"], "inner")
         .where(outer > 0)
         .withColumn("chunk", F.when(is_inside, outer + _chunk(inner)).otherwise(_chunk(outer)))
+        .where(first_partner <= last_partner)
         .repartition("bucket", "chunk")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), outer + F.when(is_inside, 0).otherwise(inner) - 1)))
+        .withColumn("partner", F.explode(F.sequence(first_partner, last_partner, F.lit(stride))))
     )
     return _tiles(paired, F.struct(F.least("chunk", "partner"), F.greatest("chunk", "partner")))
 
 
 def _chunk(chunks: Column, *seed: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node", *seed), chunks)
+    return F.pmod(F.xxhash64("bucket", "node", *seed), F.nullifzero(chunks))
 
 
 def _tiles(members: DataFrame, tile: Column) -> DataFrame:
