@@ -7,13 +7,16 @@ With ``D`` the discount for a count, and ``G`` the sum of the discounts taken af
 
 ``N`` counts the different words that can stand at a dot. A trigram is stored, with the statistics of its context, in
 the shard of its last two words. That shard can therefore derive ``N(. v w)``, and it charges the factor
-``G(v w) / c(v w .)`` of the next word in advance. So scoring joins each word of a document to a single shard. Only
-tables with an entry per word of the bounded vocabulary are broadcast.
+``G(v w) / c(v w .)`` of the next word in advance. So scoring joins each word of a document to a single shard.
+
+The vocabulary has no bound. Only its frequent words are broadcast, and a text is first read as if all others were
+unknown. Those others are joined to the table of rare words. Each trigram that turns out to hold one is *corrected*:
+taken back as it was first read, and entered with its true ids. Counts and costs are integers, so this is exact.
 """
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, groupby, pairwise
@@ -30,73 +33,98 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import packed
 from ledgerloom.llm.documents import id_and_text, map_texts
 from ledgerloom.llm.packed import PARCELS, Parcel, Router
-from ledgerloom.llm.words import Words, count_words
-from ledgerloom.plans.scratch import materialize, releasing_shuffles, stage
+from ledgerloom.llm.words import GOLDEN_RATIO, Words, count_words
+from ledgerloom.plans.joins import lookup
+from ledgerloom.plans.ordered import with_rank
+from ledgerloom.plans.scratch import Staged, materialize, releasing_shuffles, stage, staged_apart
 from ledgerloom.plans.workers import map_batches
 from ledgerloom.session import shuffle_partitions
 
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
-# Three word ids make one 64-bit key.
+# Three word ids of this width make one 64-bit key. N-grams with a wider id are hashed.
 _ID_BITS = 21
+_SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 # The kinds of parcels, in the order in which a shard reads them, and their columns. ``n1``, ``n2`` and ``n3`` count the
 # words that follow a context once, twice and more often.
 _TRIGRAMS = 0  # v, w, u, count, and n1, n2, n3 of (u v)
 _CONTEXTS = 1  # u, v, total, n1, n2, n3
 _SPECTRUM = 2  # a count from 1 to 4, and how many trigrams have it
 _REQUESTS = 3  # doc_id, u, v, w
+_CORRECTIONS = 4  # doc_id, u, v, w, weight, and the statistics of a rare v and w
+# How many bigrams that start with a word have an ``N`` of 1, of 2 and of any size, ``N(. v .)``, and ``N(. w)``.
+_STATISTICS = ("once", "twice", "following", "total", "preceding")
+_NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Log probabilities are added up as integers in this unit, so that sums do not depend on partitioning.
 _LOG_UNIT = 2.0**-20
 _NO_ID = -(2**63)
 _SKEW_SAMPLE = 0.01
-# Sums over the bounded vocabulary need only so many shards.
+_FILTER_CELLS = 1 << 18
+# Sums over a few keys need only so many shards.
 _SUMMING = Router(32)
 # Replies for ids that differ only in this many low bits go to the same shard, where they pack well together.
 _NEIGHBOUR_BITS = 8
 
 
 class _LowerOrders(NamedTuple):
-    """The discounts by count from 0 to 3, per word ``P(w)``, ``G(v)`` and ``N(. v .)``, and the unknown words."""
+    """The discounts by count from 0 to 3, the sums over all words, and the ``_STATISTICS`` of the frequent ones."""
 
     trigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
-    unigram: np.ndarray
-    discounted: np.ndarray
-    total: np.ndarray
+    unigram_discounts: np.ndarray
+    uniform_share: float
+    bigrams: int
     unknown_words: int
+    frequent: np.ndarray
+
+    def terms(self, statistics: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``G(v)``, ``N(. v .)`` and ``P(w)``. After a word that starts no bigram, ``P(w)`` stands as it is."""
+        once, twice, following, total, preceding = statistics
+        discounted = self.bigram_discounts[1:] @ [once, twice, following - once - twice]
+        kept = preceding - self.unigram_discounts[np.minimum(preceding, 3)]
+        return np.where(total, discounted, 1), total.clip(1), (kept + self.uniform_share) / (self.bigrams or 1)
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The stored count shards, and the broadcast vocabulary and lower orders."""
+    """The stored count shards and rare words, if any, and the broadcast frequent words and lower orders."""
 
     counts: DataFrame
     router: Router
     vocabulary: Broadcast
     lower_orders: Broadcast
+    rare_words: Staged | None
 
 
 def train(
-    trusted: DataFrame, vocabulary_size: int = 1 << 18, shard_words: int = 500_000, fan_out: int = packed.FAN_OUT
+    trusted: DataFrame, broadcast_words: int = 1 << 18, shard_words: int = 500_000, fan_out: int = packed.FAN_OUT
 ) -> TrigramModel:
-    """Count all trigrams of the lower-cased words of all rows; a document is one sequence, and is read twice.
+    """Count all trigrams of the lower-cased words of all rows; a document is one sequence.
 
-    The vocabulary is the most frequent words that occur at least twice, of which there are at most ``vocabulary_size``.
-    All other words are counted as one unknown word and share its probability. Without text, the model is uniform.
-    A shard, which a task holds in memory, stands for about ``shard_words`` words. ``fan_out`` tunes the ``Router``.
+    The vocabulary is all words that occur at least twice. The others are counted as one unknown word and share its
+    probability. Without text, the model is uniform. Up to ``broadcast_words`` words are broadcast and the rest are
+    joined, which changes the work and not the model. A shard, which a task holds in memory, stands for about
+    ``shard_words`` words. ``fan_out`` tunes the ``Router``.
     """
-    if vocabulary_size + _FIRST_WORD > 1 << _ID_BITS:
-        raise ValueError(f"Word ids must fit into {_ID_BITS} bits")
-    spark, texts = trusted.sparkSession, id_and_text(trusted).select("text")
+    spark, texts = trusted.sparkSession, id_and_text(trusted).fillna({"doc_id": _NO_ID})
     with releasing_shuffles(spark):
-        words = stage(count_words(texts), total=F.sum("count"))
-        vocabulary = spark.sparkContext.broadcast(_frequent_words(words.frame, vocabulary_size))
+        words = stage(count_words(texts), total=F.sum("count"), known=F.count_if(F.col("count") > 1))
+        frequent, least = _frequent_words(words.frame, broadcast_words)
+        vocabulary, first_rare = spark.sparkContext.broadcast(frequent), len(frequent) + _FIRST_WORD
+        known, rare = words.metrics["known"] or 0, None
+        if known > len(frequent):
+            ranked = with_rank(words.frame.where((F.col("count") > 1) & (F.col("count") < least)), ["word"])
+            rare = ranked.select("word", (F.col("rank") + first_rare).alias("id"))
         words.discard()
         router = Router(max((words.metrics["total"] or 0) // shard_words, shuffle_partitions(spark)), fan_out)
-        counts = materialize(_count_trigrams(texts, vocabulary, router))
-        known = len(vocabulary.value)
-        lower_orders = _estimate_lower_orders(counts, known + _FIRST_WORD, unknown_words=words.rows - known + 1)
-    return TrigramModel(counts, router, vocabulary, spark.sparkContext.broadcast(lower_orders))
+        counts = staged_apart(lambda: _count_trigrams(texts, vocabulary, rare, router)).frame
+        statistics = stage(_word_statistics(counts, router))
+        lower_orders = _estimate_lower_orders(counts, statistics.frame, first_rare, known, words.rows - known + 1)
+        if rare:
+            rare = stage(rare.frame.join(statistics.frame.select("id", *_STATISTICS).hint("merge"), "id"))
+            ranked.discard()
+        statistics.discard()
+    return TrigramModel(counts, router, vocabulary, spark.sparkContext.broadcast(lower_orders), rare)
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3) -> DataFrame:
@@ -108,7 +136,8 @@ def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3) -> DataF
     spark, texts = docs.sparkSession, id_and_text(docs).fillna({"doc_id": _NO_ID})
     with releasing_shuffles(spark):
         replicas = _replicas(texts, model)
-        sums = [materialize(_join_shards(texts, model, replicas, turn, passes)) for turn in range(passes)]
+        finds = model.rare_words and materialize(_find_rare_words(texts, model.vocabulary, model.rare_words))
+        sums = [materialize(_join_shards(texts, finds, model, replicas, turn, passes)) for turn in range(passes)]
     totals = reduce(DataFrame.unionByName, sums)
     perplexity = F.when(F.sum("words") > 0, F.exp(F.sum("cost") * _LOG_UNIT / F.sum(F.col("words") + F.col("ends"))))
     return totals.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(perplexity.alias("perplexity"))
@@ -128,7 +157,7 @@ class _Shard:
     """The trigrams and contexts of one shard, as sorted keys with the terms that they add to a probability."""
 
     def __init__(self, trigrams: list[np.ndarray], contexts: list[np.ndarray], lower: _LowerOrders):
-        self._lower = lower
+        self._lower, self._frequent_terms = lower, lower.terms(lower.frequent)
         v, w, u, count, *followers = trigrams
         by_count = lower.trigram_discounts
         self._shares = _table(_key(v, w, u), (count - by_count[np.minimum(count, 3)]) / (by_count[1:] @ followers))
@@ -137,58 +166,145 @@ class _Shard:
         u, v, total, *followers = contexts
         self._log_backoffs = _table(_key(u, v), np.log(by_count[1:] @ followers / total))
 
-    def log_terms(self, u: np.ndarray, v: np.ndarray, w: np.ndarray) -> np.ndarray:
-        """A term per trigram; those of a whole document add up to its log probability."""
-        lower, pair = self._lower, _key(v, w)
-        bigram = (_find(self._continuations, pair) + lower.discounted[v] * lower.unigram[w]) / lower.total[v]
+    def log_terms(self, u: np.ndarray, v: np.ndarray, w: np.ndarray, statistics: Sequence[np.ndarray]) -> np.ndarray:
+        """A term per trigram; those of a whole document add up to its log probability.
+
+        Trigrams with rare words must bring the ``statistics`` of those along.
+        """
+        lower, pair, words = self._lower, _key(v, w), (v, v, w)
+        terms = [column.take(ids, mode="clip") for column, ids in zip(self._frequent_terms, words)]
+        if statistics:
+            terms = np.where(np.array(words) < lower.frequent.shape[1], terms, lower.terms(statistics))
+        discounted, total, unigram = terms
+        bigram = (_find(self._continuations, pair) + discounted * unigram) / total
         own = np.where(w == _START, 1, _find(self._shares, _key(v, w, u)) + bigram)
         return np.log(own) + _find(self._log_backoffs, pair) - (w == _UNKNOWN) * math.log(lower.unknown_words)
 
 
-def _frequent_words(words: DataFrame, limit: int) -> pa.Array:
-    """Words that tie at the limit are all left out. There are fewer counts than the root of twice the words read."""
+def _frequent_words(words: DataFrame, limit: int) -> tuple[pa.Array, float]:
+    """The words to broadcast, and the least count among them. Words that tie at the limit are all left to the join.
+
+    There are fewer different counts than the root of twice the words read.
+    """
     least, taken = math.inf, 0
     for count, size in sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True):
         if count == 1 or (taken := taken + size) > limit:
             break
         least = count
     chosen = words.where(F.col("count") >= least).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return chosen["word"].combine_chunks().cast(pa.large_string())
+    return chosen["word"].combine_chunks().cast(pa.large_string()), least
 
 
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """The row and the ids ``u``, ``v``, ``w`` at each place of each text, from its start mark to its end mark."""
-    words = Words.of(pc.utf8_lower(texts))
+def _marked_ids(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the id at each place of each text, from its start mark to its end mark."""
     ids = pc.index_in(words.values, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
     borders = words.offsets + 2 * np.arange(len(words.offsets))
-    w = np.full(borders[-1], _START)
-    w[np.arange(len(ids)) + 2 * words.rows + 1], w[borders[1:] - 1] = ids, _END
+    marked = np.full(borders[-1], _START)
+    marked[np.arange(len(ids)) + 2 * words.rows + 1], marked[borders[1:] - 1] = ids, _END
+    return np.repeat(np.arange(len(borders) - 1), np.diff(borders)), marked
+
+
+def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row and the ids ``u``, ``v``, ``w`` at each place of each text, with only the frequent words known."""
+    row, w = _marked_ids(Words.of(pc.utf8_lower(texts)), vocabulary)
     v = np.where(w == _START, _START, np.roll(w, 1))
     u = np.where(v == _START, _START, np.roll(v, 1))
-    return np.repeat(np.arange(len(texts)), np.diff(borders)), u, v, w
+    return row, u, v, w
+
+
+def _find_rare_words(texts: DataFrame, vocabulary: Broadcast, rare: Staged) -> DataFrame:
+    """Per text with rare words, its ``doc_id``, the number of its ``copies``, and the ``finds`` in order.
 
+    A find has a ``place``, the ids of its neighbours as first read, and the columns of the word in ``rare``.
+    """
 
-def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, router: Router) -> DataFrame:
+    def list_others(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = Words.of(pc.utf8_lower(batch["text"]))
+        row, ids = _marked_ids(words, vocabulary.value)
+        at = np.flatnonzero(ids == _UNKNOWN)
+        row, borders = row[at], np.searchsorted(row, np.arange(len(batch) + 1))
+        start, end = borders[row], borders[row + 1] - 1
+        columns = {name: batch[name].take(row) for name in ("doc_id", "version")}
+        columns |= {"word": words.values.take(at - 2 * row - 1).cast(pa.string()), "place": at - start}
+        neighbours = {name: ids[np.clip(at + step, start, end)] for name, step in _NEIGHBOURS.items()}
+        return pa.record_batch(columns | neighbours)
+
+    def others(some: DataFrame) -> DataFrame:
+        numbers = ", ".join(f"{name} bigint" for name in ("place", *_NEIGHBOURS))
+        schema = f"doc_id bigint, version bigint, word string, {numbers}"
+        listed = map_texts(some.withColumn("version", F.xxhash64("text")), list_others, schema)
+        return listed.join(bitmap, (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+    # Most other words are truly unknown. A bitmap, which every rare word passes, keeps them out of the shuffle.
+    cell, bit = F.pmod(F.xxhash64("word"), F.lit(_FILTER_CELLS)), F.expr("shiftleft(1L, hash(word) & 63)")
+    bitmap = F.broadcast(rare.frame.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
+    found = lookup(others(texts), rare, ["word"], "inner", keys=others(texts.sample(_SKEW_SAMPLE, seed=0)))
+    finds = F.collect_set(F.struct("place", *_NEIGHBOURS, *rare.frame.drop("word").columns))
+    grouped = found.groupBy("doc_id", "version").agg(F.sort_array(finds).alias("finds"), F.count("*").alias("rows"))
+    return grouped.select("doc_id", F.expr("rows div size(finds)").alias("copies"), "finds")
+
+
+def _corrections(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The trigrams around some finds, as first read with a negative weight and as they are with a positive one.
+
+    The columns are ``doc_id``, ``u``, ``v``, ``w``, the weight, and the statistics if the finds have any.
+    """
+    finds, row = batch["finds"].flatten(), pc.list_parent_indices(batch["finds"]).to_numpy()
+    found = {field.name: finds.field(field.name).to_numpy() for field in finds.type}
+    second_before, before, after, second_after = (found[name] for name in _NEIGHBOURS)
+    around = [second_before, before, np.zeros_like(row), after, second_after]
+    at = (row << 32) + found["place"]
+    # A find is the last word of one trigram, the middle of the next and, unless the text ends, the first of a third.
+    within = np.flatnonzero(np.concatenate(around[1:4]) != _END)
+    places, firsts = np.unique(np.concatenate([at, at + 1, at + 2])[within], return_index=True)
+    read = [np.concatenate(around[slot : slot + 3])[within[firsts]] for slot in range(3)]
+    true = [ids + _find(_table(at, found["id"]), places - back) for ids, back in zip(read, (2, 1, 0))]
+    present = [name for name in _STATISTICS if name in found]
+    statistics = [_find(_table(at, found[name]), places - (name != "preceding")) for name in present]
+    doc_id, copies = (batch[name].to_numpy()[places >> 32] for name in ("doc_id", "copies"))
+    taken_back = [doc_id, *read, -copies, *map(np.zeros_like, statistics)]
+    return packed.joined([taken_back, [doc_id, *true, copies, *statistics]])
+
+
+def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, rare: Staged | None, router: Router) -> DataFrame:
     """Count in the shard of the context, then address each trigram to the shard of its last two words."""
 
+    def summed(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+        _, *columns = packed.sum_by_key(([_key(*part[:3]), *part] for part in parts), labels=3)
+        return [column[columns[-1] != 0] for column in columns]
+
+    def address(*columns: np.ndarray) -> pa.RecordBatch:
+        u, v, w, counts = summed([columns])
+        return router.address(router.shard_of(_key(u, v)), [u, v, w, counts])
+
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, u, v, w = _trigrams(batch["text"], vocabulary.value)
-        keys, counts = np.unique(_key(u, v, w)[w != _START], return_counts=True)
-        return router.address(router.shard_of(keys >> _ID_BITS), [*_ids(keys, 3), counts])
+        return address(u, v, w, (w != _START).astype(np.int64))
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (address(*_corrections(batch)[1:]) for batch in batches)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in packed.received(batches):
-            keys, counts = packed.sum_by_key((_key(*parcel.columns[:3]), parcel.columns[3]) for parcel in parcels)
-            (u, v, w), firsts = _ids(keys, 3), np.flatnonzero(np.diff(keys >> _ID_BITS, prepend=-1))
+            u, v, w, counts = summed(parcel.columns for parcel in parcels)
+            if not len(counts):
+                continue
+            order = np.argsort(_key(u, v), kind="stable")
+            u, v, w, counts = u[order], v[order], w[order], counts[order]
+            firsts = np.flatnonzero(np.diff(u, prepend=-1) | np.diff(v, prepend=-1))
             followers = [np.add.reduceat(np.minimum(counts, 3) == times, firsts) for times in (1, 2, 3)]
-            spread = [np.repeat(column, np.diff(firsts, append=len(keys))) for column in followers]
+            spread = [np.repeat(column, np.diff(firsts, append=len(counts))) for column in followers]
             yield router.address(router.shard_of(_key(v, w)), [v, w, u, counts, *spread], _TRIGRAMS)
             u, v, totals = u[firsts], v[firsts], np.add.reduceat(counts, firsts)
             own = router.shard_of(_key(u, v))
             yield router.address(own, [u, v, totals, *followers], _CONTEXTS)
             yield router.address(np.full(4, own[0] % _SUMMING.shards), [np.arange(1, 5), _spectrum(counts)], _SPECTRUM)
 
-    by_context = packed.deliver(router.relay(map_texts(texts, count, PARCELS)))
+    counted = map_texts(texts.select("text"), count, PARCELS)
+    if rare:
+        finds = materialize(_find_rare_words(texts, vocabulary, rare))
+        counted = counted.unionByName(map_batches(finds, correct, PARCELS))
+    by_context = packed.deliver(router.relay(counted))
     return router.relay(map_batches(by_context, add_up, PARCELS))
 
 
@@ -207,31 +323,45 @@ def _summed(parcels: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return table
 
 
-def _estimate_lower_orders(counts: DataFrame, size: int, unknown_words: int) -> _LowerOrders:
-    """Gather, per word, the statistics of the bigrams that start with it and the number of those that end with it."""
+def _word_statistics(counts: DataFrame, router: Router) -> DataFrame:
+    """Per word ``id``, the statistics of the bigrams that start with it and the number of those that end with it."""
+    names = ["id", "once", "twice", "thrice", "four_times", "following", "total", "preceding"]
 
     def tally(parcels: Iterator[Parcel]) -> pa.RecordBatch:
-        keys = (_key(*parcel.columns) for parcel in parcels)
-        pairs, preceding = packed.sum_by_key((key, np.ones_like(key)) for key in keys)
-        v, w = _ids(pairs, 2)
+        pairs = ([_key(v, w), v, w, np.ones_like(v)] for _, _, (v, w) in parcels)
+        _, v, w, preceding = packed.sum_by_key(pairs, labels=2)
+        seen, numbers = np.unique(np.concatenate([v, w]), return_inverse=True)
+        (v, w), size = np.split(numbers, 2), len(seen)
         by_times = [np.bincount(v[preceding == times], minlength=size) for times in (1, 2, 3, 4)]
         totals = np.bincount(v, preceding, size).astype(np.int64)
-        columns = np.array([*by_times, np.bincount(v, minlength=size), totals, np.bincount(w, minlength=size)])
-        seen = np.flatnonzero(columns.any(axis=0))
-        return _SUMMING.address(seen * _SUMMING.shards // size, [seen, *columns[:, seen]])
+        columns = [*by_times, np.bincount(v, minlength=size), totals, np.bincount(w, minlength=size)]
+        return router.address(router.shard_of(seen), [seen, *columns])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcels in packed.received(batches):
+            yield pa.record_batch(packed.sum_by_key(parcel.columns for parcel in parcels), names)
 
     suffixes = packed.deliver(counts.where(F.col("kind") == _TRIGRAMS).withColumn("columns", F.slice("columns", 1, 2)))
-    table = _summed(map_batches(suffixes, lambda batches: map(tally, packed.received(batches)), PARCELS), (7, size))
-    once, twice, _, _, following, total, preceding = table
-    bigram_discounts = discounts(table[:4].sum(axis=1))
-    discounted = bigram_discounts[1:] @ [once, twice, following - once - twice]
-    taken = discounts(_spectrum(preceding))[np.minimum(preceding, 3)]
+    tallies = router.relay(map_batches(suffixes, lambda batches: map(tally, packed.received(batches)), PARCELS))
+    return map_batches(packed.deliver(tallies), add_up, ", ".join(f"{name} bigint" for name in names))
+
+
+def _estimate_lower_orders(
+    counts: DataFrame, statistics: DataFrame, first_rare: int, known: int, unknown_words: int
+) -> _LowerOrders:
+    """Take the discounts from the ``statistics`` of all words, and gather those of the frequent ones."""
+    spectra = [*map(F.sum, ("once", "twice", "thrice", "four_times"))]
+    spectra += [F.count_if(F.col("preceding") == times) for times in (1, 2, 3, 4)]
+    measured = statistics.agg(*spectra, F.count_if(F.col("preceding") > 2), F.sum("preceding")).first()
+    *spectra, more_often, bigrams = (value or 0 for value in measured)
+    trigram_spectrum = _summed(counts.where(F.col("kind") == _SPECTRUM), (1, 5))[0, 1:]
+    by_order = [discounts(spectrum) for spectrum in (trigram_spectrum, spectra[:4], spectra[4:])]
     # The start mark is never predicted, so the uniform share goes to one word fewer.
-    unigram = (preceding - taken + (taken.sum() or 1) / (size - 1)) / (preceding.sum() or 1)
-    trigram_discounts = discounts(_summed(counts.where(F.col("kind") == _SPECTRUM), (1, 5))[0, 1:])
-    # After a word that starts no bigram, the unigram probability stands as it is.
-    discounted, total = np.where(total, discounted, 1), total.clip(1)
-    return _LowerOrders(trigram_discounts, bigram_discounts, unigram, discounted, total, unknown_words)
+    uniform_share = (by_order[2][1:] @ [*spectra[4:6], more_often] or 1) / (known + _FIRST_WORD - 1)
+    gathered = statistics.where(F.col("id") < first_rare).select("id", *_STATISTICS).toArrow()
+    frequent = np.zeros((len(_STATISTICS), first_rare), dtype=np.int64)
+    frequent[:, gathered["id"].to_numpy()] = [gathered[name].to_numpy() for name in _STATISTICS]
+    return _LowerOrders(*by_order, uniform_share, bigrams, unknown_words, frequent)
 
 
 def _replicas(texts: DataFrame, model: TrigramModel) -> dict[int, int]:
@@ -248,7 +378,9 @@ def _replicas(texts: DataFrame, model: TrigramModel) -> dict[int, int]:
     return dict(loads.frame.where(copies > 1).select("shard", copies).collect())
 
 
-def _join_shards(texts: DataFrame, model: TrigramModel, replicas: dict[int, int], turn: int, passes: int) -> DataFrame:
+def _join_shards(
+    texts: DataFrame, finds: DataFrame | None, model: TrigramModel, replicas: dict[int, int], turn: int, passes: int
+) -> DataFrame:
     """Per document, what the shards of one pass contribute: its ``cost``, ``words`` and ``ends``."""
     vocabulary, lower_orders, router = model.vocabulary, model.lower_orders, model.router
     # The further copies of hot shards are numbered after the shards themselves.
@@ -257,13 +389,18 @@ def _join_shards(texts: DataFrame, model: TrigramModel, replicas: dict[int, int]
     asking = Router(firsts[-1], router.fan_out)
     replying = Router(shuffle_partitions(texts.sparkSession), router.fan_out)
 
-    def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, u, v, w = _trigrams(batch["text"], vocabulary.value)
-        shards, task = router.shard_of(_key(v, w)), TaskContext.get().partitionId()
+    def address(requests: list[np.ndarray], kind: int) -> pa.RecordBatch:
+        shards, task = router.shard_of(_key(*requests[2:4])), TaskContext.get().partitionId()
         shifts = [(shard, copies[task % len(copies)] - shard) for shard, copies in copies_of.items()]
         chosen = shards + _find(_table(*np.array(shifts, dtype=np.int64).reshape(-1, 2).T), shards)
-        requests = [batch["doc_id"].to_numpy()[row], u, v, w]
-        return asking.address(np.where(shards % passes == turn, chosen, -1), requests, _REQUESTS)
+        return asking.address(np.where(shards % passes == turn, chosen, -1), requests, kind)
+
+    def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, u, v, w = _trigrams(batch["text"], vocabulary.value)
+        return address([batch["doc_id"].to_numpy()[row], u, v, w], _REQUESTS)
+
+    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (address(_corrections(batch), _CORRECTIONS) for batch in batches)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in packed.received(batches):
@@ -278,7 +415,10 @@ def _join_shards(texts: DataFrame, model: TrigramModel, replicas: dict[int, int]
     numbers = F.from_json(F.lit(json.dumps(copies_of)), "map<string, array<bigint>>")[F.col("shard").cast("string")]
     due = model.counts.where((F.col("kind") != _SPECTRUM) & (F.col("shard") % passes == turn))
     replicated = due.withColumn("shard", F.explode(F.coalesce(numbers, F.array("shard"))))
-    joined = packed.deliver(replicated.unionByName(asking.relay(map_texts(texts, ask, PARCELS))))
+    asked = map_texts(texts, ask, PARCELS)
+    if finds is not None:
+        asked = asked.unionByName(map_batches(finds, correct, PARCELS))
+    joined = packed.deliver(replicated.unionByName(asking.relay(asked)))
     replies = packed.deliver(replying.relay(map_batches(joined, answer, PARCELS)))
     return map_batches(replies, add_up, "doc_id bigint, cost bigint, words bigint, ends bigint")
 
@@ -286,17 +426,20 @@ def _join_shards(texts: DataFrame, model: TrigramModel, replicas: dict[int, int]
 def _answers(parcels: Iterator[Parcel], lower_orders: _LowerOrders) -> Iterator[list[np.ndarray]]:
     """Load one shard, then let its requests stream past it, giving the sums per document of each lot."""
     stored = {_TRIGRAMS: [np.zeros(0, np.int64)] * 7, _CONTEXTS: [np.zeros(0, np.int64)] * 6}
+    shard = None
     for kind, some in groupby(parcels, attrgetter("kind")):
-        if kind != _REQUESTS:
+        if kind in (_TRIGRAMS, _CONTEXTS):
             stored[kind] = packed.joined(parcel.columns for parcel in some)
             continue
-        shard = _Shard(stored.pop(_TRIGRAMS), stored.pop(_CONTEXTS), lower_orders)
-        for _, _, (doc_id, u, v, w) in some:
+        shard = shard or _Shard(stored.pop(_TRIGRAMS), stored.pop(_CONTEXTS), lower_orders)
+        for _, _, (doc_id, u, v, w, *further) in some:
             # Keys are found faster in their own order.
             order = np.argsort(_key(v, w, u))
             u, v, w = u[order], v[order], w[order]
-            values = np.rint(-shard.log_terms(u, v, w) / _LOG_UNIT), (w != _START) & (w != _END), w == _END
-            yield packed.sum_by_key([[doc_id[order], *(column.astype(np.int64) for column in values)]])
+            weight, *statistics = [column[order] for column in further] or [1]
+            costs = np.rint(-shard.log_terms(u, v, w, statistics) / _LOG_UNIT)
+            values = costs, (w != _START) & (w != _END), w == _END
+            yield packed.sum_by_key([[doc_id[order], *(column.astype(np.int64) * weight for column in values)]])
 
 
 def _spectrum(counts: np.ndarray) -> np.ndarray:
@@ -304,11 +447,16 @@ def _spectrum(counts: np.ndarray) -> np.ndarray:
 
 
 def _key(*ids: np.ndarray) -> np.ndarray:
-    return sum(column << _ID_BITS * place for place, column in enumerate(reversed(ids)))
-
-
-def _ids(keys: np.ndarray, length: int) -> list[np.ndarray]:
-    return [(keys >> _ID_BITS * place) & ((1 << _ID_BITS) - 1) for place in reversed(range(length))]
+    """The ids side by side where they fit, and else a hash of them, which is negative and so equals no such key."""
+    keys = sum(column << _ID_BITS * place for place, column in enumerate(reversed(ids)))
+    wide = np.flatnonzero(reduce(np.bitwise_or, ids) >= 1 << _ID_BITS)
+    hashes = np.zeros(len(wide), dtype=np.uint64)
+    for column in ids:
+        hashes += column[wide].astype(np.uint64) + np.uint64(GOLDEN_RATIO)
+        for shift, factor in _SPLITMIX_STEPS:
+            hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(factor)
+    keys[wide] = (hashes | np.uint64(1 << 63)).view(np.int64)
+    return keys
 
 
 def _table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

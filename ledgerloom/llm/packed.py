@@ -73,14 +73,18 @@ def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[Parcel]]:
     return map(itemgetter(1), groupby(_unpacked(batches), attrgetter("shard")))
 
 
-def sum_by_key(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Add up one or more parts, each a column of keys followed by columns of values. The keys come out sorted."""
+def sum_by_key(parts: Iterable[Sequence[np.ndarray]], labels: int = 0) -> list[np.ndarray]:
+    """Add up one or more parts, each a column of keys followed by columns of values. The keys come out sorted.
+
+    The first ``labels`` columns of values are the same for equal keys, and are kept as they are.
+    """
 
     def merged() -> list[np.ndarray]:
         keys, *values = joined(held)
         order = np.argsort(keys)
         firsts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
-        return [keys[order[firsts]], *(np.add.reduceat(column[order], firsts) for column in values)]
+        kept = [column[order[firsts]] for column in (keys, *values[:labels])]
+        return [*kept, *(np.add.reduceat(column[order], firsts) for column in values[labels:])]
 
     held: list[Sequence[np.ndarray]] = []
     unmerged = 0

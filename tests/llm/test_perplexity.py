@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.llm import kneser_ney, packed, perplexity_filter, queries
 from tests.llm.corpus import ODD_ROWS, frame, odd_frame, stored_rows, words_of
@@ -62,6 +63,28 @@ def test_perplexities_match_the_recursion_even_with_a_hot_pair(spark, as_if_larg
     assert found == pytest.approx([expected[text] for text in texts], rel=1e-5)
 
 
+def test_a_vocabulary_larger_than_the_broadcast_is_kept_whole(spark):
+    trusted = [" ".join(f"w{number}" for number in range(start, start + 1000)) for start in range(0, 263_000, 1000)] * 2
+    texts, plain = ["w7 w8 w9", "w9 w262999", "never seen"], PlainModel(trusted)
+    model = kneser_ney.train(frame(spark, list(enumerate(trusted))))
+    found = sorted(kneser_ney.perplexities(frame(spark, list(enumerate(texts))), model, passes=1).collect())
+    assert [row.perplexity for row in found] == pytest.approx(list(map(plain.perplexity, texts)), rel=1e-5)
+
+
+def test_joined_words_with_wide_ids_match_the_recursion(spark, as_if_large, monkeypatch):
+    def with_wide_ranks(*arguments):
+        return with_rank(*arguments).select("word", (F.col("rank") * 2**40).alias("rank"))
+
+    with_rank, draw = kneser_ney.with_rank, random.Random(3)
+    monkeypatch.setattr(kneser_ney, "with_rank", with_wide_ranks)
+    rows = list(enumerate(zipf_text(draw) for _ in range(340)))
+    trusted = rows[:300] + rows[:5]
+    plain = PlainModel([text for _, text in trusted])
+    model = kneser_ney.train(frame(spark, trusted), broadcast_words=3, shard_words=500, fan_out=4)
+    found = sorted(kneser_ney.perplexities(frame(spark, rows + rows[290:310]), model, passes=2).collect())
+    assert [row.perplexity for row in found] == pytest.approx([plain.perplexity(text) for _, text in rows], rel=1e-5)
+
+
 def test_discounts_follow_the_counts_of_counts_or_fall_back():
     assert kneser_ney.discounts([100, 50, 20, 10]) == pytest.approx([0, 0.5, 1.4, 2])
     assert kneser_ney.discounts([100, 0, 20, 10]) == pytest.approx([0, 0.5, 1, 1.5])
