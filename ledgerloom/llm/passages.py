@@ -14,8 +14,6 @@ import xxhash
 
 from ledgerloom.llm.words import Ragged, Shingles, enumerate_runs, offsets_of
 
-# A longer line counts as several paragraphs, which bounds the text in one comparison.
-_LONGEST_PARAGRAPH = 5000
 _SHINGLES_PER_BLOCK = 4096
 
 
@@ -52,10 +50,8 @@ def sketch_paragraphs(texts: pa.Array, shingles: Shingles, rules: PassageRules)
     words, (data, borders) = shingles.words, Ragged.of_bytes(texts)
     after_newlines = np.searchsorted(words.starts + borders[words.rows], np.flatnonzero(data == ord("\n")))
     lines = np.sort(np.concatenate([words.offsets, after_newlines]))
-    lengths = np.diff(lines)
-    parts = -(-lengths // _LONGEST_PARAGRAPH) * (lengths >= rules.min_words)
-    line, part = enumerate_runs(parts)
-    first, end = (lines[line] + lengths[line] * cut // parts[line] for cut in (part, part + 1))
+    is_long = np.diff(lines) >= rules.min_words
+    first, end = lines[:-1][is_long], lines[1:][is_long]
 
     counts = end - first - rules.shingle_words + 1
     paragraph, place = enumerate_runs(counts)

@@ -11,7 +11,7 @@ that an earlier document has is found, and no two documents are ever paired.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from ledgerloom.llm.word_cache import WordCache
 from ledgerloom.llm.words import Ragged, Shingles, offsets_of
 from ledgerloom.plans.components import merge_roots
 from ledgerloom.plans.joins import lookup
-from ledgerloom.plans.scratch import materialize, releasing_shuffles, stage, staged_apart
+from ledgerloom.plans.scratch import Staged, materialize, releasing_shuffles, stage, staged_apart
 from ledgerloom.plans.workers import map_batches
 
 _SKETCHES = """identity struct<doc_id: bigint, version: bigint>,
@@ -36,6 +36,8 @@ _RUNS = """identity struct<doc_id: bigint, version: bigint>,
 _SHINGLE_SETS = "node binary, component bigint, shingles array<bigint>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _PLACE = ("identity", "start", "end")
+# A tile with more text than this is not gathered in one row. Its shared shingles are counted by a shuffle.
+_TILE_BYTES = 16 << 20
 
 
 def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), tile_size: int = 256) -> DataFrame:
@@ -96,19 +98,10 @@ def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, rules: PassageR
     distinct = materialize(paragraphs.groupBy("node").agg(F.min(place).alias("place"), F.first("bands").alias("bands")))
     members = buckets.shared_buckets(distinct.select(F.explode("bands").alias("bucket"), "node"))
     colliding = distinct.join(members.frame.select("node").distinct(), "node").select("node", "place.*")
-    texts = stage(_with_excerpts(materialize(colliding), docs).select("node", "excerpt"))
-
-    def link(tiles: DataFrame) -> DataFrame:
-        name = F.md5(F.array_join(F.transform("nodes", F.base64), ""))
-        named = materialize(tiles.select(name.alias("tile"), "nodes")).select("tile", F.explode("nodes").alias("node"))
-        filled = (
-            lookup(named, texts, ["node"], "inner")
-            .groupBy("tile")
-            .agg(F.collect_list(F.struct("node", "excerpt")), F.sum(F.octet_length("excerpt")))
-            .toDF("tile", "members", "weight")
-        )
-        return map_batches(filled, partial(_similar_paragraphs, rules), "a binary, b binary")
+    excerpts = _with_excerpts(materialize(colliding), docs).select("node", "excerpt")
+    texts = stage(excerpts.withColumn("weight", F.octet_length("excerpt")), heaviest=F.max("weight"))
 
+    link = partial(_links, texts, rules)
     components = buckets.cluster(members, link, tile_size, partial(_open_to_links, texts.frame, rules))
     labelled = materialize(buckets.with_component(paragraphs.select("node", place.alias("place")), components))
     groups = labelled.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("size"))
@@ -116,17 +109,53 @@ def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, rules: PassageR
     return repeats.where(F.col("place") != F.col("first")).select("place.*")
 
 
+def _links(texts: Staged, rules: PassageRules, tiles: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect the similar paragraphs within each tile, however long they are."""
+    name = F.md5(F.array_join(F.transform("nodes", F.base64), ""))
+    named = stage(tiles.select(name.alias("tile"), "nodes"), widest=F.max(F.size("nodes")))
+    members, edges = named.frame.select("tile", F.explode("nodes").alias("node")), []
+    if named.rows and named.metrics["widest"] * texts.metrics["heaviest"] > _TILE_BYTES:
+        weighed = lookup(members, texts.select("node", "weight"), ["node"], "inner")
+        weights = weighed.groupBy("tile").agg(F.sum("weight").alias("weight"))
+        heavy = stage(weights.where(F.col("weight") > _TILE_BYTES).select("tile"))
+        if heavy.rows:
+            apart, members = (lookup(members, heavy, ["tile"], how) for how in ("left_semi", "left_anti"))
+            edges.append(_similar_by_shuffle(lookup(apart, texts, ["node"], "inner"), rules))
+    filled = (
+        lookup(members, texts, ["node"], "inner")
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct("node", "excerpt")).alias("members"), F.sum("weight").alias("weight"))
+    )
+    edges.append(map_batches(filled, partial(_similar_paragraphs, rules), "a binary, b binary"))
+    return reduce(DataFrame.unionByName, edges)
+
+
+def _similar_by_shuffle(members: DataFrame, rules: PassageRules) -> DataFrame:
+    """The similar pairs of each tile, from a row per shingle. Shingles with the same holders are paired only once."""
+    excerpts = members.select("tile", "node", F.col("excerpt").alias("text"))
+    sets = map_texts(excerpts, partial(_list_shingles, rules), "tile string, node binary, shingles array<bigint>")
+    holder = F.struct("node", F.size("shingles").alias("size"))
+    held = sets.withColumn("holder", holder).select("tile", "holder", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("tile", "shingle").agg(F.sort_array(F.collect_list("holder")).alias("holders"))
+    alike = holders.where(F.size("holders") > 1).groupBy("tile", "holders").count()
+    pairs = alike.withColumn("a", F.explode("holders")).withColumn("b", F.explode("holders")).where("a > b")
+    counted = pairs.groupBy("tile", "a", "b").agg(F.sum("count").alias("common"))
+    similar = counted.where(F.expr("common / (bigint(a.size) + b.size - common)") >= rules.similarity)
+    return similar.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+
+
+def _list_shingles(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
+    values, offsets = passages.shingle_sets(batch["text"], rules.shingle_words)
+    return batch.drop_columns("text").append_column("shingles", Ragged(values.view(np.int64), offsets).to_lists())
+
+
 def _open_to_links(texts: DataFrame, rules: PassageRules, crowd: DataFrame) -> DataFrame:
     """Each ``node`` of a crowd that may be similar to a paragraph of another ``component``.
 
     Its similarity to any of those is at most the share of its shingles that other components have at all.
     """
-
-    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values, offsets = passages.shingle_sets(batch["text"], rules.shingle_words)
-        return batch.drop_columns("text").append_column("shingles", Ragged(values.view(np.int64), offsets).to_lists())
-
     excerpts = texts.join(crowd.hint("merge"), "node").select("node", F.xxhash64("component"), "excerpt")
+    list_shingles = partial(_list_shingles, rules)
     sets = materialize(map_texts(excerpts.toDF("node", "component", "text"), list_shingles, _SHINGLE_SETS))
     held = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("differ"))

@@ -69,6 +69,16 @@ def test_whole_similar_embedded_and_broken_up_passages_are_cut(spark):
     assert cases[4][0].encode()[span.start : span.end].decode() == " ".join(words[3:53])
 
 
+@pytest.mark.parametrize("tile_bytes", [1 << 24, 10_000], ids=["in a tile", "by shuffle"])
+def test_long_lines_are_compared_whole(spark, monkeypatch, tile_bytes):
+    monkeypatch.setattr(substring_dedup, "_TILE_BYTES", tile_bytes, raising=False)
+    words, short = prose(5010, "long line").split(), prose(70, "short line")
+    near, far = (" ".join(w if n % step else f"edit{step}" for n, w in enumerate(words)) for step in (200, 37))
+    texts = [" ".join(words[:4990]), near, far, short, with_changed_word(short, 35, 0)]
+    result = sorted(substring_dedup.remove_repeats(frame(spark, list(enumerate(texts)))).collect())
+    assert [row.text for row in result] == [texts[0], "", far, short, ""]
+
+
 def in_short_lines(words):
     return "\n".join(map(" ".join, batched(words, 20)))
 
