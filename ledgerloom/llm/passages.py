@@ -46,19 +46,26 @@ class PassageRules:
 
 
 def sketch_paragraphs(texts: pa.Array, shingles: Shingles, rules: PassageRules) -> pa.ListArray:
-    """Per text, its lines of at least ``min_words`` words: ``start``, ``end``, a 128-bit ``digest`` and ``bands``."""
+    """Per text, its paragraphs: ``start``, ``end``, a 128-bit ``digest``, ``bands`` and whether it ``is_line``.
+
+    A paragraph is a line of at least ``min_words`` words, or adjacent shorter lines that have as many together.
+    """
     words, (data, borders) = shingles.words, Ragged.of_bytes(texts)
     after_newlines = np.searchsorted(words.starts + borders[words.rows], np.flatnonzero(data == ord("\n")))
-    lines = np.sort(np.concatenate([words.offsets, after_newlines]))
+    lines = np.union1d(words.offsets, after_newlines)
     is_long = np.diff(lines) >= rules.min_words
-    first, end = lines[:-1][is_long], lines[1:][is_long]
+    long = np.column_stack([lines[:-1][is_long], lines[1:][is_long]])
+    spans = np.concatenate([long, _joined_lines(lines, np.union1d(words.offsets, long), rules.min_words)])
+    # Each long line is also a stretch between two stops, and counts only as the line.
+    spans, origins = np.unique(spans, axis=0, return_index=True)
+    (first, end), is_line = spans.T, origins < len(long)
 
-    counts = end - first - rules.shingle_words + 1
-    paragraph, place = enumerate_runs(counts)
-    hashes = Ragged(shingles.hashes(rules.shingle_words)[first[paragraph] + place], offsets_of(counts))
-    digests = [xxhash.xxh3_128_digest(shingles.word_hashes[a:b]) for a, b in zip(first.tolist(), end.tolist())]
-    columns = [words.starts[first], words.ends[end - 1], pa.array(digests, pa.binary()), _band_keys(hashes, rules)]
-    return _per_text(pa.StructArray.from_arrays(columns, ["start", "end", "digest", "bands"]), first, shingles)
+    kinds = zip(spans.tolist(), is_line.tolist())
+    digests = pa.array([xxhash.xxh3_128_digest(shingles.word_hashes[a:b], kind) for (a, b), kind in kinds], pa.binary())
+    bands = _band_keys(shingles.hashes(rules.shingle_words), spans - [0, rules.shingle_words - 1], rules)
+    columns = [words.starts[first], words.ends[end - 1], digests, bands, is_line]
+    entries = pa.StructArray.from_arrays(columns, ["start", "end", "digest", "bands", "is_line"])
+    return _per_text(entries, first, shingles)
 
 
 def sketch_passages(shingles: Shingles, rules: PassageRules) -> pa.ListArray:
@@ -118,14 +125,27 @@ def shingle_sets(texts: pa.Array, length: int) -> Ragged:
     return Ragged(distinct["hash"].to_numpy(), np.searchsorted(distinct["row"].to_numpy(), np.arange(len(texts) + 1)))
 
 
-def _band_keys(hashes: Ragged, rules: PassageRules) -> pa.ListArray:
+def _joined_lines(lines: np.ndarray, stops: np.ndarray, min_words: int) -> np.ndarray:
+    """The first and end word of groups of lines that have ``min_words`` words and cross no stop.
+
+    These are each whole stretch between two stops, and the fewest lines that start, or that end, with each line.
+    """
+    opening = lines[:-1][stops[np.searchsorted(stops, lines[:-1], "right")] - lines[:-1] >= min_words]
+    closing = lines[1:][lines[1:] - stops[np.searchsorted(stops, lines[1:]) - 1] >= min_words]
+    forward = np.column_stack([opening, lines[np.searchsorted(lines, opening + min_words)]])
+    backward = np.column_stack([lines[np.searchsorted(lines, closing - min_words, "right") - 1], closing])
+    whole = np.column_stack([stops[:-1], stops[1:]])[np.diff(stops) >= min_words]
+    return np.concatenate([forward, backward, whole])
+
+
+def _band_keys(hashes: np.ndarray, spans: np.ndarray, rules: PassageRules) -> pa.ListArray:
     """Multiplying by an odd number permutes 32-bit values, which is enough for values that are hashes already."""
     bands, rows = rules.banding()
-    values = (hashes.values >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(hashes.offsets) - 1, bands), dtype=np.uint64)
+    values = np.append((hashes >> np.uint64(32)).astype(np.uint32), np.uint32(0))
+    keys = np.zeros((len(spans), bands), dtype=np.uint64)
     for number in range(bands * rows):
         factor = xxhash.xxh3_64_intdigest(str(number)) | 1
-        lowest = np.minimum.reduceat(values * np.uint32(factor & 0xFFFFFFFF), hashes.offsets[:-1])
+        lowest = np.minimum.reduceat(values * np.uint32(factor & 0xFFFFFFFF), spans.ravel())[::2]
         keys[:, number // rows] += lowest.astype(np.uint64) * np.uint64(factor)
     return Ragged(keys.view(np.int64).ravel(), np.arange(len(keys) + 1) * bands).to_lists()
 

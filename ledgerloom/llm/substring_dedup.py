@@ -4,10 +4,13 @@ Paragraphs that collide in a band are verified by their exact Jaccard similarity
 component, the first occurrence in the corpus stays and all others are cut. Equal paragraphs enter the search as one,
 and unlike ones that crowd a bucket because they quote the same passage are ruled out without being paired.
 
-A passage that was pasted into the middle of a line, or that runs over several short lines, resembles no paragraph. So
-the MinHash of every run of words is joined as well. A colliding passage whose whole wording came earlier is cut at
-once. Only the first holder of each different wording in a bucket is read again and matched run by run. So every run
-that an earlier document has is found, and no two documents are ever paired.
+Adjacent short lines are joined into paragraphs as well. These overlap, so a chain of links could lead from a repeat to
+text that is new. They therefore form no components: a pair with joined lines in it cuts just its later document's side.
+
+A passage that was pasted into the middle of a line resembles no paragraph. So the MinHash of every run of words is
+joined as well. A colliding passage whose whole wording came earlier is cut at once. Only the first holder of each
+different wording in a bucket is read again and matched run by run. So every run that an earlier document has is found,
+and no two documents are ever paired.
 """
 
 from collections.abc import Iterator
@@ -29,15 +32,17 @@ from ledgerloom.plans.scratch import Staged, materialize, releasing_shuffles, st
 from ledgerloom.plans.workers import map_batches
 
 _SKETCHES = """identity struct<doc_id: bigint, version: bigint>,
-    paragraphs array<struct<start: bigint, end: bigint, digest: binary, bands: array<bigint>>>,
+    paragraphs array<struct<start: bigint, end: bigint, digest: binary, bands: array<bigint>, is_line: boolean>>,
     passages array<struct<key: bigint, wording: bigint, start: bigint, end: bigint>>"""
 _RUNS = """identity struct<doc_id: bigint, version: bigint>,
     runs array<struct<wording: bigint, start: bigint, end: bigint>>"""
-_SHINGLE_SETS = "node binary, component bigint, shingles array<bigint>"
+_SHINGLE_SETS = "node binary, component bigint, doc_id bigint, shingles array<bigint>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _PLACE = ("identity", "start", "end")
 # A tile with more text than this is not gathered in one row. Its shared shingles are counted by a shuffle.
 _TILE_BYTES = 16 << 20
+# In the search for joined lines, whatever resembles a paragraph of an earlier document is linked to this node alone.
+_REPEATED = b""
 
 
 def remove_repeats(docs: DataFrame, rules: PassageRules = PassageRules(), tile_size: int = 256) -> DataFrame:
@@ -93,24 +98,52 @@ def _findings(docs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame
 
 
 def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, rules: PassageRules, tile_size: int) -> DataFrame:
-    """The places of all paragraphs but the first of each component."""
-    place = F.struct(*_PLACE)
-    distinct = materialize(paragraphs.groupBy("node").agg(F.min(place).alias("place"), F.first("bands").alias("bands")))
-    members = buckets.shared_buckets(distinct.select(F.explode("bands").alias("bucket"), "node"))
-    colliding = distinct.join(members.frame.select("node").distinct(), "node").select("node", "place.*")
-    excerpts = _with_excerpts(materialize(colliding), docs).select("node", "excerpt")
+    """The places of the lines and joined lines that repeat earlier ones."""
+    first, last_id = F.min(F.struct(*_PLACE)).alias("place"), F.max("identity.doc_id").alias("last_id")
+    distinct = materialize(paragraphs.groupBy("node", "is_line").agg(first, last_id, F.first("bands").alias("bands")))
+    members = materialize(_candidates(distinct))
+    colliding = distinct.join(members.select("node").distinct(), "node").select("node", "place.*")
+    excerpts = _with_excerpts(materialize(colliding), docs).select("node", "identity.doc_id", "excerpt")
     texts = stage(excerpts.withColumn("weight", F.octet_length("excerpt")), heaviest=F.max("weight"))
 
-    link = partial(_links, texts, rules)
-    components = buckets.cluster(members, link, tile_size, partial(_open_to_links, texts.frame, rules))
-    labelled = materialize(buckets.with_component(paragraphs.select("node", place.alias("place")), components))
+    def cluster(some: Staged, directly: bool) -> Staged:
+        link, narrow = partial(_links, texts, rules, directly), partial(_open_to_links, texts.frame, rules, directly)
+        return buckets.cluster(some, link, tile_size, narrow)
+
+    components = cluster(buckets.shared_buckets(members.where("is_line").select("bucket", "node")), directly=False)
+    first_id = F.col("place.identity.doc_id")
+    copied = distinct.where(~F.col("is_line") & (first_id < F.col("last_id"))).select("node", first_id.alias("first"))
+    places = paragraphs.select("node", "is_line", *_PLACE)
+    copies = lookup(places.where(~F.col("is_line")), copied, ["node"], "inner").where("first < identity.doc_id")
+    repeats = _all_but_firsts(places.where("is_line"), components).unionByName(copies.select(*_PLACE))
+    mixed = stage(members.where("is_mixed").select("bucket", "node", "size"), largest=F.max("size"))
+    if not mixed.rows:
+        return repeats
+    return repeats.unionByName(lookup(places, cluster(mixed, directly=True), ["node"], "left_semi").select(*_PLACE))
+
+
+def _candidates(distinct: DataFrame) -> DataFrame:
+    """The members of each ``bucket`` that has two lines, or that ``is_mixed``: has joined lines and two documents."""
+    members = distinct.select(F.explode("bands").alias("bucket"), "node", "is_line", "place.identity.doc_id")
+    is_mixed = (~F.bool_and("is_line") & (F.min("doc_id") < F.max("doc_id"))).alias("is_mixed")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("is_line").alias("lines"), is_mixed)
+    shared = sizes.where(F.col("is_mixed") | (F.col("lines") > 1)).drop("lines")
+    return lookup(members.drop("doc_id"), shared, ["bucket"], "inner")
+
+
+def _all_but_firsts(lines: DataFrame, components: Staged) -> DataFrame:
+    """The places of all lines but the first of each component."""
+    labelled = materialize(buckets.with_component(lines.select("node", F.struct(*_PLACE).alias("place")), components))
     groups = labelled.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("size"))
     repeats = lookup(labelled, groups.where(F.col("size") > 1), ["component"], "inner")
     return repeats.where(F.col("place") != F.col("first")).select("place.*")
 
 
-def _links(texts: Staged, rules: PassageRules, tiles: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect the similar paragraphs within each tile, however long they are."""
+def _links(texts: Staged, rules: PassageRules, directly: bool, tiles: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect the similar paragraphs within each tile, however long they are.
+
+    If ``directly``, they instead connect the later document's side of each similar pair to ``_REPEATED``.
+    """
     name = F.md5(F.array_join(F.transform("nodes", F.base64), ""))
     named = stage(tiles.select(name.alias("tile"), "nodes"), widest=F.max(F.size("nodes")))
     members, edges = named.frame.select("tile", F.explode("nodes").alias("node")), []
@@ -120,27 +153,30 @@ def _links(texts: Staged, rules: PassageRules, tiles: DataFrame) -> DataFrame:
         heavy = stage(weights.where(F.col("weight") > _TILE_BYTES).select("tile"))
         if heavy.rows:
             apart, members = (lookup(members, heavy, ["tile"], how) for how in ("left_semi", "left_anti"))
-            edges.append(_similar_by_shuffle(lookup(apart, texts, ["node"], "inner"), rules))
+            edges.append(_similar_by_shuffle(lookup(apart, texts, ["node"], "inner"), rules, directly))
     filled = (
         lookup(members, texts, ["node"], "inner")
         .groupBy("tile")
-        .agg(F.collect_list(F.struct("node", "excerpt")).alias("members"), F.sum("weight").alias("weight"))
+        .agg(F.collect_list(F.struct("node", "doc_id", "excerpt")).alias("members"), F.sum("weight").alias("weight"))
     )
-    edges.append(map_batches(filled, partial(_similar_paragraphs, rules), "a binary, b binary"))
+    edges.append(map_batches(filled, partial(_similar_paragraphs, rules, directly), "a binary, b binary"))
     return reduce(DataFrame.unionByName, edges)
 
 
-def _similar_by_shuffle(members: DataFrame, rules: PassageRules) -> DataFrame:
+def _similar_by_shuffle(members: DataFrame, rules: PassageRules, directly: bool) -> DataFrame:
     """The similar pairs of each tile, from a row per shingle. Shingles with the same holders are paired only once."""
-    excerpts = members.select("tile", "node", F.col("excerpt").alias("text"))
-    sets = map_texts(excerpts, partial(_list_shingles, rules), "tile string, node binary, shingles array<bigint>")
-    holder = F.struct("node", F.size("shingles").alias("size"))
+    excerpts = members.select("tile", "node", "doc_id", F.col("excerpt").alias("text"))
+    schema = "tile string, node binary, doc_id bigint, shingles array<bigint>"
+    sets = map_texts(excerpts, partial(_list_shingles, rules), schema)
+    holder = F.struct("doc_id", "node", F.size("shingles").alias("size"))
     held = sets.withColumn("holder", holder).select("tile", "holder", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("tile", "shingle").agg(F.sort_array(F.collect_list("holder")).alias("holders"))
     alike = holders.where(F.size("holders") > 1).groupBy("tile", "holders").count()
     pairs = alike.withColumn("a", F.explode("holders")).withColumn("b", F.explode("holders")).where("a > b")
     counted = pairs.groupBy("tile", "a", "b").agg(F.sum("count").alias("common"))
     similar = counted.where(F.expr("common / (bigint(a.size) + b.size - common)") >= rules.similarity)
+    if directly:
+        return similar.where("a.doc_id > b.doc_id").select(F.col("a.node").alias("a"), F.lit(_REPEATED).alias("b"))
     return similar.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
@@ -149,17 +185,21 @@ def _list_shingles(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch
     return batch.drop_columns("text").append_column("shingles", Ragged(values.view(np.int64), offsets).to_lists())
 
 
-def _open_to_links(texts: DataFrame, rules: PassageRules, crowd: DataFrame) -> DataFrame:
+def _open_to_links(texts: DataFrame, rules: PassageRules, directly: bool, crowd: DataFrame) -> DataFrame:
     """Each ``node`` of a crowd that may be similar to a paragraph of another ``component``.
 
-    Its similarity to any of those is at most the share of its shingles that other components have at all.
+    Its similarity to any of those is at most the share of its shingles that other components have at all. If
+    ``directly``, other documents must have them too.
     """
-    excerpts = texts.join(crowd.hint("merge"), "node").select("node", F.xxhash64("component"), "excerpt")
+    excerpts = texts.join(crowd.hint("merge"), "node").select("node", F.xxhash64("component"), "doc_id", "excerpt")
     list_shingles = partial(_list_shingles, rules)
-    sets = materialize(map_texts(excerpts.toDF("node", "component", "text"), list_shingles, _SHINGLE_SETS))
-    held = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("differ"))
-    shared = lookup(held.drop("component"), holders.where("differ").select("shingle"), ["shingle"], "left_semi")
+    sets = materialize(map_texts(excerpts.toDF("node", "component", "doc_id", "text"), list_shingles, _SHINGLE_SETS))
+    size = F.size("shingles").alias("size")
+    held = sets.select("node", "component", "doc_id", size, F.explode("shingles").alias("shingle"))
+    components, documents = (F.min(name) < F.max(name) for name in ("component", "doc_id"))
+    holders = held.groupBy("shingle").agg((components & documents if directly else components).alias("differ"))
+    held = held.drop("component", "doc_id")
+    shared = lookup(held, holders.where("differ").select("shingle"), ["shingle"], "left_semi")
     counted = shared.groupBy("node", "size").count()
     return counted.where(F.col("count") / F.col("size") >= rules.similarity).select("node")
 
@@ -204,18 +244,25 @@ def _with_excerpts(places: DataFrame, docs: DataFrame) -> DataFrame:
     return _with_texts(places, docs).select(F.inline(let(F.col("text").cast("binary"), cut_from)))
 
 
-def _similar_paragraphs(rules: PassageRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar_paragraphs(
+    rules: PassageRules, directly: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Verify the similarities within each tile, and give at most one edge per paragraph."""
     for batch in batches:
         for part in slices(batch, batch["weight"].to_numpy()):
-            nodes, texts = part["members"].flatten().flatten()
+            nodes, doc_ids, texts = part["members"].flatten().flatten()
+            nodes, doc_ids = pa.concat_arrays([nodes, pa.array([_REPEATED], nodes.type)]), doc_ids.to_numpy()
             values, offsets = passages.shingle_sets(texts, rules.shingle_words)
             borders = offsets_of(part["members"].value_lengths().to_numpy()).tolist()
             root = np.arange(len(nodes))
             for start, end in zip(borders, borders[1:]):
                 tile = Ragged(values[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
                 pairs = passages.similar_pairs(tile, rules.similarity)
-                root[start:end] = start + merge_roots(np.arange(end - start), *pairs)
+                if directly:
+                    a, b = (start + side for side in pairs)
+                    root[a[doc_ids[a] > doc_ids[b]]] = root[b[doc_ids[b] > doc_ids[a]]] = len(nodes) - 1
+                else:
+                    root[start:end] = start + merge_roots(np.arange(end - start), *pairs)
             linked = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"a": nodes.take(linked), "b": nodes.take(root[linked])})
 

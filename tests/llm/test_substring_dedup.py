@@ -1,7 +1,7 @@
 """Removals against comparing all pairs of paragraphs and all runs of words."""
 
 import random
-from itertools import batched
+from itertools import accumulate, batched, combinations, groupby
 
 import pyarrow as pa
 import pytest
@@ -18,10 +18,23 @@ def runs(words, length):
     return [tuple(words[start : start + length]) for start in range(len(words) - length + 1)]
 
 
+def joined_lines(lengths):
+    """The spans of 50 words or more in short lines that cannot spare their first or last line, or cannot grow."""
+    borders = [0, *accumulate(lengths)]
+    for is_short, numbers in groupby(range(len(lengths)), lambda line: lengths[line] < 50):
+        edges = sorted({borders[line + side] for line in numbers for side in (0, 1)})
+        for a, b in combinations(range(len(edges) * is_short), 2):
+            is_tight = min(edges[b - 1] - edges[a], edges[b] - edges[a + 1]) < 50
+            if edges[b] - edges[a] >= 50 and (is_tight or b - a == len(edges) - 1):
+                yield edges[a], edges[b]
+
+
 def remaining_words(rows):
     """Per document, the words that are in no later paragraph of a similar group and in no run of an earlier text."""
-    paragraphs, first_holder, cut = {}, {}, set()
+    paragraphs, joined, first_holder, cut = {}, {}, {}, set()
     for doc_id, text in sorted(rows):
+        for start, end in joined_lines([len(words_of(line)) for line in text.split("\n")]):
+            joined[doc_id, start, end] = set(runs(words_of(ascii_lower(text))[start:end], 5))
         start = 0
         for line in map(words_of, ascii_lower(text).split("\n")):
             if len(line) >= 50:
@@ -32,8 +45,12 @@ def remaining_words(rows):
                 cut.update((doc_id, place) for place in range(start, start + 50))
 
     def are_similar(a, b):
-        return 5 * len(paragraphs[a] & paragraphs[b]) >= 4 * len(paragraphs[a] | paragraphs[b])
+        return 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
 
+    sets = paragraphs | joined
+    for earlier, later in combinations(sorted(sets), 2):
+        if earlier[0] < later[0] and are_similar(earlier, later):
+            cut.update((later[0], place) for place in range(*later[1:]))
     for (doc_id, start, end), first in lowest_reachable(list(paragraphs), are_similar).items():
         cut.update((doc_id, place) for place in range(start, end) if (doc_id, start, end) != first)
     return {key: [w for place, w in enumerate(words_of(text)) if (key, place) not in cut] for key, text in rows}
@@ -83,6 +100,30 @@ def in_short_lines(words):
     return "\n".join(map(" ".join, batched(words, 20)))
 
 
+@pytest.mark.parametrize("tile_bytes", [1 << 24, 1000], ids=["in a tile", "by shuffle"])
+def test_near_copies_in_short_lines_are_cut_and_new_lines_beside_them_stay(spark, monkeypatch, tile_bytes):
+    def wrapped(text, width=30):
+        return "\n".join(map(" ".join, batched(text.split(), width)))
+
+    monkeypatch.setattr(substring_dedup, "_TILE_BYTES", tile_bytes, raising=False)
+    passage, other, own = prose(90, "wrapped"), prose(90, "one line"), [prose(30, n) for n in range(2)]
+    listed, continued = (wrapped(prose(60, seed), 2) for seed in ("listed", "continued"))
+    cases = [
+        (wrapped(passage),) * 2,
+        (wrapped(with_changed_word(passage, 45, 1)), ""),
+        (f"{own[0]}\n{wrapped(with_changed_word(passage, 45, 2))}\n{own[1]}", "\n".join(own)),
+        (with_changed_word(passage, 45, 3), ""),
+        (other, other),
+        (wrapped(with_changed_word(other, 45, 4)), ""),
+        (listed, listed),
+    ]
+    rows = list(enumerate([before for before, _ in cases] + [f"{listed}\n{continued}"] * 2))
+    result = sorted(substring_dedup.remove_repeats(frame(spark, rows), tile_size=4).collect())
+    assert [row.text for row in result[:-2]] == [after for _, after in cases]
+    assert words_of(result[-2].text)[-50:] == words_of(continued)[-50:]
+    assert {row.doc_id: words_of(row.text) for row in result} == remaining_words(rows)
+
+
 def test_a_passage_is_found_although_earlier_documents_have_most_of_it(spark):
     texts = []
     for seed in range(20):
