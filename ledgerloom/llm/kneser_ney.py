@@ -9,9 +9,9 @@ With ``D`` the discount for a count, and ``G`` the sum of the discounts taken af
 the shard of its last two words. That shard can therefore derive ``N(. v w)``, and it charges the factor
 ``G(v w) / c(v w .)`` of the next word in advance. So scoring joins each word of a document to a single shard.
 
-The vocabulary has no bound. Only its frequent words are broadcast, and a text is first read as if all others were
-unknown. Those others are joined to the table of rare words. Each trigram that turns out to hold one is *corrected*:
-taken back as it was first read, and entered with its true ids. Counts and costs are integers, so this is exact.
+The vocabulary has no bound. Only its frequent words are broadcast, with a filter that all rare ones pass. A word that
+passes it is *pending*: the trigrams around it wait until it has been joined to the table of rare words, which gives its
+id or shows it to be unknown. Either way, each trigram of a text is sent to its shard once.
 """
 
 import json
@@ -27,30 +27,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import packed
-from ledgerloom.llm.documents import id_and_text, map_texts
+from ledgerloom.llm.documents import id_and_text, let, map_texts
 from ledgerloom.llm.packed import PARCELS, Parcel, Router
+from ledgerloom.llm.word_index import WordFilter, WordIndex
 from ledgerloom.llm.words import GOLDEN_RATIO, Words, count_words
 from ledgerloom.plans.joins import lookup
 from ledgerloom.plans.ordered import with_rank
 from ledgerloom.plans.scratch import Staged, materialize, releasing_shuffles, stage, staged_apart
-from ledgerloom.plans.workers import map_batches
+from ledgerloom.plans.workers import gathered, map_batches
 from ledgerloom.session import shuffle_partitions
 
-_UNKNOWN, _START, _END, _FIRST_WORD = range(4)
+_UNKNOWN, _START, _END, _PENDING, _FIRST_WORD = range(5)
 # Three word ids of this width make one 64-bit key. N-grams with a wider id are hashed.
 _ID_BITS = 21
 _SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 # The kinds of parcels, in the order in which a shard reads them, and their columns. ``n1``, ``n2`` and ``n3`` count the
 # words that follow a context once, twice and more often.
 _TRIGRAMS = 0  # v, w, u, count, and n1, n2, n3 of (u v)
-_CONTEXTS = 1  # u, v, total, n1, n2, n3
+_CONTEXTS = 1  # u, v, total, n1, n2, n3; only those that the trigrams of their shard do not imply
 _SPECTRUM = 2  # a count from 1 to 4, and how many trigrams have it
 _REQUESTS = 3  # doc_id, u, v, w
-_CORRECTIONS = 4  # doc_id, u, v, w, weight, and the statistics of a rare v and w
+_RARE_REQUESTS = 4  # doc_id, u, v, w, copies, and the statistics of a rare v and w
 # How many bigrams that start with a word have an ``N`` of 1, of 2 and of any size, ``N(. v .)``, and ``N(. w)``.
 _STATISTICS = ("once", "twice", "following", "total", "preceding")
 _NEIGHBOURS = {"second_before": -2, "before": -1, "after": 1, "second_after": 2}
@@ -59,13 +60,20 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _LOG_UNIT = 2.0**-20
 _NO_ID = -(2**63)
 _SKEW_SAMPLE = 0.01
-_FILTER_CELLS = 1 << 18
+_FINDS_PER_LOT = 1 << 17
 # Sums over a few keys need only so many shards.
 _SUMMING = Router(32)
 # Replies for ids that differ only in this many low bits go to the same shard, where they pack well together.
 _NEIGHBOUR_BITS = 8
 
 
+class _Vocabulary(NamedTuple):
+    """What a task knows of the words without a join."""
+
+    frequent: WordIndex
+    rare: WordFilter | None
+
+
 class _LowerOrders(NamedTuple):
     """The discounts by count from 0 to 3, the sums over all words, and the ``_STATISTICS`` of the frequent ones."""
 
@@ -110,12 +118,12 @@ def train(
     with releasing_shuffles(spark):
         words = stage(count_words(texts), total=F.sum("count"), known=F.count_if(F.col("count") > 1))
         frequent, least = _frequent_words(words.frame, broadcast_words)
-        vocabulary, first_rare = spark.sparkContext.broadcast(frequent), len(frequent) + _FIRST_WORD
-        known, rare = words.metrics["known"] or 0, None
+        known, first_rare, rare = words.metrics["known"] or 0, len(frequent) + _FIRST_WORD, None
         if known > len(frequent):
             ranked = with_rank(words.frame.where((F.col("count") > 1) & (F.col("count") < least)), ["word"])
             rare = ranked.select("word", (F.col("rank") + first_rare).alias("id"))
         words.discard()
+        vocabulary = spark.sparkContext.broadcast(_Vocabulary(WordIndex(frequent), rare and WordFilter.of(rare)))
         router = Router(max((words.metrics["total"] or 0) // shard_words, shuffle_partitions(spark)), fan_out)
         counts = staged_apart(lambda: _count_trigrams(texts, vocabulary, rare, router)).frame
         statistics = stage(_word_statistics(counts, router))
@@ -136,8 +144,10 @@ def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3) -> DataF
     spark, texts = docs.sparkSession, id_and_text(docs).fillna({"doc_id": _NO_ID})
     with releasing_shuffles(spark):
         replicas = _replicas(texts, model)
-        finds = model.rare_words and materialize(_find_rare_words(texts, model.vocabulary, model.rare_words))
+        finds = model.rare_words and _stored_finds(texts, model.vocabulary, model.rare_words)
         sums = [materialize(_join_shards(texts, finds, model, replicas, turn, passes)) for turn in range(passes)]
+    if finds:
+        finds.discard()
     totals = reduce(DataFrame.unionByName, sums)
     perplexity = F.when(F.sum("words") > 0, F.exp(F.sum("cost") * _LOG_UNIT / F.sum(F.col("words") + F.col("ends"))))
     return totals.groupBy(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")).agg(perplexity.alias("perplexity"))
@@ -176,9 +186,12 @@ class _Shard:
         if statistics:
             terms = np.where(np.array(words) < lower.frequent.shape[1], terms, lower.terms(statistics))
         discounted, total, unigram = terms
-        bigram = (_find(self._continuations, pair) + discounted * unigram) / total
+        continuation = _find(self._continuations, pair)
+        bigram = (continuation + discounted * unigram) / total
         own = np.where(w == _START, 1, _find(self._shares, _key(v, w, u)) + bigram)
-        return np.log(own) + _find(self._log_backoffs, pair) - (w == _UNKNOWN) * math.log(lower.unknown_words)
+        # A pair that was seen within a text is a context. If it is not stored, no word followed it more than once.
+        implied = ((continuation > 0) & (w != _END)) * math.log(lower.trigram_discounts[1])
+        return np.log(own) + _find(self._log_backoffs, pair, implied) - (w == _UNKNOWN) * math.log(lower.unknown_words)
 
 
 def _frequent_words(words: DataFrame, limit: int) -> tuple[pa.Array, float]:
@@ -195,75 +208,120 @@ def _frequent_words(words: DataFrame, limit: int) -> tuple[pa.Array, float]:
     return chosen["word"].combine_chunks().cast(pa.large_string()), least
 
 
-def _marked_ids(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _marked_ids(words: Words, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The row and the id at each place of each text, from its start mark to its end mark."""
-    ids = pc.index_in(words.values, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy() + _FIRST_WORD
+    ids = vocabulary.frequent.find(words.values) + _FIRST_WORD
+    others = np.flatnonzero(ids < _FIRST_WORD)
+    ids[others] = _UNKNOWN
+    if vocabulary.rare:
+        ids[others[vocabulary.rare.passes(words.values.take(others))]] = _PENDING
     borders = words.offsets + 2 * np.arange(len(words.offsets))
     marked = np.full(borders[-1], _START)
     marked[np.arange(len(ids)) + 2 * words.rows + 1], marked[borders[1:] - 1] = ids, _END
     return np.repeat(np.arange(len(borders) - 1), np.diff(borders)), marked
 
 
-def _trigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
-    """The row and the ids ``u``, ``v``, ``w`` at each place of each text, with only the frequent words known."""
+def _trigrams(texts: pa.Array, vocabulary: _Vocabulary) -> tuple[np.ndarray, ...]:
+    """The row and the ids ``u``, ``v``, ``w`` at each place of each text, with rare words still pending."""
     row, w = _marked_ids(Words.of(pc.utf8_lower(texts)), vocabulary)
     v = np.where(w == _START, _START, np.roll(w, 1))
     u = np.where(v == _START, _START, np.roll(v, 1))
     return row, u, v, w
 
 
+def _is_settled(*ids: np.ndarray) -> np.ndarray:
+    return reduce(np.logical_and, (column != _PENDING for column in ids))
+
+
 def _find_rare_words(texts: DataFrame, vocabulary: Broadcast, rare: Staged) -> DataFrame:
-    """Per text with rare words, its ``doc_id``, the number of its ``copies``, and the ``finds`` in order.
+    """A *find* per pending word: its ``doc_id``, the ids of its neighbours, and its columns in ``rare`` or else zeros.
 
-    A find has a ``place``, the ids of its neighbours as first read, and the columns of the word in ``rare``.
+    Only a find with a pending neighbour has the ``version`` of its text and its ``place`` there.
     """
 
-    def list_others(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def list_pending(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(pc.utf8_lower(batch["text"]))
         row, ids = _marked_ids(words, vocabulary.value)
-        at = np.flatnonzero(ids == _UNKNOWN)
+        at = np.flatnonzero(ids == _PENDING)
         row, borders = row[at], np.searchsorted(row, np.arange(len(batch) + 1))
         start, end = borders[row], borders[row + 1] - 1
-        columns = {name: batch[name].take(row) for name in ("doc_id", "version")}
-        columns |= {"word": words.values.take(at - 2 * row - 1).cast(pa.string()), "place": at - start}
         neighbours = {name: ids[np.clip(at + step, start, end)] for name, step in _NEIGHBOURS.items()}
+        alone = _is_settled(*neighbours.values())
+        columns = {"word": words.values.take(at - 2 * row - 1).cast(pa.string()), "doc_id": batch["doc_id"].take(row)}
+        whereabouts = {"version": batch["version"].to_numpy()[row], "place": at - start}
+        columns |= {name: pa.array(values, mask=alone) for name, values in whereabouts.items()}
         return pa.record_batch(columns | neighbours)
 
-    def others(some: DataFrame) -> DataFrame:
-        numbers = ", ".join(f"{name} bigint" for name in ("place", *_NEIGHBOURS))
-        schema = f"doc_id bigint, version bigint, word string, {numbers}"
-        listed = map_texts(some.withColumn("version", F.xxhash64("text")), list_others, schema)
-        return listed.join(bitmap, (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+    def pending(some: DataFrame) -> DataFrame:
+        numbers = ", ".join(f"{name} bigint" for name in ("doc_id", "version", "place", *_NEIGHBOURS))
+        return map_texts(some.withColumn("version", F.xxhash64("text")), list_pending, f"word string, {numbers}")
+
+    found = lookup(pending(texts), rare, ["word"], keys=pending(texts.sample(_SKEW_SAMPLE, seed=0)))
+    return found.drop("word").fillna(0, rare.frame.drop("word").columns)
+
+
+def _link_finds(found: DataFrame) -> DataFrame:
+    """Give each find the ids of the finds just before it, the statistics of an adjacent one, and its ``copies``.
+
+    Finds that stand alone need none of this, and are not shuffled.
+    """
+    fields = found.drop("doc_id", "version", "place").columns
+    handed_on = [name for name in _STATISTICS[:-1] if name in fields]
+
+    def linked(finds: Column) -> Column:
+        def link(find: Column, number: Column) -> Column:
+            adjacent = find["before"] == _PENDING
+            previous = F.when(adjacent, F.get(finds, number - 1))
+            earlier = F.when(find["second_before"] == _PENDING, F.get(finds, number - 1 - adjacent.cast("int")))
+            values = {name: find[name] for name in fields} | {f"{name}_before": previous[name] for name in handed_on}
+            for name, other in (("before", previous), ("second_before", earlier)):
+                values[name] = F.coalesce(other["id"], find[name])
+            return F.struct(*(value.alias(name) for name, value in values.items()))
+
+        return F.transform(finds, link)
+
+    close = (
+        found.where(F.col("place").isNotNull())
+        .groupBy("doc_id", "version")
+        .agg(F.collect_set(F.struct("place", *fields)).alias("finds"), F.count("*").alias("rows"))
+        .select("doc_id", F.expr("rows div size(finds)").alias("copies"), F.inline(let(F.sort_array("finds"), linked)))
+    )
+    alone = found.where(F.col("place").isNull()).select("doc_id", F.lit(1).alias("copies"), *fields)
+    return close.unionByName(alone, allowMissingColumns=True).fillna(0)
+
+
+def _stored_finds(texts: DataFrame, vocabulary: Broadcast, rare: Staged) -> Staged:
+    """The linked finds of all texts, in a row of packed columns per lot."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, _FINDS_PER_LOT):
+            columns = [[packed.pack(column.to_numpy())] for column in batch.sort_by("doc_id").columns]
+            yield pa.record_batch(columns, batch.column_names)
+
+    def lots() -> DataFrame:
+        finds = _link_finds(materialize(_find_rare_words(texts, vocabulary, rare)))
+        return map_batches(finds, pack, ", ".join(f"{name} binary" for name in finds.columns))
 
-    # Most other words are truly unknown. A bitmap, which every rare word passes, keeps them out of the shuffle.
-    cell, bit = F.pmod(F.xxhash64("word"), F.lit(_FILTER_CELLS)), F.expr("shiftleft(1L, hash(word) & 63)")
-    bitmap = F.broadcast(rare.frame.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")))
-    found = lookup(others(texts), rare, ["word"], "inner", keys=others(texts.sample(_SKEW_SAMPLE, seed=0)))
-    finds = F.collect_set(F.struct("place", *_NEIGHBOURS, *rare.frame.drop("word").columns))
-    grouped = found.groupBy("doc_id", "version").agg(F.sort_array(finds).alias("finds"), F.count("*").alias("rows"))
-    return grouped.select("doc_id", F.expr("rows div size(finds)").alias("copies"), "finds")
+    return staged_apart(lots)
 
 
-def _corrections(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The trigrams around some finds, as first read with a negative weight and as they are with a positive one.
+def _rare_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Per lot of finds, the trigrams that waited for them. A trigram with several finds comes from the last of those.
 
-    The columns are ``doc_id``, ``u``, ``v``, ``w``, the weight, and the statistics if the finds have any.
+    The columns are ``doc_id``, ``u``, ``v``, ``w``, the copies, and the statistics if the finds have any.
     """
-    finds, row = batch["finds"].flatten(), pc.list_parent_indices(batch["finds"]).to_numpy()
-    found = {field.name: finds.field(field.name).to_numpy() for field in finds.type}
-    second_before, before, after, second_after = (found[name] for name in _NEIGHBOURS)
-    around = [second_before, before, np.zeros_like(row), after, second_after]
-    at = (row << 32) + found["place"]
-    # A find is the last word of one trigram, the middle of the next and, unless the text ends, the first of a third.
-    within = np.flatnonzero(np.concatenate(around[1:4]) != _END)
-    places, firsts = np.unique(np.concatenate([at, at + 1, at + 2])[within], return_index=True)
-    read = [np.concatenate(around[slot : slot + 3])[within[firsts]] for slot in range(3)]
-    true = [ids + _find(_table(at, found["id"]), places - back) for ids, back in zip(read, (2, 1, 0))]
-    present = [name for name in _STATISTICS if name in found]
-    statistics = [_find(_table(at, found[name]), places - (name != "preceding")) for name in present]
-    doc_id, copies = (batch[name].to_numpy()[places >> 32] for name in ("doc_id", "copies"))
-    taken_back = [doc_id, *read, -copies, *map(np.zeros_like, statistics)]
-    return packed.joined([taken_back, [doc_id, *true, copies, *statistics]])
+    for lot in (row for batch in batches for row in batch.to_pylist()):
+        found = {name: packed.unpack(column) for name, column in lot.items()}
+        around = [found[name] for name in ("second_before", "before", "id", "after", "second_after")]
+        # A find is the last word of one trigram, the middle of the next and, unless the text ends, the first of a third.
+        columns = [[found["doc_id"]] * 3, around[:3], around[1:4], around[2:], [found["copies"]] * 3]
+        if "preceding" in found:
+            none = np.zeros_like(found["id"])
+            columns += [[found[f"{name}_before"], found[name], none] for name in _STATISTICS[:-1]]
+            columns.append([found["preceding"], none, none])
+        v, w = map(np.column_stack, columns[2:4])
+        due = np.flatnonzero(_is_settled(v, w) & (v != _END))
+        yield [np.column_stack(three).take(due) for three in columns]
 
 
 def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, rare: Staged | None, router: Router) -> DataFrame:
@@ -279,10 +337,10 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, rare: Staged | None
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, u, v, w = _trigrams(batch["text"], vocabulary.value)
-        return address(u, v, w, (w != _START).astype(np.int64))
+        return address(u, v, w, ((w != _START) & _is_settled(u, v, w)).astype(np.int64))
 
-    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (address(*_corrections(batch)[1:]) for batch in batches)
+    def count_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (address(*columns) for _, *columns in _rare_trigrams(batches))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in packed.received(batches):
@@ -297,13 +355,13 @@ def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, rare: Staged | None
             yield router.address(router.shard_of(_key(v, w)), [v, w, u, counts, *spread], _TRIGRAMS)
             u, v, totals = u[firsts], v[firsts], np.add.reduceat(counts, firsts)
             own = router.shard_of(_key(u, v))
-            yield router.address(own, [u, v, totals, *followers], _CONTEXTS)
+            is_implied = (followers[0] == totals) & (v != _START)
+            yield router.address(np.where(is_implied, -1, own), [u, v, totals, *followers], _CONTEXTS)
             yield router.address(np.full(4, own[0] % _SUMMING.shards), [np.arange(1, 5), _spectrum(counts)], _SPECTRUM)
 
     counted = map_texts(texts.select("text"), count, PARCELS)
     if rare:
-        finds = materialize(_find_rare_words(texts, vocabulary, rare))
-        counted = counted.unionByName(map_batches(finds, correct, PARCELS))
+        counted = counted.unionByName(map_batches(_stored_finds(texts, vocabulary, rare).frame, count_rare, PARCELS))
     by_context = packed.deliver(router.relay(counted))
     return router.relay(map_batches(by_context, add_up, PARCELS))
 
@@ -356,19 +414,20 @@ def _estimate_lower_orders(
     *spectra, more_often, bigrams = (value or 0 for value in measured)
     trigram_spectrum = _summed(counts.where(F.col("kind") == _SPECTRUM), (1, 5))[0, 1:]
     by_order = [discounts(spectrum) for spectrum in (trigram_spectrum, spectra[:4], spectra[4:])]
-    # The start mark is never predicted, so the uniform share goes to one word fewer.
-    uniform_share = (by_order[2][1:] @ [*spectra[4:6], more_often] or 1) / (known + _FIRST_WORD - 1)
-    gathered = statistics.where(F.col("id") < first_rare).select("id", *_STATISTICS).toArrow()
+    # Of the marks, only the unknown word and the end are ever predicted.
+    uniform_share = (by_order[2][1:] @ [*spectra[4:6], more_often] or 1) / (known + 2)
+    listed = statistics.where(F.col("id") < first_rare).select("id", *_STATISTICS).toArrow()
     frequent = np.zeros((len(_STATISTICS), first_rare), dtype=np.int64)
-    frequent[:, gathered["id"].to_numpy()] = [gathered[name].to_numpy() for name in _STATISTICS]
-    return _LowerOrders(*by_order, uniform_share, bigrams, unknown_words, frequent)
+    frequent[:, listed["id"].to_numpy()] = [listed[name].to_numpy() for name in _STATISTICS]
+    narrow = frequent.astype(np.min_scalar_type(frequent.max()))
+    return _LowerOrders(*by_order, uniform_share, bigrams, unknown_words, narrow)
 
 
 def _replicas(texts: DataFrame, model: TrigramModel) -> dict[int, int]:
     """The number of copies for each shard that, by a sample, is asked for two tasks' share of the words or more."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, _, v, w = _trigrams(batch["text"], vocabulary.value)
+        v, w = (np.where(ids == _PENDING, _UNKNOWN, ids) for ids in _trigrams(batch["text"], vocabulary.value)[2:])
         return pa.record_batch(list(np.unique(router.shard_of(_key(v, w)), return_counts=True)), ["shard", "words"])
 
     vocabulary, router = model.vocabulary, model.router
@@ -379,7 +438,7 @@ def _replicas(texts: DataFrame, model: TrigramModel) -> dict[int, int]:
 
 
 def _join_shards(
-    texts: DataFrame, finds: DataFrame | None, model: TrigramModel, replicas: dict[int, int], turn: int, passes: int
+    texts: DataFrame, finds: Staged | None, model: TrigramModel, replicas: dict[int, int], turn: int, passes: int
 ) -> DataFrame:
     """Per document, what the shards of one pass contribute: its ``cost``, ``words`` and ``ends``."""
     vocabulary, lower_orders, router = model.vocabulary, model.lower_orders, model.router
@@ -393,14 +452,15 @@ def _join_shards(
         shards, task = router.shard_of(_key(*requests[2:4])), TaskContext.get().partitionId()
         shifts = [(shard, copies[task % len(copies)] - shard) for shard, copies in copies_of.items()]
         chosen = shards + _find(_table(*np.array(shifts, dtype=np.int64).reshape(-1, 2).T), shards)
-        return asking.address(np.where(shards % passes == turn, chosen, -1), requests, kind)
+        is_due = (shards % passes == turn) & _is_settled(*requests[1:4])
+        return asking.address(np.where(is_due, chosen, -1), requests, kind)
 
     def ask(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, u, v, w = _trigrams(batch["text"], vocabulary.value)
         return address([batch["doc_id"].to_numpy()[row], u, v, w], _REQUESTS)
 
-    def correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (address(_corrections(batch), _CORRECTIONS) for batch in batches)
+    def ask_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (address(requests, _RARE_REQUESTS) for requests in _rare_trigrams(batches))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcels in packed.received(batches):
@@ -416,8 +476,8 @@ def _join_shards(
     due = model.counts.where((F.col("kind") != _SPECTRUM) & (F.col("shard") % passes == turn))
     replicated = due.withColumn("shard", F.explode(F.coalesce(numbers, F.array("shard"))))
     asked = map_texts(texts, ask, PARCELS)
-    if finds is not None:
-        asked = asked.unionByName(map_batches(finds, correct, PARCELS))
+    if finds:
+        asked = asked.unionByName(map_batches(finds.frame, ask_rare, PARCELS))
     joined = packed.deliver(replicated.unionByName(asking.relay(asked)))
     replies = packed.deliver(replying.relay(map_batches(joined, answer, PARCELS)))
     return map_batches(replies, add_up, "doc_id bigint, cost bigint, words bigint, ends bigint")
@@ -464,8 +524,8 @@ def _table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0)
 
 
-def _find(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, or zero."""
+def _find(table: tuple[np.ndarray, np.ndarray], wanted: np.ndarray, default: np.ndarray | int = 0) -> np.ndarray:
+    """The value of each wanted key, or its default."""
     keys, values = table
     places = np.searchsorted(keys, wanted)
-    return np.where(keys[places] == wanted, values[places], 0)
+    return np.where(keys[places] == wanted, values[places], default)

@@ -102,23 +102,27 @@ def joined(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress integers by byte plane, lowest first. Planes that are zero throughout are left out."""
+    """Compress integers, or their steps if they are sorted, by byte plane. Leading planes of zeros are left out."""
     values = np.ascontiguousarray(values, dtype="<i8")
+    if is_sorted := bool((values[:-1] <= values[1:]).all()):
+        values = np.concatenate([values[:1], values[1:] - values[:-1]])
     width = max((int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8, 1)
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=width * len(values))
     # Each plane ends a block, so that it gets a code table of its own.
     planes = values.view(np.uint8).reshape(-1, 8).T[:width]
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes([width]), *blocks, stream.flush()])
+    return b"".join([bytes([width, is_sorted]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The inverse of ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    width, is_sorted = packed[:2]
+    planes = np.frombuffer(zstandard.decompress(packed[2:]), np.uint8).reshape(width, -1)
     values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
     for place, plane in enumerate(planes):
         values[:, place] = plane
-    return values.view("<i8").ravel()
+    values = values.view("<i8").ravel()
+    return values.cumsum() if is_sorted else values
 
 
 def _parcels(

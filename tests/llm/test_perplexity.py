@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,41 @@ def test_joined_words_with_wide_ids_match_the_recursion(spark, as_if_large, monk
     assert [row.perplexity for row in found] == pytest.approx([plain.perplexity(text) for _, text in rows], rel=1e-5)
 
 
+def test_each_trigram_around_rare_words_is_sent_once(spark):
+    draw = random.Random(4)
+    texts = [zipf_text(draw) for _ in range(100)]
+    docs = frame(spark, list(enumerate(texts)))
+    model = kneser_ney.train(docs, broadcast_words=8)
+    _, *ids = kneser_ney._trigrams(pa.array(texts), model.vocabulary.value)
+    finds = kneser_ney._stored_finds(docs, model.vocabulary, model.rare_words)
+    _, _, _, _, copies, *_ = packed.joined(kneser_ney._rare_trigrams(finds.frame.toArrow().to_batches()))
+    assert set(copies) == {1}
+    assert kneser_ney._is_settled(*ids).sum() + len(copies) == sum(len(words_of(text)) + 2 for text in texts)
+
+
+def test_unknown_words_that_pass_the_filter_stay_unknown(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney.WordFilter, "of", lambda _: kneser_ney.WordFilter(np.array([-1])))
+    draw = random.Random(5)
+    rows = list(enumerate(zipf_text(draw) for _ in range(140)))
+    plain = PlainModel([text for _, text in rows[:100]])
+    model = kneser_ney.train(frame(spark, rows[:100]), broadcast_words=8)
+    found = sorted(kneser_ney.perplexities(frame(spark, rows), model, passes=1).collect())
+    assert [row.perplexity for row in found] == pytest.approx([plain.perplexity(text) for _, text in rows], rel=1e-5)
+
+
+def test_contexts_that_the_trigrams_imply_are_not_stored(spark):
+    model = kneser_ney.train(frame(spark, list(enumerate(["a b c", "c b a", "b a b c"]))))
+    parcels = model.counts.where(F.col("kind") == kneser_ney._CONTEXTS).collect()
+    # The start of a text, "a b" and "b c".
+    assert sorted(total for row in parcels for total in packed.unpack(row["columns"][2])) == [2, 2, 3]
+
+
+def test_sorted_values_pack_into_their_steps():
+    values = np.random.default_rng(0).integers(0, 4, 20_000).cumsum() - 1000
+    assert packed.unpack(packed.pack(values)).tolist() == values.tolist()
+    assert len(packed.pack(values)) < len(values) / 2
+
+
 def test_discounts_follow_the_counts_of_counts_or_fall_back():
     assert kneser_ney.discounts([100, 50, 20, 10]) == pytest.approx([0, 0.5, 1.4, 2])
     assert kneser_ney.discounts([100, 0, 20, 10]) == pytest.approx([0, 0.5, 1, 1.5])
