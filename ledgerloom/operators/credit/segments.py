@@ -8,19 +8,26 @@ partitioned, which Spark's own k-means does not promise. Every step is one scan
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.credit.portfolio import MEASURES
 from ledgerloom.plans.ordered import with_rank
+from ledgerloom.plans.workers import map_batches
 
 Point = tuple[float, ...]
+# The group of each point of a batch.
+Grouping = Callable[[pa.RecordBatch], np.ndarray]
 
 # The summed squared distance counts as no longer falling when a step takes less than this share off it.
 _LEAST_GAIN = 1e-4
+_SQUARES = tuple(f"{name}2" for name in MEASURES)
 
 
 class UnsettledSegmentsError(RuntimeError):
@@ -51,13 +58,15 @@ def segments(clients: DataFrame, count: int = 4, seed: int = 42, max_passes: int
     seeds = _seed_centres(points, scales, count, seed)
     if not seeds:
         return clients.withColumn("segment", F.lit(None).cast("int"))
-    (score_groups,) = _totals(points, [F.floor(F.col("rank") * len(seeds) / ranked.rows)])
+    by_score = points.select(*MEASURES, F.floor(F.col("rank") * len(seeds) / ranked.rows).alias("group"))
+    (score_groups,) = _totals(by_score, [lambda batch: batch["group"].to_numpy()])
     searches = [_Search(centres, centres) for centres in (seeds, _means(score_groups))]
     passes = 0
     while running := [search for search in searches if search.trial]:
         if (passes := passes + 1) > max_passes:
             raise UnsettledSegmentsError(f"The segments still improve after {max_passes} passes")
-        for search, totals in zip(running, _totals(points, [_nearest(search.trial, scales) for search in running])):
+        trials = [partial(_nearest_in_batch, search.trial, scales) for search in running]
+        for search, totals in zip(running, _totals(points.select(*MEASURES), trials)):
             search.advance(totals, scales)
     ranked.discard()
     return clients.withColumn("segment", _nearest(min(searches, key=lambda search: search.distance).centres, scales))
@@ -91,6 +100,16 @@ def _nearest(centres: list[Point], scales: Point) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _nearest_in_batch(centres: list[Point], scales: Point, batch: pa.RecordBatch) -> np.ndarray:
+    """``_nearest`` to the last bit, but on whole columns, which is many times faster in the repeated passes."""
+    columns = [batch[name].to_numpy().astype(np.float64) for name in MEASURES]
+
+    def to(centre: Point) -> np.ndarray:
+        return sum(np.square((column - at) * scale) for column, at, scale in zip(columns, centre, scales))
+
+    return np.argmin(list(map(to, centres)), axis=0)
+
+
 def _seed_centres(points: DataFrame, scales: Point, count: int, seed: int) -> list[Point]:
     """k-means++: draw each centre with a chance that grows with its squared distance from those drawn before."""
     centres: list[Point] = []
@@ -105,15 +124,35 @@ def _seed_centres(points: DataFrame, scales: Point, count: int, seed: int) -> li
     return centres
 
 
-def _totals(points: DataFrame, groupings: Sequence[Column]) -> list[list[Row]]:
+def _totals(points: DataFrame, groupings: Sequence[Grouping]) -> list[list[Row]]:
     """For each way to group the points, the size of each group and the exact sums of its measures and their squares."""
-    sums = [F.sum(name).alias(name) for name in MEASURES]
-    squares = [F.sum(F.col(name).cast("decimal(10)") * F.col(name)).alias(f"{name}2") for name in MEASURES]
-    grouped = points.select(*MEASURES, F.posexplode(F.array(*groupings)).alias("grouping", "segment"))
-    rows = sorted(grouped.groupBy("grouping", "segment").agg(F.count("*").alias("size"), *sums, *squares).collect())
+    fields = [f"{name} bigint" for name in ("grouping", "segment", "size", *MEASURES)]
+    fields += [f"{name} decimal(38)" for name in _SQUARES]
+    shares = map_batches(points, partial(_batch_totals, groupings), ", ".join(fields))
+    sums = [F.sum(name).alias(name) for name in ("size", *MEASURES, *_SQUARES)]
+    rows = sorted(shares.groupBy("grouping", "segment").agg(*sums).collect())
     return [[row for row in rows if row.grouping == number] for number in range(len(groupings))]
 
 
+def _batch_totals(groupings: Sequence[Grouping], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = dict.fromkeys(("grouping", "segment", "size", *MEASURES), pa.int64())
+    schema = pa.schema(kinds | dict.fromkeys(_SQUARES, pa.decimal128(38)))
+    for batch in batches:
+        values, rows = np.array([batch[name].to_numpy() for name in MEASURES], dtype=np.int64), []
+        for number, grouping in enumerate(groupings):
+            groups = grouping(batch)
+            for group in np.flatnonzero(np.bincount(groups)):
+                members = values.compress(groups == group, axis=1)
+                rows.append((number, group, members.shape[1], *members.sum(axis=1), *map(_sum_of_squares, members)))
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def _sum_of_squares(values: np.ndarray) -> int:
+    """Taken by halves, since a few squares of 32-bit integers already overflow a 64-bit sum."""
+    high, low = values >> 16, values & 0xFFFF
+    return (int(high @ high) << 32) + (int(high @ low) << 17) + int(low @ low)
+
+
 def _means(totals: list[Row]) -> list[Point]:
     return [tuple(row[name] / row.size for name in MEASURES) for row in totals]
 

@@ -1,8 +1,10 @@
 """The portfolio report, the generator and the segments."""
 
 import json
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.jobs import credit as jobs
@@ -92,6 +94,24 @@ def test_segments_do_not_depend_on_partitioning(spark, small_dir):
     assert_same_rows(segments.segments(table), segments.segments(table.repartition(5)))
 
 
+def test_a_pass_reduces_a_batch_to_exact_totals_per_segment():
+    low, high = -(2**31), 2**31 - 1
+    batch = pa.record_batch(dict.fromkeys(MEASURES, pa.array([low, high, high] * 1000, pa.int32())))
+    nearest = partial(segments._nearest_in_batch, [(-1e9,) * 3, (0.0,) * 3, (1e9,) * 3], (1.0,) * 3)
+    (totals,) = segments._batch_totals([nearest], iter([batch]))
+    assert [tuple(row.values()) for row in totals.to_pylist()] == [
+        (0, segment, size, *[size * value] * 3, *[size * value**2] * 3)
+        for segment, size, value in [(0, 1000, low), (2, 2000, high)]
+    ]
+
+
+def test_the_search_and_the_result_agree_on_the_nearest_centre_even_in_ties(spark):
+    table = clients(spark, *np.random.default_rng(2).integers(0, 7, (500, 3)).tolist())
+    centres, scales = [(1.0, 1.0, 1.0), (5.0, 1.0, 3.0), (1.0, 5.0, 3.0), (3.0, 3.0, 5.0)], (0.1, 0.1, 0.1)
+    (batch,) = table.withColumn("segment", segments._nearest(centres, scales)).toArrow().combine_chunks().to_batches()
+    assert segments._nearest_in_batch(centres, scales, batch).tolist() == batch["segment"].to_pylist()
+
+
 def test_four_distinct_points_fill_four_segments_even_if_one_dominates(spark, tmp_path):
     table = clients(spark, *[(500, 7, 0)] * 200, (501, 7, 0), (500, 7, 1), (850, 7, 1), (None, 7, 1))
     jobs.segment_portfolio(table, str(tmp_path))
