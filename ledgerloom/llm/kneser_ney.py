@@ -313,7 +313,7 @@ def _rare_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarra
     for lot in (row for batch in batches for row in batch.to_pylist()):
         found = {name: packed.unpack(column) for name, column in lot.items()}
         around = [found[name] for name in ("second_before", "before", "id", "after", "second_after")]
-        # A find is the last word of one trigram, the middle of the next and, unless the text ends, the first of a third.
+        # A find ends one trigram, is the middle of the next and, unless the text ends, starts a third.
         columns = [[found["doc_id"]] * 3, around[:3], around[1:4], around[2:], [found["copies"]] * 3]
         if "preceding" in found:
             none = np.zeros_like(found["id"])
