@@ -35,7 +35,7 @@ def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
 def batch_diff(changes: Changes) -> DataFrame:
     """The ``snapshot_diff`` across a batch, for which only the orders that it touched need to be compared."""
     edited = changes.outcomes.where(has_outcome("updated", "deleted")).select(F.col("order_id").alias("id")).distinct()
-    touched = replace(changes, before=changes.before.join(edited, "id", "left_semi"))
+    touched = replace(changes, before=changes.before.join(edited, "id", "left_semi"), addressed=None)
     return snapshot_diff(touched.before, touched.after().orders)
 
 

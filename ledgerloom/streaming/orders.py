@@ -77,7 +77,7 @@ def follow_requests(
             order_store.publish_book(book, f"{target}/book", through=applied[-2].facts)
 
     def publish(delivery: DataFrame, book: OrderBook, number: int, batch_id: int) -> Release:
-        judged, batch_no = changes.apply_requests(book, delivery), F.lit(number).alias("batch_no")
+        judged, batch_no = changes.apply_requests(book, delivery, read_once=True), F.lit(number).alias("batch_no")
         tables = {"requests": delivery, "changes": judged.delta().select(batch_no, "*"), "rejected": judged.rejected()}
         if with_statistics:
             tables["statuses"] = reports.status_totals(judged.after().orders).select(batch_no, "*")

@@ -18,9 +18,9 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, side_by_
 from tests.support.tables import fields_of, frame, order, read_rows, request, write_tables
 
 
-def judged(spark, stored, log):
+def judged(spark, stored, log, **options):
     book = OrderBook.of(frame(spark, "order_book", stored))
-    return changes.apply_requests(book, frame(spark, "order_requests", log), ALL_OPS)
+    return changes.apply_requests(book, frame(spark, "order_requests", log), ALL_OPS, **options)
 
 
 def rename(seq, order_id, number):
@@ -50,6 +50,29 @@ def test_a_small_batch_against_a_large_book_matches_the_model(spark):
     assert_same_rows(judged(spark, stored, log).responses(), responses)
 
 
+def test_reading_the_book_once_changes_no_result_with_null_keys_repeated_rows_or_no_rows(spark, as_if_large):
+    twice = order(500, "TWICE")
+    odd = [*odd_rows.stored_orders(Random(5)), order(None, "NO-ID"), order(501, None), twice, twice]
+    log = odd_rows.requests(Random(5), size=200) + [
+        request(9001, "create", body=fields_of("NO-ID")),
+        request(9002, "create", body=fields_of("TWICE")),
+        request(9003, "patch", 501, {"status": "unnumbered"}),
+        request(9004, "delete", None),
+        rename(9005, 501, "NO-ID"),
+    ]
+
+    def check(case):
+        usual, once = (judged(spark, *case, read_once=read_once) for read_once in (False, True))
+        assert_same_rows(once.responses(), usual.responses())
+        assert_same_rows(with_items_as_text(once.delta()), with_items_as_text(usual.delta()))
+        assert_same_rows(with_items_as_text(once.after().orders), with_items_as_text(usual.after().orders))
+        assert_same_rows(*(history.batch_diff(batch).select("id", "change_type") for batch in (once, usual)))
+
+    side_by_side(check, [(odd, log), ([], log), (odd, [])])
+    with pytest.raises(changes.UnansweredRequestsError):
+        judged(spark, odd, [request(1, "delete", 500)], read_once=True)
+
+
 def test_who_gets_a_number_and_when_an_order_exists_within_a_batch(spark):
     script = [
         (rename(1, 1, "NEW"), "duplicate_number"),

@@ -6,14 +6,17 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerloom import filesystem
 from ledgerloom.operators.carts import cart_items
+from ledgerloom.operators.orders.book import OrderBook
 from ledgerloom.operators.orders.reports import with_items_as_text
 from ledgerloom.queries import order_changes
 from ledgerloom.queries.payment_streams import MONITORED_HOURS_SQL, OUTLIER_ALERTS_SQL, WATCHED_RECIPIENTS_SQL
 from ledgerloom.queries.queues import HOURLY_TRAFFIC_SQL, ROUTED_MESSAGES_SQL
 from ledgerloom.schemas import LOADED_PAYMENT, MESSAGE, ORDER_REQUEST
+from ledgerloom.sources import order_store
 from ledgerloom.sources.tables import read_table, table_path
 from ledgerloom.streaming import carts, feeds, orders, payments, queues
 from ledgerloom.streaming.sinks import KeyedTable
@@ -185,6 +188,35 @@ def test_the_order_stream_does_not_depend_on_how_or_when_a_delivery_arrives(spar
     assert len(list(target.rglob("orders"))) == 2
 
 
+def counting_reads(rows, key):
+    """The same rows, and an accumulator of how many of them have been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def seen(_):
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(seen, "boolean", useArrow=False).asNondeterministic()(key)), reads
+
+
+@pytest.mark.parametrize(("with_statistics", "passes"), [(False, 1), (True, 2)])
+def test_a_delivery_reads_the_book_once_and_once_more_for_statistics(spark, tmp_path, with_statistics, passes):
+    stored = [order(number, f"N{number}") for number in range(1, 11)]
+    log = [
+        request(1, "create", body=fields_of("NEW")),
+        request(2, "patch", 1, {"order_number": "N2"}),
+        request(3, "patch", 3, {"amount": 7.5}),
+        request(4, "delete", 4),
+    ]
+    counted, reads = counting_reads(frame(spark, "order_book", stored), "id")
+    feed, target = str(tmp_path / "feed"), str(tmp_path / "target")
+    with patch.object(order_store, "read_book", return_value=OrderBook(counted, 10)):
+        arrived = [frame(spark, "order_requests", log)]
+        feeds.replay(arrived, feed, lambda stream: orders.follow_requests(stream, "unused", target, with_statistics))
+    assert reads.value == passes * len(stored)
+    assert tuples(orders.rejected_requests(spark, target).select("seq", "reason")) == [(2, "duplicate_number")]
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], keep="value > 0", rewrite_every=3)
