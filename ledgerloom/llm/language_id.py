@@ -157,9 +157,7 @@ def train(docs: DataFrame, model_file: str, iterations: int = 3, max_languages:
     languages = sorted(documents)
     log_priors = np.log([documents[language] / sum(documents.values()) for language in languages])
 
-    runs = F.explode(F.regexp_extract_all("word", F.lit(_LETTERS), 0)).alias("word")
-    counted = count_words(labelled, "lang").select("lang", runs, "count")
-    words = stage(counted.groupBy("lang", "word").agg(F.sum("count").alias("count")))
+    words = stage(count_words(labelled, "lang", pattern=_LETTERS))
     counts = np.zeros((len(languages), len(load_vocabulary(model_file).pieces)))
     for _ in range(iterations):
         models = LanguageModels(model_file, languages, log_priors, _smoothed(counts))

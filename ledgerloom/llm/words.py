@@ -129,8 +129,11 @@ class Shingles:
         return (self._sums[end] - self._sums[first]) * self._powers[first]
 
 
-def count_words(docs: DataFrame, *keys: str) -> DataFrame:
-    """The ``count`` of every lower-cased ``word`` per group of ``keys``. Tasks add up before anything is shuffled."""
+def count_words(docs: DataFrame, *keys: str, pattern: str | None = None) -> DataFrame:
+    """The ``count`` of every lower-cased ``word`` per group of ``keys``. Tasks add up before anything is shuffled.
+
+    With a regular expression as ``pattern``, its matches within each word are counted in place of the word.
+    """
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.of(pc.utf8_lower(batch["text"]))
@@ -141,4 +144,6 @@ def count_words(docs: DataFrame, *keys: str) -> DataFrame:
 
     fields = [f"{key} {docs.schema[key].dataType.simpleString()}" for key in keys]
     partial = map_texts(docs.select(*keys, "text"), count, ", ".join([*fields, "word string", "count bigint"]))
+    if pattern is not None:
+        partial = partial.withColumn("word", F.explode(F.regexp_extract_all("word", F.lit(pattern), 0)))
     return partial.groupBy(*keys, "word").agg(F.sum("count").alias("count"))

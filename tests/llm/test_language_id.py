@@ -1,6 +1,7 @@
 """The lattice against listing all segmentations, and the predictions against held-out languages."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from ledgerloom.llm import language_id, queries
 from ledgerloom.llm.documents import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, frame, odd_frame, stored_rows
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 
 def test_forward_and_backward_sum_over_all_segmentations():
@@ -47,6 +48,18 @@ def test_other_scripts_ties_and_texts_without_letters(spark):
     assert rows[2].score <= 0.5 and rows[3].score == 0
 
 
+def test_training_counts_runs_of_letters_in_one_shuffle(spark):
+    twice = (1, "Tea, tea! (TEA) l'été")
+    rows = [twice, twice, (None, "tea4two 42"), (2, None), (3, ""), (4, "x" * 65), (5, "tea"), (6, "unlabelled")]
+    docs = frame(spark, rows, lang=["a", "a", "a", "a", "a", "b", "b", None])
+    with patch.object(language_id, "stage", wraps=language_id.stage) as stage:
+        language_id.train(docs, tokenizer_file(language_id.PIECES), iterations=0)
+    (words,) = stage.call_args.args
+    assert plan_of(words).count("Exchange") == 1
+    counts = {"a": {"tea": 7, "l": 2, "été": 2, "two": 1}, "b": {"x" * 64: 1, "x": 1, "tea": 1}}
+    assert_same_rows(words, [(lang, *counted) for lang in counts for counted in counts[lang].items()])
+
+
 def test_odd_rows_and_no_rows(spark):
     pieces, docs, nothing = tokenizer_file(language_id.PIECES), odd_frame(spark), odd_frame(spark, [])
     models = language_id.train(docs, pieces, iterations=1)
