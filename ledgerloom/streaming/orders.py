@@ -1,9 +1,12 @@
 """The orders table, kept current from a stream of requests.
 
-Each daily delivery is applied as one batch to the book that the ones before it left. Its release holds its requests,
-the rejected ones, and only the orders that it changed; readers lay those over a full copy, which is renewed now and
-then. If more of a delivery arrives later, it is applied again as a whole, and so are any deliveries after it. The
-result therefore depends on neither how files are cut nor when they arrive.
+Each daily delivery is applied as one batch to the book that the ones before it left. Its release holds its rejected
+requests and only the orders that it changed; readers lay those over a full copy, which is renewed now and then. If
+more of a delivery arrives later, it is applied again as a whole, and so are any deliveries after it. The result
+therefore depends on neither how files are cut nor when they arrive.
+
+Spark reads a micro-batch in full each time that it is used, whatever the filter. It is therefore stored once, as an
+arrival, from which each delivery reads its part. A delivery that is applied again keeps its earlier requests itself.
 
 An index names the releases that count. It is replaced in one step, so readers never see a half-written table.
 """
@@ -18,6 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom import filesystem
 from ledgerloom.operators.orders import changes, reports
 from ledgerloom.operators.orders.book import OrderBook
+from ledgerloom.schemas import ORDER_REQUEST
 from ledgerloom.sources import order_store, releases
 from ledgerloom.sources.releases import Release
 from ledgerloom.streaming.sinks import each_batch, overlay
@@ -57,16 +61,17 @@ def follow_requests(
     """
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        spark = arrived.sparkSession
+        spark, folder = arrived.sparkSession, _arrival_folder(target, batch_id)
+        stored = (releases.find(spark, folder) or releases.publish(folder, {"requests": arrived})).table("requests")
         known = {release.facts["batch_no"]: release for release in applied_deliveries(spark, target)}
-        numbers = {row.batch_no for row in arrived.select("batch_no").distinct().collect()}
+        numbers = {row.batch_no for row in stored.select("batch_no").distinct().collect()}
         applied = [release for number, release in known.items() if all(number < other for other in numbers)]
         for number in sorted(numbers | known.keys())[len(applied) :]:
             release = releases.find(spark, _folder(target, number))
             if release is None or release.facts["batch_id"] != batch_id:
-                whole = arrived.where(F.col("batch_no") == number)
-                whole = whole.unionByName(known[number].table("requests")) if number in known else whole
-                release = publish(whole, _book_after(spark, start_path, target, applied), number, batch_id)
+                new = stored.where(F.col("batch_no") == number)
+                earlier = _requests_of(known[number], target) if number in known else None
+                release = publish(new, earlier, _book_after(spark, start_path, target, applied), number, batch_id)
             applied.append(release)
             if all(number >= other for other in known):
                 index = json.dumps([release.manifest() for release in applied])
@@ -76,9 +81,12 @@ def follow_requests(
             book = _book_after(spark, start_path, target, applied[:-1])
             order_store.publish_book(book, f"{target}/book", through=applied[-2].facts)
 
-    def publish(delivery: DataFrame, book: OrderBook, number: int, batch_id: int) -> Release:
+    def publish(new: DataFrame, earlier: DataFrame | None, book: OrderBook, number: int, batch_id: int) -> Release:
+        delivery = new if earlier is None else new.unionByName(earlier)
         judged, batch_no = changes.apply_requests(book, delivery, read_once=True), F.lit(number).alias("batch_no")
-        tables = {"requests": delivery, "changes": judged.delta().select(batch_no, "*"), "rejected": judged.rejected()}
+        tables = {"changes": judged.delta().select(batch_no, "*"), "rejected": judged.rejected()}
+        if earlier is not None:
+            tables["requests"] = earlier
         if with_statistics:
             tables["statuses"] = reports.status_totals(judged.after().orders).select(batch_no, "*")
         facts = {"batch_no": number, "batch_id": batch_id, "last_id": judged.last_id, "outcomes": judged.tally}
@@ -91,6 +99,18 @@ def _folder(target: str, batch_no: int) -> str:
     return f"{target}/deliveries/{batch_no}"
 
 
+def _arrival_folder(target: str, batch_id: int) -> str:
+    return releases.numbered(f"{target}/arrivals", batch_id)
+
+
+def _requests_of(delivery: Release, target: str) -> DataFrame:
+    """All requests of a delivery: those that it keeps itself, and its part of the arrival that last applied it."""
+    arrival = releases.find(delivery.spark, _arrival_folder(target, delivery.facts["batch_id"]))
+    holders = [delivery, arrival] if arrival else [delivery]
+    requests = releases.read_all(delivery.spark, holders, "requests", ORDER_REQUEST)
+    return requests.where(F.col("batch_no") == delivery.facts["batch_no"])
+
+
 def _covered(copy: Release | None, deliveries: Sequence[Release]) -> int:
     """How many of the deliveries a full copy includes: none if one of those has been applied again since."""
     matching = (place for place, last in enumerate(deliveries, 1) if copy and last.facts == copy.facts["through"])

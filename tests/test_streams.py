@@ -217,6 +217,19 @@ def test_a_delivery_reads_the_book_once_and_once_more_for_statistics(spark, tmp_
     assert tuples(orders.rejected_requests(spark, target).select("seq", "reason")) == [(2, "duplicate_number")]
 
 
+def test_a_backlog_of_deliveries_is_read_from_the_stream_once(spark, tmp_path):
+    twice = request(1, "patch", 1, {"status": "sent"})
+    log = [twice, twice, request(2, "delete", None, batch_no=2), request(3, "create", body=None, batch_no=3)]
+    tables = write_tables(tmp_path / "in", order_book=[order(1, "A")], order_requests=log)
+    start, target = table_path(tables, "order_book"), str(tmp_path / "target")
+    feed, reads = counting_reads(feeds.read_feed(spark, table_path(tables, "order_requests"), ORDER_REQUEST), "seq")
+    feeds.drain(orders.follow_requests(feed, start, target))
+    assert reads.value == len(log)
+    assert tuples(orders.current_book(spark, start, target).orders.select("id", "status")) == [(1, "sent")]
+    rejected = orders.rejected_requests(spark, target).select("seq", "reason")
+    assert_same_rows(rejected, [(2, "not_found"), (3, "invalid")])
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_it_is_rewritten(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], keep="value > 0", rewrite_every=3)
